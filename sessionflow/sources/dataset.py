@@ -1,0 +1,50 @@
+"""A folder of input tables, one ``<name>.parquet`` for each of ``INPUT_SCHEMAS``."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sessionflow.operators import cleaning
+from sessionflow.operators.memory import align_ram
+from sessionflow.operators.sessions import session_features
+from sessionflow.sources.schemas import INPUT_SCHEMAS
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The input tables of a folder, and the views of them that most queries start from."""
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        """An input table as it is stored. The declared schema spares a job to infer one."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def visits(self, *columns: str) -> DataFrame:
+        """Id, user and time of the visits with a usable time, and the named ``columns``.
+
+        Besides the stored columns, ``domain`` and ``category`` can be asked for.
+        """
+        visits = cleaning.drop_bad_timestamps(self.table("visits"))
+        if "domain" in columns or "category" in columns:
+            visits = cleaning.with_domain(visits)
+        if "category" in columns:
+            visits = cleaning.categorize(visits, self.table("domain_map"))
+        return visits.selectExpr("event_id", "user_id", "ts", *columns)
+
+    def samples(self, *figures: str) -> DataFrame:
+        """Id, user and time of the memory samples with a usable time, and the named ``figures``."""
+        ram_log = self.table("ram_log").selectExpr("sample_id", "user_id", "ts", *figures)
+        return cleaning.clean_ram_log(ram_log)
+
+    def category_ram(self, *figures: str) -> DataFrame:
+        """Visits with their category and the named ``figures`` of the sample in force."""
+        return align_ram(self.visits("category"), self.samples(*figures))
+
+    def session_features(self) -> DataFrame:
+        """The feature table of all sessions."""
+        visits = self.visits("url", "domain", "category")
+        return session_features(visits, self.samples("used_mb", "usage_percent"))
