@@ -7,6 +7,7 @@ and line breaks inside a value are kept. Spark's defaults differ on each of thes
 from __future__ import annotations
 
 import csv
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -19,11 +20,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionflow.sources import files
 
-_DIALECT = {"header": True, "escape": '"'}
+# Left at its default, the last option would give the NUL character a meaning inside quotes.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A file with quoted line feeds is read by a single task, so no file is allowed to grow large.
 _MAX_ROWS_PER_FILE = 1_000_000
 _HEADER_READERS = 16
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -68,7 +71,8 @@ def read_csv_by_name(
     for header, paths in layouts.items():
         require_columns(header, required, paths[0])
         schema = StructType([StructField(name, StringType()) for name in header])
-        tables.append(read_csv(spark, paths if len(layouts) > 1 else path, schema, multiline))
+        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", p) for p in (paths if len(layouts) > 1 else [path])]
+        tables.append(read_csv(spark, literal, schema, multiline))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
