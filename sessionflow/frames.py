@@ -25,9 +25,21 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its source is small; else it is joined by shuffle."""
-    return F.broadcast(lookup) if input_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its source is small; else it is joined by shuffle."""
+    return F.broadcast(table) if input_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
+def as_lookup(table: DataFrame, key: str) -> DataFrame:
+    """A table for the right side of a left join on ``key``, broadcast if its source is small.
+
+    Spark can tell that the key is unique, and so skips the join in any branch of a plan that does
+    not use the table's columns.
+    """
+    values = {name: f"min({name})" for name in table.columns if name != key}
+    if input_bytes(table) > MAX_BROADCAST_BYTES:
+        return aggregate(table, [key], **values)
+    return F.broadcast(aggregate(table.coalesce(1), [key], **values))
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sessionflow.frames import broadcast_if_small
+from sessionflow.frames import as_lookup
 from sessionflow.functions.clock import WALL_CLOCK_PATTERN, day_name, parse_wall_clock
 from sessionflow.functions.numbers import finite, megabytes
 from sessionflow.functions.urls import clean_url, url_domain
@@ -33,14 +33,6 @@ def with_domain(visits: DataFrame) -> DataFrame:
     return visits.withColumn("domain", url_domain(F.col("url")))
 
 
-def with_valid_domain(visits: DataFrame) -> DataFrame:
-    """Add ``domain`` and keep only the visits that have one; the empty domain counts."""
-    # A filter cannot be pushed through a generator, so the URL is parsed once and not again
-    # for every mention of it in the filter.
-    domain = F.explode(F.array(url_domain(F.col("url"))))
-    return visits.withColumn("domain", domain).where("domain IS NOT NULL")
-
-
 def sanitize_urls(visits: DataFrame) -> DataFrame:
     """Add ``domain``, and strip query and fragment from ``url``."""
     return with_domain(visits).withColumn("url", clean_url(F.col("url")))
@@ -51,7 +43,7 @@ def categorize(rows: DataFrame, domain_map: DataFrame) -> DataFrame:
 
     An unlisted domain is 'Other', even if its parent is listed. A null domain has no category.
     """
-    listed = broadcast_if_small(domain_map.selectExpr("domain AS _domain", "category AS _category"))
+    listed = as_lookup(domain_map.selectExpr("domain AS _domain", "category AS _category"), "_domain")
     category = f"if(domain IS NULL, NULL, coalesce(_category, '{UNLISTED_CATEGORY}'))"
     return (
         rows.join(listed, F.expr("domain = _domain"), "left")

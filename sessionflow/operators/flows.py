@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
+from sessionflow.frames import aggregate, broadcast_if_small
 from sessionflow.operators.sessions import with_session_marks
 from sessionflow.operators.timeline import with_context
 from sessionflow.scratch import materialize
 from sessionflow.settings import Timeline
 
-# The node through which random jumps pass. No ranked domain is empty, so the name is free.
-_HUB = "''"
-_STEPS_PER_TABLE = 6
+_STEPS_PER_CYCLE = 10
 
 
 def _category_pairs(visits: DataFrame, timeline: Timeline) -> DataFrame:
@@ -117,11 +114,12 @@ def domain_flow_rank(
     visits: DataFrame,
     timeline: Timeline = Timeline(),
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 5e-10,
 ) -> DataFrame:
     """PageRank of domains, over the moves from one domain to another within sessions.
 
-    ``tolerance`` is the relative error left in each ``score``.
+    A walker follows one of its domain's moves with probability ``damping``, and otherwise jumps
+    to any domain. Each ``score`` is within twice the relative ``tolerance`` of its limit.
     """
     needed = visits.selectExpr(*timeline.keys, "ts", "event_id", "nullif(domain, '') AS domain")
     arrivals = with_session_marks(with_context(needed, timeline=timeline), timeline).selectExpr(
@@ -137,50 +135,57 @@ def domain_flow_rank(
             ends.where("domain IS NOT NULL"), ["domain"], moves_in="sum(ins)", moves_out="sum(outs)"
         )
     )
-    size = domains.count()
-    if size == 0:
-        return domains.withColumn("score", F.lit(0.0))
-
-    weights = _stationary_weights(_walk_edges(links, domains, size, damping), damping, tolerance)
-    total = weights.where(f"node != {_HUB}").selectExpr("sum(weight)").scalar()
-    scores = weights.select(F.col("node").alias("domain"), (F.col("weight") / total).alias("score"))
-    return domains.join(scores, "domain")
+    edges = links.join(domains, F.expr("source = domain")).selectExpr(
+        "domain", "target", f"{damping}D * moves / moves_out AS chance"
+    )
+    weights = _expected_visits(domains.select("domain"), edges, tolerance)
+    score = F.col("weight") / weights.selectExpr("sum(weight)").scalar()
+    return domains.join(weights.select("domain", score.alias("score")), "domain")
 
 
-def _walk_edges(links: DataFrame, domains: DataFrame, size: int, damping: float) -> DataFrame:
-    """The walk as rows ``(node, target, chance)``.
+def _expected_visits(domains: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
+    """The visits that each domain gets before the next jump, if one walker starts on each.
 
-    A jump goes to a hub and from there to any domain. That takes two edges per domain and makes
-    each step a plain join and sum. The hub holds on to half its weight so that the walk cannot
-    oscillate; the domains' shares of the rest are not affected.
+    Jumps land on all domains alike, so these weights are proportional to the PageRank. With A for
+    one step along the edges, they are the series 1 + A1 + AA1 + ..., and each term is a join and
+    a sum. On its own the series needs some 150 terms. Here a cycle computes a few, takes the mix
+    of their partial sums that leaves the least ``rest`` to add (reduced rank extrapolation), and
+    goes on from that rest. The largest rest bounds the relative error of every weight.
     """
-    follows = links.join(domains, F.expr("source = domain")).selectExpr(
-        "source AS node", "target", f"{damping}D * moves / moves_out AS chance"
-    )
-    jumps = domains.selectExpr(
-        f"""stack(2,
-            domain, {_HUB}, if(moves_out = 0, 1D, 1 - {damping}D),
-            {_HUB}, domain, 0.5D / {size})"""
-    )
-    rests = links.sparkSession.range(0, 1, 1, 1).selectExpr(_HUB, _HUB, "0.5D")
-    return materialize(follows.union(jumps).union(rests))
-
-
-def _stationary_weights(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration. The weights are written out every few steps to keep the lineage short."""
-    weights = edges.where(f"node = {_HUB}").selectExpr("target AS node", "chance AS weight")
-    slowest_rate = damping**_STEPS_PER_TABLE
-    last_change = math.nan
+    # An edge from each domain to itself carries its earlier terms through every step.
+    edges = broadcast_if_small(materialize(edges.union(domains.selectExpr("*", "domain", "0D"))))
+    state = domains.selectExpr("domain", "0D AS weight", "1D AS rest")
+    terms = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     while True:
-        stepped = weights
-        for _ in range(_STEPS_PER_TABLE):
-            flows = edges.join(stepped, "node")
-            stepped = aggregate(flows, [F.expr("target AS node")], weight="sum(weight * chance)")
-        before = weights.withColumnRenamed("weight", "before")
-        weights = materialize(stepped)
-        change = weights.join(before, "node").selectExpr("max(abs(1 - before / weight))").first()[0]
-        # Changes shrink geometrically, so the sum of those still to come follows from their rate.
-        rate = min(slowest_rate, change / last_change)
-        if change * rate / (1 - rate) <= tolerance:
-            return weights
-        last_change = change
+        state = state.withColumnRenamed("rest", terms[0])
+        for step in range(1, len(terms)):
+            kept = {name: f"max(if(domain = target, {name}, NULL))" for name in ["weight", *terms[:step]]}
+            moved = {terms[step]: f"sum(chance * {terms[step - 1]})"}
+            state = aggregate(state.join(edges, "domain"), [F.expr("target AS domain")], **kept, **moved)
+        series = materialize(state)
+
+        mix = _least_squares_mix(series, terms)
+        rest = " + ".join(f"{share}D * {term}" for share, term in zip(mix, terms))
+        gain = " + ".join(f"{1 - share}D * {term}" for share, term in zip(mix.cumsum(), terms))
+        helps, settled = series.selectExpr(
+            f"sum(abs({rest})) <= sum(abs({terms[-1]}))", f"count_if(abs({rest}) > {tolerance}) = 0"
+        ).first()
+        if not (helps or settled):
+            rest, gain = terms[-1], " + ".join(terms[:-1])
+        state = series.selectExpr("domain", f"weight + {gain} AS weight", f"{rest} AS rest")
+        if settled:
+            return state
+
+
+def _least_squares_mix(series: DataFrame, terms: list[str]) -> np.ndarray:
+    """Shares that sum to 1 and make the mix of the ``terms`` columns as short as can be."""
+    products = series.selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (place, value)")
+    gram = np.zeros((len(terms), len(terms)))
+    sums = {term: f"sum(value * {term})" for term in terms}
+    for place, *row in aggregate(products, ["place"], **sums).collect():
+        gram[place] = row
+    lengths = np.sqrt(gram.diagonal()) + 1e-100
+    # The terms are close to parallel, so a little is added to keep the system solvable.
+    angles = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(len(terms))
+    shares = np.linalg.solve(angles, 1 / lengths) / lengths
+    return shares / shares.sum()

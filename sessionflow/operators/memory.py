@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -265,26 +264,20 @@ def ram_activity_correlation(features: DataFrame) -> DataFrame:
 
     Each pair uses the sessions in which both are known. It is null if either is constant there.
     """
-    measures, cells = {}, []
-    for i, (x, y) in enumerate(product(ACTIVITY_FEATURES, RAM_STATISTICS)):
-        measures[f"pair_{i}"] = (
-            f"named_struct('activity_feature', '{x}', 'ram_feature', '{y}',"
-            f" 'session_count', regr_count({y}, {x}), 'sxy', regr_sxy({y}, {x}),"
-            f" 'mean_x', regr_avgx({y}, {x}), 'sxx', regr_sxx({y}, {x}),"
-            f" 'mean_y', regr_avgy({y}, {x}), 'syy', regr_syy({y}, {x}))"
-        )
-        cells.append(f"pair_{i}")
-    both_vary = (
-        f"session_count > 1 AND sqrt(sxx / session_count) > {NOISE} * abs(mean_x)"
-        f" AND sqrt(syy / session_count) > {NOISE} * abs(mean_y)"
+
+    def by_name(names: Sequence[str]) -> str:
+        return f"stack({len(names)}, " + ", ".join(f"'{n}', double({n})" for n in names) + ")"
+
+    # The long form exists only inside a task: it is summed up before anything is shuffled.
+    pairs = (
+        features.selectExpr(*RAM_STATISTICS, f"{by_name(ACTIVITY_FEATURES)} AS (activity_feature, x)")
+        .selectExpr("activity_feature", "x", f"{by_name(RAM_STATISTICS)} AS (ram_feature, y)")
+        .withColumns({"x": F.expr("nvl2(y, x, NULL)"), "y": F.expr("nvl2(x, y, NULL)")})
     )
-    return (
-        aggregate(features, OVERALL, **measures)
-        .selectExpr(f"inline(array({', '.join(cells)}))")
-        .selectExpr(
-            "activity_feature",
-            "ram_feature",
-            "session_count",
-            f"if({both_vary}, sxy / sqrt(sxx) / sqrt(syy), NULL) AS correlation",
-        )
+    x, y = (f"if(stddev_pop({v}) > {NOISE} * abs(avg({v})), stddev_pop({v}), NULL)" for v in "xy")
+    return aggregate(
+        pairs,
+        ["activity_feature", "ram_feature"],
+        session_count="count(x)",
+        correlation=f"covar_pop(x, y) / {x} / {y}",
     )

@@ -170,7 +170,8 @@ def _look_across_slots(rows: DataFrame, timeline: Timeline) -> DataFrame:
                 "_inherited_sample": F.expr("last(_last_sample, true)").over(earlier(forward)),
                 "_inherited_soonest": F.expr("min(_first_sample)").over(earlier(backward)),
             }
-        ).where("_first_ts IS NOT NULL")
+        )
+    slots = slots.where("_first_ts IS NOT NULL")
     opens_session = starts_session("_inherited_visit.ts", "_first_ts", timeline)
     return slots.withColumns(
         {
