@@ -50,6 +50,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns."""
+    return spark.range(0, 1, 1, 1).drop("id")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for a block of repeated passes."""

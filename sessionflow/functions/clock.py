@@ -16,6 +16,8 @@ _UTC_OFFSET = r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
 WALL_CLOCK_PATTERN = rf"^{_DATE} \d\d:\d\d:\d\d\z"
 _ISO_PATTERN = rf"^{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?{_UTC_OFFSET}?)?\z"
 
+# No time is earlier, so cutting off the fraction of a span from here always goes downwards.
+FIRST_TIME = "TIMESTAMP_NTZ '0001-01-01'"
 _UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 # Browsers count their visit times in microseconds from this moment, in UTC.
 _BROWSER_EPOCH = "TIMESTAMP_NTZ '1601-01-01'"
@@ -38,14 +40,10 @@ def wall_epoch(ts: Column) -> Column:
     return seconds_between(F.expr(_UNIX_EPOCH), ts)
 
 
-def floor_to_minute(ts: Column) -> Column:
-    """The start of the minute that holds ``ts``."""
-    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts))
-
-
-def floor_to_hour(ts: Column) -> Column:
-    """The start of the hour that holds ``ts``."""
-    return F.timestamp_add("HOUR", F.hour(ts), ts.cast("date").cast("timestamp_ntz"))
+def floor_time(ts: Column, seconds: int) -> Column:
+    """The start of the second (1), minute (60) or hour (3600) that holds ``ts``."""
+    elapsed = (ts - F.expr(FIRST_TIME)).cast("bigint")
+    return F.timestamp_add("SECOND", elapsed - elapsed % seconds, F.expr(FIRST_TIME))
 
 
 def day_name(weekday: Column) -> Column:
@@ -69,7 +67,8 @@ def epoch_to_utc(seconds: Column) -> Column:
     """Seconds since 1970 as a UTC time, to the nearest microsecond; null for NaN and the absurd."""
     whole = F.floor(seconds)
     micros = whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("long")
-    return F.when(F.abs(seconds) < 1e12, F.timestamp_add("MICROSECOND", micros, F.expr(_UNIX_EPOCH)))
+    utc = F.timestamp_add("MICROSECOND", micros, F.expr(_UNIX_EPOCH))
+    return F.when(F.abs(seconds) < 1e12, utc)
 
 
 def utc_to_local(utc: Column, zone: Column) -> Column:

@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Nearly all URLs are plain web addresses, for which one match gives the answer at half the cost.
+_PLAIN_ADDRESS_PATTERN = r"^https?://[^?#\t\r\n]*+(?![\t\r\n])"
+_PLAIN_HOST_PATTERN = r"^https?://([-.0-9:a-z]++)(?![^/?#])"
+
 _SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 # Tabs and line breaks may stand anywhere in a URL and mean nothing. Stepping over them here
 # spares a pass over the whole address, which is far longer than its authority.
@@ -29,7 +33,10 @@ def clean_url(url: Column) -> Column:
     address = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
     address = _without(F.ltrim(address, F.lit(_CONTROLS_AND_SPACE)), "\t", "\r", "\n")
     scheme = F.regexp_extract(address, _SCHEME_PATTERN, 0)
-    return F.concat(F.lower(scheme), F.substr(address, F.length(scheme) + 1))
+    return F.coalesce(
+        F.regexp_substr(url, F.lit(_PLAIN_ADDRESS_PATTERN)),
+        F.concat(F.lower(scheme), F.substr(address, F.length(scheme) + 1)),
+    )
 
 
 def url_domain(url: Column) -> Column:
@@ -39,4 +46,6 @@ def url_domain(url: Column) -> Column:
     """
     authority = F.regexp_extract(url, _AUTHORITY_PATTERN, 1)
     balanced = authority.contains("[") == authority.contains("]")
-    return F.when(balanced, _without(authority, "\t", "\r", "\n", "www."))
+    plain = F.nullif(F.regexp_extract(url, _PLAIN_HOST_PATTERN, 1), F.lit(""))
+    odd = F.when(balanced, _without(authority, "\t", "\r", "\n"))
+    return _without(F.coalesce(plain, odd), "www.")

@@ -1,4 +1,4 @@
-"""The tables behind the report's charts and the dashboard's panels. Drawing them is left to a BI tool."""
+"""The tables behind the report's charts and the dashboard's panels, for a BI tool to draw."""
 
 from __future__ import annotations
 

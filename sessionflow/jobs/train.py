@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow import scratch
-from sessionflow.jobs.preprocess import process_inputs, protect_inputs, save_clustered
+from sessionflow.jobs.preprocess import open_inputs, process, protect_inputs, save_clustered
 from sessionflow.models import clusters, evaluation, training
+from sessionflow.models.clusters import Sweep
 from sessionflow.models.points import SESSION_IDENTITY, standardized_points
 from sessionflow.models.predictor import Predictor
 from sessionflow.models.projection import with_principal_components
+from sessionflow.models.training import Training
 from sessionflow.operators import advice, sequences
 from sessionflow.operators.sessions import run_metrics
 from sessionflow.parallel import run_together
@@ -36,51 +38,46 @@ def train(
     the two models and the small tables that describe them.
 
     Raises:
-        ValueError: If the visits give fewer than two training windows. Earlier outputs are then
+        ValueError: If the visits give fewer than two training windows. Earlier models are then
             left as they were.
     """
     protect_inputs(spark, input_dir, settings.files, output_dir, model_dir)
-    with scratch.scope(spark):
-        tables = process_inputs(spark, input_dir, settings)
+    inputs = open_inputs(spark, input_dir, settings.files)
+    with (
+        scratch.scope(spark),
+        write_results(spark, output_dir, settings.files.result_format) as results,
+    ):
+        tables = process(inputs, results, settings.timeline)
         visits, features = tables["visits"], tables.pop("session_features")
-        vocabulary = scratch.materialize(sequences.category_vocabulary(visits))
+        vocabulary = results.save("vocabulary", sequences.category_vocabulary(visits))
         categories = sequences.category_names(vocabulary)
-        trained, (sweep, projection) = run_together(
+        category_id = sequences.category_id(F.col("category"), categories)
+        tables["visits"] = visits.withColumn("category_id", category_id)
+        trained, sweep, _ = run_together(
             lambda: _fit_predictor(visits, categories, settings),
-            lambda: _fit_clusters(features, settings.clustering),
+            lambda: _fit_clusters(features, results, settings.clustering),
+            lambda: results.save_all(tables),
         )
-        category_id = sequences.category_id(F.col("category"), categories)
-        tables |= {
-            "visits": visits.withColumn("category_id", category_id),
-            "vocabulary": vocabulary,
-            "session_projection": projection,
-        }
-        with (
-            write_results(spark, output_dir, settings.files.result_format) as results,
-            write_results(spark, model_dir, "json") as models,
-        ):
+        with write_results(spark, model_dir, "json") as models:
             run_together(
-                lambda: results.save_all(tables),
-                lambda: _save_clusters(features, sweep, results, models),
+                lambda: _save_clusters(sweep, results, models),
                 lambda: save_predictor(trained, models),
                 lambda: save_evaluation(trained, results, models),
-                lambda: _save_advice(tables, features, trained.predictor, results, settings),
-                lambda: results.save("metrics", _metrics(tables, trained, sweep, settings), "json"),
+                lambda: _save_advice(visits, features, trained.predictor, results, settings),
+                lambda: _save_metrics(trained, sweep, results, settings.clustering),
             )
     log.info("test accuracy %.4f; models saved in %s", trained.epochs[-1].test_accuracy, model_dir)
     return results
 
 
-def save_predictor(trained: training.Training, models: ResultWriter) -> None:
+def save_predictor(trained: Training, models: ResultWriter) -> None:
     """Write a trained predictor's weights, vocabulary, settings and epoch history."""
     trained.predictor.save(models.spark, models.folder)
     models.save("training_history", trained.history, "json")
 
 
-def save_evaluation(
-    trained: training.Training, results: ResultWriter, models: ResultWriter
-) -> DataFrame:
-    """Write the windows with their test predictions, and the scores on those; return the windows."""
+def save_evaluation(trained: Training, results: ResultWriter, models: ResultWriter) -> DataFrame:
+    """Write the test scores, and write and return the windows with their test predictions."""
     windows = results.save("training_windows", trained.heldout_predictions())
     tested = windows.where("split = 'test'")
     confusion = evaluation.confusion_matrix(tested, trained.predictor.categories)
@@ -93,7 +90,7 @@ def save_evaluation(
     return windows
 
 
-def _fit_predictor(visits: DataFrame, categories: list[str], settings: Settings) -> training.Training:
+def _fit_predictor(visits: DataFrame, categories: list[str], settings: Settings) -> Training:
     windows = training.split_windows(visits, categories, settings.predictor, settings.timeline)
     trained = training.train(windows, categories, settings.predictor)
     if trained.predictor is None:
@@ -101,50 +98,48 @@ def _fit_predictor(visits: DataFrame, categories: list[str], settings: Settings)
     return trained
 
 
-def _fit_clusters(features: DataFrame, settings: ClusterSettings) -> tuple[clusters.Sweep, DataFrame]:
+def _fit_clusters(features: DataFrame, results: ResultWriter, settings: ClusterSettings) -> Sweep:
+    """Sweep the cluster counts, and write the sessions with their clusters and projection."""
     with standardized_points(features, settings) as points:
         sweep = clusters.elbow_sweep(points, settings)
-        projected = with_principal_components(sweep.model.assign(features), points)
-    return sweep, projected.select(*SESSION_IDENTITY, "pca1", "pca2", "cluster_id")
+        clustered = save_clustered(features, sweep.model, results)
+        projected = with_principal_components(clustered, points)
+    plotted = projected.select(*SESSION_IDENTITY, "pca1", "pca2", "cluster_id")
+    results.save("session_projection", plotted)
+    return sweep
 
 
-def _save_clusters(
-    features: DataFrame, sweep: clusters.Sweep, results: ResultWriter, models: ResultWriter
-) -> None:
+def _save_clusters(sweep: Sweep, results: Results, models: ResultWriter) -> None:
     sweep.model.save(models.spark, models.folder)
-    clustered = save_clustered(features, sweep.model, results)
-    centres = clusters.cluster_centers(clustered, sweep.model.scaling.features)
+    centres = clusters.cluster_centers(results["session_features"], sweep.model.scaling.features)
     models.save_all({"cluster_centers": centres, "cluster_sweep": sweep.table})
 
 
 def _save_advice(
-    tables: dict[str, DataFrame],
+    visits: DataFrame,
     features: DataFrame,
     predictor: Predictor,
     results: ResultWriter,
     settings: Settings,
 ) -> None:
-    visits = tables["visits"]
     forecasts = predictor.forecast_latest_sessions(visits, settings.timeline)
     forecasts = results.save("forecasts", forecasts)
     listed = advice.recommendations(
-        visits, features, tables["category_ram_stats"], forecasts, settings.advice
+        visits, features, results["category_ram_stats"], forecasts, settings.advice
     )
     results.save("recommendations", listed, "json")
 
 
-def _metrics(
-    tables: dict[str, DataFrame],
-    trained: training.Training,
-    sweep: clusters.Sweep,
-    settings: Settings,
-) -> DataFrame:
+def _save_metrics(
+    trained: Training, sweep: Sweep, results: ResultWriter, settings: ClusterSettings
+) -> None:
     last_epoch = trained.epochs[-1]
-    return run_metrics(tables["merged_visits"], OVERALL).withColumns(
+    metrics = run_metrics(results["merged_visits"], OVERALL).withColumns(
         {
-            "clusters": F.lit(settings.clustering.clusters),
+            "clusters": F.lit(settings.clusters),
             "test_windows": F.lit(last_epoch.test_windows).cast("bigint"),
             "test_accuracy": F.lit(last_epoch.test_accuracy),
             "silhouette": F.lit(sweep.silhouette).cast("double"),
         }
     )
+    results.save("metrics", metrics, "json")

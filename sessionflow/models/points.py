@@ -79,10 +79,11 @@ class Points:
         varying = max(1, np.count_nonzero(self.scaling.deviations))
         remoteness = f"{self.scaling.squared_distance([0.0] * self.dimensions)} / {varying}"
         rate = _CORESET_SIZE / len(self)
+        chance = f"least(1D, {rate}D * (1 + {remoteness}) / 2)" if rate < 1 else "1D"
         coreset = self.rows.selectExpr(
             *columns,
             f"shiftrightunsigned(xxhash64({seed}, {', '.join(self.identity)}), 11) AS draw",
-            f"least(1D, {rate}D * (1 + {remoteness}) / 2) AS chance" if rate < 1 else "1D AS chance",
+            f"{chance} AS chance",
         ).where("draw < chance * pow(2, 53)")
 
         def run(key: tuple, table: pa.Table) -> pa.Table:

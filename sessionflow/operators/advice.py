@@ -21,6 +21,15 @@ SOCIAL = "Social Media"
 ENTERTAINMENT = "Entertainment/Media"
 LEARNING = "Learning/Education"
 
+# The session features that the rules read.
+SESSION_INPUTS = (
+    "session_start",
+    "primary_category",
+    "category_switches",
+    "mean_used_mb",
+    "peak_used_mb",
+)
+
 
 def habit_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
     """From session summaries: late social sessions, fragmented ones, and shares by category."""
@@ -43,7 +52,8 @@ def memory_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSetting
 
     The exact quantile is safe: sessions lie a gap apart, so a user has under a hundred a day.
     """
-    usual = F.percentile("peak_used_mb", settings.spike_quantile).over(Window.partitionBy("user_id"))
+    own_sessions = Window.partitionBy("user_id")
+    usual = F.percentile("peak_used_mb", settings.spike_quantile).over(own_sessions)
     return aggregate(
         sessions.withColumn("threshold_mb", F.greatest(usual, F.lit(settings.spike_floor_mb))),
         PER_USER,
@@ -69,7 +79,8 @@ def category_signals(
 
 def hour_signals(visits: DataFrame) -> DataFrame:
     """From visits: the busiest hour of the day, and its visits per active date."""
-    return peak_hours(visits, limit=1).selectExpr("user_id", "visit_hour AS peak_hour", "mean_visits")
+    busiest = peak_hours(visits, limit=1)
+    return busiest.selectExpr("user_id", "visit_hour AS peak_hour", "mean_visits")
 
 
 def domain_signals(visits: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sessionflow.frames import as_lookup
-from sessionflow.functions.clock import WALL_CLOCK_PATTERN, day_name, parse_wall_clock
+from sessionflow.functions.clock import WALL_CLOCK_PATTERN, day_name, floor_time, parse_wall_clock
 from sessionflow.functions.numbers import finite, megabytes
 from sessionflow.functions.urls import clean_url, url_domain
 from sessionflow.sources.schemas import RAM_FIGURES
@@ -43,10 +43,10 @@ def categorize(rows: DataFrame, domain_map: DataFrame) -> DataFrame:
 
     An unlisted domain is 'Other', even if its parent is listed. A null domain has no category.
     """
-    listed = as_lookup(domain_map.selectExpr("domain AS _domain", "category AS _category"), "_domain")
+    listed = domain_map.selectExpr("domain AS _domain", "category AS _category")
     category = f"if(domain IS NULL, NULL, coalesce(_category, '{UNLISTED_CATEGORY}'))"
     return (
-        rows.join(listed, F.expr("domain = _domain"), "left")
+        rows.join(as_lookup(listed, "_domain"), F.expr("domain = _domain"), "left")
         .withColumn("category", F.expr(category))
         .drop("_domain", "_category")
     )
@@ -81,7 +81,7 @@ def normalize_ram_readings(readings: DataFrame) -> DataFrame:
     return readings.select(
         "reading_id",
         "user_id",
-        F.expr("read_at - make_dt_interval(0, 0, 0, extract(SECOND FROM read_at) % 1) AS ts"),
+        floor_time(F.col("read_at"), 1).alias("ts"),
         megabytes(F.col("total_bytes")).alias("total_mb"),
         megabytes(F.col("used_bytes")).alias("used_mb"),
         megabytes(F.col("available_bytes")).alias("available_mb"),

@@ -86,7 +86,8 @@ def category_flow_forecast(
         absorbs="NOT array_contains(first(ever_left), to_category)",
         last_visit_no="max(last_visit_no)",
         chances="""map_from_entries(
-            collect_list(struct(from_category, chance)) FILTER (WHERE from_category IS NOT NULL))""",
+            collect_list(struct(from_category, chance)) FILTER (WHERE from_category IS NOT NULL)
+        )""",
     ).withColumn(
         "inflow",
         F.expr("transform(states, s -> if(absorbs AND s = to_category, 1, nvl(chances[s], 0)))"),
@@ -105,8 +106,9 @@ def category_flow_forecast(
             zip_with(inflow, element_at(path, -1), (p, q) -> p * q), 0D, (sum, p) -> sum + p))))"""
     return (
         chains.selectExpr(*keys, "states", f"posexplode({path}) AS (step_no, shares)")
-        .selectExpr(*keys, "step_no", "inline(arrays_zip(states, shares)) AS (category, probability)")
+        .selectExpr("*", "inline(arrays_zip(states, shares)) AS (category, probability)")
         .where("step_no > 0 AND probability > 0")
+        .drop("states", "shares")
     )
 
 
@@ -159,9 +161,13 @@ def _expected_visits(domains: DataFrame, edges: DataFrame, tolerance: float) ->
     while True:
         state = state.withColumnRenamed("rest", terms[0])
         for step in range(1, len(terms)):
-            kept = {name: f"max(if(domain = target, {name}, NULL))" for name in ["weight", *terms[:step]]}
-            moved = {terms[step]: f"sum(chance * {terms[step - 1]})"}
-            state = aggregate(state.join(edges, "domain"), [F.expr("target AS domain")], **kept, **moved)
+            kept = ["weight", *terms[:step]]
+            state = aggregate(
+                state.join(edges, "domain"),
+                [F.expr("target AS domain")],
+                **{name: f"max(if(domain = target, {name}, NULL))" for name in kept},
+                **{terms[step]: f"sum(chance * {terms[step - 1]})"},
+            )
         series = materialize(state)
 
         mix = _least_squares_mix(series, terms)

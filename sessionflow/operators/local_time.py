@@ -60,7 +60,7 @@ def normalize_event_time(events: DataFrame, user_settings: DataFrame) -> DataFra
         )
         .withColumns(
             {
-                "minute_ts": clock.floor_to_minute(local),
+                "minute_ts": clock.floor_time(local, 60),
                 "local_hour": F.hour(local),
                 "wall_epoch": clock.wall_epoch(local),
             }

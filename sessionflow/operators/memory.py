@@ -12,11 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, quoted
+from sessionflow.frames import aggregate, quoted, single_row
 from sessionflow.functions.clock import seconds_between
 from sessionflow.functions.numbers import NOISE, two_decimals
 from sessionflow.operators.ranking import describe, ranked
-from sessionflow.operators.sessions import RAM_STATISTICS, SESSION_MARKS, with_session_marks
+from sessionflow.operators.sessions import (
+    RAM_STATISTICS,
+    SESSION_MARKS,
+    SWITCH_MARKS,
+    with_session_marks,
+    with_switch_marks,
+)
 from sessionflow.operators.timeline import number_rows, slot_number, with_context
 from sessionflow.scratch import materialize
 from sessionflow.settings import OVERALL, PER_USER, Timeline
@@ -76,6 +82,25 @@ def sessionize_with_ram(
     )
 
 
+def merge_visits(
+    visits: DataFrame, samples: DataFrame, timeline: Timeline = Timeline()
+) -> DataFrame:
+    """Categorized visits with all that their order tells: sessions, switches and memory figures.
+
+    Once this is stored, session features and memory statistics are plain aggregations.
+    """
+    figures = _figures(samples)
+    visits = visits.drop(*SESSION_MARKS, *SWITCH_MARKS, *figures)
+    needed = samples.select(*timeline.keys, "ts", "sample_id", *figures)
+    context = with_session_marks(with_context(visits, needed, timeline), timeline)
+    return with_switch_marks(context, timeline).selectExpr(
+        *map(quoted, visits.columns),
+        *SESSION_MARKS,
+        *SWITCH_MARKS,
+        *(f"sample.{name}" for name in figures),
+    )
+
+
 def ram_stats(aligned: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean and peak memory use, in megabytes and percent, for each group of visits."""
     return aggregate(
@@ -268,9 +293,11 @@ def ram_activity_correlation(features: DataFrame) -> DataFrame:
     def by_name(names: Sequence[str]) -> str:
         return f"stack({len(names)}, " + ", ".join(f"'{n}', double({n})" for n in names) + ")"
 
+    # A row of nulls keeps every pair in the result even if there are no sessions.
+    features = features.unionByName(single_row(features.sparkSession), allowMissingColumns=True)
     # The long form exists only inside a task: it is summed up before anything is shuffled.
     pairs = (
-        features.selectExpr(*RAM_STATISTICS, f"{by_name(ACTIVITY_FEATURES)} AS (activity_feature, x)")
+        features.selectExpr("*", f"{by_name(ACTIVITY_FEATURES)} AS (activity_feature, x)")
         .selectExpr("activity_feature", "x", f"{by_name(RAM_STATISTICS)} AS (ram_feature, y)")
         .withColumns({"x": F.expr("nvl2(y, x, NULL)"), "y": F.expr("nvl2(x, y, NULL)")})
     )

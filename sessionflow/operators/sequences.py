@@ -89,9 +89,8 @@ def session_sequences(visits: DataFrame, timeline: Timeline = Timeline()) -> Dat
         [*session, SLOT],
         piece="sort_array(collect_list(struct(ts, event_id, category))).category",
     )
-    return aggregate(
-        pieces, session, categories=f"flatten(sort_array(collect_list(struct({SLOT}, piece))).piece)"
-    )
+    in_order = f"sort_array(collect_list(struct({SLOT}, piece)))"
+    return aggregate(pieces, session, categories=f"flatten({in_order}.piece)")
 
 
 def training_windows(
@@ -111,12 +110,13 @@ def training_windows(
     # Sorting the unknown visits to the front of their slot makes the known ones neighbours.
     inside = Window.partitionBy(*slot).orderBy("known", "ts", "event_id")
     recent = F.array(*(F.lag("label", back).over(inside) for back in range(length, 0, -1)), "label")
+    without_nulls = f"slice(recent, int(greatest({length + 2} - seen, 1)), {length + 1})"
     rows = (
         with_slots(labelled, timeline, ["event_id"])
         .repartition(*slot)
         .withColumn("known", F.expr("label IS NOT NULL"))
         .withColumns({"recent": recent, "seen": F.count("label").over(running(inside))})
-        .withColumn("recent", F.expr(f"slice(recent, int(greatest({length + 2} - seen, 1)), {length + 1})"))
+        .withColumn("recent", F.expr(without_nulls))
     )
 
     slots = aggregate(
@@ -128,6 +128,7 @@ def training_windows(
         tail="max_by(recent, seen)",
     )
     across = Window.partitionBy(*keys, "session_id").orderBy(SLOT)
+    tails = F.collect_list("tail").over(across.rowsBetween(-length, -1))
     inherited = (
         number_spans(slots, timeline)
         .where("size > 0")
@@ -135,7 +136,7 @@ def training_windows(
             *slot,
             "session_id",
             F.coalesce(F.sum("size").over(earlier(across)), F.lit(0)).alias("seen_before"),
-            F.flatten(F.collect_list("tail").over(across.rowsBetween(-length, -1))).alias("lead_in"),
+            F.flatten(tails).alias("lead_in"),
         )
     )
     return (
@@ -193,7 +194,7 @@ def stratified_split(
     hash of their ``identity`` columns, so row order and partitioning do not matter. ``windows``
     is read more than once.
     """
-    counts = {row.label: row.size for row in aggregate(windows, ["label"], size="count(*)").collect()}
+    counts = dict(windows.groupBy("label").count().collect())
     quotas = _test_quotas(counts, test_share)
     quota = F.lit([quotas.get(label, 0) for label in range(max(counts, default=0) + 1)])
     buckets = max(64, sum(counts.values()) // _ROWS_PER_SPLIT_BUCKET)

@@ -21,6 +21,7 @@ from sessionflow.settings import PER_USER, Timeline
 UNKNOWN_CATEGORY = "Unknown"
 
 SESSION_MARKS = ("time_diff", "new_session", "session_id")
+SWITCH_MARKS = ("domain_switch", "category_switch")
 SUMMARY_COLUMNS = (
     "session_start",
     "session_end",
@@ -52,6 +53,20 @@ def with_session_marks(context: DataFrame, timeline: Timeline = Timeline()) -> D
     )
 
 
+def with_switch_marks(context: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
+    """Add whether a row of ``with_context`` changes domain, and category, within its session.
+
+    A missing value differs from everything, even from another missing value.
+    """
+    continues = ~starts_session("previous.ts", "ts", timeline)
+    return context.withColumns(
+        {
+            f"{name}_switch": continues & F.expr(f"coalesce({name} != previous.{name}, true)")
+            for name in ("domain", "category")
+        }
+    )
+
+
 def sessionize(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """Add the seconds since the previous visit, whether a session starts, and its id from 1."""
     marked = with_session_marks(with_context(visits, timeline=timeline), timeline)
@@ -97,7 +112,8 @@ def session_spans(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFra
 def session_summary(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """Span, pages, variety, main category, switching and pace of categorized visits' sessions."""
     context = with_context(summary_inputs(visits, timeline.keys), timeline=timeline)
-    return summarize(context, timeline).select(*timeline.keys, "session_id", *SUMMARY_COLUMNS)
+    summary = summarize(with_switch_marks(context, timeline), timeline.keys)
+    return summary.select(*timeline.keys, "session_id", *SUMMARY_COLUMNS)
 
 
 def session_features(
@@ -108,45 +124,44 @@ def session_features(
         summary_inputs(visits, timeline.keys),
         samples.select(*timeline.keys, "ts", "sample_id", "used_mb", "usage_percent"),
         timeline,
-    )
-    return summarize(context, timeline).select(*timeline.keys, "session_id", *FEATURE_COLUMNS)
+    ).selectExpr("*", "sample.used_mb", "sample.usage_percent")
+    features = summarize(with_switch_marks(context, timeline), timeline.keys)
+    return features.select(*timeline.keys, "session_id", *FEATURE_COLUMNS)
 
 
 def summary_inputs(visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
-    """What ``summarize`` needs of a visit. Of its URL that is only whether there is one."""
+    """What a summary needs of a visit. Of its URL that is only whether there is one."""
     return visits.selectExpr(
         *keys, "ts", "event_id", "domain", "category", "if(url IS NULL, NULL, true) AS url"
     )
 
 
-def summarize(context: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
-    """All figures of each session, from the rows of ``with_context``.
+def summarize(marked_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
+    """All figures of each session, from visits with a ``session_id`` and the ``SWITCH_MARKS``.
 
     A shared account may never pause, so one session can hold much of the data. Visits are
     therefore rolled up in steps: by domain, by category, then by session. Each step combines
     before it shuffles, and the distinct counts are just the numbers of rows of the step before.
     """
-    session = [*timeline.keys, "session_id"]
+    session = [*keys, "session_id"]
     # For each figure: the function that combines it, and its value for a single visit.
     figures = {
         "session_start": ("min", "ts"),
         "session_end": ("max", "ts"),
         "visit_count": ("sum", "1"),
         "page_count": ("sum", "int(url IS NOT NULL)"),
+        "domain_switches": ("sum", "int(domain_switch)"),
+        "category_switches": ("sum", "int(category_switch)"),
     }
-    for name in ("domain", "category"):
-        # A missing value differs from everything, even from another missing value.
-        differs = f"coalesce({name} != previous.{name}, true)"
-        figures[f"{name}_switches"] = ("sum", f"int(NOT new_session AND {differs})")
-    memory = ("used_mb", "usage_percent") if "sample" in context.columns else ()
+    memory = [name for name in ("used_mb", "usage_percent") if name in marked_visits.columns]
     for name in memory:
-        figures[f"sum_{name}"] = ("sum", f"sample.{name}")
-        figures[f"count_{name}"] = ("sum", f"int(sample.{name} IS NOT NULL)")
-        figures[f"peak_{name}"] = ("max", f"sample.{name}")
+        figures[f"sum_{name}"] = ("sum", name)
+        figures[f"count_{name}"] = ("sum", f"int({name} IS NOT NULL)")
+        figures[f"peak_{name}"] = ("max", name)
     combined = {name: f"{combine}({name})" for name, (combine, _) in figures.items()}
 
     by_domain = aggregate(
-        context.withColumn("new_session", starts_session("previous.ts", "ts", timeline)),
+        marked_visits,
         [*session, "category", "domain"],
         **{name: f"{combine}({value})" for name, (combine, value) in figures.items()},
     )

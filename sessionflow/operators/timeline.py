@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sessionflow.frames import aggregate, input_bytes, quoted
+from sessionflow.functions.clock import FIRST_TIME
 from sessionflow.operators.ranking import number_in_buckets
 from sessionflow.scratch import materialize
 from sessionflow.settings import Timeline
@@ -28,23 +29,21 @@ from sessionflow.settings import Timeline
 SLOT = "_slot"
 
 # An input with fewer bytes than this for each row that a slot may hold is not worth probing.
-_BYTES_PER_ROW = 16
+_BYTES_PER_ROW = 32
 # The probe samples a slot of the greatest allowed size down to this many rows.
 _PROBE_ROWS = 200
 
 
 def slot_number(ts: str, width_seconds: int) -> Column:
     """The number of the time slot that holds the time ``ts``, an SQL expression."""
-    seconds = f"CAST({ts} - TIMESTAMP_NTZ '0001-01-01' AS BIGINT)"
+    seconds = f"CAST({ts} - {FIRST_TIME} AS BIGINT)"
     # Never null, so that joins add no null check which would parse the time a second time.
     return F.expr(f"coalesce({seconds} div {width_seconds}, 0)")
 
 
 def starts_session(previous_ts: str, ts: str, timeline: Timeline) -> Column:
     """Whether a visit at ``ts`` opens a session, given the time of the visit before it."""
-    return F.expr(
-        f"coalesce({ts} - {previous_ts} > INTERVAL {timeline.gap_seconds} SECONDS, true)"
-    )
+    return F.expr(f"coalesce({ts} - {previous_ts} > INTERVAL {timeline.gap_seconds} SECONDS, true)")
 
 
 def running(window: WindowSpec) -> WindowSpec:
@@ -73,13 +72,18 @@ def with_slots(rows: DataFrame, timeline: Timeline, tie_break: Sequence[str]) ->
     if crowded.isEmpty():
         return rows
 
-    # The random number lets even exact copies part. Range bounds differ from one execution to
-    # the next, so the pieces are written down before anything depends on them.
+    # Numbering each task's sorted rows lets even exact copies part, and in the same way if the
+    # task has to run again. Range bounds differ from one execution to the next, so the pieces
+    # are written down before anything depends on them.
+    order = [*timeline.keys, "ts", *tie_break]
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = materialize(
         rows.join(crowded, slot, "left_semi")
-        .repartitionByRange(pieces, *timeline.keys, "ts", *tie_break, F.rand(0))
+        .sortWithinPartitions(*order)
+        .withColumn("_copy", F.monotonically_increasing_id())
+        .repartitionByRange(pieces, *order, "_copy")
         .withColumn(SLOT, F.col(SLOT) * pieces + F.spark_partition_id())
+        .drop("_copy")
     )
     others = rows.join(crowded, slot, "left_anti").withColumn(SLOT, F.col(SLOT) * pieces)
     return others.unionByName(spread)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.jobs.preprocess import derive_tables
 from sessionflow.models.predictor import Predictor
-from sessionflow.operators import advice
-from sessionflow.operators.sessions import summary_inputs
+from sessionflow.operators import advice, memory
+from sessionflow.operators.sessions import summarize, summary_inputs
 from sessionflow.plans.memory import category_ram_stats, session_ram_stats
 from sessionflow.plans.prediction import latest_session_forecast
 from sessionflow.plans.sessions import session_summary
-from sessionflow.scratch import new_folder
+from sessionflow.scratch import materialize, new_folder
 from sessionflow.settings import AdviceSettings
 from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
@@ -27,14 +26,12 @@ def recommendations(
 ) -> DataFrame:
     """Write each user's advice from all rules as JSON records, and return those."""
     data = Dataset(spark, data_dir)
-    tables = derive_tables(
-        summary_inputs(data.visits("url", "domain", "category")),
-        data.samples("used_mb", "usage_percent"),
-    )
-    visits = tables["visits"]
-    forecasts = Predictor.from_table(data.table("saved_model")).forecast_latest_sessions(visits)
+    visits = summary_inputs(data.visits("url", "domain", "category"))
+    merged = materialize(memory.merge_visits(visits, data.samples("used_mb", "usage_percent")))
+    features = materialize(summarize(merged).select("user_id", *advice.SESSION_INPUTS))
+    forecasts = Predictor.from_table(data.table("saved_model")).forecast_latest_sessions(merged)
     listed = advice.recommendations(
-        visits, tables["session_features"], tables["category_ram_stats"], forecasts, settings
+        merged, features, memory.category_ram_stats(merged), forecasts, settings
     )
     with write_results(spark, output or new_folder(spark, "advice"), "json") as results:
         return results.save("recommendations", listed)

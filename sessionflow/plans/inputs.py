@@ -11,7 +11,9 @@ from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
 
 
-def import_browser_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_browser_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write exported browser URL tables as visit history files on each user's local clock."""
     data = Dataset(spark, data_dir)
     path = f"{output or new_folder(spark, 'history')}/visits.csv"
@@ -26,7 +28,9 @@ def publish_domain_map(spark: SparkSession, data_dir: str, output: str | None =
     return domain_map.publish_domain_map(listing, output or new_folder(spark, "domains"))
 
 
-def input_quality_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def input_quality_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count each user's unusable, repeated and incomplete rows, and quarantine the unusable."""
     data = Dataset(spark, data_dir)
     raw = {name: data.table(name) for name in ("visits", "ram_log")}

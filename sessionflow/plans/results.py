@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.jobs.preprocess import derive_tables, reload_tables
-from sessionflow.operators.cleaning import clean_visits
-from sessionflow.scratch import new_folder
+from sessionflow import scratch
+from sessionflow.jobs.preprocess import Inputs, process, reload_tables
+from sessionflow.operators.sessions import SWITCH_MARKS
 from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
 from sessionflow.sources.schemas import RAM_FIGURES
 
+log = logging.getLogger(__name__)
+
 
 def save_and_reload_results(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Save the six processed tables as CSV, reload them, and return the merged visits."""
+    """Save the processed tables as CSV, reload them, and return the merged visits.
+
+    The top domains are worked out again from the reloaded visits, and logged.
+    """
     data = Dataset(spark, data_dir)
-    visits = clean_visits(data.table("visits").drop("received_at"), data.table("domain_map"))
-    folder = output or new_folder(spark, "results")
-    with write_results(spark, folder, "csv") as results:
-        results.save_all(derive_tables(visits, data.samples(*RAM_FIGURES)))
-    return reload_tables(spark, folder)["merged_visits"]
+    visits = data.table("visits").drop("received_at")
+    inputs = Inputs(visits, data.samples(*RAM_FIGURES), data.table("domain_map"))
+    folder = output or scratch.new_folder(spark, "results")
+    with scratch.scope(spark), write_results(spark, folder, "csv") as results:
+        results.save_all(process(inputs, results))
+    tables = reload_tables(spark, folder)
+    log.info("top domains: %s", [row.domain for row in tables["top_domains"].collect()])
+    return tables["merged_visits"].drop(*SWITCH_MARKS)

@@ -9,7 +9,9 @@ WITH names AS (
         AS ram (ram_feature)
 ), known AS (
     UNPIVOT session_features
-    ON COLUMNS(* EXCLUDE (user_id, session_id, session_start, session_end, primary_category))::DOUBLE
+    ON COLUMNS(
+        * EXCLUDE (user_id, session_id, session_start, session_end, primary_category)
+    )::DOUBLE
     INTO NAME feature VALUE value
 ), pairs AS (
     SELECT a.feature AS activity_feature, r.feature AS ram_feature, a.value AS x, r.value AS y

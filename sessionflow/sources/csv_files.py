@@ -71,7 +71,8 @@ def read_csv_by_name(
     for header, paths in layouts.items():
         require_columns(header, required, paths[0])
         schema = StructType([StructField(name, StringType()) for name in header])
-        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", p) for p in (paths if len(layouts) > 1 else [path])]
+        sources = paths if len(layouts) > 1 else [path]
+        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", source) for source in sources]
         tables.append(read_csv(spark, literal, schema, multiline))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 

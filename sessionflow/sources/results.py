@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from sessionflow.parallel import run_together
+from sessionflow.scratch import materialize
 from sessionflow.sources import files
 from sessionflow.sources.csv_files import read_csv, write_csv
 
@@ -78,6 +79,14 @@ class ResultWriter(Results):
         self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
         return self[name]
 
+    def save_for_reuse(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that later steps read again and again, and return it in columnar form."""
+        if self.file_format == "parquet":
+            return self.save(name, rows)
+        columnar = materialize(rows)
+        self.save(name, columnar)
+        return columnar
+
     def save_all(self, tables: Mapping[str, DataFrame], file_format: str | None = None) -> None:
         """Write several independent tables at the same time."""
         run_together(*(partial(self.save, *table, file_format) for table in tables.items()))

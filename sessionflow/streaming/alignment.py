@@ -57,8 +57,8 @@ class LiveAlignment(IncrementalJob):
         )
         candidates = (
             self.samples.read(self.periods.touched(pending, "ts"))
-            .unionByName(self.closing_samples.read().drop("closes"))
             .join(pending.select("user_id").distinct(), "user_id", "left_semi")
+            .unionByName(self.closing_samples.read(matching=pending).drop("closes"))
         )
         changed = align_ram(pending, candidates).where("arrived OR NOT sample_id <=> stored_match")
         self.output.upsert(batch_id, changed.drop("arrived", "stored_match"))

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, cached
+from sessionflow.frames import aggregate
 from sessionflow.models.predictor import Predictor
 from sessionflow.operators.cleaning import clean_visits
 from sessionflow.operators.sequences import latest_known_visits
 from sessionflow.operators.sessions import number_spans, slot_spans
+from sessionflow.scratch import materialize
 from sessionflow.settings import PER_USER, Timeline
 from sessionflow.streaming.incremental import IncrementalJob
 
+_VISIT_FIELDS = ("ts", "event_id", "category")
 _SCHEMA = (
     "user_id bigint, last_ts timestamp_ntz, next_category string, next_prob double, "
     "recent array<struct<ts: timestamp_ntz, event_id: bigint, category: string>>, "
@@ -36,6 +39,11 @@ class LiveForecasts(IncrementalJob):
         gap_seconds: int = Timeline.gap_seconds,
     ) -> None:
         super().__init__(spark, folder)
+        self._fix_settings(
+            gap_seconds=gap_seconds,
+            sequence_length=predictor.settings.sequence_length,
+            categories=sorted(predictor.categories),
+        )
         self.domain_map = domain_map
         self.predictor = predictor
         self.timeline = Timeline(gap_seconds=gap_seconds)
@@ -43,27 +51,27 @@ class LiveForecasts(IncrementalJob):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         length = self.predictor.settings.sequence_length
-        visits = clean_visits(batch, self.domain_map).select("user_id", "ts", "event_id", "category")
-        with cached(self.output.read(matching=visits)) as stored:
-            remembered = stored.selectExpr("user_id", "inline(recent)")
-            recent = latest_known_visits(
-                visits.union(remembered), self.predictor.categories, length, PER_USER
-            ).selectExpr("user_id", "struct(ts, event_id, category) AS visit")
-            users = aggregate(
-                self._sessions(visits, stored).unionByName(recent, allowMissingColumns=True),
-                PER_USER,
-                recent="sort_array(collect_list(visit))",
-                sessions="collect_list(session)",
-                last="max(session)",
-            ).selectExpr(
-                "user_id",
-                "last.session_end AS last_ts",
-                "recent",
-                f"""filter(sessions, s -> size(recent) < {length} OR s.session_end >= get(recent, 0).ts)
-                    AS sessions""",
-                "filter(recent, v -> v.ts >= last.session_start).category AS recent_categories",
-            )
-            self.output.upsert(batch_id, self.predictor.forecast(users).drop("window_ids"))
+        visits = clean_visits(batch, self.domain_map).select("user_id", *_VISIT_FIELDS)
+        still_matters = f"size(recent) < {length} OR s.session_end >= get(recent, 0).ts"
+        stored = materialize(self.output.read(matching=visits))
+        remembered = stored.selectExpr("user_id", "inline(recent)")
+        recent = latest_known_visits(
+            visits.union(remembered), self.predictor.categories, length, PER_USER
+        ).select("user_id", F.struct(*_VISIT_FIELDS).alias("visit"))
+        users = aggregate(
+            self._sessions(visits, stored).unionByName(recent, allowMissingColumns=True),
+            PER_USER,
+            recent="sort_array(collect_list(visit))",
+            sessions="collect_list(session)",
+            last="max(session)",
+        ).selectExpr(
+            "user_id",
+            "last.session_end AS last_ts",
+            "recent",
+            f"filter(sessions, s -> {still_matters}) AS sessions",
+            "filter(recent, v -> v.ts >= last.session_start).category AS recent_categories",
+        )
+        self.output.upsert(batch_id, self.predictor.forecast(users).drop("window_ids"))
 
     def _sessions(self, visits: DataFrame, stored: DataFrame) -> DataFrame:
         pieces = slot_spans(visits, self.timeline).drop("visit_count")

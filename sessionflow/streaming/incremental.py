@@ -28,10 +28,7 @@ class IncrementalJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, period_days: int = 1) -> None:
         self.spark = spark
         self.folder = folder
-        layout = f"{folder}/layout.json"
-        if not files.exists(spark, layout):
-            files.write_json(spark, layout, {"period_days": period_days})
-        self.periods = Periods(files.read_json(spark, layout)["period_days"])
+        self.periods = Periods(**self._as_first_used("periods", {"days": period_days}))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of input rows. Ids run from 0; a finished batch changes nothing."""
@@ -41,6 +38,9 @@ class IncrementalJob(ABC):
 
     def follow(self, stream: DataFrame, schedule: Schedule = Schedule()) -> None:
         """Apply the micro-batches of a stream. A folder is fed either by a stream or by hand."""
+        if self.output.finished_batches() and not runner.has_run(self.spark, self.folder):
+            # A new stream counts its batches from 0, and they would be taken for finished ones.
+            raise ValueError(f"{self.folder} holds batches, but no stream checkpoint to go on from")
         runner.run(stream.writeStream.foreachBatch(self.apply), self.folder, schedule)
 
     def result(self) -> DataFrame:
@@ -51,6 +51,18 @@ class IncrementalJob(ABC):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         """Write the batch's changes to each of the job's tables."""
 
+    def _as_first_used(self, name: str, values: dict) -> dict:
+        path = f"{self.folder}/{name}.json"
+        if not files.exists(self.spark, path):
+            files.write_json(self.spark, path, values)
+        return files.read_json(self.spark, path)
+
+    def _fix_settings(self, **settings: object) -> None:
+        """Refuse to go on with other settings than those that the stored rows were made with."""
+        stored = self._as_first_used("settings", settings)
+        if stored != settings:
+            raise ValueError(f"{self.folder} was made with {stored}, not with {settings}")
+
     def _log(self, name: str, schema: str, time_column: str | None = None) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, time_column, self.periods)
 

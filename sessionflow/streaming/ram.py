@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.clock import floor_to_minute
+from sessionflow.functions.clock import floor_time
 from sessionflow.functions.numbers import finite
 from sessionflow.operators.cleaning import normalize_ram_readings
 from sessionflow.streaming import runner
@@ -33,18 +33,26 @@ class RamMinutes(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str, period_days: int = 1) -> None:
         super().__init__(spark, folder, period_days)
-        figures = (f"sum_{f} double, count_{f} bigint, peak_{f} double" for f in _FIGURES)
-        schema = f"user_id bigint, minute_ts timestamp_ntz, reading_count bigint, {', '.join(figures)}"
+        schema = "user_id bigint, minute_ts timestamp_ntz, reading_count bigint"
+        for name in _FIGURES:
+            schema += f", sum_{name} double, count_{name} bigint, peak_{name} double"
         self.output = self._keyed("minutes", schema, ["user_id", "minute_ts"], "minute_ts")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        parts = {"minute_ts": floor_to_minute(F.col("ts")), "reading_count": F.lit(1)}
-        combine = {"reading_count": "sum(reading_count)"}
+        # For each stored figure: the function that combines it, and its value for one reading.
+        parts = {"reading_count": ("sum", F.lit(1))}
         for name in _FIGURES:
             value = finite(F.col(name))
-            parts |= {f"sum_{name}": value, f"count_{name}": value.isNotNull().cast("int"), f"peak_{name}": value}
-            combine |= {f"sum_{name}": f"sum(sum_{name})", f"count_{name}": f"sum(count_{name})", f"peak_{name}": f"max(peak_{name})"}
-        self.output.merge(batch_id, normalize_ram_readings(batch).withColumns(parts), **combine)
+            parts[f"sum_{name}"] = "sum", value
+            parts[f"count_{name}"] = "sum", value.isNotNull().cast("int")
+            parts[f"peak_{name}"] = "max", value
+        readings = normalize_ram_readings(batch).select(
+            "user_id",
+            floor_time(F.col("ts"), 60).alias("minute_ts"),
+            *(value.alias(name) for name, (_, value) in parts.items()),
+        )
+        combine = {name: f"{function}({name})" for name, (function, _) in parts.items()}
+        self.output.merge(batch_id, readings, **combine)
 
     def result(self) -> DataFrame:
         """Each user's minutes that have a reading, with mean and peak of both figures."""

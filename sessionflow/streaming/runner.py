@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sessionflow.sources import files
 from sessionflow.sources.schemas import INPUT_SCHEMAS
 
+_CHECKPOINT = "checkpoint"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -33,13 +36,18 @@ def arriving(
     return reader.parquet(folder)
 
 
+def has_run(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream has left its progress in ``folder``."""
+    return files.exists(spark, f"{folder}/{_CHECKPOINT}")
+
+
 def run(writer: DataStreamWriter, folder: str, schedule: Schedule = Schedule()) -> None:
     """Run a stream. Its progress is kept beside its output, and the next run goes on from there."""
     if schedule.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    query = writer.option("checkpointLocation", f"{folder}/{_CHECKPOINT}").start()
     try:
         query.awaitTermination(schedule.run_seconds)
     finally:

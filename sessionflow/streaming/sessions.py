@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.operators import cleaning
-from sessionflow.operators.sessions import number_spans, slot_spans, summarize, summary_inputs
+from sessionflow.operators.sessions import (
+    number_spans,
+    slot_spans,
+    summarize,
+    summary_inputs,
+    with_switch_marks,
+)
 from sessionflow.operators.timeline import slot_number, with_context
 from sessionflow.parallel import run_together
 from sessionflow.scratch import materialize
@@ -50,6 +56,7 @@ class LiveSessions(IncrementalJob):
         period_days: int = 1,
     ) -> None:
         super().__init__(spark, folder, period_days)
+        self._fix_settings(gap_seconds=gap_seconds, categorized=domain_map is not None)
         self.domain_map = domain_map
         self.timeline = Timeline(gap_seconds=gap_seconds)
         left_out = _CATEGORY_COLUMNS if domain_map is None else ()
@@ -67,7 +74,7 @@ class LiveSessions(IncrementalJob):
             lambda: self._spans_to_repair(arrived),
         )
         context = with_context(self._visits_within(spans), timeline=self.timeline)
-        repaired = summarize(context, self.timeline).select(*self.columns)
+        repaired = summarize(with_switch_marks(context, self.timeline)).select(*self.columns)
         self.output.upsert(batch_id, repaired, deleted=spans.where("NOT arrived"))
 
     def _prepare(self, arrived: DataFrame) -> DataFrame:
@@ -77,9 +84,10 @@ class LiveSessions(IncrementalJob):
         return summary_inputs(cleaning.categorize(visits, self.domain_map))
 
     def _spans_to_repair(self, arrived: DataFrame) -> DataFrame:
-        """The time spans of the arrived visits, and of the stored sessions that join up with them."""
+        """The time spans of the arrived visits, and of the stored sessions that they reach."""
         span = ["user_id", "session_start", "session_end"]
-        reached = self.periods.touched(arrived, f"ts - INTERVAL {self.timeline.gap_seconds} SECONDS")
+        gap = f"INTERVAL {self.timeline.gap_seconds} SECONDS"
+        reached = self.periods.touched(arrived, f"ts - {gap}")
         stored = self.output.read(self.output.stored_periods(since=reached[0]) if reached else [])
         spans = slot_spans(arrived, self.timeline).selectExpr(*span, "true AS arrived")
         spans = number_spans(spans.union(stored.selectExpr(*span, "false")), self.timeline)

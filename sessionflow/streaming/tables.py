@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, cached, small_table
+from sessionflow.frames import aggregate, small_table
+from sessionflow.scratch import materialize
 from sessionflow.sources import files
 
 # A keyed table without periods is written out whole this often, so that reading it does not
@@ -59,7 +60,7 @@ class BatchTable:
         return self._stored(periods, before).drop("batch", "deleted")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows, unless that batch is finished already. Ids run from 0 without gaps."""
+        """Add a batch's rows, unless it is finished already. Ids run from 0 without gaps."""
         expected = self.finished_batches()
         if batch_id < expected:
             return
@@ -68,7 +69,8 @@ class BatchTable:
         if self.time_column:
             # Rebalancing gives each period few files, and still splits a large one among tasks.
             (
-                rows.withColumns({"period": self.periods.of(self.time_column), "batch": F.lit(batch_id)})
+                rows.withColumn("period", self.periods.of(self.time_column))
+                .withColumn("batch", F.lit(batch_id))
                 .hint("rebalance", "period")
                 .write.option("partitionOverwriteMode", "dynamic")
                 .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
@@ -81,7 +83,7 @@ class BatchTable:
         return 0
 
     def _stored(self, periods: Collection[str] | None, before: int | None) -> DataFrame:
-        """The stored rows with their ``batch`` and ``deleted``. Other folders are not even listed."""
+        """The stored rows with ``batch`` and ``deleted``. Other folders are not even listed."""
         before = self.finished_batches() if before is None else before
         if self.time_column:
             wanted = [p for p in self.stored_periods() if periods is None or p in periods]
@@ -111,10 +113,11 @@ class UpsertTable(BatchTable):
         before: int | None = None,
         matching: DataFrame | None = None,
     ) -> DataFrame:
-        """The current rows; with ``matching``, only those whose key occurs in that table."""
+        """The current rows, or those that agree with a ``matching`` row on its key columns."""
         versions = self._stored(periods, before)
         if matching is not None:
-            versions = versions.join(matching.select(*self.key).distinct(), [*self.key], "left_semi")
+            shared = [name for name in self.key if name in matching.columns]
+            versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
         return self._latest(versions)
 
     def upsert(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
@@ -129,10 +132,10 @@ class UpsertTable(BatchTable):
 
     def merge(self, batch_id: int, rows: DataFrame, **combine: str) -> None:
         """Fold ``rows`` into the stored ones. ``combine`` has an SQL aggregate for each column."""
-        with cached(aggregate(rows, self.key, **combine)) as changes:
-            periods = self.periods.touched(changes, self.time_column) if self.time_column else None
-            stored = self.read(periods, batch_id, matching=changes)
-            self.upsert(batch_id, aggregate(stored.unionByName(changes), self.key, **combine))
+        changes = materialize(aggregate(rows, self.key, **combine))
+        periods = self.periods.touched(changes, self.time_column) if self.time_column else None
+        stored = self.read(periods, batch_id, matching=changes)
+        self.upsert(batch_id, aggregate(stored.unionByName(changes), self.key, **combine))
 
     def _first_needed_batch(self, before: int) -> int:
         if self.time_column or before == 0:

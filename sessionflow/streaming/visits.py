@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, cached
-from sessionflow.functions.clock import floor_to_hour
+from sessionflow.frames import aggregate
+from sessionflow.functions.clock import floor_time
 from sessionflow.operators.cleaning import bad_timestamp_rows, clean_visits, drop_bad_timestamps
+from sessionflow.scratch import materialize
 from sessionflow.sources.schemas import INPUT_SCHEMAS
 from sessionflow.streaming.incremental import IncrementalJob
 
@@ -35,8 +36,9 @@ class VisitIngest(IncrementalJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch_id, bad_timestamp_rows(batch))
         stored = self.output.read(self.periods.touched(drop_bad_timestamps(batch), "ts"))
-        visits = clean_visits(batch, self.domain_map).select(*stored.columns).distinct()
-        self.output.append(batch_id, visits.join(stored, "event_id", "left_anti"))
+        visits = clean_visits(batch, self.domain_map).select(*stored.columns)
+        unseen = visits.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti")
+        self.output.append(batch_id, unseen)
 
 
 class CategoryActivity(IncrementalJob):
@@ -63,14 +65,14 @@ class CategoryActivity(IncrementalJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         user_hours = aggregate(
             clean_visits(batch, self.domain_map),
-            [floor_to_hour(F.col("ts")).alias("hour_ts"), "category", "user_id"],
+            [floor_time(F.col("ts"), 3600).alias("hour_ts"), "category", "user_id"],
             visit_count="count(category)",
         ).where("visit_count > 0")
-        with cached(user_hours):
-            seen = self.seen.read(self.periods.touched(user_hours, "hour_ts"), before=batch_id)
-            counted = user_hours.join(seen.withColumn("user_count", F.lit(0)), seen.columns, "left")
-            counted = counted.fillna({"user_count": 1})
-            self.seen.append(batch_id, counted.where("user_count = 1").select(*seen.columns))
-            self.output.merge(
-                batch_id, counted, visit_count="sum(visit_count)", user_count="sum(user_count)"
-            )
+        periods = self.periods.touched(drop_bad_timestamps(batch), "ts")
+        seen = self.seen.read(periods, before=batch_id)
+        counted = user_hours.join(seen.withColumn("user_count", F.lit(0)), seen.columns, "left")
+        counted = materialize(counted.fillna({"user_count": 1}))
+        self.seen.append(batch_id, counted.where("user_count = 1").select(*seen.columns))
+        self.output.merge(
+            batch_id, counted, visit_count="sum(visit_count)", user_count="sum(user_count)"
+        )

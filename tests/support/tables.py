@@ -83,7 +83,8 @@ ODD_URLS = [
     "https://～.example/",
     "https://search.example/" + "long/" * 1800 + "?q",
 ]
-ODD_TITLES = [None, "", "NULL", " spaced ", 'say "hi", twice', "back\\slash\\", "a\nb", "a\r\nb", "\r", "é🦉"]
+ODD_TITLES = [None, "", "NULL", " spaced ", 'say "hi", twice']
+ODD_TITLES += ["back\\slash\\", "a\nb", "a\r\nb", "\r", "é🦉"]
 BAD_TIMES = [
     None,
     "",
@@ -129,7 +130,8 @@ ISO_TEXTS = [
     "9999-12-31T23:59:59",
     "",
 ]
-EPOCHS = [None, math.nan, math.inf, 0.0, -1.0, 1741503599.9999996, 1741503600.25, 1741503600000.0, 1e300]
+EPOCHS = [None, math.nan, math.inf, 0.0, -1.0, 1e300]
+EPOCHS += [1741503599.9999996, 1741503600.25, 1741503600000.0]
 BROWSER_TIMES = [
     None,
     -1,
@@ -227,15 +229,18 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     for user, count in zip(range(1, 8), [330, 200, 150, 120, 100, 60, 1]):
         url = rng.choice(PLAIN_URLS)
-        for ts in times(count, [0, 0, 1, 5, 20, 40, 60, 61, 300, 600, 899, 900, 900, 901, 3601, 70_000]):
+        pauses = [0, 0, 1, 5, 20, 40, 60, 61, 300, 600, 899, 900, 900, 901, 3601, 70_000]
+        for ts in times(count, pauses):
             if rng.random() < 0.6:
                 url = rng.choice(ODD_URLS if rng.random() < 0.3 else PLAIN_URLS[: user + 2])
             visits.append((next(ids), user, str(ts), url, rng.choice(ODD_TITLES), RECEIVED))
     for user in (1, 2, 3, 4, 5, 50):
         near_visits = [datetime.fromisoformat(v[2]) for v in visits if v[1] == user] or [RECEIVED]
         for _ in range(250):
-            ts = rng.choice(near_visits) + timedelta(seconds=rng.choice([-61, -60, -5, 0, 0, 5, 60, 61]))
-            ram_log.append((next(ids), user, str(ts), 8192.0, figure(user * 350), figure(99), figure(99)))
+            ts = rng.choice(near_visits)
+            ts += timedelta(seconds=rng.choice([-61, -60, -5, 0, 0, 5, 60, 61]))
+            figures = 8192.0, figure(user * 350), figure(99), figure(99)
+            ram_log.append((next(ids), user, str(ts), *figures))
     visits += [(next(ids), 2, "2025-03-09 02:30:00", url, None, RECEIVED) for url in ODD_URLS]
     visits += [(next(ids), 3, ts, PLAIN_URLS[0], "", RECEIVED) for ts in BAD_TIMES]
     visits += [

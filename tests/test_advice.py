@@ -10,7 +10,9 @@ from tests.support.brute_force import sql_rows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import visit_rows, write_tables
 
-MORNING, DAY = datetime(2025, 3, 3, 9), 86_400
+MORNING = datetime(2025, 3, 3, 9)
+# Seconds from that morning to 22:00, to midnight and to the next morning.
+LATE, MIDNIGHT, DAY = 46_800, 54_000, 86_400
 
 
 def fired(table):
@@ -43,9 +45,13 @@ def test_the_list_holds_exactly_the_rules_that_fire(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = []
     for name, rule in rulebook().items():
-        needs_predictor = name == "predicted_media"
-        rows = advice.predicted_media(spark, data_dir).collect() if needs_predictor else sql_rows(name, data_dir)
-        expected += [(r["user_id"], rule.number, r["severity"], float(r[rule.observed])) for r in rows]
+        if name == "predicted_media":
+            rows = advice.predicted_media(spark, data_dir).collect()
+        else:
+            rows = sql_rows(name, data_dir)
+        for row in rows:
+            observed = float(row[rule.observed])
+            expected.append((row["user_id"], rule.number, row["severity"], observed))
     everybody = {row["user_id"] for row in sql_rows("usable_visits", data_dir)}
     expected += [(user, 10, "low", None) for user in everybody - {row[0] for row in expected}]
 
@@ -58,7 +64,11 @@ def test_the_list_holds_exactly_the_rules_that_fire(spark, request, folder):
 
 def days_of(*sessions):
     """Sessions on consecutive days, each given as its sites."""
-    return [(day * DAY + n, site) for day, sites in enumerate(sessions) for n, site in enumerate(sites)]
+    return [
+        (day * DAY + second, site)
+        for day, sites in enumerate(sessions)
+        for second, site in enumerate(sites)
+    ]
 
 
 RESTLESS = ["search", "social"] * 3 + ["search"]
@@ -67,8 +77,8 @@ RESTLESS = ["search", "social"] * 3 + ["search"]
 @pytest.mark.parametrize(
     "rule, at_threshold, beyond",
     [
-        (advice.late_social, [(13 * 3600 - 1, "social"), (15 * 3600, "social")], [(13 * 3600, "social")]),
-        (advice.late_peak, [(0, "a"), (13 * 3600, "a")], [(0, "a"), (13 * 3600, "a"), (13 * 3600, None)]),
+        (advice.late_social, [(LATE - 1, "social"), (MIDNIGHT, "social")], [(LATE, "social")]),
+        (advice.late_peak, [(0, "a"), (LATE, "a")], [(0, "a"), (LATE, "a"), (LATE, None)]),
         (
             advice.fragmentation,
             days_of(*[RESTLESS] * 3, *[RESTLESS[1:]] * 17),
@@ -84,12 +94,15 @@ RESTLESS = ["search", "social"] * 3 + ["search"]
     ],
     ids=["late social", "late peak", "fragmentation", "media share", "learning share", "domain"],
 )
-def test_a_rule_is_silent_at_its_threshold_and_fires_beyond(spark, tmp_path, rule, at_threshold, beyond):
+def test_a_rule_fires_only_beyond_its_threshold(spark, tmp_path, rule, at_threshold, beyond):
     visits = visit_rows(1, MORNING, at_threshold) + visit_rows(2, MORNING, beyond)
-    assert [row.user_id for row in rule(spark, write_tables(tmp_path, visits=visits)).collect()] == [2]
+    data_dir = write_tables(tmp_path, visits=visits)
+    assert [row.user_id for row in rule(spark, data_dir).collect()] == [2]
 
 
-@pytest.mark.parametrize("rule, limit", [(advice.heavy_categories, 300.0), (advice.ram_spikes, 500.0)])
+@pytest.mark.parametrize(
+    "rule, limit", [(advice.heavy_categories, 300.0), (advice.ram_spikes, 500.0)]
+)
 def test_a_memory_rule_fires_from_its_limit_on(spark, tmp_path, rule, limit):
     visits = visit_rows(1, MORNING, [(0, "a")]) + visit_rows(2, MORNING, [(0, "a")])
     ram_log = [

@@ -18,7 +18,8 @@ from tests.support.tables import visit_rows, write_tables
 
 def matrix(name, data_dir):
     """A statement's figures, one row per session in order of user and session."""
-    return np.array([row[2:] for row in sorted(tuple(r.values()) for r in sql_rows(name, data_dir))])
+    rows = sorted(tuple(row.values()) for row in sql_rows(name, data_dir))
+    return np.array([row[2:] for row in rows])
 
 
 def in_order(table):
@@ -159,13 +160,15 @@ def test_personal_clusters_are_settled_and_ignore_other_users(spark, data_dir):
         assert_settled(scores, own.cluster_id.to_numpy(), own.distance)
 
     user = found.user_id.mode()[0]
-    alone = per_user_clusters(Dataset(spark, data_dir).session_features().where(f"user_id = {user}"))
+    sessions = Dataset(spark, data_dir).session_features()
+    alone = per_user_clusters(sessions.where(f"user_id = {user}"))
     assert list(in_order(alone).cluster_id) == list(found[found.user_id == user].cluster_id)
 
 
 def test_a_user_too_large_for_one_task_gets_the_same_clusters(spark):
     rng = np.random.default_rng(2)
-    sessions, settings = points_table(spark, rng.normal(rng.choice([0, 8], (1200, 1)), 1, (1200, 2)))
+    two_blobs = rng.normal(rng.choice([0, 8], (1200, 1)), 1, (1200, 2))
+    sessions, settings = points_table(spark, two_blobs)
     assert_same_rows(
         per_user_clusters(sessions, settings, max_task_sessions=100),
         per_user_clusters(sessions, settings),
@@ -195,7 +198,8 @@ def test_equal_sessions_form_a_single_cluster(spark, tmp_path):
     data_dir = write_tables(tmp_path, visits=visits)
     alike = [(user, 1, 0, 0.0) for user in (1, 2, 3)]
     assert_same_rows(clustering.cluster_sessions(spark, data_dir), alike)
-    assert_same_rows(clustering.cluster_silhouette(spark, data_dir), [(0, 3, [0.0] * 13, None, None)])
+    only_cluster = (0, 3, [0.0] * 13, None, None)
+    assert_same_rows(clustering.cluster_silhouette(spark, data_dir), [only_cluster])
     assert_same_rows(
         clustering.elbow_sweep(spark, data_dir), [(k, 0.0, None, [[0.0] * 13]) for k in (1, 2)]
     )

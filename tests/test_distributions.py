@@ -35,8 +35,8 @@ def test_quantiles_equal_those_of_the_sorted_values(spark):
     assert_same_rows(
         describe(table, ["name"], wanted).select("name", "value_count", "mean", *wanted),
         [
-            (name, len(values), float(values.mean()), *np.quantile(values, [*wanted.values()]).tolist())
-            for name, values in groups.items()
+            (name, len(v), float(v.mean()), *np.quantile(v, [*wanted.values()]).tolist())
+            for name, v in groups.items()
         ],
     )
 

@@ -23,7 +23,7 @@ NOON = datetime(2025, 3, 1, 12)
 @given(st.randoms(use_true_random=True))
 def test_csv_files_lose_no_character(spark, tmp_path_factory, rng):
     # Deliberately hostile text, made up for this test.
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\0", "#", "NULL", "é", "🦉", "a"]
+    pieces = ['""', "\r\n", "NULL", *'",\\\n\r \t\0#é🦉a']
 
     def text():
         return None if rng.random() < 0.1 else "".join(rng.choices(pieces, k=rng.randrange(5)))
@@ -38,7 +38,9 @@ def test_visit_files_are_matched_by_their_own_headers(spark, tmp_path, caplog):
     folder = tmp_path / "my visits"
     folder.mkdir()
     (folder / "a.csv").write_text(f"event_id,user_id,ts,url,title\n1,5,{NOON},http://a,A\n")
-    (folder / "b [2].csv").write_text(f"﻿url,tab.no,ts,event_id\r\nhttp://b,7,{NOON},2\r\n,8,x,3\r\n")
+    (folder / "b [2].csv").write_text(
+        f"url,tab.no,ts,event_id\r\nhttp://b,7,{NOON},2\r\n,8,x,3\r\n", encoding="utf-8-sig"
+    )
     (folder / "c.csv.gz").write_bytes(gzip.compress(f"ts,url,event_id\n{NOON},,4\n".encode()))
     (folder / "empty.csv").write_text("")
     with caplog.at_level(logging.INFO, "sessionflow"):
@@ -65,13 +67,14 @@ def test_one_persons_export_needs_no_ids(spark, tmp_path):
 
 def test_a_header_repeated_inside_a_file_is_dropped_with_the_bad_times(spark, tmp_path):
     path = tmp_path / "joined.csv"
-    path.write_text(f"event_id,user_id,ts,url\n1,1,{NOON},a\nevent_id,user_id,ts,url\n2,1,{NOON},b\n")
+    path.write_text(f"event_id,user_id,ts,url\n1,1,{NOON},a\n" * 2)
     assert raw_inputs.read_visits(spark, str(path)).where("user_id = 1").count() == 2
 
 
 def test_figures_that_are_no_finite_numbers_become_null(spark, tmp_path):
     path = tmp_path / "ram.csv"
-    path.write_text(f"usage_percent,ts,total_mb,used_mb,available_mb,host\nn/a,{NOON},8.5,NaN,-Inf,pc\n")
+    header = "usage_percent,ts,total_mb,used_mb,available_mb,host"
+    path.write_text(f"{header}\nn/a,{NOON},8.5,NaN,-Inf,pc\n")
     samples = raw_inputs.read_ram_log(spark, str(path)).drop("sample_id")
     assert_same_rows(samples, [(0, NOON, 8.5, None, None, None, "pc")])
 
@@ -134,7 +137,8 @@ def test_rows_with_bad_times_are_quarantined_unchanged(spark, awkward_dir, tmp_p
 def test_results_come_back_with_their_types(spark, tmp_path, file_format):
     times = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(1, 1, 1), None]
     rows = [(t, ts, date(1582, 10, 10), 0.1 + 0.2, True, 2**62) for t in ODD_TITLES for ts in times]
-    table = small_table(spark, rows, "t string, ts timestamp_ntz, d date, x double, b boolean, n long")
+    schema = "t string, ts timestamp_ntz, d date, x double, b boolean, n long"
+    table = small_table(spark, rows, schema)
     lists = small_table(spark, [([1, 2],), (None,)], "ids array<int>")
     for _ in range(2):
         with write_results(spark, str(tmp_path), file_format) as results:

@@ -42,7 +42,8 @@ def test_large_reach_estimates_ignore_copies_and_order(spark):
 def assert_top_pages(reported, urls):
     exact = Counter(url for url in urls if url)
     total = exact.total()
-    assert {url for url, count in exact.items() if count >= total / 1000} <= {r[0] for r in reported}
+    frequent = {url for url, count in exact.items() if count >= total / 1000}
+    assert frequent <= {row.clean_url for row in reported}
     for url, estimate, total_visits in reported:
         assert total_visits == total
         assert exact[url] >= 0.0008 * total

@@ -102,7 +102,8 @@ def test_a_cycle_is_learned_and_everything_is_saved(spark, tmp_path):
     first, _, last = saved["training_history"].orderBy("epoch").collect()
     assert last.train_loss < first.train_loss
     assert (last.test_windows, last.test_accuracy, last.baseline_accuracy) == (len(tested), 1, 0)
-    assert saved["confusion_matrix"].selectExpr("count(*)", "sum(window_count)").first()[:] == (9, len(tested))
+    cells = [row.window_count for row in saved["confusion_matrix"].collect()]
+    assert (len(cells), sum(cells)) == (9, len(tested))
     assert saved["classification_report"].where("f1_score = 1").count() == 5
     assert saved["test_accuracy"].first().accuracy == 1
     assert Predictor.load(spark, model_dir).settings == SMALL
@@ -133,5 +134,6 @@ def test_the_full_network_beats_repeating_the_last_category(spark, sample_dir):
 
 @pytest.mark.parametrize("query", [prediction.train_next_category, prediction.heldout_predictions])
 def test_a_single_window_trains_nothing(spark, tmp_path, query):
-    data_dir = write_tables(tmp_path, visits=visit_rows(1, START, [(n, "search") for n in range(6)]))
+    visits = visit_rows(1, START, [(n, "search") for n in range(6)])
+    data_dir = write_tables(tmp_path, visits=visits)
     assert query(spark, data_dir).collect() == []
