@@ -46,7 +46,7 @@ class Timeline:
 
     keys: tuple[str, ...] = PER_USER
     gap_seconds: int = 900
-    max_slot_rows: int = 2_000_000
+    max_slot_rows: int = 4_000_000
 
     def __post_init__(self) -> None:
         _require_positive(self, "gap_seconds", "max_slot_rows")
