@@ -41,6 +41,7 @@ FEATURE_COLUMNS = (
     "session_start_hour",
     "session_start_dayofweek",
 )
+_MEMORY = ("used_mb", "usage_percent")
 
 
 def with_session_marks(context: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
@@ -144,7 +145,11 @@ def summarize(marked_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataF
     before it shuffles, and the distinct counts are just the numbers of rows of the step before.
     """
     session = [*keys, "session_id"]
-    # For each figure: the function that combines it, and its value for a single visit.
+    return summarize_domains(roll_up_domains(marked_visits, session), session)
+
+
+def _figures(memory: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """For each figure that adds up: the function that combines it, and its value for one visit."""
     figures = {
         "session_start": ("min", "ts"),
         "session_end": ("max", "ts"),
@@ -153,18 +158,40 @@ def summarize(marked_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataF
         "domain_switches": ("sum", "int(domain_switch)"),
         "category_switches": ("sum", "int(category_switch)"),
     }
-    memory = [name for name in ("used_mb", "usage_percent") if name in marked_visits.columns]
     for name in memory:
         figures[f"sum_{name}"] = ("sum", name)
         figures[f"count_{name}"] = ("sum", f"int({name} IS NOT NULL)")
         figures[f"peak_{name}"] = ("max", name)
-    combined = {name: f"{combine}({name})" for name, (combine, _) in figures.items()}
+    return figures
+
 
-    by_domain = aggregate(
+def roll_up_domains(marked_visits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The first step of ``summarize``: one row of figures for each group and domain."""
+    figures = _figures([name for name in _MEMORY if name in marked_visits.columns])
+    return aggregate(
         marked_visits,
-        [*session, "category", "domain"],
+        [*by, "category", "domain"],
         **{name: f"{combine}({value})" for name, (combine, value) in figures.items()},
     )
+
+
+def combine_domains(by_domain: DataFrame, session: Sequence[str]) -> DataFrame:
+    """One roll-up for each session from those of its parts."""
+    return aggregate(by_domain, [*session, "category", "domain"], **_combined(by_domain))
+
+
+def _rolled_up_memory(by_domain: DataFrame) -> list[str]:
+    return [name for name in _MEMORY if f"sum_{name}" in by_domain.columns]
+
+
+def _combined(by_domain: DataFrame) -> dict[str, str]:
+    figures = _figures(_rolled_up_memory(by_domain))
+    return {name: f"{combine}({name})" for name, (combine, _) in figures.items()}
+
+
+def summarize_domains(by_domain: DataFrame, session: Sequence[str]) -> DataFrame:
+    """The other steps of ``summarize``, from a roll-up with one row per session and domain."""
+    memory, combined = _rolled_up_memory(by_domain), _combined(by_domain)
     by_category = aggregate(by_domain, [*session, "category"], **combined, domains="count(domain)")
     most_visited = "min(struct(-visit_count, category)) FILTER (WHERE category IS NOT NULL)"
     sessions = aggregate(

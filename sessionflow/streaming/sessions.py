@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.operators import cleaning
-from sessionflow.operators.sessions import (
-    number_spans,
-    slot_spans,
-    summarize,
-    summary_inputs,
-    with_switch_marks,
-)
+from sessionflow.frames import aggregate
+from sessionflow.operators import cleaning, sessions
 from sessionflow.operators.timeline import slot_number, with_context
 from sessionflow.parallel import run_together
 from sessionflow.scratch import materialize
@@ -22,29 +18,33 @@ from sessionflow.streaming.incremental import IncrementalJob
 _VISIT_SCHEMA = (
     "user_id bigint, ts timestamp_ntz, event_id bigint, domain string, category string, url boolean"
 )
-_SESSION_COLUMNS = {
-    "user_id": "bigint",
-    "session_start": "timestamp_ntz",
-    "session_end": "timestamp_ntz",
-    "visit_count": "bigint",
-    "page_count": "bigint",
-    "unique_domains": "bigint",
-    "unique_categories": "bigint",
-    "primary_category": "string",
-    "session_duration_minutes": "double",
-    "domain_switches": "bigint",
-    "category_switches": "bigint",
-    "avg_time_per_page_seconds": "double",
-}
+_COUNTS_SCHEMA = (
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, visit_count bigint, "
+    "page_count bigint"
+)
+_ROLLUP_SCHEMA = (
+    f"{_COUNTS_SCHEMA}, domain_switches bigint, category_switches bigint, part date, "
+    "category string, domain string"
+)
+_SESSION_SCHEMA = (
+    f"{_COUNTS_SCHEMA}, unique_domains bigint, unique_categories bigint, primary_category string, "
+    "session_duration_minutes double, domain_switches bigint, category_switches bigint, "
+    "avg_time_per_page_seconds double"
+)
 _CATEGORY_COLUMNS = ("unique_categories", "primary_category", "category_switches")
+_SESSION = ("user_id", "session_no")
+# What a session has in one period is a part. It is inner if the session goes on at both its ends.
+_PART = (*_SESSION, "part", "is_inner")
 
 
 class LiveSessions(IncrementalJob):
     """Each user's session summaries, from raw visits in any order.
 
-    A batch summarizes again only the sessions that it comes within a gap of, from their stored
-    visits, and deletes the rows that they replace. Without a ``domain_map`` the columns about
-    categories are left out.
+    A batch summarizes again only the sessions that it comes within a gap of, and deletes the rows
+    that they replace. A shared account may never pause, so the periods that lie wholly inside a
+    session are also kept rolled up by domain: their visits are read again only if one is added.
+
+    Without a ``domain_map`` the columns about categories are left out.
     """
 
     def __init__(
@@ -59,13 +59,21 @@ class LiveSessions(IncrementalJob):
         self._fix_settings(gap_seconds=gap_seconds, categorized=domain_map is not None)
         self.domain_map = domain_map
         self.timeline = Timeline(gap_seconds=gap_seconds)
-        left_out = _CATEGORY_COLUMNS if domain_map is None else ()
-        self.columns = [name for name in _SESSION_COLUMNS if name not in left_out]
-        schema = ", ".join(f"{name} {_SESSION_COLUMNS[name]}" for name in self.columns)
+        self.gap = f"INTERVAL {gap_seconds} SECONDS"
         self.visits = self._log("visits", _VISIT_SCHEMA, "ts")
+        self.rollups = self._keyed(
+            "inner_parts", _ROLLUP_SCHEMA, ["user_id", "part", "category", "domain"], "part"
+        )
         # A session may have begun any time ago, but one that a batch can reach has not ended
         # long before it. So sessions are filed under their end.
-        self.output = self._keyed("sessions", schema, ["user_id", "session_end"], "session_end")
+        self.output = self._keyed(
+            "sessions", _SESSION_SCHEMA, ["user_id", "session_end"], "session_end"
+        )
+
+    def result(self) -> DataFrame:
+        """One row per user and session."""
+        summaries = self.output.read()
+        return summaries.drop(*_CATEGORY_COLUMNS) if self.domain_map is None else summaries
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = cleaning.drop_bad_timestamps(batch)
@@ -73,36 +81,86 @@ class LiveSessions(IncrementalJob):
             lambda: self.visits.append(batch_id, self._prepare(arrived)),
             lambda: self._spans_to_repair(arrived),
         )
-        context = with_context(self._visits_within(spans), timeline=self.timeline)
-        repaired = summarize(with_switch_marks(context, self.timeline)).select(*self.columns)
-        self.output.upsert(batch_id, repaired, deleted=spans.where("NOT arrived"))
+        by_domain = self._domains_of(self._parts(spans), batch_id)
+        repaired = sessions.summarize_domains(by_domain, _SESSION)
+        superseded = spans.where("NOT arrived")
+        self.output.upsert(batch_id, repaired.select(*self.output.columns), superseded)
 
     def _prepare(self, arrived: DataFrame) -> DataFrame:
         visits = cleaning.with_domain(arrived)
         if self.domain_map is None:
-            return summary_inputs(visits.withColumn("category", F.lit(None).cast("string")))
-        return summary_inputs(cleaning.categorize(visits, self.domain_map))
+            return sessions.summary_inputs(visits.selectExpr("*", "string(NULL) AS category"))
+        return sessions.summary_inputs(cleaning.categorize(visits, self.domain_map))
 
     def _spans_to_repair(self, arrived: DataFrame) -> DataFrame:
-        """The time spans of the arrived visits, and of the stored sessions that they reach."""
+        """The time spans of the arrived visits and of the stored sessions that they reach.
+
+        Each has the ``session_no``, ``first_ts`` and ``last_ts`` of the session that it ends up in.
+        """
         span = ["user_id", "session_start", "session_end"]
-        gap = f"INTERVAL {self.timeline.gap_seconds} SECONDS"
-        reached = self.periods.touched(arrived, f"ts - {gap}")
+        reached = self.periods.touched(arrived, f"ts - {self.gap}")
         stored = self.output.read(self.output.stored_periods(since=reached[0]) if reached else [])
-        spans = slot_spans(arrived, self.timeline).selectExpr(*span, "true AS arrived")
-        spans = number_spans(spans.union(stored.selectExpr(*span, "false")), self.timeline)
-        changed = F.max("arrived").over(Window.partitionBy("user_id", "session_id"))
-        return materialize(spans.withColumn("changed", changed).where("changed"))
-
-    def _visits_within(self, spans: DataFrame) -> DataFrame:
-        """The stored visits in the time slots of ``spans``. A slot belongs to a single session."""
-        days = spans.selectExpr("explode(sequence(date(session_start), date(session_end))) AS day")
+        spans = sessions.slot_spans(arrived, self.timeline).selectExpr(*span, "true AS arrived")
+        spans = sessions.number_spans(spans.union(stored.selectExpr(*span, "false")), self.timeline)
+        joined = Window.partitionBy("user_id", "session_id")
+        spans = spans.withColumns(
+            {
+                "changed": F.max("arrived").over(joined),
+                "first_ts": F.min("session_start").over(joined),
+                "last_ts": F.max("session_end").over(joined),
+            }
+        )
+        return materialize(spans.where("changed").withColumnRenamed("session_id", "session_no"))
+
+    def _parts(self, spans: DataFrame) -> DataFrame:
+        """The parts of the sessions under repair. One ``is_settled`` if its roll-up still holds."""
+        period, part = self.periods.of, F.col("part").cast("string")
+
+        def strictly_between(start: str, end: str) -> Column:
+            return (period(start) < part) & (part < period(end))
+
+        # An arrived visit also decides whether the next one is a switch, up to a gap later.
+        reach = f"if(arrived, least(session_end + {self.gap}, last_ts), session_end)"
+        covered = (
+            spans.selectExpr("*", f"explode(sequence(date(session_start), date({reach}))) AS day")
+            .withColumn("part", period("day").cast("date"))
+            .withColumn("is_inner", strictly_between("first_ts", "last_ts"))
+            .withColumn("was_inner", strictly_between("session_start", "session_end"))
+        )
+        return aggregate(
+            covered,
+            _PART,
+            is_settled="min(was_inner AND NOT arrived)",
+            read_from=f"greatest(min(first_ts), CAST(part AS TIMESTAMP_NTZ) - {self.gap})",
+            read_to=f"least(max(last_ts), CAST(part + {self.periods.days} AS TIMESTAMP_NTZ))",
+        )
+
+    def _domains_of(self, parts: DataFrame, batch_id: int) -> DataFrame:
+        """The parts' sessions rolled up by domain. Changed inner parts are stored on the way."""
+        days = parts.selectExpr("*", "explode(sequence(date(read_from), date(read_to))) AS day")
+        needs = days.select(self.periods.of("day").alias("period"), "is_settled", "is_inner")
+        needs = needs.distinct().collect()
+        visits = self.visits.read({need.period for need in needs if not need.is_settled})
+        marked = self._marked_visits(parts.where("NOT is_settled"), visits)
+        if not any(need.is_inner for need in needs):
+            self.rollups.append(batch_id, None)
+            return sessions.roll_up_domains(marked, _SESSION)
+
+        fresh = materialize(sessions.roll_up_domains(marked, _PART))
+        self.rollups.upsert(batch_id, fresh.where("is_inner").select(*self.rollups.columns))
+        stored = self.rollups.read({need.period for need in needs if need.is_settled})
+        settled = stored.join(parts.where("is_settled").select(*_PART), ["user_id", "part"])
+        return sessions.combine_domains(fresh.unionByName(settled), _SESSION)
+
+    def _marked_visits(self, parts: DataFrame, visits: DataFrame) -> DataFrame:
+        """Walk each part as a timeline of its own, led in by the visits just before it."""
         width = self.timeline.gap_seconds
-        covered = F.sequence(slot_number("session_start", width), slot_number("session_end", width))
-        slots = spans.select("user_id", F.explode(covered).alias("slot"))
-        return (
-            self.visits.read(self.periods.touched(days, "day"))
-            .withColumn("slot", slot_number("ts", width))
-            .join(slots, ["user_id", "slot"], "left_semi")
+        slots = F.sequence(slot_number("read_from", width), slot_number("read_to", width))
+        placed = (
+            visits.withColumn("slot", slot_number("ts", width))
+            .join(parts.select(*_PART, F.explode(slots).alias("slot")), ["user_id", "slot"])
             .drop("slot")
         )
+        context = with_context(placed, timeline=replace(self.timeline, keys=_PART))
+        marked = sessions.with_switch_marks(context, self.timeline)
+        return marked.where(self.periods.of("ts") == F.col("part").cast("string"))

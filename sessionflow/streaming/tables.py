@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sessionflow.frames import aggregate, small_table
 from sessionflow.scratch import materialize
@@ -46,6 +47,11 @@ class BatchTable:
     time_column: str | None = None
     periods: Periods = Periods()
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return StructType.fromDDL(self.schema).names
+
     def finished_batches(self) -> int:
         """How many batches have taken effect, which is also the id of the next one."""
         return files.count_entries(self.spark, f"{self.path}/_finished")
@@ -59,26 +65,30 @@ class BatchTable:
         """The rows of the given periods, or of all, as they were ``before`` a batch, or are now."""
         return self._stored(periods, before).drop("batch", "deleted")
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add a batch's rows, unless it is finished already. Ids run from 0 without gaps."""
+    def append(self, batch_id: int, rows: DataFrame | None) -> None:
+        """Add a batch's rows, if any, unless it is finished already. Ids count up from 0."""
         expected = self.finished_batches()
         if batch_id < expected:
             return
         if batch_id > expected:
             raise ValueError(f"{self.path} needs batch {expected} before batch {batch_id}")
-        if self.time_column:
-            # Rebalancing gives each period few files, and still splits a large one among tasks.
-            (
-                rows.withColumn("period", self.periods.of(self.time_column))
-                .withColumn("batch", F.lit(batch_id))
-                .hint("rebalance", "period")
-                .write.option("partitionOverwriteMode", "dynamic")
-                .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
-            )
-        else:
-            rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        if rows is not None:
+            self._write(batch_id, rows)
         files.write_json(self.spark, f"{self.path}/_finished/{batch_id}", {})
 
+    def _write(self, batch_id: int, rows: DataFrame) -> None:
+        if not self.time_column:
+            rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+            return
+        # Rebalancing gives each period few files, and still splits a large one among tasks.
+        (
+            rows.withColumn("period", self.periods.of(self.time_column))
+            .withColumn("batch", F.lit(batch_id))
+            .hint("rebalance", "period")
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
+        )
+
     def _first_needed_batch(self, before: int) -> int:
         return 0
 
