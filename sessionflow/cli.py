@@ -90,7 +90,7 @@ def _import_history(spark: SparkSession, args: Namespace) -> None:
     """Turn exported browser URL tables into visit files on each user's local clock."""
     exports = read_table(spark, args.exports, ["row_id", "user_id", "last_visit_time"])
     zones = read_table(spark, args.user_settings, ["user_id", "time_zone"])
-    import_browser_history(exports, zones, f"{args.output}/visits.csv")
+    import_browser_history(exports, zones, args.output)
 
 
 @_command("predict", "requests", "models", "output")

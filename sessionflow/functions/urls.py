@@ -9,34 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Nearly all URLs are plain web addresses, for which one match gives the answer at half the cost.
-_PLAIN_ADDRESS_PATTERN = r"^https?://[^?#\t\r\n]*+(?![\t\r\n])"
-_PLAIN_HOST_PATTERN = r"^https?://([-.0-9:a-z]++)(?![^/?#])"
-
-_SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*:"
-# Tabs and line breaks may stand anywhere in a URL and mean nothing. Stepping over them here
-# spares a pass over the whole address, which is far longer than its authority.
-_AUTHORITY_PATTERN = (
-    r"^[\x00-\x20]*+(?:[A-Za-z][A-Za-z0-9+.\t\r\n-]*+:[\t\r\n]*+)?/[\t\r\n]*+/([^/?#]*+)"
-)
-_CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
+# What browsers ignore in a URL: leading spaces and control characters, tabs and line breaks.
+_IGNORED = r"^[\x00-\x20]+|[\t\r\n]"
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
+_AUTHORITY = rf"^(?:{_SCHEME})?//([^/?#]*)"
 
-
-def _without(text: Column, *parts: str) -> Column:
-    for part in parts:
-        text = F.replace(text, F.lit(part))
-    return text
+# Nearly all URLs are plain web addresses, for which one match gives the answer at half the cost.
+_PLAIN_ADDRESS = r"^https?://[^?#\t\r\n]*+(?![\t\r\n])"
+_PLAIN_HOST = r"^https?://([-.0-9:a-z]++)(?![^/?#])"
 
 
 def clean_url(url: Column) -> Column:
     """The URL with a lower-case scheme and without query and fragment, where secrets travel."""
-    address = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
-    address = _without(F.ltrim(address, F.lit(_CONTROLS_AND_SPACE)), "\t", "\r", "\n")
-    scheme = F.regexp_extract(address, _SCHEME_PATTERN, 0)
-    return F.coalesce(
-        F.regexp_substr(url, F.lit(_PLAIN_ADDRESS_PATTERN)),
-        F.concat(F.lower(scheme), F.substr(address, F.length(scheme) + 1)),
-    )
+    address = F.regexp_extract(F.regexp_replace(url, _IGNORED, ""), "^[^?#]*", 0)
+    scheme = F.regexp_extract(address, f"^{_SCHEME}", 0)
+    odd = F.concat(F.lower(scheme), F.substr(address, F.length(scheme) + 1))
+    return F.coalesce(F.regexp_substr(url, F.lit(_PLAIN_ADDRESS)), odd)
 
 
 def url_domain(url: Column) -> Column:
@@ -44,8 +32,7 @@ def url_domain(url: Column) -> Column:
 
     A URL without authority has the empty domain. An unbalanced bracket makes it null.
     """
-    authority = F.regexp_extract(url, _AUTHORITY_PATTERN, 1)
-    balanced = authority.contains("[") == authority.contains("]")
-    plain = F.nullif(F.regexp_extract(url, _PLAIN_HOST_PATTERN, 1), F.lit(""))
-    odd = F.when(balanced, _without(authority, "\t", "\r", "\n"))
-    return _without(F.coalesce(plain, odd), "www.")
+    plain = F.nullif(F.regexp_extract(url, _PLAIN_HOST, 1), F.lit(""))
+    authority = F.regexp_extract(F.regexp_replace(url, _IGNORED, ""), _AUTHORITY, 1)
+    odd = F.when(authority.contains("[") == authority.contains("]"), authority)
+    return F.replace(F.coalesce(plain, odd), F.lit("www."))

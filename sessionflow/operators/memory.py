@@ -17,12 +17,12 @@ from sessionflow.functions.clock import seconds_between
 from sessionflow.functions.numbers import NOISE, two_decimals
 from sessionflow.operators.ranking import describe, ranked
 from sessionflow.operators.sessions import (
-    RAM_STATISTICS,
     SESSION_MARKS,
     SWITCH_MARKS,
     with_session_marks,
     with_switch_marks,
 )
+from sessionflow.operators.summaries import RAM_STATISTICS
 from sessionflow.operators.timeline import number_rows, slot_number, with_context
 from sessionflow.scratch import materialize
 from sessionflow.settings import OVERALL, PER_USER, Timeline

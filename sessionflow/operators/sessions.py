@@ -22,26 +22,6 @@ UNKNOWN_CATEGORY = "Unknown"
 
 SESSION_MARKS = ("time_diff", "new_session", "session_id")
 SWITCH_MARKS = ("domain_switch", "category_switch")
-SUMMARY_COLUMNS = (
-    "session_start",
-    "session_end",
-    "page_count",
-    "unique_domains",
-    "unique_categories",
-    "primary_category",
-    "session_duration_minutes",
-    "domain_switches",
-    "category_switches",
-    "avg_time_per_page_seconds",
-)
-RAM_STATISTICS = ("mean_used_mb", "peak_used_mb", "mean_usage_percent", "peak_usage_percent")
-FEATURE_COLUMNS = (
-    *SUMMARY_COLUMNS,
-    *RAM_STATISTICS,
-    "session_start_hour",
-    "session_start_dayofweek",
-)
-_MEMORY = ("used_mb", "usage_percent")
 
 
 def with_session_marks(context: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
@@ -100,117 +80,13 @@ def number_spans(spans: DataFrame, timeline: Timeline = Timeline()) -> DataFrame
 
 
 def session_spans(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
-    """Start, end, visits and ``duration_seconds`` of each session, without shuffling any visit."""
+    """Start, end and number of visits of each session, without shuffling any visit."""
     return aggregate(
         number_spans(slot_spans(visits, timeline), timeline),
         [*timeline.keys, "session_id"],
         session_start="min(session_start)",
         session_end="max(session_end)",
         visit_count="sum(visit_count)",
-    ).withColumn("duration_seconds", seconds_between(F.col("session_start"), F.col("session_end")))
-
-
-def session_summary(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
-    """Span, pages, variety, main category, switching and pace of categorized visits' sessions."""
-    context = with_context(summary_inputs(visits, timeline.keys), timeline=timeline)
-    summary = summarize(with_switch_marks(context, timeline), timeline.keys)
-    return summary.select(*timeline.keys, "session_id", *SUMMARY_COLUMNS)
-
-
-def session_features(
-    visits: DataFrame, samples: DataFrame, timeline: Timeline = Timeline()
-) -> DataFrame:
-    """``session_summary`` with the memory in use at the visits, the start hour and the weekday."""
-    context = with_context(
-        summary_inputs(visits, timeline.keys),
-        samples.select(*timeline.keys, "ts", "sample_id", "used_mb", "usage_percent"),
-        timeline,
-    ).selectExpr("*", "sample.used_mb", "sample.usage_percent")
-    features = summarize(with_switch_marks(context, timeline), timeline.keys)
-    return features.select(*timeline.keys, "session_id", *FEATURE_COLUMNS)
-
-
-def summary_inputs(visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
-    """What a summary needs of a visit. Of its URL that is only whether there is one."""
-    return visits.selectExpr(
-        *keys, "ts", "event_id", "domain", "category", "if(url IS NULL, NULL, true) AS url"
-    )
-
-
-def summarize(marked_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
-    """All figures of each session, from visits with a ``session_id`` and the ``SWITCH_MARKS``.
-
-    A shared account may never pause, so one session can hold much of the data. Visits are
-    therefore rolled up in steps: by domain, by category, then by session. Each step combines
-    before it shuffles, and the distinct counts are just the numbers of rows of the step before.
-    """
-    session = [*keys, "session_id"]
-    return summarize_domains(roll_up_domains(marked_visits, session), session)
-
-
-def _figures(memory: Sequence[str]) -> dict[str, tuple[str, str]]:
-    """For each figure that adds up: the function that combines it, and its value for one visit."""
-    figures = {
-        "session_start": ("min", "ts"),
-        "session_end": ("max", "ts"),
-        "visit_count": ("sum", "1"),
-        "page_count": ("sum", "int(url IS NOT NULL)"),
-        "domain_switches": ("sum", "int(domain_switch)"),
-        "category_switches": ("sum", "int(category_switch)"),
-    }
-    for name in memory:
-        figures[f"sum_{name}"] = ("sum", name)
-        figures[f"count_{name}"] = ("sum", f"int({name} IS NOT NULL)")
-        figures[f"peak_{name}"] = ("max", name)
-    return figures
-
-
-def roll_up_domains(marked_visits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The first step of ``summarize``: one row of figures for each group and domain."""
-    figures = _figures([name for name in _MEMORY if name in marked_visits.columns])
-    return aggregate(
-        marked_visits,
-        [*by, "category", "domain"],
-        **{name: f"{combine}({value})" for name, (combine, value) in figures.items()},
-    )
-
-
-def combine_domains(by_domain: DataFrame, session: Sequence[str]) -> DataFrame:
-    """One roll-up for each session from those of its parts."""
-    return aggregate(by_domain, [*session, "category", "domain"], **_combined(by_domain))
-
-
-def _rolled_up_memory(by_domain: DataFrame) -> list[str]:
-    return [name for name in _MEMORY if f"sum_{name}" in by_domain.columns]
-
-
-def _combined(by_domain: DataFrame) -> dict[str, str]:
-    figures = _figures(_rolled_up_memory(by_domain))
-    return {name: f"{combine}({name})" for name, (combine, _) in figures.items()}
-
-
-def summarize_domains(by_domain: DataFrame, session: Sequence[str]) -> DataFrame:
-    """The other steps of ``summarize``, from a roll-up with one row per session and domain."""
-    memory, combined = _rolled_up_memory(by_domain), _combined(by_domain)
-    by_category = aggregate(by_domain, [*session, "category"], **combined, domains="count(domain)")
-    most_visited = "min(struct(-visit_count, category)) FILTER (WHERE category IS NOT NULL)"
-    sessions = aggregate(
-        by_category,
-        session,
-        **combined,
-        unique_domains="sum(domains)",
-        unique_categories="count(category)",
-        primary_category=f"coalesce(({most_visited}).category, '{UNKNOWN_CATEGORY}')",
-    )
-    seconds = seconds_between(F.col("session_start"), F.col("session_end"))
-    return sessions.withColumns(
-        {
-            "session_duration_minutes": seconds / 60,
-            "avg_time_per_page_seconds": F.try_divide(seconds, "page_count"),
-            **{f"mean_{name}": F.expr(f"try_divide(sum_{name}, count_{name})") for name in memory},
-            "session_start_hour": F.expr("hour(session_start)"),
-            "session_start_dayofweek": F.expr("weekday(session_start)"),
-        }
     )
 
 
@@ -221,7 +97,7 @@ def category_dwell_time(visits: DataFrame, timeline: Timeline = Timeline()) -> D
     credits it to the date and category of the one before.
     """
     needed = visits.select(*timeline.keys, "ts", "event_id", "category")
-    credits = with_session_marks(with_context(needed, timeline=timeline), timeline).selectExpr(
+    shares = with_session_marks(with_context(needed, timeline=timeline), timeline).selectExpr(
         *timeline.keys,
         """stack(2,
             ts, category, 1, 0D,
@@ -229,7 +105,7 @@ def category_dwell_time(visits: DataFrame, timeline: Timeline = Timeline()) -> D
         ) AS (ts, category, visits, seconds)""",
     )
     return aggregate(
-        credits.where("ts IS NOT NULL").fillna({"category": UNKNOWN_CATEGORY}),
+        shares.where("ts IS NOT NULL").fillna({"category": UNKNOWN_CATEGORY}),
         [*timeline.keys, F.expr("date(ts) AS visit_date"), "category"],
         visit_count="sum(visits)",
         dwell_seconds="bigint(sum(seconds))",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.models.predictor import Predictor
 from sessionflow.operators import advice, memory
-from sessionflow.operators.sessions import summarize, summary_inputs
+from sessionflow.operators.summaries import summarize, summary_inputs
 from sessionflow.plans.memory import category_ram_stats, session_ram_stats
 from sessionflow.plans.prediction import latest_session_forecast
 from sessionflow.plans.sessions import session_summary

@@ -16,9 +16,9 @@ def import_browser_history(
 ) -> DataFrame:
     """Write exported browser URL tables as visit history files on each user's local clock."""
     data = Dataset(spark, data_dir)
-    path = f"{output or new_folder(spark, 'history')}/visits.csv"
+    folder = output or new_folder(spark, "history")
     return browser_history.import_browser_history(
-        data.table("browser_urls"), data.table("user_settings"), path
+        data.table("browser_urls"), data.table("user_settings"), folder
     )
 
 

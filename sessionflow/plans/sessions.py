@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.operators import durations, sessions
+from sessionflow.operators import durations, sessions, summaries
 from sessionflow.operators.memory import sessionize_with_ram
 from sessionflow.settings import OVERALL, Timeline
 from sessionflow.sources.dataset import Dataset
@@ -17,7 +17,7 @@ def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's time span, pages, variety, main category, switching and pace."""
-    return sessions.session_summary(Dataset(spark, data_dir).visits("url", "domain", "category"))
+    return summaries.session_summary(Dataset(spark, data_dir).visits("url", "domain", "category"))
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:

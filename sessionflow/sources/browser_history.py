@@ -19,12 +19,12 @@ def browser_history(browser_urls: DataFrame, user_settings: DataFrame) -> DataFr
 
 
 def import_browser_history(
-    browser_urls: DataFrame, user_settings: DataFrame, path: str
+    browser_urls: DataFrame, user_settings: DataFrame, folder: str
 ) -> DataFrame:
-    """Write the history as CSV files that the jobs accept as visits, and return their rows.
+    """Write the history as ``visits.csv`` in ``folder``, ready for the jobs, and return its rows.
 
     Each file holds a user's rows newest first. That takes a sort within tasks, but no shuffle.
     """
-    history = browser_history(browser_urls, user_settings)
+    history, path = browser_history(browser_urls, user_settings), f"{folder}/visits.csv"
     write_csv(history.sortWithinPartitions("user_id", F.desc("ts"), F.desc("row_id")), path)
     return read_csv(browser_urls.sparkSession, path, history.schema)

@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sessionflow.sources import files
@@ -40,18 +40,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV files whose columns are known. A file with another header is an error."""
-    return (
-        spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-        # A bare empty field always reads as null. A marker that no field holds keeps Spark from
-        # reading the quoted empty field as null too.
-        .option("nullValue", uuid.uuid4().hex)
-        .csv(path)
-    )
+    return _reader(spark, schema, multiline=True).option("enforceSchema", False).csv(path)
 
 
 def read_csv_by_name(
@@ -73,7 +64,7 @@ def read_csv_by_name(
         schema = StructType([StructField(name, StringType()) for name in header])
         sources = paths if len(layouts) > 1 else [path]
         literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", source) for source in sources]
-        tables.append(read_csv(spark, literal, schema, multiline))
+        tables.append(_reader(spark, schema, multiline).csv(literal))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
@@ -84,6 +75,13 @@ def require_columns(present: Sequence[str], required: Sequence[str], source: str
         raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
+def _reader(spark: SparkSession, schema: StructType | str, multiline: bool) -> DataFrameReader:
+    # A bare empty field always reads as null. A null marker that no field holds keeps Spark from
+    # reading the quoted empty field as null too.
+    options = {**_DIALECT, "multiLine": multiline, "nullValue": uuid.uuid4().hex}
+    return spark.read.schema(schema).options(**options)
+
+
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     files.require(spark, path)
     paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())

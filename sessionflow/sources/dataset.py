@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import cleaning
 from sessionflow.operators.memory import align_ram
-from sessionflow.operators.sessions import session_features
+from sessionflow.operators.summaries import session_features
 from sessionflow.sources.schemas import INPUT_SCHEMAS
 
 

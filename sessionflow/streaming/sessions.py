@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.frames import aggregate
-from sessionflow.operators import cleaning, sessions
+from sessionflow.operators import cleaning, sessions, summaries
 from sessionflow.operators.timeline import slot_number, with_context
 from sessionflow.parallel import run_together
 from sessionflow.scratch import materialize
@@ -82,15 +82,15 @@ class LiveSessions(IncrementalJob):
             lambda: self._spans_to_repair(arrived),
         )
         by_domain = self._domains_of(self._parts(spans), batch_id)
-        repaired = sessions.summarize_domains(by_domain, _SESSION)
+        repaired = summaries.summarize_domains(by_domain, _SESSION)
         superseded = spans.where("NOT arrived")
         self.output.upsert(batch_id, repaired.select(*self.output.columns), superseded)
 
     def _prepare(self, arrived: DataFrame) -> DataFrame:
         visits = cleaning.with_domain(arrived)
         if self.domain_map is None:
-            return sessions.summary_inputs(visits.selectExpr("*", "string(NULL) AS category"))
-        return sessions.summary_inputs(cleaning.categorize(visits, self.domain_map))
+            return summaries.summary_inputs(visits.selectExpr("*", "string(NULL) AS category"))
+        return summaries.summary_inputs(cleaning.categorize(visits, self.domain_map))
 
     def _spans_to_repair(self, arrived: DataFrame) -> DataFrame:
         """The time spans of the arrived visits and of the stored sessions that they reach.
@@ -144,13 +144,13 @@ class LiveSessions(IncrementalJob):
         marked = self._marked_visits(parts.where("NOT is_settled"), visits)
         if not any(need.is_inner for need in needs):
             self.rollups.append(batch_id, None)
-            return sessions.roll_up_domains(marked, _SESSION)
+            return summaries.roll_up_domains(marked, _SESSION)
 
-        fresh = materialize(sessions.roll_up_domains(marked, _PART))
+        fresh = materialize(summaries.roll_up_domains(marked, _PART))
         self.rollups.upsert(batch_id, fresh.where("is_inner").select(*self.rollups.columns))
         stored = self.rollups.read({need.period for need in needs if need.is_settled})
         settled = stored.join(parts.where("is_settled").select(*_PART), ["user_id", "part"])
-        return sessions.combine_domains(fresh.unionByName(settled), _SESSION)
+        return summaries.combine(fresh.unionByName(settled), [*_SESSION, "category", "domain"])
 
     def _marked_visits(self, parts: DataFrame, visits: DataFrame) -> DataFrame:
         """Walk each part as a timeline of its own, led in by the visits just before it."""

@@ -65,6 +65,13 @@ def test_one_persons_export_needs_no_ids(spark, tmp_path):
     assert rows[0].event_id == rows[2].event_id != rows[1].event_id
 
 
+def test_an_unnamed_index_column_is_passed_through(spark, tmp_path):
+    path = tmp_path / "indexed.csv"
+    path.write_text(f",ts,url\n0,{NOON},http://a\n")
+    (visit,) = raw_inputs.load_visits(spark, str(path)).collect()
+    assert visit[2:] == (NOON, "http://a", None, "0")
+
+
 def test_a_header_repeated_inside_a_file_is_dropped_with_the_bad_times(spark, tmp_path):
     path = tmp_path / "joined.csv"
     path.write_text(f"event_id,user_id,ts,url\n1,1,{NOON},a\n" * 2)
