@@ -31,22 +31,29 @@ SESSION_INPUTS = (
 )
 
 
-def habit_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
-    """From session summaries: late social sessions, fragmented ones, and shares by category."""
+def topic_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
+    """From sessions' starts and main categories: late social sessions, and two shares."""
     late = f"hour(session_start) >= {settings.late_hour} AND primary_category = '{SOCIAL}'"
-    fragmented = f"count_if(category_switches >= {settings.fragmented_switches})"
     return aggregate(
         sessions,
         PER_USER,
         session_count="count(*)",
         late_sessions=f"count_if({late})",
-        fragmented_sessions=fragmented,
-        fragmented_share=f"{fragmented} / count(*)",
         learning_share=f"count_if(primary_category = '{LEARNING}') / count(*)",
         media_share=f"count_if(primary_category = '{ENTERTAINMENT}') / count(*)",
     )
 
 
+def switch_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
+    """From sessions' category switches: the number and share of fragmented sessions."""
+    return aggregate(
+        sessions,
+        PER_USER,
+        session_count="count(*)",
+        fragmented_sessions=f"count_if(category_switches >= {settings.fragmented_switches})",
+    ).withColumn("fragmented_share", F.expr("fragmented_sessions / session_count"))
+
+
 def memory_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
     """From sessions' memory statistics: the average use, and the sessions with unusual peaks.
 
@@ -295,7 +302,8 @@ def recommendations(
     """
     rules = rulebook(settings)
     signals = [
-        habit_signals(session_features, settings),
+        topic_signals(session_features, settings),
+        switch_signals(session_features, settings).drop("session_count"),
         memory_signals(session_features, settings).drop("session_count"),
         category_signals(category_stats, settings),
         hour_signals(visits),

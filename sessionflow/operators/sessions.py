@@ -54,11 +54,13 @@ def sessionize(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     return marked.select(*map(quoted, visits.columns), *SESSION_MARKS)
 
 
-def slot_spans(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
-    """The first time, last time and number of visits of every time slot: pieces of sessions."""
+def slot_spans(
+    visits: DataFrame, timeline: Timeline = Timeline(), by: Sequence[str] = ()
+) -> DataFrame:
+    """Pieces of sessions: first time, last time and visits of every slot and value of ``by``."""
     return aggregate(
         visits,
-        [*timeline.keys, slot_number("ts", timeline.gap_seconds).alias("slot")],
+        [*timeline.keys, *by, slot_number("ts", timeline.gap_seconds).alias("slot")],
         session_start="min(ts)",
         session_end="max(ts)",
         visit_count="count(*)",

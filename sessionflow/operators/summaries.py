@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from sessionflow.frames import aggregate
 from sessionflow.functions.clock import seconds_between
-from sessionflow.operators.sessions import UNKNOWN_CATEGORY, with_switch_marks
+from sessionflow.operators.sessions import (
+    UNKNOWN_CATEGORY,
+    number_spans,
+    slot_spans,
+    with_switch_marks,
+)
 from sessionflow.operators.timeline import with_context
 from sessionflow.settings import PER_USER, Timeline
 
@@ -50,6 +55,10 @@ _MEMORY_FIGURES = {
     "count_usage_percent": ("sum", "int(usage_percent IS NOT NULL)"),
     "peak_usage_percent": ("max", "usage_percent"),
 }
+# Over a session's counts by category: the most visited one, and of several the smallest.
+_PRIMARY_CATEGORY = f"""coalesce(
+    (min(struct(-visit_count, category)) FILTER (WHERE category IS NOT NULL)).category,
+    '{UNKNOWN_CATEGORY}')"""
 
 
 def session_summary(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
@@ -72,6 +81,26 @@ def session_features(
     return features.select(*timeline.keys, "session_id", *FEATURE_COLUMNS)
 
 
+def primary_categories(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
+    """Just the start and the main category of each session, for which no visit is shuffled."""
+    session = [*timeline.keys, "session_id"]
+    pieces = number_spans(slot_spans(visits, timeline, by=["category"]), timeline)
+    return combine(
+        combine(pieces, [*session, "category"]), session, primary_category=_PRIMARY_CATEGORY
+    ).select(*session, "session_start", "primary_category")
+
+
+def session_switches(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
+    """Just the changes of domain and of category in each session, which take a single roll-up."""
+    needed = visits.select(*timeline.keys, "ts", "event_id", "domain", "category")
+    return aggregate(
+        with_switch_marks(with_context(needed, timeline=timeline), timeline),
+        [*timeline.keys, "session_id"],
+        domain_switches="count_if(domain_switch)",
+        category_switches="count_if(category_switch)",
+    )
+
+
 def summary_inputs(visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
     """What a summary needs of a visit. Of its URL that is only whether there is one."""
     return visits.selectExpr(
@@ -109,13 +138,12 @@ def combine(rolled_up: DataFrame, by: Sequence[str], **measures: str) -> DataFra
 
 def summarize_domains(by_domain: DataFrame, session: Sequence[str]) -> DataFrame:
     """The other steps of ``summarize``, from a roll-up with one row per session and domain."""
-    most_visited = "min(struct(-visit_count, category)) FILTER (WHERE category IS NOT NULL)"
     sessions = combine(
         combine(by_domain, [*session, "category"], domains="count(domain)"),
         session,
         unique_domains="sum(domains)",
         unique_categories="count(category)",
-        primary_category=f"coalesce(({most_visited}).category, '{UNKNOWN_CATEGORY}')",
+        primary_category=_PRIMARY_CATEGORY,
     )
     seconds = seconds_between(F.col("session_start"), F.col("session_end"))
     derived = {

@@ -9,7 +9,7 @@ from sessionflow.operators import advice, memory
 from sessionflow.operators.summaries import summarize, summary_inputs
 from sessionflow.plans.memory import category_ram_stats, session_ram_stats
 from sessionflow.plans.prediction import latest_session_forecast
-from sessionflow.plans.sessions import session_summary
+from sessionflow.plans.sessions import primary_category, session_switches
 from sessionflow.scratch import materialize, new_folder
 from sessionflow.settings import AdviceSettings
 from sessionflow.sources.dataset import Dataset
@@ -39,7 +39,7 @@ def recommendations(
 
 def late_social(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who start social media sessions late at night."""
-    signals = advice.habit_signals(session_summary(spark, data_dir))
+    signals = advice.topic_signals(primary_category(spark, data_dir))
     return _RULES["late_social"].flagged_users(signals)
 
 
@@ -63,7 +63,7 @@ def average_ram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose sessions often jump between categories."""
-    signals = advice.habit_signals(session_summary(spark, data_dir))
+    signals = advice.switch_signals(session_switches(spark, data_dir))
     return _RULES["fragmentation"].flagged_users(signals)
 
 
@@ -75,7 +75,7 @@ def late_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learning_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with few learning sessions and a notable share of entertainment."""
-    signals = advice.habit_signals(session_summary(spark, data_dir))
+    signals = advice.topic_signals(primary_category(spark, data_dir))
     return _RULES["learning_balance"].flagged_users(signals)
 
 

@@ -20,6 +20,16 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.session_summary(Dataset(spark, data_dir).visits("url", "domain", "category"))
 
 
+def primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's start and most visited category."""
+    return summaries.primary_categories(Dataset(spark, data_dir).visits("category"))
+
+
+def session_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each session changes domain, and category."""
+    return summaries.session_switches(Dataset(spark, data_dir).visits("domain", "category"))
+
+
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's summary with its memory use, start hour and weekday."""
     return Dataset(spark, data_dir).session_features()
