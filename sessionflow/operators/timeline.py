@@ -69,24 +69,31 @@ def with_slots(rows: DataFrame, timeline: Timeline, tie_break: Sequence[str]) ->
     fraction = min(1.0, _PROBE_ROWS / timeline.max_slot_rows)
     sizes = rows.select(*slot).sample(fraction, seed=0).groupBy(*slot).count()
     crowded = materialize(sizes.where(F.col("count") > timeline.max_slot_rows * fraction))
-    if crowded.isEmpty():
-        return rows
+    return rows if crowded.isEmpty() else _cut_crowded(rows, crowded, timeline.keys, tie_break)
+
 
+def _cut_crowded(
+    rows: DataFrame, crowded: DataFrame, keys: Sequence[str], tie_break: Sequence[str]
+) -> DataFrame:
+    """Renumber the slots so that the rows of the ``crowded`` ones fall into equal pieces."""
+    slot, order = [*keys, SLOT], [*keys, "ts", *tie_break]
+    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Set aside first, because partitioning by range reads its input twice.
+    inside = materialize(rows.join(crowded, slot, "left_semi"))
     # Numbering each task's sorted rows lets even exact copies part, and in the same way if the
     # task has to run again. Range bounds differ from one execution to the next, so the pieces
     # are written down before anything depends on them.
-    order = [*timeline.keys, "ts", *tie_break]
-    pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = materialize(
-        rows.join(crowded, slot, "left_semi")
-        .sortWithinPartitions(*order)
+        inside.sortWithinPartitions(*order)
         .withColumn("_copy", F.monotonically_increasing_id())
         .repartitionByRange(pieces, *order, "_copy")
         .withColumn(SLOT, F.col(SLOT) * pieces + F.spark_partition_id())
         .drop("_copy")
     )
     others = rows.join(crowded, slot, "left_anti").withColumn(SLOT, F.col(SLOT) * pieces)
-    return others.unionByName(spread)
+    # A stored column counts as nullable. A null check in just one half of a plan would keep the
+    # halves from sharing their shuffle.
+    return others.unionByName(spread.fillna({SLOT: 0}))
 
 
 def with_context(

@@ -14,6 +14,7 @@ from sessionflow.operators.sessions import sessionize
 from sessionflow.plans import inputs, memory, prediction, sessions, traffic
 from sessionflow.plans.sql import statement
 from sessionflow.settings import OVERALL, PER_USER, Timeline
+from sessionflow.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql
 
 
@@ -52,6 +53,13 @@ def test_timeline_queries_scan_each_table_once_and_stay_in_the_jvm(
     assert not re.search("title|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+def test_the_shuffle_is_shared_with_crowded_slots_too(spark, awkward_dir, capsys):
+    marked = sessionize(Dataset(spark, awkward_dir).visits(), Timeline(max_slot_rows=12))
+    plan = final_plan(marked, capsys)
+    assert plan.count("LeftAnti") == 1
+    assert re.search("ReusedExchange .* REPARTITION_BY_COL", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, capsys):
     plan = final_plan(traffic.top_domains(spark, awkward_dir), capsys)
     assert re.search(r"WindowGroupLimit .* 15, Partial", plan)
