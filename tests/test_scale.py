@@ -6,14 +6,18 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sessionflow import frames, scratch
+from sessionflow.models import points, training
+from sessionflow.models.clusters import fit_clusters
+from sessionflow.models.partial_sums import sum_over_partitions
 from sessionflow.operators.sessions import sessionize
 from sessionflow.plans import inputs, memory, prediction, sessions, traffic
 from sessionflow.plans.sql import statement
-from sessionflow.settings import OVERALL, PER_USER, Timeline
+from sessionflow.settings import OVERALL, PER_USER, PredictorSettings, Timeline
 from sessionflow.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql
 
@@ -88,6 +92,31 @@ def test_a_domain_map_too_large_to_broadcast_is_joined_by_shuffle(
     assert_matches_sql(visits, statement("categorize_visits"), awkward_dir)
 
 
+def test_losing_the_cached_rows_before_every_pass_changes_no_model(spark, monkeypatch):
+    rows = spark.range(0, 10_000, 1, 3).selectExpr(
+        "id % 7 AS user_id",
+        "id AS session_id",
+        "hash(id) AS page_count",
+        "array(int(id % 3), int(id % 2)) AS window_ids",
+        "int(id % 3) AS label",
+        "if(id % 5 = 0, 'test', 'train') AS split",
+    )
+    settings = PredictorSettings(sequence_length=2, embedding_size=2, hidden_size=4, epochs=2)
+
+    def fit_both():
+        weights = training.train(rows, "abc", settings).predictor.weights
+        return np.concatenate([*weights, fit_clusters(rows).centres], axis=None)
+
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return sum_over_partitions(*arguments)
+
+    undisturbed = fit_both()
+    monkeypatch.setattr(training, "sum_over_partitions", after_a_loss)
+    monkeypatch.setattr(points, "sum_over_partitions", after_a_loss)
+    np.testing.assert_allclose(fit_both(), undisturbed, rtol=1e-12)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = scratch.materialize(spark.range(3))
