@@ -30,6 +30,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if input_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key, which may be hot on the other side.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    """
+    return aggregated.hint("rebalance")
+
+
 def as_lookup(table: DataFrame, key: str) -> DataFrame:
     """A table for the right side of a left join on ``key``, broadcast if its source is small.
 
@@ -38,7 +46,7 @@ def as_lookup(table: DataFrame, key: str) -> DataFrame:
     """
     values = {name: f"min({name})" for name in table.columns if name != key}
     if input_bytes(table) > MAX_BROADCAST_BYTES:
-        return aggregate(table, [key], **values)
+        return splittable(aggregate(table, [key], **values))
     return F.broadcast(aggregate(table.coalesce(1), [key], **values))
 
 

@@ -13,6 +13,8 @@ from sessionflow.scratch import materialize
 from sessionflow.settings import Timeline
 
 _STEPS_PER_CYCLE = 10
+# The edges that leave a much-linked domain are salted into shards of about this size.
+_EDGES_PER_SHARD = 1_000_000
 
 
 def _category_pairs(visits: DataFrame, timeline: Timeline) -> DataFrame:
@@ -134,15 +136,22 @@ def domain_flow_rank(
     ends = links.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) AS (domain, ins, outs)")
     domains = materialize(
         aggregate(
-            ends.where("domain IS NOT NULL"), ["domain"], moves_in="sum(ins)", moves_out="sum(outs)"
+            ends.where("domain IS NOT NULL"),
+            ["domain"],
+            moves_in="sum(ins)",
+            moves_out="sum(outs)",
+            shards=f"int(count_if(outs > 0) div {_EDGES_PER_SHARD}) + 1",
         )
     )
     edges = links.join(domains, F.expr("source = domain")).selectExpr(
-        "domain", "target", f"{damping}D * moves / moves_out AS chance"
+        "domain",
+        "pmod(hash(target), shards) AS shard",
+        "target",
+        f"{damping}D * moves / moves_out AS chance",
     )
-    weights = _expected_visits(domains.select("domain"), edges, tolerance)
+    weights = _expected_visits(domains.select("domain", "shards"), edges, tolerance)
     score = F.col("weight") / weights.selectExpr("sum(weight)").scalar()
-    return domains.join(weights.select("domain", score.alias("score")), "domain")
+    return domains.join(weights.select("domain", score.alias("score")), "domain").drop("shards")
 
 
 def _expected_visits(domains: DataFrame, edges: DataFrame, tolerance: float) -> DataFrame:
@@ -155,15 +164,17 @@ def _expected_visits(domains: DataFrame, edges: DataFrame, tolerance: float) ->
     goes on from that rest. The largest rest bounds the relative error of every weight.
     """
     # An edge from each domain to itself carries its earlier terms through every step.
-    edges = broadcast_if_small(materialize(edges.union(domains.selectExpr("*", "domain", "0D"))))
-    state = domains.selectExpr("domain", "0D AS weight", "1D AS rest")
+    loops = domains.selectExpr("domain", "0", "domain", "0D")
+    edges = broadcast_if_small(materialize(edges.union(loops)))
+    state = domains.selectExpr("*", "0D AS weight", "1D AS rest")
     terms = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     while True:
         state = state.withColumnRenamed("rest", terms[0])
         for step in range(1, len(terms)):
-            kept = ["weight", *terms[:step]]
+            kept = ["shards", "weight", *terms[:step]]
+            salted = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
             state = aggregate(
-                state.join(edges, "domain"),
+                salted.join(edges, ["domain", "shard"]),
                 [F.expr("target AS domain")],
                 **{name: f"max(if(domain = target, {name}, NULL))" for name in kept},
                 **{terms[step]: f"sum(chance * {terms[step - 1]})"},
@@ -177,8 +188,9 @@ def _expected_visits(domains: DataFrame, edges: DataFrame, tolerance: float) ->
             f"sum(abs({rest})) <= sum(abs({terms[-1]}))", f"count_if(abs({rest}) > {tolerance}) = 0"
         ).first()
         if not (helps or settled):
+            # The plain sum always shrinks the rest, so the cycles cannot stall.
             rest, gain = terms[-1], " + ".join(terms[:-1])
-        state = series.selectExpr("domain", f"weight + {gain} AS weight", f"{rest} AS rest")
+        state = series.selectExpr(*domains.columns, f"weight + {gain} AS weight", f"{rest} AS rest")
         if settled:
             return state
 

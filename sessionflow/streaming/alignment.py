@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionflow.frames import aggregate
+from sessionflow.frames import aggregate, splittable
 from sessionflow.operators.cleaning import clean_ram_log, drop_bad_timestamps
 from sessionflow.operators.memory import align_ram
 from sessionflow.parallel import run_together
@@ -57,7 +57,7 @@ class LiveAlignment(IncrementalJob):
         )
         candidates = (
             self.samples.read(self.periods.touched(pending, "ts"))
-            .join(pending.select("user_id").distinct(), "user_id", "left_semi")
+            .join(splittable(pending.select("user_id").distinct()), "user_id", "left_semi")
             .unionByName(self.closing_samples.read(matching=pending).drop("closes"))
         )
         changed = align_ram(pending, candidates).where("arrived OR NOT sample_id <=> stored_match")
@@ -69,7 +69,7 @@ class LiveAlignment(IncrementalJob):
         reach = aggregate(samples, ["user_id"], earliest="min(ts)", latest="max(ts)")
         doubtful = (
             self.output.read(self.output.stored_periods(since=sampled[0]) if sampled else [])
-            .join(reach, "user_id")
+            .join(splittable(reach), "user_id")
             .where("earliest <= ts AND (sample_ts IS NULL OR sample_ts <= latest)")
             .selectExpr(*_VISIT, "sample_id", "false AS arrived")
         )

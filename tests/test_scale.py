@@ -14,6 +14,8 @@ from sessionflow import frames, scratch
 from sessionflow.models import points, training
 from sessionflow.models.clusters import fit_clusters
 from sessionflow.models.partial_sums import sum_over_partitions
+from sessionflow.operators.cleaning import categorize
+from sessionflow.operators.local_time import with_time_zone
 from sessionflow.operators.sessions import sessionize
 from sessionflow.plans import inputs, memory, prediction, sessions, traffic
 from sessionflow.plans.sql import statement
@@ -92,6 +94,29 @@ def test_a_domain_map_too_large_to_broadcast_is_joined_by_shuffle(
     assert_matches_sql(visits, statement("categorize_visits"), awkward_dir)
 
 
+@pytest.fixture
+def splitting_session(spark):
+    """A session that never broadcasts, and to which even a small partition can be skewed."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    return session
+
+
+def test_a_hot_key_is_split_when_its_lookup_table_is_large(splitting_session, capsys, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 10)
+    key = "if(id % 4 > 0, 0, id % 1000)"
+    rows = splitting_session.range(0, 40_000, 1, 8).selectExpr(
+        "xxhash64(id) AS event_id", f"{key} AS user_id", f"string({key}) AS domain"
+    )
+    lookup = splitting_session.range(1000).selectExpr(
+        "id AS user_id", "string(id) AS domain", "'News' AS category", "string(id) AS time_zone"
+    )
+    assert "skew=true" in final_plan(with_time_zone(rows, lookup), capsys)
+    assert "skew=true" in final_plan(categorize(rows, lookup), capsys)
+
+
 def test_losing_the_cached_rows_before_every_pass_changes_no_model(spark, monkeypatch):
     rows = spark.range(0, 10_000, 1, 3).selectExpr(
         "id % 7 AS user_id",

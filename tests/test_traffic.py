@@ -4,6 +4,8 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from sessionflow import frames
+from sessionflow.operators import flows
 from sessionflow.operators import traffic as operators
 from sessionflow.plans import memory, traffic
 from sessionflow.plans.sql import standalone
@@ -97,6 +99,12 @@ def test_flow_rank_equals_the_solved_walk(spark, data_dir):
     assert_same_rows(traffic.domain_flow_rank(spark, data_dir), solved_flow_rank(data_dir))
 
 
+def test_salting_the_edges_of_hubs_changes_no_rank(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(flows, "_EDGES_PER_SHARD", 3)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 10)
+    assert_same_rows(traffic.domain_flow_rank(spark, awkward_dir), solved_flow_rank(awkward_dir))
+
+
 @pytest.mark.parametrize("sites", ["a", "cababab"], ids=["no moves", "a closed loop"])
 def test_flow_rank_settles_on_the_hardest_graphs(spark, tmp_path, sites):
     visits = visit_rows(1, datetime(2025, 3, 3), [*enumerate(sites), (5000, "z")])
