@@ -125,6 +125,8 @@ def domain_flow_rank(
     A walker follows one of its domain's moves with probability ``damping``, and otherwise jumps
     to any domain. Each ``score`` is within twice the relative ``tolerance`` of its limit.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
     needed = visits.selectExpr(*timeline.keys, "ts", "event_id", "nullif(domain, '') AS domain")
     arrivals = with_session_marks(with_context(needed, timeline=timeline), timeline).selectExpr(
         "if(NOT new_session AND previous.domain != domain, previous.domain, NULL) AS source",
