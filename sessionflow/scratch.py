@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -44,12 +45,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, "table"))
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and keep nothing else that it put on disk.
+
+    Its scratch tables go when the result is stored, and the shuffle files of each of its steps
+    when that step ends. A long job thus needs room for its largest step, not for all of them.
+    """
+    folder = new_folder(spark, "table")
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scope(spark):
+            return _store(build(), folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
 
 
 @contextmanager

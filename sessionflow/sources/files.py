@@ -77,12 +77,17 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode("utf-8"))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     require(spark, path)
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return json.loads(java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
+        return bytes(java_class(spark, "org.apache.commons.io.IOUtils").toByteArray(stream))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    return json.loads(read_bytes(spark, path))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
