@@ -1,0 +1,70 @@
+"""Connected components of a graph that no single task has to hold.
+
+Each task reduces a bounded share of the edges to stars. Every node then joins the first of its
+stars' centres in a seeded random order, and the graph of the centres, smaller by a constant factor
+on average, is solved in the same way. A hub's edges are spread over tasks like any others.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sessionflow.frames import aggregate, splittable
+from sessionflow.llm.arrays import Batches, mix
+from sessionflow.scratch import distill, materialize
+
+
+def _stars(seed: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    edges = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    if not edges:
+        return
+    ends = np.concatenate(edges).ravel()
+    priority = mix(mix(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+    priority, first, index = np.unique(priority, return_index=True, return_inverse=True)
+    root = np.arange(len(first))
+    a, b = index[0::2], index[1::2]
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    nodes = ends[first]
+    yield pa.record_batch({"node": nodes, "root": nodes[root], "priority": priority[root]})
+
+
+def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
+    edges = materialize(edges)
+    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    schema = "node long, root long, priority long"
+    if tasks == 1:
+        return edges.coalesce(1).mapInArrow(partial(_stars, level), schema).drop("priority")
+    shares = edges.repartition(tasks, "a", "b")
+    stars = materialize(shares.mapInArrow(partial(_stars, level), schema))
+    centres = materialize(aggregate(stars, ["node"], centre="min_by(root, priority)"))
+    between = (
+        stars.join(centres.toDF("node", "a"), "node")
+        .join(centres.toDF("root", "b"), "root")
+        .where("a != b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    upper = _contract(between, edges_per_task, level + 1).toDF("centre", "root")
+    rooted = centres.join(splittable(upper), "centre", "left")
+    return rooted.select("node", F.coalesce("root", "centre").alias("root"))
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
+    """``node`` and ``root`` for both ends of all edges; a component's root is one of its nodes.
+
+    ``edges`` has two columns of 64-bit integers. Edges with a null end are ignored.
+    """
+    edges = edges.toDF("a", "b").dropna()
+    return distill(edges.sparkSession, lambda: _contract(edges, edges_per_task, 0))

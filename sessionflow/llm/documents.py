@@ -1,0 +1,72 @@
+"""What a document is, for every operator of this package.
+
+Input is any table with an integer ``doc_id`` and a string ``text``.
+
+- A null text is an empty text. Texts of any length are processed whole.
+- A document is an id together with a text. Rows that repeat both are one document, and each of
+  them gets that document's result. Rows that share only the id are different documents.
+- Documents are ordered by id, a null id last. Ties are broken by a hash of the text.
+- Other columns may have any name and hold nulls. Where an operator returns the input's columns, a
+  result column replaces an input column of the same name.
+- An empty table gives an empty result with the usual columns.
+
+Documents, words and shingles are told apart by 64-bit hashes unless an operator says otherwise.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_LAST_RANK = 2**63 - 1
+
+
+def whole_text() -> Column:
+    """The ``text`` column with null read as empty."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
+
+
+def texts(docs: DataFrame, *extra: Column) -> DataFrame:
+    """``doc_id``, ``text``, the ``extra`` columns, and the document's ``rank`` and ``key``.
+
+    The key identifies a document, and (rank, key) is its place in the corpus order.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(
+        doc_id.alias("doc_id"),
+        F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("rank"),
+        _key().alias("key"),
+        whole_text().alias("text"),
+        *extra,
+    )
+
+
+def boxed(docs: DataFrame, *extra: Column) -> DataFrame:
+    """The input's columns in one struct, ``row``, where no name can clash with a working column."""
+    return docs.select(F.struct("*").alias("row"), *extra)
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each boxed input row beside the row of ``findings`` that has its ``key``, if any."""
+    return boxed(docs, _key().alias("key")).join(findings, "key", "left")
+
+
+def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
+    """The boxed columns in their order, replaced or followed by the ``results``."""
+    columns = [
+        results.pop(name.lower(), F.col("row")[name]).alias(name)
+        for name in rows.schema["row"].dataType.names
+    ]
+    return rows.select(*columns, *(value.alias(name) for name, value in results.items()))
+
+
+def shard_count(docs: DataFrame, shard_bytes: int) -> int:
+    """How many shards it takes for each to hold about ``shard_bytes`` of text."""
+    total = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + 1)).first()[0]
+    return math.ceil((total or 1) / shard_bytes)

@@ -1,0 +1,116 @@
+"""Re-Pair compression of one shard of token ids, with random access."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+from sessionflow.llm.arrays import offsets_of, run_offsets, sort_pairs
+
+# A rule costs two symbols and a length, so rarer pairs would not pay for theirs.
+MIN_PAIR_COUNT = 4
+# One pass replaces the pairs that are within this factor of the most frequent one.
+_FREQUENCY_BAND = 8
+_MARK_EVERY = 256
+
+
+class Grammar(NamedTuple):
+    """A sequence of symbols, and the rules that expand them.
+
+    Symbol ``s`` is the id ``alphabet[s]`` if there is one, and else the pair ``left[r]``,
+    ``right[r]`` with ``r = s - len(alphabet)``, which expands to ``lengths[r]`` ids. ``marks`` has
+    the number of ids before every 256th symbol of ``sequence``.
+    """
+
+    alphabet: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    lengths: np.ndarray
+    sequence: np.ndarray
+    marks: np.ndarray
+
+    def expand(self, start: int, stop: int) -> np.ndarray:
+        """The ids from ``start`` up to ``stop``. Only symbols that reach into them are opened."""
+        terminals = len(self.alphabet)
+        lengths = np.concatenate([np.ones(terminals, np.int64), self.lengths])
+        left, right = self.left.astype(np.int64), self.right.astype(np.int64)
+        marks = self.marks.astype(np.int64)
+        first, last = marks.searchsorted(start, "right") - 1, marks.searchsorted(stop)
+        symbols = self.sequence[first * _MARK_EVERY : last * _MARK_EVERY].astype(np.int64)
+        places = offsets_of(lengths[symbols]) + marks[first] - start
+        overhangs = places[0] < 0 or places[-1] > stop - start
+        places, leaves = places[:-1], np.empty(stop - start, np.int64)
+        while len(symbols):
+            if overhangs:
+                inside = (places < len(leaves)) & (places + lengths[symbols] > 0)
+                symbols, places = symbols[inside], places[inside]
+            # A rule's place is overwritten by its first descendant until a terminal stands there.
+            leaves[np.maximum(places, 0)] = symbols
+            opened = np.flatnonzero(symbols >= terminals)
+            rules, places = symbols[opened] - terminals, places[opened]
+            symbols = np.concatenate([left[rules], right[rules]])
+            places = np.concatenate([places, places + lengths[symbols[: len(rules)]]])
+        return self.alphabet.astype("<u4")[leaves]
+
+
+def _disjoint(places: np.ndarray, partners: np.ndarray, priority: np.ndarray) -> np.ndarray:
+    """Indexes of pairs, given in text order, that share no symbol. Lower priorities go first."""
+    chosen = np.ones(len(places), bool)
+    clashes = np.flatnonzero(partners[:-1] == places[1:])
+    advantage = priority[clashes + 1] - priority[clashes]
+    chosen[clashes[advantage < 0]] = False
+    chosen[clashes[advantage > 0] + 1] = False
+    # In a run of one symbol, every other pair is taken.
+    ties = clashes[advantage == 0]
+    runs = run_offsets(ties - np.arange(len(ties)))
+    from_run_start = np.arange(len(ties)) - np.repeat(runs[:-1], np.diff(runs))
+    chosen[ties[from_run_start % 2 == 0] + 1] = False
+    return np.flatnonzero(chosen)
+
+
+def compress(ids: np.ndarray) -> Grammar:
+    """Replace frequent pairs of neighbours by new symbols until no pair is frequent.
+
+    Symbols form a linked list. A pair that is rare can never become frequent, so each pass counts
+    only the pairs that were still frequent in the last one and those that it made.
+    """
+    size = len(ids)
+    used = np.bincount(ids) > 0
+    alphabet, symbols = np.flatnonzero(used), (np.cumsum(used) - 1)[ids]
+    lengths = np.ones(len(alphabet), np.int64)
+    left = right = np.empty(0, np.int64)
+    # Place ``size``, also reached as -1, stands before the first symbol and after the last.
+    after, before = np.arange(1, size + 2), np.arange(-1, size)
+    alive, unsettled = np.ones(size, bool), np.ones(size + 1, bool)
+    while True:
+        unsettled[[size, before[size]]] = False
+        places = np.flatnonzero(unsettled)
+        pairs, places = sort_pairs(symbols[places] * len(lengths) + symbols[after[places]], places)
+        runs = run_offsets(pairs)
+        counts = np.diff(runs)
+        if counts.max(initial=0) < MIN_PAIR_COUNT:
+            break
+        unsettled[places[np.repeat(counts < MIN_PAIR_COUNT, counts)]] = False
+        is_top = counts >= max(MIN_PAIR_COUNT, counts.max() // _FREQUENCY_BAND)
+        top = np.flatnonzero(is_top)
+        by_count = np.argsort(-counts[top], kind="stable")
+        priority = np.repeat(np.argsort(by_count), counts[top])
+        places, priority = sort_pairs(places[np.repeat(is_top, counts)], priority)
+        chosen = _disjoint(places, after[places], priority)
+        is_rule = np.bincount(priority[chosen], minlength=len(top)) > 1
+        chosen = chosen[is_rule[priority[chosen]]]
+        places, priority = places[chosen], priority[chosen]
+
+        firsts, seconds = np.divmod(pairs[runs[top[by_count[is_rule]]]], len(lengths))
+        symbols[places] = (len(lengths) + np.cumsum(is_rule) - 1)[priority]
+        left, right = np.append(left, firsts), np.append(right, seconds)
+        lengths = np.append(lengths, lengths[firsts] + lengths[seconds])
+        partners = after[places]
+        after[places] = followers = after[partners]
+        before[followers] = places
+        alive[partners] = unsettled[partners] = False
+        unsettled[before[places]] = True
+    sequence = symbols[np.flatnonzero(alive)]
+    marks = offsets_of(lengths[sequence])[::_MARK_EVERY]
+    return Grammar(alphabet, left, right, lengths[len(alphabet) :], sequence, marks)

@@ -1,0 +1,143 @@
+"""Best-fit-decreasing packing of documents into training sequences."""
+
+from __future__ import annotations
+
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sessionflow.llm import arrays
+from sessionflow.llm.arrays import Batches
+from sessionflow.llm.documents import shard_count, texts
+from sessionflow.llm.tokenizer import BATCH_BYTES, DocumentTokenizer
+
+_PIECE = "doc_id long, piece int, start long, length long, ids binary"
+
+
+class BestFit:
+    """Open bins, listed by the room that they have left, under a segment tree over those amounts.
+
+    Leaf ``r`` holds ``r`` if some bin has that much room, and an inner node the most below it.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self._capacity = capacity
+        self._leaves = 1 << capacity.bit_length()
+        self._tree = [0] * (2 * self._leaves)
+        self._bins: dict[int, list[int]] = defaultdict(list)
+        self._opened = 0
+
+    def _update(self, room: int) -> None:
+        tree, node = self._tree, self._leaves + room
+        tree[node] = room if self._bins[room] else 0
+        while node := node // 2:
+            tree[node] = max(tree[2 * node], tree[2 * node + 1])
+
+    def _tightest(self, length: int) -> int:
+        node = 1
+        while node < self._leaves:
+            node = 2 * node + (self._tree[2 * node] < length)
+        return node - self._leaves
+
+    def place(self, length: int) -> tuple[int, int]:
+        """Put an item into the fullest bin that takes it, or a new one; return bin and offset."""
+        if self._tree[1] >= length:
+            room = self._tightest(length)
+            chosen = self._bins[room].pop()
+            self._update(room)
+        else:
+            room, chosen = self._capacity, self._opened
+            self._opened += 1
+        if room > length:
+            self._bins[room - length].append(chosen)
+            self._update(room - length)
+        return chosen, self._capacity - room
+
+
+def _pieces(tokenizer: Broadcast, capacity: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    seen: Counter[int] = Counter()
+    for batch in arrays.bounded(batches, "text", BATCH_BYTES):
+        copies = []
+        for key in batch["key"].to_pylist():
+            seen[key] += 1
+            copies.append(seen[key])
+        ids, offsets = tokenizer.value.encode(batch["text"])
+        counts = -(-np.diff(offsets) // capacity)
+        owner = np.repeat(np.arange(len(batch)), counts)
+        piece = np.arange(len(owner)) - arrays.offsets_of(counts)[owner]
+        bounds = np.append(offsets[owner] + piece * capacity, len(ids))
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owner),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": np.diff(bounds),
+                "ids": arrays.as_binaries(ids, bounds),
+                "key": batch["key"].take(owner),
+                "copy": np.array(copies)[owner],
+            }
+        )
+
+
+def _place(capacity: int, pools: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for pool, pieces in arrays.streamed_groups(batches, "pool"):
+        bins = BestFit(capacity)
+        for batch in pieces:
+            chosen, offset = map(np.array, zip(*map(bins.place, batch["length"].to_pylist())))
+            batch = batch.append_column("sequence_id", pa.array(chosen * pools + pool))
+            yield batch.append_column("offset", pa.array(offset)).drop_columns("pool")
+
+
+def pack_documents(
+    docs: DataFrame,
+    tokenizer: DocumentTokenizer,
+    capacity: int = 4096,
+    pool_bytes: int = 32 * 1024**2,
+) -> DataFrame:
+    """Pack all documents into few sequences of at most ``capacity`` tokens.
+
+    Only longer documents are cut, into pieces of ``capacity`` and a rest. Returns a row per piece:
+    ``doc_id``, ``piece``, ``start`` in its document, ``length``, packed ``ids``, ``sequence_id``
+    and ``offset`` in that sequence.
+
+    Pieces are dealt by hash into pools of about ``pool_bytes`` of text. Each pool so has the same
+    mix of lengths, and is packed on its own, longest piece first, as its rows stream by.
+
+    A null or empty text is its end id alone. Null ids, ties and repeated rows are packed like any
+    other row, other columns are left out, and an empty table gives an empty result.
+    """
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
+    pools = shard_count(docs, pool_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    return (
+        texts(docs)
+        .mapInArrow(partial(_pieces, shared, capacity), f"{_PIECE}, key long, copy long")
+        .withColumn("pool", F.pmod(F.xxhash64("key", "copy", "piece"), F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
+        .sortWithinPartitions("pool", F.desc("length"), "key", "piece")
+        .drop("key", "copy")
+        .mapInArrow(partial(_place, capacity, pools), f"{_PIECE}, sequence_id long, offset long")
+    )
+
+
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """A row per sequence: its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(ordered)
+        .select(
+            "sequence_id",
+            ids.alias("ids"),
+            F.col("pieces.doc_id").alias("doc_ids"),
+            F.col("pieces.offset").alias("offsets"),
+        )
+    )

@@ -1,0 +1,69 @@
+"""Ready-made queries over a folder with ``documents.parquet`` and ``embeddings.parquet``.
+
+Each applies one operator to a whole table. Where the operator returns texts or token ids, the
+query returns their digests, by which two runs or two implementations can be compared.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sessionflow.llm.byte_bpe import ByteBpe, encode_documents
+from sessionflow.llm.packing import pack_documents
+from sessionflow.llm.suffix_dedup import remove_repeated_strings
+from sessionflow.llm.token_files import read_tokens, write_tokens
+from sessionflow.llm.tokenizer import DocumentTokenizer, vocabulary_path
+from sessionflow.scratch import new_folder
+
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+TRAINING_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents."""
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def training_tokenizer(spark: SparkSession) -> DocumentTokenizer:
+    """The tokenizer for token files and training sequences."""
+    return DocumentTokenizer.load(spark, vocabulary_path(TRAINING_VOCABULARY), END_ID)
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that began earlier are removed."""
+    return remove_repeated_strings(documents(spark, folder), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    bpe = ByteBpe.load(spark, vocabulary_path(BYTE_RANKS))
+    return encode_documents(documents(spark, folder), bpe, with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place and checksum, as read back from grammar-compressed token files."""
+    target = new_folder(spark, "tokens")
+    write_tokens(documents(spark, folder), target, training_tokenizer(spark))
+    return read_tokens(spark, target).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 4,096 tokens."""
+    pieces = pack_documents(documents(spark, folder), training_tokenizer(spark), capacity=4096)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")

@@ -1,0 +1,67 @@
+"""Cutting byte spans out of documents."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sessionflow.frames import aggregate, splittable
+from sessionflow.llm.arrays import flat_items
+from sessionflow.llm.documents import unboxed, with_findings
+
+_REMOVED = "array<struct<start: long, stop: long>>"
+_CUT = pa.struct(
+    {
+        "text": pa.string(),
+        "kept_bytes": pa.binary(),
+        "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
+    }
+)
+
+
+def _cut_text(data: bytes, packed: np.ndarray) -> tuple:
+    starts, reach = packed >> 32, np.maximum.accumulate(packed & 0xFFFFFFFF)
+    gaps = starts[1:] > reach[:-1]
+    starts, stops = starts[np.append(True, gaps)].tolist(), reach[np.append(gaps, True)].tolist()
+    kept = [data[start:stop] for start, stop in zip([0, *stops], [*starts, len(data)])]
+    text = "".join(piece.decode(errors="ignore") for piece in kept)
+    return text, b"".join(kept), list(zip(starts, stops))
+
+
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    packed, offsets = flat_items(spans)
+    packed = packed.to_numpy()
+    cuts = [
+        _cut_text(text.as_py(), packed[start:stop]) if stop > start else None
+        for text, start, stop in zip(texts, offsets, offsets[1:])
+    ]
+    return pa.array(cuts, _CUT)
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Remove ``spans`` (``key``, ``start``, ``stop``; they may overlap) from the UTF-8 texts.
+
+    Returns the input's columns and
+
+    - ``text``: what is left, without any character that a span cut in two; untouched if there is
+      no span, so null stays null;
+    - ``kept_bytes``: exactly the bytes that are left;
+    - ``removed``: the maximal removed runs, as ``start`` and ``stop`` offsets into the original;
+    - ``n_bytes`` and ``n_removed``: the size of the original, and how much of it went.
+    """
+    packed = aggregate(spans, ["key"], spans="sort_array(collect_set(shiftleft(start, 32) + stop))")
+    original = F.coalesce(F.col("row.text"), F.lit("")).cast("binary")
+    cut = F.arrow_udf(_cut_texts, f"struct<text: string, kept_bytes: binary, removed: {_REMOVED}>")
+    touched = F.when(F.col("spans").isNotNull(), original)
+    rows = with_findings(docs, splittable(packed)).withColumn("cut", cut(touched, "spans"))
+    kept = F.coalesce("cut.kept_bytes", original)
+    return unboxed(
+        rows,
+        text=F.coalesce("cut.text", "row.text"),
+        kept_bytes=kept,
+        removed=F.coalesce("cut.removed", F.array().cast(_REMOVED)),
+        n_bytes=F.octet_length(original).cast("long"),
+        n_removed=(F.octet_length(original) - F.octet_length(kept)).cast("long"),
+    )

@@ -1,0 +1,131 @@
+"""Suffix sorting for one shard of bytes, and the merging of sorted shards."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from sessionflow.llm.arrays import eight_bytes, run_starts
+
+# Two ranks and a position share one 64-bit sort key.
+_BITS = 21
+MAX_SHARD_BYTES = 2**_BITS - 1
+_FIRST_DEPTH = 5
+_LANE_LENGTH = 32
+
+
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """The positions of all suffixes in lexicographic order, by Larsson-Sadakane refinement.
+
+    Suffixes that agree up to some depth form a group. Each pass sorts the groups that are still
+    tied by the rank of the suffix that many bytes further on, which doubles the depth.
+    """
+    size, depth = len(data), _FIRST_DEPTH
+    if size > MAX_SHARD_BYTES:
+        raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes, not {size}")
+    order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
+    slots = np.arange(size)
+    # The count of real bytes puts a short suffix before a longer one that goes on with zeros.
+    tail = np.minimum(size - slots, depth) << _BITS | slots
+    keys = eight_bytes(data, ">u8")[:size] & np.uint64(2**64 - 2**24) | tail.view(np.uint64)
+    while len(keys):
+        keys.sort()
+        suffixes = keys.view(np.int64) & MAX_SHARD_BYTES
+        heads = run_starts(keys >> _BITS)
+        groups = np.maximum.accumulate(slots * heads) + 1
+        order[slots], rank[suffixes] = suffixes, groups.astype(np.int32)
+        tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
+        slots, suffixes = slots[tied], suffixes[tied]
+        keys = (groups[tied] << _BITS | rank[suffixes + depth]) << _BITS | suffixes
+        depth *= 2
+    return order
+
+
+def _equal_bytes(difference: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+
+    Kasai's algorithm: taken in text order, a suffix shares at most one byte less than the last
+    did, so comparing resumes there. The text is cut into lanes that advance side by side.
+    """
+    size = len(data)
+    words = eight_bytes(data, "<u8").copy()
+    before = np.full(size + -size % _LANE_LENGTH, size, np.int32)
+    before[order[1:]] = order[:-1].astype(np.int32)
+    before = before.reshape(-1, _LANE_LENGTH).T.astype(np.int64, order="C")
+    shared = np.empty(before.shape, np.int32)
+    own = np.arange(0, size, _LANE_LENGTH)
+    matched = np.zeros_like(own)
+    for step, other in enumerate(before):
+        room = np.minimum(size - np.maximum(own, other), limit)
+        matched = np.minimum(np.maximum(matched - 1, 0), room)
+        gain = _equal_bytes(words[own + matched] ^ words[other + matched])
+        matched += gain
+        lanes = np.flatnonzero((gain == 8) & (matched < room))
+        while len(lanes):
+            done = matched[lanes]
+            gain = _equal_bytes(words[own[lanes] + done] ^ words[other[lanes] + done])
+            matched[lanes] = done = done + gain
+            lanes = lanes[(gain == 8) & (done < room[lanes])]
+        shared[step] = matched = np.minimum(matched, room)
+        own = np.minimum(own + 1, size)
+    return shared.T.ravel()[order]
+
+
+def first_windows(data: np.ndarray, eligible: np.ndarray, width: int) -> np.ndarray:
+    """The first eligible position of each distinct string of ``width`` bytes, in suffix order."""
+    order = suffix_array(data)
+    strings = np.cumsum(common_prefixes(data, order, width) < width, dtype=np.int32)
+    chosen = np.flatnonzero(eligible[order])
+    positions, heads = order[chosen], run_starts(strings[chosen])
+    firsts, others = positions[heads], np.flatnonzero(~heads)
+    np.minimum.at(firsts, others - np.arange(1, len(others) + 1), positions[others])
+    return firsts
+
+
+class MergedWindows:
+    """The distinct strings of ``width`` bytes of several shards, as one sparse suffix array."""
+
+    def __init__(self, width: int) -> None:
+        self._width = width
+        self._data = np.empty(0, np.uint8)
+        self._starts = np.empty(0, np.int64)
+        self._heads = np.empty(0, np.uint64)
+
+    def _windows(self, data: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(data) - self._width + 1, f"S{self._width}", data, strides=1)
+
+    def merge(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Add a shard's distinct strings, given in suffix order, and return those that are new.
+
+        Each is placed by binary search: on its first eight bytes, then on all of them.
+        """
+        heads = eight_bytes(data, ">u8")[starts].astype(np.uint64)
+        low, high = self._heads.searchsorted(heads), self._heads.searchsorted(heads, "right")
+        new = np.ones(len(starts), bool)
+        pending = np.flatnonzero(low < high)
+        while len(pending):
+            middle = (low[pending] + high[pending]) // 2
+            held = self._windows(self._data)[self._starts[middle]]
+            sought = self._windows(data)[starts[pending]]
+            differs = (held.view(np.uint8) != sought.view(np.uint8)).reshape(len(held), -1).any(1)
+            new[pending] = differs
+            pending, middle = pending[differs], middle[differs]
+            above = held[differs] < sought[differs]
+            low[pending[above]], high[pending[~above]] = middle[above] + 1, middle[~above]
+            pending = pending[low[pending] < high[pending]]
+        if new.any():
+            self._starts = np.insert(self._starts, low[new], self._keep(data, starts[new]))
+            self._heads = np.insert(self._heads, low[new], heads[new])
+        return starts[new]
+
+    def _keep(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Store the shard, or only its new strings if that is less, and say where they begin."""
+        if len(starts) * self._width < len(data):
+            data = self._windows(data)[starts].view(np.uint8)
+            starts = np.arange(len(starts)) * self._width
+        starts = starts + len(self._data)
+        self._data = np.concatenate([self._data, data])
+        return starts

@@ -1,0 +1,145 @@
+"""A corpus's token ids as grammar-compressed files that can be read from any offset.
+
+A folder holds two Parquet tables:
+
+- ``shards``: one row per run of whole documents. Ordered by ``part`` and by ``offset`` within it,
+  the rows spell all ids in document order. A row lists its ``doc_ids`` and ``doc_lengths``, and
+  has each array of its ``Grammar`` as one byte for the width of the items, followed by the items as
+  little-endian unsigned integers.
+- ``parts``: the number of ids before each part. It is written last, so a folder whose writing was
+  stopped cannot be read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from sessionflow.frames import aggregate, broadcast_if_small
+from sessionflow.llm import arrays
+from sessionflow.llm.arrays import Batches
+from sessionflow.llm.documents import texts
+from sessionflow.llm.grammar import Grammar, compress
+from sessionflow.llm.tokenizer import BATCH_BYTES, DocumentTokenizer
+
+_SHARD = pa.schema(
+    {
+        "part": pa.int32(),
+        "offset": pa.int64(),
+        "n_tokens": pa.int64(),
+        "doc_ids": pa.list_(pa.int64()),
+        "doc_lengths": pa.list_(pa.int64()),
+        **dict.fromkeys(Grammar._fields, pa.binary()),
+    }
+)
+_PARTS = "part int, part_start long, part_stop long"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    width = np.min_scalar_type(values.max(initial=0)).itemsize
+    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+
+
+def _grammar(shards: pa.RecordBatch, row: int) -> Grammar:
+    fields = (shards[name][row].as_py() for name in Grammar._fields)
+    return Grammar(*(np.frombuffer(field[1:], f"<u{field[0]}") for field in fields))
+
+
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(_SHARD)).parquet(f"{folder}/shards")
+
+
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_PARTS).parquet(f"{folder}/parts")
+
+
+def _placed(shards: DataFrame, parts: DataFrame) -> DataFrame:
+    placed = shards.join(broadcast_if_small(parts), "part")
+    return placed.withColumn("start", F.col("part_start") + F.col("offset"))
+
+
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer: DocumentTokenizer, shard_tokens: int = 2**17
+) -> None:
+    """Encode every row and write the ids, in document order, to a folder that has no such files.
+
+    A shard ends with the document that takes it to about ``shard_tokens``, however long that is.
+    A null or empty text is its end id alone. Null ids come last, ties are ordered by a hash of the
+    text, and a repeated row is written each time. Other columns are left out, and an empty table
+    gives files without rows.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    def compress_part(batches: Batches) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for batch in arrays.bounded(batches, "text", BATCH_BYTES):
+            ids, offsets = shared.value.encode(batch["text"])
+            for first, last in pairwise(arrays.run_offsets(offsets[:-1] // shard_tokens)):
+                shard = ids[offsets[first] : offsets[last]]
+                place = batch["part"][0].as_py(), written, len(shard)
+                listed = batch["doc_id"][first:last].to_pylist(), np.diff(offsets[first : last + 1])
+                row = (*place, *listed, *map(_pack, compress(shard)))
+                yield pa.record_batch([[value] for value in row], _SHARD)
+                written += len(shard)
+
+    # The source partition lets the copies of a much-repeated row be spread over several parts.
+    (
+        texts(docs, F.spark_partition_id().alias("source"))
+        .repartitionByRange("rank", "key", "source")
+        .sortWithinPartitions("rank", "key")
+        .select("doc_id", "text", F.spark_partition_id().alias("part"))
+        .mapInArrow(compress_part, from_arrow_schema(_SHARD))
+        .write.parquet(f"{folder}/shards")
+    )
+    sizes = aggregate(_shards(spark, folder), ["part"], n_tokens="sum(n_tokens)")
+    stops = sizes.withColumn("part_stop", F.sum("n_tokens").over(Window.orderBy("part")))
+    parts = stops.selectExpr("part", "part_stop - n_tokens AS part_start", "part_stop")
+    parts.write.parquet(f"{folder}/parts")
+
+
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's ``doc_id``, ``start`` among all ids, ``n_tokens`` and packed ``ids``."""
+
+    def expand(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for shards in batches:
+            for row, start in enumerate(shards["start"].to_pylist()):
+                offsets = arrays.offsets_of(shards["doc_lengths"][row].values.to_numpy())
+                ids = _grammar(shards, row).expand(0, offsets[-1])
+                yield pa.record_batch(
+                    {
+                        "doc_id": shards["doc_ids"][row].values,
+                        "start": start + offsets[:-1],
+                        "n_tokens": np.diff(offsets),
+                        "ids": arrays.as_binaries(ids, offsets),
+                    }
+                )
+
+    shards = _placed(_shards(spark, folder), _parts(spark, folder))
+    return shards.mapInArrow(expand, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
+    """The ids from ``start`` up to ``stop``: a row of ``start`` and packed ``ids`` per shard.
+
+    Files of other parts are skipped, and only the rules that the range needs are expanded.
+    """
+
+    def expand(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for shards in batches:
+            for row, origin in enumerate(shards["start"].to_pylist()):
+                first, last = max(start, origin), min(stop, origin + shards["n_tokens"][row].as_py())
+                ids = _grammar(shards, row).expand(first - origin, last - origin)
+                yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
+
+    parts = _parts(spark, folder).where((F.col("part_stop") > start) & (F.col("part_start") < stop))
+    lowest, highest = parts.agg(F.min("part"), F.max("part")).first()
+    shards = _placed(_shards(spark, folder).where(F.col("part").between(lowest, highest)), parts)
+    overlaps = F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_tokens"), F.lit(stop))
+    return shards.where(overlaps).mapInArrow(expand, "start long, ids binary")

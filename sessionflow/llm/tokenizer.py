@@ -1,0 +1,114 @@
+"""Token ids from a file of the ``tokenizers`` library, packed as little-endian 32-bit integers."""
+
+from __future__ import annotations
+
+import json
+import os
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
+from sessionflow.llm import arrays
+from sessionflow.sources import files
+
+BATCH_BYTES = 8 * 1024**2
+# Steps of a tokenizer file that never look across white space: normalizers, and the first
+# pre-tokenizers that also drop it.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+_DIVIDER = " ~ "
+
+
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the local ``$TOKENIZER_DIR``."""
+    return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+
+
+def id_list(packed: Column) -> Column:
+    """Packed ids as an array of integers."""
+    words = F.regexp_extract_all(F.hex(packed), F.lit(".{8}"), 0)
+    return F.transform(
+        words,
+        lambda word: F.conv(F.regexp_replace(word, "(..)" * 4, "$4$3$2$1"), 16, 10).cast("long"),
+    )
+
+
+def _encodes_word_by_word(config: dict) -> bool:
+    normalizer, splitter = config.get("normalizer"), config.get("pre_tokenizer") or {}
+    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+    first, *later = splitter.get("pretokenizers") or [splitter]
+    return (
+        all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and first in _WORD_SPLITTERS
+        and all(step["type"] == "ByteLevel" for step in later)
+        and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
+        and not config["model"].get("dropout")
+    )
+
+
+class DocumentTokenizer:
+    """Encodes whole texts without special tokens, and closes each with ``end_id``.
+
+    Where the file shows that a text's ids are those of its words in turn, each distinct word is
+    encoded once. Broadcast the object, so that a worker remembers words from task to task.
+    """
+
+    def __init__(self, definition: str, end_id: int) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._end_id = end_id
+        self._memo = arrays.Memo() if _encodes_word_by_word(json.loads(definition)) else None
+        self._divider = self._ids(_DIVIDER)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, end_id: int) -> DocumentTokenizer:
+        """Read a tokenizer's JSON file."""
+        return cls(files.read_bytes(spark, path).decode(), end_id)
+
+    def _ids(self, text: str) -> np.ndarray:
+        # Spark gives a task one core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._ids(text).tobytes() for text in texts], pa.binary())
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Encode many words in one call, unless the divider's id also turns up inside them."""
+        if len(self._divider) == 1:
+            ids = self._ids(_DIVIDER.join(["", *words, ""]))
+            dividers = np.flatnonzero(ids == self._divider[0])
+            if len(dividers) == len(words) + 1:
+                offsets = dividers - np.arange(len(dividers))
+                return arrays.as_binaries(np.delete(ids, dividers), offsets)
+        return self._encode_each(words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts laid end to end, and their offsets."""
+        if self._memo is None:
+            data, offsets = arrays.flat_bytes(self._encode_each(texts.to_pylist()))
+        else:
+            words, first_words = arrays.split_words(texts)
+            data, offsets = arrays.flat_bytes(self._memo.apply(self._encode_words, words))
+            offsets = offsets[first_words]
+        ids = np.insert(data.view("<u4"), offsets[1:] // 4, self._end_id)
+        return ids, offsets // 4 + np.arange(len(offsets))
