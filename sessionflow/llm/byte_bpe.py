@@ -185,7 +185,7 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, with_decoded: bool = False)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Add ``decoded``, the bytes of the packed ``ids``. Null is empty; an unknown id is an error."""
+    """Add ``decoded``, the bytes of packed ``ids``. Null is empty; an unknown id is an error."""
     shared = encoded.sparkSession.sparkContext.broadcast(bpe)
 
     def decode(packed: pa.Array) -> pa.Array:

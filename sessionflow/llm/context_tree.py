@@ -1,0 +1,95 @@
+"""Context-tree weighting over counts of byte strings.
+
+A byte is predicted as eight binary decisions. Each decision, after each context of up to ``depth``
+bytes, is a node with a Krichevsky-Trofimov estimate. A node's weighted probability is the mean of
+its own estimate and the product of its children's weighted probabilities, which mixes all ways to
+prune the tree (Willems, Shtarkov and Tjalkens). It depends on counts alone, not on their order,
+so the tree is built level by level from the leaves, and no task holds more than a few contexts.
+
+A *gram* is a context followed by its byte, as a big-endian integer.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sessionflow.llm import arrays
+from sessionflow.llm.arrays import Batches
+from sessionflow.scratch import materialize
+
+MAX_DEPTH = 6
+# Per bit of the gram's byte: the node's log weighted probability, on one of the node's grams; the
+# weighted estimate of that bit; and the weight that is left for deeper contexts.
+_LEVEL = "gram long, count long, evidence array<double>, own array<double>, rest array<double>"
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    distinct, index = np.unique(values, return_inverse=True)
+    return np.array(list(map(math.lgamma, distinct.tolist())))[index]
+
+
+def _per_bit(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 8), values.T.ravel())
+
+
+def _weigh(is_leaf: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One level of the tree, from the rows below it sorted by this level's gram."""
+    for batch in arrays.whole_groups(batches, "context"):
+        firsts = arrays.run_offsets(batch["gram"].to_numpy())[:-1]
+        grams = batch["gram"].to_numpy()[firsts]
+        counts = np.add.reduceat(batch["count"].to_numpy(), firsts)
+        if not is_leaf:
+            below = np.add.reduceat(batch["evidence"].flatten().to_numpy().reshape(-1, 8), firsts)
+        evidence, own, rest = np.zeros((3, 8, len(grams)))
+        for bit in range(8):
+            heads = arrays.run_starts(grams >> (8 - bit))
+            node, is_one = np.cumsum(heads) - 1, grams >> (7 - bit) & 1
+            total, ones = np.bincount(node, counts), np.bincount(node, counts * is_one)
+            weighted = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5)
+            weighted -= _log_gamma(total + 1) + math.log(math.pi)
+            if not is_leaf:
+                children = np.bincount(node, below[:, bit])
+                rest[bit] = np.exp(-np.logaddexp(0, weighted - children))[node]
+                weighted = np.logaddexp(weighted, children) - math.log(2)
+            evidence[bit, heads] = weighted
+            alike = np.where(is_one, ones[node], (total - ones)[node])
+            own[bit] = (1 - rest[bit]) * (alike + 0.5) / (total[node] + 1)
+        columns = [grams, counts, *map(_per_bit, (evidence, own, rest))]
+        yield pa.record_batch(columns, ["gram", "count", "evidence", "own", "rest"])
+
+
+def _shortened(depth: int) -> Column:
+    return F.col("gram").bitwiseAND(256 ** (depth + 1) - 1)
+
+
+def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
+    """For each ``gram`` of ``counts``, the ``log10_p`` of its byte after its context.
+
+    ``counts`` has grams of ``depth + 1`` bytes with their ``count`` in the training text. A gram
+    with a count of 0 gets its probability without changing the model.
+    """
+    levels, below = [], counts
+    for level in range(depth, -1, -1):
+        rows = below.drop("own", "rest").withColumn("gram", _shortened(level))
+        rows = rows.withColumn("context", F.shiftright("gram", 8)).repartition("context")
+        rows = rows.sortWithinPartitions("gram")
+        below = materialize(rows.mapInArrow(partial(_weigh, level == depth), _LEVEL))
+        levels.append(below.select("gram", "own", "rest"))
+
+    mixed = levels.pop()
+    for level in range(depth):
+        rows = levels.pop().withColumn("parent", _shortened(level))
+        mixed = rows.join(mixed.toDF("parent", "so_far", "weight"), "parent").select(
+            "gram",
+            F.array([F.expr(f"so_far[{bit}] + weight[{bit}] * own[{bit}]") for bit in range(8)]),
+            F.array([F.expr(f"weight[{bit}] * rest[{bit}]") for bit in range(8)]),
+        )
+    log10_p = sum(F.log10(F.col("bits")[bit]) for bit in range(8))
+    return mixed.toDF("gram", "bits", "rest").select("gram", log10_p.alias("log10_p"))

@@ -20,6 +20,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.frames import splittable
+
 _LAST_RANK = 2**63 - 1
 
 
@@ -66,6 +68,16 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns, *(value.alias(name) for name, value in results.items()))
 
 
+def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One input row for each document whose ``key`` is listed, once per row that it has.
+
+    Only repeated rows are shuffled a second time.
+    """
+    counts = splittable(keys.groupBy("key").count())
+    rows = boxed(docs, _key().alias("key")).join(counts, "key")
+    return unboxed(rows.where("count = 1").union(rows.where("count > 1").dropDuplicates(["key"])))
+
+
 def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     """How many shards it takes for each to hold about ``shard_bytes`` of text."""
     total = docs.agg(F.sum(F.octet_length(whole_text()).cast("long") + 1)).first()[0]

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder with ``documents.parquet`` and ``embeddings.parquet``.
 
-Each applies one operator to a whole table. Where the operator returns texts or token ids, the
-query returns their digests, by which two runs or two implementations can be compared.
+Each applies one operator to a whole table. Raw bytes and token ids are returned as digests, by
+which two runs or two implementations can be compared.
 """
 
 from __future__ import annotations
@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.byte_bpe import ByteBpe, encode_documents
+from sessionflow.llm.jaccard_join import Similarity, similarity_groups
+from sessionflow.llm.line_templates import drop_template_lines
+from sessionflow.llm.lm_scoring import score_documents
+from sessionflow.llm.neighbour_descent import Descent, near_duplicate_vectors
 from sessionflow.llm.packing import pack_documents
+from sessionflow.llm.quality_rules import apply_quality_rules
 from sessionflow.llm.suffix_dedup import remove_repeated_strings
 from sessionflow.llm.token_files import read_tokens, write_tokens
 from sessionflow.llm.tokenizer import DocumentTokenizer, vocabulary_path
+from sessionflow.llm.unit_dedup import remove_repeated_units
 from sessionflow.scratch import new_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -67,3 +73,36 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(documents(spark, folder), training_tokenizer(spark), capacity=4096)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def ngram_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where four-word shingles with a similarity of 0.85 make a link."""
+    return similarity_groups(documents(spark, folder), Similarity(words=4, threshold=0.85))
+
+
+def template_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose template many documents share."""
+    return drop_template_lines(documents(spark, folder).select("doc_id", "text"))
+
+
+def repeated_unit_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines and passages that occurred earlier, and where they were."""
+    cut = remove_repeated_units(documents(spark, folder).select("doc_id", "text"))
+    return cut.drop("kept_bytes")
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group, where a cosine of 0.9 makes a link."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return near_duplicate_vectors(embeddings, Descent(threshold=0.9))
+
+
+def context_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the corpus, of which a seventh is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(documents(spark, folder), held_out)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality figures, its lines that fail each rule, and whether it is kept."""
+    return apply_quality_rules(documents(spark, folder).select("doc_id", "text")).drop("text")

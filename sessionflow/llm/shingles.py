@@ -1,0 +1,99 @@
+"""Documents as sets of hashed word shingles, ordered from rare to common."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
+
+from sessionflow.llm import arrays
+from sessionflow.llm.arrays import Batches
+from sessionflow.models.partial_sums import sum_over_partitions
+
+_BATCH_BYTES = 4 * 1024**2
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of all texts, repeats included, and each text's offset."""
+    words, offsets = arrays.split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    hashes = arrays.hash_strings(coded.dictionary)[coded.indices.to_numpy()]
+    # A text with too few words is padded to exactly one shingle.
+    counts = np.diff(offsets)
+    padding = np.maximum(width - counts, 0) * (counts > 0)
+    hashes = np.insert(hashes, np.repeat(offsets[1:], padding), 0)
+    starts = np.flatnonzero(arrays.window_starts(arrays.offsets_of(counts + padding), width))
+    shingles = np.zeros(len(starts), np.uint64)
+    for position in range(width):
+        shingles = arrays.mix(shingles + hashes[starts + position])
+    return shingles, arrays.offsets_of(np.maximum(counts + padding - width + 1, 0))
+
+
+def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    shingles, offsets = _shingles(texts, width)
+    ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(offsets))
+    return [members[arrays.run_starts(members)] for members in ordered]
+
+
+def with_members(docs: DataFrame, width: int) -> DataFrame:
+    """``set_id`` and, in place of ``text``, its set's ``members`` as sorted 64-bit integers."""
+
+    def expand(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+            packed = [members.tobytes() for members in _sets(batch["text"], width)]
+            yield pa.record_batch({"set_id": batch["set_id"], "members": packed})
+
+    return docs.select("set_id", "text").mapInArrow(expand, "set_id long, members binary")
+
+
+def set_profiles(corpus: DataFrame, width: int, threshold: Fraction, cells: int) -> DataFrame:
+    """Each row's ``doc_id`` and ``key`` with its set's ``set_id``, ``size`` and ``prefix``.
+
+    The prefix holds so many of the set's first members that any set at or above the threshold
+    shares one of them. That holds in any order common to all sets. Here members are ordered by how
+    many shingles of the corpus fall into their cell of a table of fixed size, which keeps stock
+    phrases out of the prefixes without a shuffle of all shingles.
+    """
+
+    def cell_of(shingles: np.ndarray) -> np.ndarray:
+        return (shingles % np.uint64(cells)).view(np.int64)
+
+    def count(batches: Batches) -> np.ndarray:
+        counts = np.zeros(cells, np.int64)
+        for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+            np.add.at(counts, cell_of(_shingles(batch["text"], width)[0]), 1)
+        return counts
+
+    rows = corpus.select("text")
+    counts = sum_over_partitions(rows, rows.rdd.getNumPartitions(), count, cells, np.float32)
+    frequency = corpus.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
+
+    def prefix(members: np.ndarray) -> np.ndarray:
+        order = np.argsort(frequency.value[cell_of(members)], kind="stable")
+        return members[order[: len(order) - math.ceil(threshold * len(order)) + 1]].view(np.int64)
+
+    def profile(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+            sets = _sets(batch["text"], width)
+            sizes = np.array([len(members) for members in sets])
+            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, sets), np.uint64).view(np.int64)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "key": batch["key"],
+                    # Empty sets are not even equal to each other.
+                    "set_id": np.where(sizes > 0, digests, batch["key"]),
+                    "size": sizes,
+                    "prefix": pa.array(list(map(prefix, sets)), pa.list_(pa.int64())),
+                }
+            )
+
+    schema = "doc_id long, key long, set_id long, size long, prefix array<long>"
+    return corpus.mapInArrow(profile, schema)

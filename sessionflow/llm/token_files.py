@@ -134,7 +134,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     def expand(batches: Batches) -> Iterator[pa.RecordBatch]:
         for shards in batches:
             for row, origin in enumerate(shards["start"].to_pylist()):
-                first, last = max(start, origin), min(stop, origin + shards["n_tokens"][row].as_py())
+                end = origin + shards["n_tokens"][row].as_py()
+                first, last = max(start, origin), min(stop, end)
                 ids = _grammar(shards, row).expand(first - origin, last - origin)
                 yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 

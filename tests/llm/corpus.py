@@ -65,3 +65,12 @@ def in_order(docs) -> list[tuple[int | None, str]]:
 def bag(rows) -> list[tuple]:
     """Rows as tuples, in an order that does not depend on the one they came in."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def groups_of(edges) -> dict:
+    """For each end of an edge, all nodes that it is connected with."""
+    groups = {}
+    for a, b in edges:
+        merged = groups.get(a, frozenset([a])) | groups.get(b, {b})
+        groups.update(dict.fromkeys(merged, merged))
+    return groups

@@ -1,0 +1,22 @@
+import random
+
+import pytest
+
+from sessionflow.llm.components import connected_components
+from tests.llm.corpus import groups_of
+
+
+@pytest.mark.parametrize("edges_per_task", [1000, 60])
+def test_long_path_hub_and_pairs_are_found_in_any_number_of_tasks(spark, edges_per_task):
+    edges = [(n, n + 1) for n in range(150)] + [(-5, 1000 + n) for n in range(100)]
+    edges += [(2**62 + n, 2000 + n) for n in range(30)] + [(7777, 7777), (3, 2)]
+    random.Random(0).shuffle(edges)
+    table = spark.createDataFrame([*edges, (1, None)], "x long, y long")
+    found = connected_components(table, edges_per_task).collect()
+    assert len(found) == len({node for edge in edges for node in edge})
+    assert groups_of(found) == groups_of(edges)
+    assert len({row.root for row in found}) == 33
+
+
+def test_no_edges(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []

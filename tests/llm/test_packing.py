@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from sessionflow.llm.packing import BestFit, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
-ROWS = [*ODD_ROWS, (1, "a " * 127), (2, "a " * 128), *((n, prose(n, n % 37)) for n in range(3, 400))]
+ROWS = [*ODD_ROWS, (1, "a " * 127), (2, "a " * 128)]
+ROWS += [(n, prose(n, n % 37)) for n in range(3, 400)]
 
 
 @given(st.lists(st.integers(1, 16)), st.sampled_from([16, 17, 31]))

@@ -84,7 +84,8 @@ def test_files_hold_every_row_in_order(spark, tokenizer, library_ids, tmp_path):
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
 
     everything = unpack(b"".join(row.ids for row in read))
-    for start, stop in [(0, 1), (1234, 19_000), (50, 50), (len(everything) - 3, 10**9), (10**8,) * 2]:
+    end = len(everything)
+    for start, stop in [(0, 1), (1234, 19_000), (50, 50), (end - 3, end + 9), (end + 1, end + 9)]:
         parts = sorted(read_token_range(spark, str(tmp_path), start, stop).collect())
         assert unpack(b"".join(part.ids for part in parts)) == everything[start:stop]
 
