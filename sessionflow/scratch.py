@@ -11,7 +11,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +29,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sessionflow-"))
+    made = tempfile.mkdtemp(prefix="sessionflow-")
+    file_system, location = files.locate(spark, made)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
@@ -83,3 +87,20 @@ def scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             file_system, location = files.locate(spark, folder)
             file_system.delete(location, True)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scope`` for a job of many steps. It yields a ``materialize`` whose table outlives it.
+
+    The shuffle files of each step go when that step ends, so the job needs room for its largest
+    step and not for all of them.
+    """
+    keep = partial(copy_context().run, materialize)
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scope(spark):
+            yield keep
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
