@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, dedup, scoring and packing.
 
-Nothing else in the library depends on this package. ``documents`` states how all operators treat
-nulls, ties, repeated rows and extra columns.
+Each module holds whole jobs: operators from DataFrame to DataFrame, and at its end the queries that
+apply them to a folder of Parquet tables. ``corpus`` states how all of them treat nulls, ties,
+repeated rows and extra columns. Nothing else in the library depends on this package.
 """
 
 from pyspark import cloudpickle

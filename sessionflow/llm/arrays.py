@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -9,15 +10,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import cloudpickle
 
 Batches = Iterable[pa.RecordBatch]
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several stretches laid end to end begins, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """For each item of several stretches laid end to end, the number of its stretch."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Which values differ from the one before them."""
     starts = np.ones(len(values), bool)
@@ -110,6 +119,24 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What ``split_words`` finds, as unsigned 64-bit hashes, without making a string of each."""
+    data, offsets = flat_bytes(texts)
+    # A space before and after every text keeps its words apart from those of its neighbours.
+    data = np.insert(data, offsets, ord(" "))
+    in_word = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+    chunks, hashes, longer = eight_bytes(data, "<u8"), mix(lengths.view(np.uint64)), slice(None)
+    for done in range(0, 32, 8):
+        chunk = chunks[starts[longer] + done] & _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
+        hashes[longer] = mix(mix(hashes[longer] ^ chunk))
+        longer = np.flatnonzero(lengths > done + 8)
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] :][: lengths[word]])
+    return hashes, starts.searchsorted(offsets + np.arange(len(offsets)))
+
+
 def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut strings or binaries into stretches of at most ``max_bytes``, or of one longer value."""
     offsets = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
@@ -151,6 +178,29 @@ def whole_groups(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def bundle(rows: pa.RecordBatch, bucket: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket``, whose columns list the values of the rows that go there.
+
+    A shuffle costs far more for a row than for a list item, so many small rows travel this way.
+    """
+    bucket, order = sort_pairs(bucket.astype(np.int64), np.arange(len(rows)))
+    offsets = run_offsets(bucket)
+    lists = [pa.ListArray.from_arrays(offsets, column.take(order)) for column in rows.columns]
+    numbers = pa.array(bucket[offsets[:-1]], pa.int32())
+    return pa.record_batch([numbers, *lists], ["bucket", *rows.column_names])
+
+
+def bundle_schema(schema: pa.Schema) -> pa.Schema:
+    """The schema of the bundles of rows of ``schema``."""
+    return pa.schema({"bucket": pa.int32()} | {f.name: pa.list_(f.type) for f in schema})
+
+
+def unbundle(bundles: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that some bundles hold."""
+    names = [field.name for field in bundles.schema if pa.types.is_list(field.type)]
+    return pa.record_batch([bundles[name].flatten() for name in names], names)
+
+
 class Memo:
     """The binary results of a costly function of strings, for the first ``capacity`` strings seen.
 
@@ -172,3 +222,16 @@ class Memo:
         if len(results) <= self._capacity and size <= self._max_bytes:
             self._strings, self._results = coded.dictionary, results
         return results.take(coded.indices[known:])
+
+
+class ByValue:
+    """Broadcasts an object together with its class, so executors need no copy of the package.
+
+    A worker keeps a broadcast value from task to task, and with it any ``Memo`` that it holds.
+    """
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
