@@ -3,32 +3,29 @@
 Cheap filters come first, so that the costly joins see less text. Every stage is written as Parquet
 and read again by the next, so a lost executor costs part of one stage at most.
 
-All stages but the last return the columns that they were given, with ``n_chars`` kept up to date,
-and drop the documents of which no word is left; that includes null and empty texts. Null ids,
-ties, extra columns and empty tables are treated as ``sessionflow.llm.documents`` says.
+All stages but the last return the columns that they were given, whatever their names, with
+``n_chars`` kept up to date. They drop the documents of which no word is left, which includes null
+and empty texts, and process long texts whole. A null id comes last, documents that share an id are
+ordered by a hash, repeated rows are one document, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm.documents import boxed, unboxed
+from sessionflow.llm.corpus import with_input_columns
 from sessionflow.llm.jaccard_join import Similarity, drop_near_duplicates
 from sessionflow.llm.line_templates import drop_template_lines
-from sessionflow.llm.packing import pack_documents
 from sessionflow.llm.quality_rules import apply_quality_rules
-from sessionflow.llm.queries import documents, training_tokenizer
 from sessionflow.llm.suffix_dedup import remove_repeated_strings
-from sessionflow.scratch import distill
+from sessionflow.llm.training_tokens import DocumentTokenizer, pack_documents
+from sessionflow.scratch import workspace
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns put where no result column can replace them."""
-    rows = boxed(docs, F.col("doc_id"), F.col("text"))
-    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
 def _restored(rows: DataFrame) -> DataFrame:
@@ -36,12 +33,12 @@ def _restored(rows: DataFrame) -> DataFrame:
     changes = {"text": F.col("text")}
     if "n_chars" in (columns := rows.schema["row"].dataType).names:
         changes["n_chars"] = F.length("text").cast(columns["n_chars"].dataType)
-    return unboxed(rows.where(F.col("text").rlike(r"\S")), **changes)
+    return with_input_columns(rows.where(F.col("text").rlike(r"\S")), **changes)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that are not prose, and the documents that the quality rules reject."""
-    return _restored(apply_quality_rules(_shielded(docs)).where("kept"))
+    return _restored(apply_quality_rules(_shielded(docs)).where(F.col("kept")))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +61,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and place every piece in a sequence of at most 4,096 tokens."""
-    pieces = pack_documents(docs, training_tokenizer(spark), capacity=4096)
+    pieces = pack_documents(docs, DocumentTokenizer.load(spark), capacity=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -79,12 +76,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces."""
-
-    def build() -> DataFrame:
-        docs = documents(spark, sf_dir)
-        *cleaning, (_, last) = STAGES
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    *cleaning, (_, packing) = STAGES
+    with workspace(spark) as keep_result:
         for _, stage in cleaning:
-            docs = distill(spark, partial(stage, spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
-
-    return distill(spark, build)
+            with workspace(spark) as keep_stage:
+                docs = keep_stage(stage(spark, docs, sf_dir))
+        return keep_result(packing(spark, docs, sf_dir))

@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding from a table of merge ranks.
 
 Token ids are stored as one binary value per document, little-endian unsigned 32-bit integers,
-which is how training loaders map them; ``tokenizer.id_list`` turns that into an array.
+which is how training loaders map them; ``training_tokens.id_list`` turns that into an array.
 """
 
 from __future__ import annotations
 
 import base64
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
-from sessionflow.llm.documents import texts
+from sessionflow.llm.corpus import as_corpus
 from sessionflow.sources import files
 
 # Contractions; then letters, digits or other signs after an optional space; then white space.
@@ -169,8 +170,7 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, with_decoded: bool = False)
     length takes about linear time. Null ids, ties and repeated rows are encoded like any other
     row, other columns are left out, and an empty table gives an empty result.
     """
-    # A worker keeps a broadcast value from task to task, and with it the memo of pre-tokens.
-    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    shared = docs.sparkSession.sparkContext.broadcast(arrays.ByValue(bpe))
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
@@ -180,15 +180,33 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, with_decoded: bool = False)
             yield pa.record_batch(columns)
 
     schema = "doc_id long, ids binary" + (", decoded binary" if with_decoded else "")
-    encoded = texts(docs).select("doc_id", "text").mapInArrow(encode, schema)
-    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+    encoded = as_corpus(docs).select("doc_id", "text").mapInArrow(encode, schema)
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Add ``decoded``, the bytes of packed ``ids``. Null is empty; an unknown id is an error."""
-    shared = encoded.sparkSession.sparkContext.broadcast(bpe)
+    shared = encoded.sparkSession.sparkContext.broadcast(arrays.ByValue(bpe))
 
     def decode(packed: pa.Array) -> pa.Array:
         return shared.value.decode(packed.fill_null(b""))
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
+
+
+def byte_bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to.
+
+    ``tokenizer_dir`` holds the rank file; the default is the local folder ``$TOKENIZER_DIR``.
+    """
+    tokenizer_dir = tokenizer_dir or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    bpe = ByteBpe.load(spark, f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return encode_documents(docs, bpe, with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -1,52 +1,141 @@
-"""Scoring documents with a context-tree model of the corpus, beside a unigram baseline.
+"""Scoring documents by context-tree weighting over the corpus, beside a unigram baseline.
 
 Both models see a text as its words, with A to Z in lower case, and then an end. The context tree
 reads those words joined by single spaces and closed by a line feed.
 
+A byte is predicted as eight binary decisions. Each decision, after each context of up to ``depth``
+bytes, is a node with a Krichevsky-Trofimov estimate. A node's weighted probability is the mean of
+its own estimate and the product of its children's weighted probabilities, which mixes all ways to
+prune the tree (Willems, Shtarkov and Tjalkens). It depends on counts alone, not on their order,
+so the tree is built level by level from the leaves, and no task holds more than a few contexts.
+A *gram* is a context followed by its byte, as a big-endian integer.
+
 Neither model is broadcast or cut to size. The corpus is hashed into shards, and each shard lists
-its distinct *features*, byte strings and words, with their training counts. The sums of those
-lists are the models, and the same lists say which of their rows each shard needs for scoring.
+its distinct *features*, grams and words, with their training counts. The sums of those lists are
+the models, and the same lists say which of their rows each shard needs for scoring.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches, sum_between
-from sessionflow.llm.context_tree import MAX_DEPTH, byte_probabilities
-from sessionflow.llm.documents import shard_count, texts
-from sessionflow.scratch import distill, materialize
+from sessionflow.llm.corpus import as_corpus
+from sessionflow.scratch import materialize, workspace
+
+MAX_DEPTH = 6
 
 _BATCH_BYTES = 2 * 1024**2
 # Grams are the features from 0 up; words are hashed to negative ones.
 _END_OF_TEXT = -1
+# A feature's bucket follows from its remainder by this prime, on which all of its bytes bear.
+_BUCKET_PRIME = 1_000_000_007
+# Per bit of the gram's byte: the node's log weighted probability, on one of the node's grams; the
+# weighted estimate of that bit; and the weight that is left for deeper contexts.
+_LEVEL = "gram long, count long, evidence array<double>, own array<double>, rest array<double>"
+_TALLY = "bucket int, feature array<long>, count array<long>, shard int"
+_ANSWER = "shard int, feature array<long>, value array<double>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, "
     "n_bytes long, score double"
 )
 
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+def _log_gamma(values: np.ndarray) -> np.ndarray:
+    distinct, index = np.unique(values, return_inverse=True)
+    return np.array(list(map(math.lgamma, distinct.tolist())))[index]
+
+
+def _per_bit(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, values.size + 1, 8), values.T.ravel())
+
+
+def _weigh(is_leaf: bool, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One level of the tree, from the rows below it sorted by this level's gram."""
+    for batch in arrays.whole_groups(batches, "context"):
+        firsts = arrays.run_offsets(batch["gram"].to_numpy())[:-1]
+        grams = batch["gram"].to_numpy()[firsts]
+        counts = np.add.reduceat(batch["count"].to_numpy(), firsts)
+        if not is_leaf:
+            below = np.add.reduceat(batch["evidence"].flatten().to_numpy().reshape(-1, 8), firsts)
+        evidence, own, rest = np.zeros((3, 8, len(grams)))
+        for bit in range(8):
+            heads = arrays.run_starts(grams >> (8 - bit))
+            node, is_one = np.cumsum(heads) - 1, grams >> (7 - bit) & 1
+            total, ones = np.bincount(node, counts), np.bincount(node, counts * is_one)
+            weighted = _log_gamma(ones + 0.5) + _log_gamma(total - ones + 0.5)
+            weighted -= _log_gamma(total + 1) + math.log(math.pi)
+            if not is_leaf:
+                children = np.bincount(node, below[:, bit])
+                rest[bit] = np.exp(-np.logaddexp(0, weighted - children))[node]
+                weighted = np.logaddexp(weighted, children) - math.log(2)
+            evidence[bit, heads] = weighted
+            alike = np.where(is_one, ones[node], (total - ones)[node])
+            own[bit] = (1 - rest[bit]) * (alike + 0.5) / (total[node] + 1)
+        columns = [grams, counts, *map(_per_bit, (evidence, own, rest))]
+        yield pa.record_batch(columns, ["gram", "count", "evidence", "own", "rest"])
+
+
+def _shortened(depth: int) -> Column:
+    return F.col("gram").bitwiseAND(256 ** (depth + 1) - 1)
+
+
+def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
+    """For each ``gram`` of ``counts``, the ``log10_p`` of its byte after its context.
+
+    ``counts`` has grams of ``depth + 1`` bytes with their ``count`` in the training text. A gram
+    with a count of 0 gets its probability without changing the model.
+    """
+    with workspace(counts.sparkSession) as keep:
+        levels, below = {}, counts
+        for level in range(depth, -1, -1):
+            below = materialize(
+                below.drop("own", "rest")
+                .withColumn("gram", _shortened(level))
+                .withColumn("context", F.shiftright("gram", 8))
+                .repartition("context")
+                .sortWithinPartitions("gram")
+                .mapInArrow(partial(_weigh, level == depth), _LEVEL)
+            )
+            levels[level] = below.select("gram", "own", "rest")
+
+        # From the root down, each level adds its estimate with the weight that is left to it.
+        so_far, weight, own, rest = map(F.col, ["so_far", "weight", "own", "rest"])
+        mixed = levels[0].toDF("parent", "so_far", "weight")
+        for level in range(1, depth + 1):
+            children = levels[level].withColumn("parent", _shortened(level - 1))
+            mixed = children.join(mixed, "parent").select(
+                F.col("gram").alias("parent"),
+                F.array([so_far[bit] + weight[bit] * own[bit] for bit in range(8)]).alias("so_far"),
+                F.array([weight[bit] * rest[bit] for bit in range(8)]).alias("weight"),
+            )
+        log10_p = sum(F.log10(so_far[bit]) for bit in range(8))
+        return keep(mixed.select(F.col("parent").alias("gram"), log10_p.alias("log10_p")))
+
 
 class _Features:
     """The tokens and the grams of some texts, with each text's offset among them."""
 
     def __init__(self, texts: pa.Array, depth: int) -> None:
-        words, offsets = arrays.split_words(pc.ascii_lower(texts).cast(pa.string()))
-        coded = words.dictionary_encode()
-        hashes = (arrays.hash_strings(coded.dictionary) | np.uint64(2**63)).view(np.int64)
-        self.tokens = np.insert(hashes[coded.indices.to_numpy()], offsets[1:], _END_OF_TEXT)
+        texts = pc.ascii_lower(texts).cast(pa.string())
+        hashes, offsets = arrays.hash_words(texts)
+        hashes = (hashes | np.uint64(2**63)).view(np.int64)
+        self.tokens = np.insert(hashes, offsets[1:], _END_OF_TEXT)
         self.token_offsets = offsets + np.arange(len(offsets))
 
+        words, offsets = arrays.split_words(texts)
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, words), " ")
         framed = pc.binary_join_element_wise("\n" * depth, joined, "\n", "")
         data, offsets = arrays.flat_bytes(framed)
@@ -54,7 +143,7 @@ class _Features:
         self.grams = grams.view(np.int64)[arrays.window_starts(offsets, depth + 1)]
         self.gram_offsets = offsets - depth * np.arange(len(offsets))
 
-    def tallies(self, trains: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def tallies(self, trains: np.ndarray) -> Iterator[Tally]:
         """Sorted lists of distinct features, with their counts in the texts that train."""
         for features, offsets in (self.tokens, self.token_offsets), (self.grams, self.gram_offsets):
             counted = np.repeat(trains, np.diff(offsets))
@@ -64,29 +153,48 @@ class _Features:
                 yield ordered[runs[:-1]], weight * np.diff(runs)
 
 
-def _tally_shards(depth: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _add_up(tallies: Iterable[Tally]) -> Tally:
+    features, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(features, kind="stable")
+    firsts = np.flatnonzero(arrays.run_starts(features[order]))
+    return features[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
+def _tally_shard(depth: int, buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A shard's distinct features and their counts, as one row of lists for each bucket."""
     for shard, rows in arrays.streamed_groups(batches, "shard"):
-        features = counts = np.empty(0, np.int64)
+        tallies = []
         for batch in arrays.bounded(rows, "text", _BATCH_BYTES):
-            more = _Features(batch["text"], depth).tallies(~arrays.to_numpy(batch["held_out"]))
-            features, counts = map(np.concatenate, zip((features, counts), *more))
-            order = np.argsort(features, kind="stable")
-            features, counts = features[order], counts[order]
-            firsts = np.flatnonzero(arrays.run_starts(features))
-            features, counts = features[firsts], np.add.reduceat(counts, firsts)
-        shards = np.full(len(features), shard, np.int32)
-        tally = pa.table({"shard": shards, "feature": features, "count": counts})
-        yield from tally.to_batches(2**16)
+            tallies += _Features(batch["text"], depth).tallies(~arrays.to_numpy(batch["held_out"]))
+            if sum(len(features) for features, _ in tallies) > 2 * len(tallies[0][0]):
+                tallies = [_add_up(tallies)]
+        features, counts = _add_up(tallies)
+        tally = pa.record_batch({"feature": features, "count": counts})
+        bundles = arrays.bundle(tally, features % _BUCKET_PRIME % buckets)
+        yield bundles.append_column("shard", pa.array([shard] * len(bundles), pa.int32()))
+
+
+def _sum_bucket(bundles: pa.Table) -> pa.Table:
+    listed = (pc.list_flatten(bundles[name]).to_numpy() for name in ("feature", "count"))
+    return pa.table(list(_add_up([tuple(listed)])), ["feature", "count"])
+
+
+def _look_up(requests: pa.Table, model: pa.Table) -> pa.Table:
+    """The model's values for the features that each shard asks of one bucket."""
+    asked = requests["feature"].combine_chunks()
+    features, offsets = arrays.flat_items(asked)
+    # A word that training has not seen has no row. Its value is log10(0 + 1).
+    values = model["value"].take(pc.index_in(features, model["feature"])).fill_null(0)
+    answers = pa.ListArray.from_arrays(offsets, values.combine_chunks())
+    return pa.table({"shard": requests["shard"], "feature": asked, "value": answers})
 
 
 def _score_shard(depth: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Score one shard, whose rows of the models come before its documents."""
+    """Score one shard, whose answers from the models come before its documents."""
     for is_document, rows in arrays.streamed_groups(batches, "is_document"):
         if not is_document:
-            columns = ((np.array(batch["feature"]), np.array(batch["value"])) for batch in rows)
-            features, values = map(np.concatenate, zip(*columns))
-            # An unknown word is found at index -1, where its value is log10(0 + 1).
-            index, values = pd.Index(features), np.append(values, 0)
+            answers = pa.concat_batches(list(map(arrays.unbundle, rows)))
+            index, values = pd.Index(answers["feature"].to_numpy()), answers["value"].to_numpy()
             continue
         documents = (pa.RecordBatch.from_struct_array(batch["document"]) for batch in rows)
         for batch in arrays.bounded(documents, "text", _BATCH_BYTES):
@@ -106,48 +214,8 @@ def _score_shard(depth: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _score(docs: DataFrame, held_out: Column, depth: int, shard_bytes: int) -> DataFrame:
-    spark, shards = docs.sparkSession, shard_count(docs, shard_bytes)
-    corpus = texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out")).select(
-        F.pmod("key", F.lit(shards)).cast("int").alias("shard"), "doc_id", "held_out", "text"
-    )
-    tallies = materialize(
-        corpus.repartitionById(shards, "shard").mapInArrow(
-            partial(_tally_shards, depth), "shard int, feature long, count long"
-        )
-    )
-    counts = materialize(aggregate(tallies, ["feature"], count="sum(count)"))
-    words = counts.where("feature < 0 AND count > 0")
-    train_tokens, vocabulary = words.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    grams = counts.where("feature >= 0").toDF("gram", "count")
-    models = words.selectExpr("feature", "log10(count + 1) AS value").union(
-        distill(spark, lambda: byte_probabilities(grams, depth))
-    )
-
-    needed = materialize(tallies.drop("count").join(models, "feature"))
-    documents = corpus.selectExpr("shard", "struct(doc_id, held_out, text) AS document")
-    scores = (
-        needed.unionByName(documents, allowMissingColumns=True)
-        .repartitionById(shards, "shard")
-        .withColumn("is_document", F.col("document").isNotNull().cast("int"))
-        .sortWithinPartitions("is_document")
-        .mapInArrow(partial(_score_shard, depth), _SCORES)
-    )
-    normaliser = math.log10(train_tokens + vocabulary + 1)
-    return scores.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * normaliser).alias("base_score"),
-        "score",
-        (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
-    )
-
-
 def score_documents(
-    docs: DataFrame, held_out: Column, depth: int = 5, shard_bytes: int = 32 * 1024**2
+    docs: DataFrame, held_out: Column, depth: int = 5, shard_bytes: int = 64 * 1024**2
 ) -> DataFrame:
     """Learn from the rows for which ``held_out`` is false or null, and score all rows.
 
@@ -157,13 +225,73 @@ def score_documents(
       ``bits_per_byte``: that code length per byte read;
     - ``base_score``: the same under add-one smoothed counts of single tokens;
     - ``n_tokens``, ``n_known`` and ``train_tokens``: the text's tokens, those of them that
-      training saw, and all that training saw.
+      training saw, and all that training saw. Words are told apart by 63-bit hashes.
 
     A null or empty text is its end alone, and texts of any length are scored whole. Every row
     counts and is scored, so null ids and ties make no difference and a repeated row weighs twice.
     Without training rows a byte costs eight bits. Other columns are left out, and an empty table
-    gives an empty result.
+    gives an empty result. ``shard_bytes`` does not change the result.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")
-    return distill(docs.sparkSession, lambda: _score(docs, held_out, depth, shard_bytes))
+    spark = docs.sparkSession
+    corpus = as_corpus(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    corpus_bytes = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    busy_cores = min(spark.sparkContext.defaultParallelism, corpus_bytes // _BATCH_BYTES)
+    shards = buckets = max(math.ceil(corpus_bytes / shard_bytes), busy_cores)
+    corpus = corpus.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
+    feature, count = F.col("feature"), F.col("count")
+
+    with workspace(spark) as keep:
+        tallies = materialize(
+            corpus.select("shard", "held_out", "text")
+            .repartitionById(shards, "shard")
+            .mapInArrow(partial(_tally_shard, depth, buckets), _TALLY)
+        )
+        # There are as many buckets as shards, so a bucket is about as large as one shard's tally.
+        counts = materialize(
+            tallies.groupBy("bucket").applyInArrow(_sum_bucket, "feature long, count long")
+        )
+        words = counts.where((feature < 0) & (count > 0))
+        train_tokens, vocabulary = words.agg(F.zeroifnull(F.sum(count)), F.count("*")).first()
+        grams = counts.where(feature >= 0).toDF("gram", "count")
+        models = (
+            words.select("feature", F.log10(count + 1).alias("value"))
+            .union(byte_probabilities(grams, depth))
+            .withColumn("bucket", (F.pmod(feature, F.lit(_BUCKET_PRIME)) % buckets).cast("int"))
+        )
+
+        answers = (
+            tallies.drop("count")
+            .groupBy("bucket")
+            .cogroup(models.groupBy("bucket"))
+            .applyInArrow(_look_up, _ANSWER)
+        )
+        documents = corpus.select("shard", F.struct("doc_id", "held_out", "text").alias("document"))
+        scores = (
+            answers.unionByName(documents, allowMissingColumns=True)
+            .repartitionById(shards, "shard")
+            .withColumn("is_document", F.col("document").isNotNull().cast("int"))
+            .sortWithinPartitions("is_document")
+            .mapInArrow(partial(_score_shard, depth), _SCORES)
+        )
+        normaliser = math.log10(train_tokens + vocabulary + 1)
+        return keep(
+            scores.select(
+                "doc_id",
+                "held_out",
+                "n_tokens",
+                "n_known",
+                F.lit(train_tokens).cast("long").alias("train_tokens"),
+                (F.col("log_counts") - F.col("n_tokens") * normaliser).alias("base_score"),
+                "score",
+                (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"),
+            )
+        )
+
+
+def context_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus, of which a seventh is held out."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(docs, held_out)

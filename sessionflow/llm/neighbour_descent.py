@@ -24,14 +24,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, small_table, splittable
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
-from sessionflow.llm.components import connected_components
-from sessionflow.scratch import distill, materialize
+from sessionflow.llm.matching import connected_components
+from sessionflow.scratch import materialize, workspace
 
 _LOG = logging.getLogger(__name__)
 _EDGES = "node long, other long, cosine double"
@@ -45,8 +44,8 @@ class Descent:
     """The cosine ``threshold`` for a link, and how hard to look for links.
 
     A list has ``neighbours`` places. The first sweep uses twice ``projections`` random partitions,
-    and each later one adds that many to the neighbours' own groups. A task compares groups of about
-    ``group_size`` vectors at most. The audit broadcasts ``audit_size`` vectors.
+    and each later one adds that many to the neighbours' own groups. A task compares at most
+    ``group_size`` vectors at a time. The audit broadcasts ``audit_size`` vectors.
     """
 
     threshold: float = 0.9
@@ -80,12 +79,6 @@ def _by_length(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield block["node"].to_numpy(), _directions(block["vector"])
 
 
-def _groups(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray]]:
-    vectors = batch["vector"]
-    for start, stop in pairwise(arrays.run_offsets(batch["group"].to_numpy())):
-        yield slice(start, stop), _directions(vectors[start:stop])
-
-
 def _project(seeds: list[tuple], bits: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for nodes, directions in _by_length(batches):
         for seed in seeds:
@@ -95,12 +88,30 @@ def _project(seeds: list[tuple], bits: int, batches: Batches) -> Iterator[pa.Rec
             yield pa.record_batch({"group": cell, "node": nodes})
 
 
+def _meetings(size: int, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows sorted by ``group``, with offsets that cut every group into at most ``size`` rows."""
+    held = None
+    for batch in filter(len, batches):
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        groups = arrays.run_offsets(rows["group"].to_numpy())
+        cuts = np.flatnonzero((np.arange(len(rows)) - groups[arrays.owners_of(groups)]) % size == 0)
+        yield rows, cuts
+        held = rows[cuts[-1] :]
+    if held is not None:
+        yield held, np.array([0, len(held)])
+
+
 def _introduce(descent: Descent, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The local join: offer each member of a group the others that would improve its list."""
-    for batch in arrays.whole_groups(batches, "group"):
+    for batch, cuts in _meetings(descent.group_size, batches):
         nodes, pools, floors = (batch[name].to_numpy() for name in ("node", "pool", "floor"))
-        offers = []
-        for rows, directions in _groups(batch):
+        is_fresh, vectors, offers = arrays.to_numpy(batch["fresh"]), batch["vector"], []
+        for start, stop in pairwise(cuts):
+            if not is_fresh[start:stop].any():
+                continue
+            # Mutual neighbours are in each other's groups twice.
+            once = arrays.run_starts(nodes[start:stop])
+            rows, directions = start + np.flatnonzero(once), _directions(vectors[start:stop])[once]
             cosines = directions @ directions.T
             cosines[pools[rows, None] == pools[rows]] = -np.inf
             nearest = np.argsort(-cosines, axis=1)[:, : descent.neighbours]
@@ -109,7 +120,9 @@ def _introduce(descent: Descent, batches: Batches) -> Iterator[pa.RecordBatch]:
             offered[:, :_OFFERS] |= cosines[:, :_OFFERS] > floors[rows, None]
             takers, others = nodes[rows][offered.nonzero()[0]], nodes[rows][nearest[offered]]
             offers.append((takers, others, cosines[offered]))
-        yield pa.record_batch(list(map(np.concatenate, zip(*offers))), ["node", "other", "cosine"])
+        if offers:
+            columns = list(map(np.concatenate, zip(*offers)))
+            yield pa.record_batch(columns, ["node", "other", "cosine"])
 
 
 def _count_in_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -119,10 +132,11 @@ def _count_in_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBat
         is_row, is_core = arrays.to_numpy(batch["is_row"]), arrays.to_numpy(batch["core"])
         amounts = np.column_stack([np.ones_like(weights), weights])
         found = np.zeros_like(amounts)
-        for tile, directions in _groups(batch):
-            rows, columns = np.flatnonzero(is_row[tile]), np.flatnonzero(~is_row[tile])
+        for start, stop in pairwise(arrays.run_offsets(batch["group"].to_numpy())):
+            directions = _directions(batch["vector"][start:stop])
+            rows, columns = np.flatnonzero(is_row[start:stop]), np.flatnonzero(~is_row[start:stop])
             linked = directions[rows] @ directions[columns].T >= threshold
-            rows, columns = rows + tile.start, columns + tile.start
+            rows, columns = rows + start, columns + start
             linked &= nodes[rows, None] != nodes[columns]
             found[rows] = linked @ amounts[columns]
             found[columns] = linked.T @ amounts[rows] * is_core[columns, None]
@@ -139,189 +153,168 @@ def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(cosines)
 
 
-class _Search:
-    """The neighbour graph of ``nodes`` (``node``, ``vector``, ``weight``) while it is refined."""
-
-    def __init__(self, nodes: DataFrame, descent: Descent) -> None:
-        self.spark, self.nodes, self.descent = nodes.sparkSession, nodes, descent
-        self.is_link = F.col("cosine") >= descent.threshold
-        self.graph = small_table(self.spark, [], f"{_EDGES}, fresh boolean, links long")
-        self.pools = small_table(self.spark, [], "node long, pool long")
-        self.bits = (max(nodes.count() - 1, 0) // descent.group_size).bit_length()
-
-    def _pooled(self, rows: DataFrame, node: str = "node", pool: str = "pool") -> DataFrame:
-        pooled = rows.join(self.pools.toDF(node, pool), node, "left")
-        return pooled.withColumn(pool, F.coalesce(pool, node))
-
-    def _shares(self, count: str) -> Column:
-        return F.ceil(F.col(count) / self.descent.group_size)
-
-    def _memberships(self, sweep: int) -> DataFrame:
-        """Who meets in this sweep: cells of new projections, and neighbourhoods that changed."""
-        count = self.descent.projections * (1 if sweep else 2)
-        seeds = [(self.descent.seed, sweep, number) for number in range(count)]
-        cells = self.nodes.mapInArrow(partial(_project, seeds, self.bits), "group long, node long")
-        meetings = "stack(4, node, other, other, node, node, node, other, other) AS (group, node)"
-        members = cells.withColumn("fresh", F.lit(True))
-        members = members.union(self.graph.selectExpr(meetings, "fresh"))
-        members = materialize(aggregate(members, ["group", "node"], fresh="bool_or(fresh)"))
-        sizes = aggregate(members, ["group"], size="count(*)", changed="bool_or(fresh)")
-        share = F.pmod(F.xxhash64("node", "group", F.lit(sweep)), self._shares("size"))
-        members = members.join(splittable(sizes.where("changed")), "group")
-        return members.select(F.xxhash64("group", share).alias("group"), "node")
-
-    def _improved_graph(self, sweep: int) -> DataFrame:
-        places = self.descent.neighbours
-        lists = aggregate(self.graph, ["node"], floor=f"if(count(*) < {places}, -2, min(cosine))")
-        states = self._pooled(self.nodes).join(lists, "node", "left").fillna({"floor": -2})
-        members = self._memberships(sweep).join(states, "node").repartition("group")
-        offers = members.sortWithinPartitions("group", "node").mapInArrow(
-            partial(_introduce, self.descent), _EDGES
-        )
-        edges = aggregate(
-            offers.withColumn("known", F.lit(False)).union(
-                self.graph.select("node", "other", "cosine", F.lit(True))
-            ),
-            ["node", "other"],
-            cosine="max(cosine)",
-            fresh="NOT bool_or(known)",
-        )
-        own = Window.partitionBy("node")
-        place = F.row_number().over(own.orderBy(F.desc("cosine"), "other"))
-        ranked = edges.withColumns({"place": place, "links": F.count_if(self.is_link).over(own)})
-        return ranked.where((F.col("place") <= places) | self.is_link).drop("place")
-
-    def sweep(self, number: int) -> int:
-        """Improve all lists once, enlarge the saturated ones, and count the new links."""
-        self.graph = graph = distill(self.spark, lambda: self._improved_graph(number))
-        saturated = F.col("links") >= self.descent.neighbours
-        links = graph.where(self.is_link)
-        new, full = links.agg(F.count_if("fresh"), F.count_if(saturated)).first()
-        if full:
-            bonds = links.where(saturated).select("node", "other").union(self.pools)
-            self.pools = connected_components(bonds).toDF("node", "pool")
-            edges = self._pooled(self._pooled(graph), "other", "other_pool")
-            self.graph = materialize(edges.where("pool != other_pool").select(graph.columns))
-        return new
-
-    def _pool_degrees(self) -> DataFrame:
-        """Links inside pools, as rows to be added up.
-
-        Members within half the threshold's angle of the pool's root are its core, and all link with
-        each other. Only the rest, the fringe, are compared with all members, tile by tile.
-        """
-        half_angle = math.sqrt((1 + self.descent.threshold) / 2) + 1e-12
-        roots = self.nodes.selectExpr("node AS pool", "vector AS root")
-        is_core = F.arrow_udf(_cosines, "double")("vector", "root") >= half_angle
-        members = self.nodes.join(self.pools, "node").join(roots, "pool")
-        members = materialize(members.withColumn("core", is_core).drop("root"))
-        sizes = aggregate(
-            members,
-            ["pool"],
-            size="count(*)",
-            fringe="count_if(NOT core)",
-            core_weight="sum(if(core, weight, 0))",
-        )
-        members = members.join(splittable(sizes), "pool")
-
-        def tiled(rows: DataFrame, is_row: bool) -> DataFrame:
-            own, across = ("fringe", "size") if is_row else ("size", "fringe")
-            place = [F.pmod("node", self._shares(own)), F.col("across")]
-            group = F.xxhash64("pool", *(place if is_row else place[::-1])).alias("group")
-            return rows.withColumn(
-                "across", F.explode(F.sequence(F.lit(0), self._shares(across) - 1))
-            ).select(group, F.lit(is_row).alias("is_row"), "node", "weight", "core", "vector")
-
-        count = partial(_count_in_tiles, self.descent.threshold)
-        core = members.where("core")
-        return (
-            tiled(members.where("NOT core"), is_row=True)
-            .union(tiled(members.where("fringe > 0"), is_row=False))
-            .repartition("group")
-            .sortWithinPartitions("group")
-            .mapInArrow(count, "node long, links long, copies long")
-            .union(core.selectExpr("node", "size - fringe - 1", "core_weight - weight"))
-        )
+def _sweep(
+    nodes: DataFrame, graph: DataFrame, pools: DataFrame, descent: Descent, number: int, bits: int
+) -> DataFrame:
+    """The graph after all lists have been improved once, with each list's number of ``links``."""
+    node, other, places = F.col("node"), F.col("other"), descent.neighbours
+    projections = descent.projections * (1 if number else 2)
+    seeds = [(descent.seed, number, projection) for projection in range(projections)]
+    cells = nodes.mapInArrow(partial(_project, seeds, bits), "group long, node long")
+    # A node's own group holds its neighbours and the nodes that have it as a neighbour.
+    memberships = (
+        cells.withColumn("fresh", F.lit(True))
+        .union(graph.select(node, other, "fresh"))
+        .union(graph.select(other, node, "fresh"))
+    )
+    floor = F.when(F.count("*") >= places, F.min("cosine"))
+    states = (
+        nodes.join(pools, "node", "left")
+        .join(graph.groupBy("node").agg(floor.alias("floor")), "node", "left")
+        .select("node", "vector", F.coalesce("pool", "node").alias("pool"), "floor")
+        .fillna({"floor": -2})
+    )
+    # Partitioning by range spreads a very large group over tasks, in a new random order each time.
+    offers = (
+        memberships.join(states, "node")
+        .withColumn("draw", F.xxhash64("node", "group", F.lit(number)))
+        .repartitionByRange("group", "draw")
+        .sortWithinPartitions("group", "draw")
+        .mapInArrow(partial(_introduce, descent), _EDGES)
+    )
+    own, is_link = Window.partitionBy("node"), F.col("cosine") >= descent.threshold
+    return (
+        offers.withColumn("fresh", F.lit(True))
+        .union(graph.select("node", "other", "cosine", F.lit(False)))
+        .groupBy("node", "other")
+        .agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
+        .withColumn("place", F.row_number().over(own.orderBy(F.desc("cosine"), "other")))
+        .withColumn("links", F.count_if(is_link).over(own))
+        .where((F.col("place") <= places) | is_link)
+        .drop("place")
+    )
 
-    def listed_links(self) -> DataFrame:
-        """The links outside pools."""
-        return self.graph.where(self.is_link).select("node", "other")
-
-    def degrees(self) -> DataFrame:
-        """For each node with links, their number and the number of ``copies`` that they reach."""
-        both_ways = self.listed_links().selectExpr("stack(2, node, other, other, node)").distinct()
-        weights = self.nodes.selectExpr("node AS other", "weight")
-        listed = both_ways.toDF("node", "other").join(weights, "other")
-        parts = self._pool_degrees().union(listed.select("node", F.lit(1), "weight"))
-        return aggregate(parts, ["node"], links="sum(links)", copies="sum(copies)")
-
-    def audit(self) -> DataFrame:
-        """The ``true_links`` of a seeded sample of the nodes, by comparing it with all nodes."""
-        threshold = self.descent.threshold
-        sample = self.nodes.orderBy(F.xxhash64("node", F.lit(self.descent.seed)))
-        sample = sample.limit(self.descent.audit_size).toArrow().combine_chunks()
-        probes = self.spark.sparkContext.broadcast(list(_by_length(sample.to_batches())))
-
-        def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for nodes, directions in _by_length(batches):
-                for probe_nodes, probe_directions in probes.value:
-                    if directions.shape[1] == probe_directions.shape[1]:
-                        linked = probe_directions @ directions.T >= threshold
-                        links = (linked & (probe_nodes[:, None] != nodes)).sum(axis=1)
-                        yield pa.record_batch({"node": probe_nodes, "links": links})
-
-        counted = self.nodes.mapInArrow(count, "node long, links long").where("links > 0")
-        return aggregate(counted, ["node"], true_links="sum(links)")
-
-
-def _descend(search: _Search) -> tuple[DataFrame, float]:
-    """Sweep until the graph has settled and passes the audit; return its degrees and recall."""
-    descent, truth, found = search.descent, materialize(search.audit()), 0
-    for number in range(descent.max_sweeps):
-        new = search.sweep(number)
-        found += new
-        settled = number > 0 and new <= _SETTLED_SHARE * found
-        if settled or number == descent.max_sweeps - 1:
-            degrees = distill(search.spark, search.degrees)
-            recall = "coalesce(sum(coalesce(links, 0)) / sum(true_links), 1)"
-            recall = truth.join(degrees, "node", "left").selectExpr(recall).first()[0]
-            if recall >= descent.target_recall:
-                return degrees, recall
-    _LOG.warning("recall is %.3f after %d sweeps; allow more of them", recall, descent.max_sweeps)
-    return degrees, recall
 
+def _links_inside_pools(nodes: DataFrame, pools: DataFrame, descent: Descent) -> DataFrame:
+    """Rows of ``node``, ``links`` and ``copies`` that add up to the links inside each node's pool.
 
-def _near_duplicates(embeddings: DataFrame, descent: Descent) -> DataFrame:
-    vector = F.col("embedding")
-    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = finite & F.exists(vector, lambda value: value != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("vector"))
-    # An unusable row gets a node of its own, which is not in the graph.
-    rows = rows.withColumn("node", F.expr("xxhash64(vector, if(vector IS NULL, vec_id, NULL))"))
-    nodes = aggregate(
-        rows.where("vector IS NOT NULL"), ["node"], vector="first(vector)", weight="count(*)"
+    Members within half the threshold's angle of the pool's root are its core, and all link with
+    each other. Only the rest, the fringe, are compared with all members, tile by tile.
+    """
+    half_angle = math.sqrt((1 + descent.threshold) / 2) + 1e-12
+    roots = nodes.select(F.col("node").alias("pool"), F.col("vector").alias("root"))
+    members = materialize(
+        nodes.join(pools, "node")
+        .join(roots, "pool")
+        .withColumn("core", F.arrow_udf(_cosines, "double")("vector", "root") >= half_angle)
+        .drop("root")
+    )
+    is_core = F.col("core")
+    sizes = materialize(
+        members.groupBy("pool").agg(
+            F.ceil(F.count_if(~is_core) / descent.group_size).alias("tile_rows"),
+            F.ceil(F.count("*") / descent.group_size).alias("tile_columns"),
+            F.count_if(is_core).alias("core_size"),
+            F.sum(F.when(is_core, F.col("weight"))).alias("core_weight"),
+        )
     )
-    search = _Search(materialize(nodes), descent)
-    degrees, recall = _descend(search)
-    roots = connected_components(search.listed_links().union(search.pools))
-    weights = search.nodes.drop("vector")
-    described = weights.join(degrees, "node", "left").join(roots, "node", "left")
-    rows = rows.join(splittable(described), "node", "left").selectExpr(
-        "vec_id",
-        "coalesce(copies, 0) + coalesce(weight, 1) - 1 AS n_links",
-        "coalesce(root, node) AS root",
+    members = members.join(sizes, "pool")
+    within_cores = members.where(is_core).select(
+        "node", F.col("core_size") - 1, F.col("core_weight") - F.col("weight")
     )
-    rows = materialize(rows)
-    firsts = aggregate(rows, ["root"], component_id="min(vec_id)")
-    return rows.join(splittable(firsts), "root").select(
-        "vec_id",
-        "n_links",
-        "component_id",
-        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+    rows = (
+        members.where(~is_core)
+        .withColumns({"is_row": F.lit(True), "tile_row": F.pmod("node", "tile_rows")})
+        .withColumn("tile_column", F.explode(F.sequence(F.lit(0), F.col("tile_columns") - 1)))
+    )
+    columns = (
+        members.where(F.col("tile_rows") > 0)
+        .withColumns({"is_row": F.lit(False), "tile_column": F.pmod("node", "tile_columns")})
+        .withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
+    )
+    tile = F.xxhash64("pool", "tile_row", "tile_column").alias("group")
+    count = partial(_count_in_tiles, descent.threshold)
+    return (
+        rows.unionByName(columns)
+        .select(tile, "is_row", "node", "weight", "core", "vector")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(count, "node long, links long, copies long")
+        .union(within_cores)
     )
 
 
+def _degrees(nodes: DataFrame, links: DataFrame, pools: DataFrame, descent: Descent) -> DataFrame:
+    """For each node with links, their number and the number of ``copies`` that they reach."""
+    listed = (
+        links.union(links.select("other", "node"))
+        .distinct()
+        .join(nodes.select(F.col("node").alias("other"), "weight"), "other")
+        .select("node", F.lit(1), "weight")
+    )
+    return (
+        _links_inside_pools(nodes, pools, descent)
+        .union(listed)
+        .groupBy("node")
+        .agg(F.sum("links").alias("links"), F.sum("copies").alias("copies"))
+    )
+
+
+def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """The ``true_links`` of a seeded sample of the nodes, by comparing it with all nodes."""
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(descent.seed))).limit(descent.audit_size)
+    blocks = list(_by_length(sample.toArrow().combine_chunks().to_batches()))
+    probes = nodes.sparkSession.sparkContext.broadcast(blocks)
+
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block_nodes, directions in _by_length(batches):
+            for probe_nodes, probe_directions in probes.value:
+                if directions.shape[1] == probe_directions.shape[1]:
+                    linked = probe_directions @ directions.T >= descent.threshold
+                    links = (linked & (probe_nodes[:, None] != block_nodes)).sum(axis=1)
+                    yield pa.record_batch({"node": probe_nodes, "links": links}).filter(links > 0)
+
+    counted = nodes.mapInArrow(count, "node long, links long")
+    return counted.groupBy("node").agg(F.sum("links").alias("true_links"))
+
+
+def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """Sweep until the graph has settled and passes the audit.
+
+    Returns pairs of nodes that connect all that is linked, the nodes' degrees, and the recall.
+    """
+    spark, is_link = nodes.sparkSession, F.col("cosine") >= descent.threshold
+    bits = (max(nodes.count() - 1, 0) // descent.group_size).bit_length()
+    truth, found = materialize(_audit(nodes, descent)), 0
+    graph = spark.createDataFrame([], f"{_EDGES}, fresh boolean").limit(0)
+    pools = spark.createDataFrame([], "node long, pool long").limit(0)
+    for number in range(descent.max_sweeps):
+        graph = materialize(_sweep(nodes, graph, pools, descent, number, bits))
+        saturated = is_link & (F.col("links") >= descent.neighbours)
+        new, full = graph.agg(F.count_if(is_link & F.col("fresh")), F.count_if(saturated)).first()
+        if full:
+            bonds = graph.where(saturated).select("node", "other").union(pools)
+            pools = connected_components(bonds).toDF("node", "pool")
+            graph = materialize(
+                graph.join(pools, "node", "left")
+                .join(pools.toDF("other", "other_pool"), "other", "left")
+                .where(F.coalesce("pool", "node") != F.coalesce("other_pool", "other"))
+                .select("node", "other", "cosine", "fresh")
+            )
+        found += new
+        if (number > 0 and new <= _SETTLED_SHARE * found) or number == descent.max_sweeps - 1:
+            links = graph.where(is_link).select("node", "other")
+            degrees = materialize(_degrees(nodes, links, pools, descent))
+            # Every audited node weighs the same, so that a large group cannot hide missed pairs.
+            share = F.avg(F.zeroifnull("links") / F.col("true_links"))
+            (recall,) = truth.join(degrees, "node", "left").agg(F.nvl(share, F.lit(1.0))).first()
+            if recall >= descent.target_recall:
+                break
+    else:
+        _LOG.warning("recall is %.3f after %d sweeps; allow more", recall, descent.max_sweeps)
+    return links.union(pools), degrees, recall
+
+
 def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine reaches the threshold.
 
@@ -335,4 +328,46 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
     is null if no linked row has an id. Other columns are left out, and an empty table gives an
     empty result.
     """
-    return distill(embeddings.sparkSession, lambda: _near_duplicates(embeddings, descent))
+    vector = F.col("embedding")
+    finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
+    usable = finite & F.exists(vector, lambda value: value != 0)
+    # An unusable row gets a node of its own, which is not in the graph.
+    node = F.when(F.col("vector").isNull(), F.xxhash64("vec_id")).otherwise(F.xxhash64("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.when(usable, vector).alias("vector"))
+    rows = rows.withColumn("node", node)
+
+    with workspace(embeddings.sparkSession) as keep:
+        nodes = materialize(
+            rows.where(F.col("vector").isNotNull())
+            .groupBy("node")
+            .agg(F.first("vector").alias("vector"), F.count("*").alias("weight"))
+        )
+        connections, degrees, recall = _descend(nodes, descent)
+        described = (
+            nodes.select("node", "weight")
+            .join(degrees, "node", "left")
+            .join(connected_components(connections), "node", "left")
+        )
+        rooted = materialize(
+            rows.join(described.hint("rebalance"), "node", "left").select(
+                "vec_id",
+                (F.zeroifnull("copies") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
+                F.coalesce("root", "node").alias("root"),
+            )
+        )
+        firsts = rooted.groupBy("root").agg(F.min("vec_id").alias("component_id"))
+        return keep(
+            rooted.join(firsts.hint("rebalance"), "root").select(
+                "vec_id",
+                "n_links",
+                "component_id",
+                F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
+                F.lit(recall).alias("audited_recall"),
+            )
+        )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, where a cosine of 0.9 makes a link."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return near_duplicate_vectors(embeddings, Descent(threshold=0.9))

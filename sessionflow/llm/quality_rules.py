@@ -7,24 +7,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm import arrays
-from sessionflow.llm.arrays import sum_between, to_numpy
-from sessionflow.llm.documents import boxed, unboxed, whole_text
+from sessionflow.llm.arrays import owners_of, sum_between, to_numpy
+from sessionflow.llm.corpus import as_corpus, with_input_columns
 
 RULES = ("punctuation", "symbols", "shouting", "navigation", "boilerplate")
-_COUNTS = (
-    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-    *(f"n_{rule}_lines" for rule in RULES),
-    *("n_removed_lines", "removed_chars"),
-)
+_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_LINE_COUNTS = (*(f"n_{rule}_lines" for rule in RULES), "n_removed_lines", "removed_chars")
+_COUNTS = (*_BASE_COUNTS, *_LINE_COUNTS)
 _BATCH_BYTES = 1024**2
 _REPEAT_WORDS = 5
 _SYMBOLS = b"#*$%&|<>"
 # Marks that end a sentence or announce more, and the quotes and brackets that may follow them.
-_SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»」』)\]]*[\s\v]*$"""
+_SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»」』)\]]*"""
 _MENU_SEPARATORS = ("|", ">", "»", "›", "·", "•", "/", "::")
 _MENU_ENTRIES = (
     "home",
@@ -66,21 +64,18 @@ def _codes(strings: pa.Array) -> np.ndarray:
     return strings.dictionary_encode().indices.to_numpy()
 
 
-def _owners(offsets: np.ndarray) -> np.ndarray:
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def _seen_before(lines: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Which lines equal an earlier one of their text."""
     seen = np.ones(len(lines), bool)
-    seen[np.unique(_owners(offsets) * len(lines) + _codes(lines), return_index=True)[1]] = False
+    _, firsts = np.unique(owners_of(offsets) * len(lines) + _codes(lines), return_index=True)
+    seen[firsts] = False
     return seen
 
 
 def _in_repeated_window(words: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Which words lie in a window that their text has twice. Windows are compared word by word."""
     codes, starts = _codes(words), np.flatnonzero(arrays.window_starts(offsets, _REPEAT_WORDS))
-    groups = _owners(offsets)[starts]
+    groups = owners_of(offsets)[starts]
     for position in range(_REPEAT_WORDS):
         keys, starts = arrays.sort_pairs(groups * len(words) + codes[starts + position], starts)
         heads = arrays.run_starts(keys)
@@ -96,7 +91,8 @@ def _in_repeated_window(words: pa.Array, offsets: np.ndarray) -> np.ndarray:
 class QualityRules:
     """When a line that has a word is removed, and when a document is rejected.
 
-    - ``punctuation``: the line does not end as a sentence does.
+    - ``punctuation``: the line does not end as a sentence does. A paragraph that was only cut
+      short is spared: one of ``paragraph_words`` words or more in which some sentence ends.
     - ``symbols``: markup signs and exclamation marks are three or more, and over
       ``max_symbol_share`` of its characters.
     - ``shouting``: it has ``shouting_words`` words or more, and only capitals.
@@ -108,6 +104,7 @@ class QualityRules:
     if the removed lines hold more than ``max_removed_share`` of its words' characters.
     """
 
+    paragraph_words: int = 10
     max_symbol_share: float = 0.1
     shouting_words: int = 5
     notice_words: int = 30
@@ -122,8 +119,9 @@ class QualityRules:
         signs = _count_bytes(lines, _SYMBOLS + b"!")
         short = pc.if_else(pa.array(words <= self.notice_words), lines, "")
         is_entry = _matches(short, rf"^[^\pL\pN]*({'|'.join(_MENU_ENTRIES)})[^\pL\pN]*$")
+        is_paragraph = (words >= self.paragraph_words) & _matches(lines, rf"{_SENTENCE_END}\s")
         failures = {
-            "punctuation": ~_matches(lines, _SENTENCE_END),
+            "punctuation": ~(is_paragraph | _matches(lines, rf"{_SENTENCE_END}[\s\v]*$")),
             "symbols": (signs >= 3) & (signs > self.max_symbol_share * chars),
             "shouting": (words >= self.shouting_words) & to_numpy(pc.utf8_is_upper(lines)),
             "navigation": is_entry | (separators >= 2) & (4 * separators >= words),
@@ -170,8 +168,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     fail each rule, ``n_removed_lines``, ``removed_chars``, ``base_failed`` and ``kept``.
 
     A null or empty text has no words, so it is rejected; its cleaned text is empty. Each row is
-    judged on its whole text alone, so null ids, ties and repeated rows make no difference. See
-    ``documents`` for extra columns and empty tables.
+    judged on its whole text alone, however long, so null ids, ties and repeated rows make no
+    difference. Other columns are passed on, and an empty table gives an empty result.
     """
 
     def inspect(texts: pa.Array) -> pa.Array:
@@ -179,10 +177,22 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     schema = ", ".join([*(f"{name} long" for name in _COUNTS), "text string"])
     # Marked so that a filter on the verdict does not make Spark inspect each text twice.
-    report = F.arrow_udf(inspect, schema).asNondeterministic()(whole_text())
+    report = F.arrow_udf(inspect, schema).asNondeterministic()("text")
     found = {name: F.col("report")[name] for name in (*_COUNTS, "text")}
     repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
     base_failed = (found["n_words"] < rules.min_words) | repetitive
     mostly_prose = found["removed_chars"] <= rules.max_removed_share * found["word_chars"]
-    rows = boxed(docs, report.alias("report"))
-    return unboxed(rows, **found, base_failed=base_failed, kept=~base_failed & mostly_prose)
+    return with_input_columns(
+        as_corpus(docs).select("row", report.alias("report")),
+        **found,
+        base_failed=base_failed,
+        kept=~base_failed & mostly_prose,
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality figures, its lines that fail each rule, and whether it is kept."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return apply_quality_rules(docs).select(
+        "doc_id", *_BASE_COUNTS, "base_failed", "kept", *_LINE_COUNTS
+    )

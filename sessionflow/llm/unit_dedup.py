@@ -9,21 +9,27 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, splittable
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
-from sessionflow.llm.documents import texts
-from sessionflow.llm.spans import cut_spans
-from sessionflow.scratch import distill, materialize
+from sessionflow.llm.corpus import DOCUMENT, as_corpus, cut_spans
+from sessionflow.llm.matching import recurring_entries
+from sessionflow.scratch import materialize, workspace
 
 _BATCH_BYTES = 2 * 1024**2
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
 _SENTENCE_BREAK = re.compile(rb"[.!?]\s+(?=\S)")
+_BYTES_PER_UNIT = 50
+# A unit's digest has 128 bits: its fingerprint, and a second half that confirms a match.
+_UNIT = pa.schema(
+    {"priority": pa.float64()}
+    | dict.fromkeys([*DOCUMENT, "start", "stop", "fingerprint", "confirmation"], pa.int64())
+)
 
 
 def _normalised(data: bytes) -> list[str]:
@@ -75,10 +81,10 @@ class Units:
                 for start, stop, words in self.of(data)
             ]
             if found:
-                rows, *columns = map(pa.array, zip(*found))
-                owners = batch.select(["priority", "rank", "key"]).take(rows)
-                names = [*owners.column_names, "start", "stop", "digest"]
-                yield pa.record_batch([*owners.columns, *columns], names)
+                rows, starts, stops, digests = map(list, zip(*found))
+                owners = batch.select(["priority", *DOCUMENT]).take(rows)
+                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+                yield pa.record_batch([*owners.columns, starts, stops, *halves], _UNIT)
 
 
 def remove_repeated_units(
@@ -91,21 +97,31 @@ def remove_repeated_units(
     whose offsets refer to the original text.
 
     Null and empty texts, and units with too few words, stay as they are; units may be of any
-    length. Repeated rows are one document, so they do not remove each other. See ``documents``
-    for ties, null ids, extra columns and empty tables.
+    length. Repeated rows are one document, so they do not remove each other. A null id comes last,
+    and documents that share an id are ordered by a hash. Other columns are passed on, and an empty
+    table gives an empty result.
     """
     order = F.lit(0.0) if priority is None else priority.cast("double")
-    corpus = texts(docs, F.coalesce(order, F.lit(float("inf"))).alias("priority"))
-    schema = "priority double, rank long, key long, start long, stop long, digest binary"
-
-    def build() -> DataFrame:
-        found = materialize(corpus.mapInArrow(units.digests, schema))
-        # Counting first spares the many unique units the costlier search for the earliest.
-        repeated = aggregate(found, ["digest"], uses="count(*)").where("uses > 1")
-        found = materialize(found.join(splittable(repeated), "digest"))
-        firsts = aggregate(found, ["digest"], first="min(struct(priority, rank, key, start))")
-        later = found.join(splittable(firsts), "digest")
-        later = later.where("key != first.key OR start != first.start")
-        return later.select("key", "start", "stop")
-
-    return cut_spans(docs, distill(docs.sparkSession, build))
+    corpus = as_corpus(docs, F.coalesce(order, F.lit(float("inf"))).alias("priority"))
+    corpus = corpus.select("priority", *DOCUMENT, "text")
+    corpus_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    digest = ["fingerprint", "confirmation"]
+
+    with workspace(docs.sparkSession) as keep:
+        recurring = materialize(
+            recurring_entries(corpus, units.digests, _UNIT, corpus_bytes / _BYTES_PER_UNIT)
+        )
+        earliest = recurring.groupBy(digest).agg(
+            F.min(F.struct("priority", *DOCUMENT, "start")).alias("first")
+        )
+        is_first = (F.col("key") == F.col("first.key")) & (F.col("start") == F.col("first.start"))
+        # The hint lets adaptive execution split the occurrences of a unit that is everywhere.
+        later = recurring.join(earliest.hint("rebalance"), digest).where(~is_first)
+        spans = keep(later.select(*DOCUMENT, "start", "stop"))
+    return cut_spans(docs, spans)
+
+
+def repeated_unit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that occurred earlier, and where they were."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_units(docs).drop("kept_bytes")

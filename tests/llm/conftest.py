@@ -3,17 +3,17 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
-from sessionflow.llm import queries
+from sessionflow.llm.training_tokens import END_ID, TRAINING_VOCABULARY, DocumentTokenizer
 
 
 @pytest.fixture(scope="session")
 def tokenizer(spark):
-    return queries.training_tokenizer(spark)
+    return DocumentTokenizer.load(spark)
 
 
 @pytest.fixture(scope="session")
 def library_ids():
     """A whole text's ids straight from the tokenizers library, and the end id."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TRAINING_VOCABULARY)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TRAINING_VOCABULARY)
     library = Tokenizer.from_file(path)
-    return lambda text: [*library.encode(text or "", add_special_tokens=False).ids, queries.END_ID]
+    return lambda text: [*library.encode(text or "", add_special_tokens=False).ids, END_ID]

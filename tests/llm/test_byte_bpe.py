@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import os
 import random
 from pathlib import Path
@@ -14,10 +15,11 @@ from sessionflow.llm.byte_bpe import (
     SPLIT_PATTERN,
     ByteBpe,
     RankQueue,
+    byte_bpe_round_trip,
     decode_documents,
     encode_documents,
 )
-from sessionflow.llm.tokenizer import id_list, vocabulary_path
+from sessionflow.llm.training_tokens import id_list
 from tests.llm.corpus import ODD_ROWS, bag, table
 
 BYTES = {bytes([value]): value for value in range(256)}
@@ -58,7 +60,8 @@ def test_merging_matches_rescanning_even_if_longer_tokens_rank_lower(tokens, tex
 def test_ids_match_the_tiktoken_library_and_decode_to_the_text(spark, name):
     one_long_word = "".join(random.Random(0).choices("etaoinshr", k=50_000))
     rows = [*ODD_ROWS, (1, one_long_word), (2, "=" * 9001), (3, "a  b \n\n c   "), (4, "I'LL 'll")]
-    bpe, library = ByteBpe.load(spark, vocabulary_path(name)), library_encoding(name)
+    bpe = ByteBpe.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
+    library = library_encoding(name)
     encoded = encode_documents(table(spark, rows), bpe, with_decoded=True)
     expected = [
         (doc_id, ids := library.encode_ordinary(text or ""), len(ids), (text or "").encode())
@@ -69,6 +72,17 @@ def test_ids_match_the_tiktoken_library_and_decode_to_the_text(spark, name):
         assert bag(found.collect()) == bag(expected)
 
 
+def test_query_digests_match_the_library_on_realistic_documents(spark, sample_dir):
+    library = library_encoding("byte_bpe_50k.tiktoken")
+    expected = [
+        (row.doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
+        for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
+        for text in [row.text or ""]
+        for ids in [np.array(library.encode_ordinary(text), "<u4")]
+    ]
+    assert bag(byte_bpe_round_trip(spark, sample_dir).collect()) == bag(expected)
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused():
     with pytest.raises(ValueError, match="not in the vocabulary"):
         ByteBpe(BYTES).decode(pa.array([np.array([256], "<u4").tobytes()]))

@@ -5,8 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sessionflow.llm.context_tree import byte_probabilities
-from sessionflow.llm.lm_scoring import score_documents
+from sessionflow.llm.lm_scoring import byte_probabilities, score_documents
 from tests.llm.corpus import ODD_ROWS, fold, prose, table
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sessionflow.llm.packing import BestFit, assemble_sequences, pack_documents
+from sessionflow.llm.training_tokens import BestFit, assemble_sequences, pack_documents
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
 ROWS = [*ODD_ROWS, (1, "a " * 127), (2, "a " * 128)]

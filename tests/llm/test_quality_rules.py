@@ -2,8 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sessionflow.llm.quality_rules import RULES, apply_quality_rules
-from sessionflow.llm.queries import quality_verdicts
+from sessionflow.llm.quality_rules import RULES, apply_quality_rules, quality_verdicts
 from tests.llm.corpus import ODD_ROWS, WORD, bag, prose, table
 
 # Junk lines, made up for the test.
@@ -49,6 +48,12 @@ def test_each_rule_removes_its_line_and_much_junk_rejects_the_document(spark):
     assert (result[11].text, result[11].kept, result[11]["row"]) == ("", False, "row")
 
 
+def test_a_paragraph_that_is_cut_short_stays_and_a_list_of_keywords_goes(spark):
+    rows = [(1, prose(1, 40).rstrip(".")), (2, prose(1, 40).replace(".", ""))]
+    found = apply_quality_rules(table(spark, rows)).select("doc_id", "text", "kept").collect()
+    assert bag(found) == [(*rows[0], True), (2, "", False)]
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     judged = quality_verdicts(spark, sample_dir).where("n_words >= 10").join(labels, "doc_id")

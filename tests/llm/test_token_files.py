@@ -12,9 +12,14 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from sessionflow.llm.arrays import Memo
-from sessionflow.llm.grammar import MIN_PAIR_COUNT, compress
-from sessionflow.llm.token_files import read_token_range, read_tokens, write_tokens
-from sessionflow.llm.tokenizer import DocumentTokenizer
+from sessionflow.llm.training_tokens import (
+    MIN_PAIR_COUNT,
+    DocumentTokenizer,
+    compress,
+    read_token_range,
+    read_tokens,
+    write_tokens,
+)
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
 
