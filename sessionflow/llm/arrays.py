@@ -113,10 +113,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 
-def hash_strings(values: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each string."""
-    encoded = to_numpy(values.cast(pa.large_binary()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(values))
+def translate_parts(
+    parts: pa.Array, offsets: np.ndarray, function: Callable[[pa.Array], pa.Array]
+) -> pa.Array:
+    """Join the binary results of the parts between the offsets; equal parts are computed once."""
+    coded = parts.dictionary_encode()
+    data, ends = flat_bytes(function(coded.dictionary).take(coded.indices))
+    return as_binaries(data, ends[offsets])
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -201,34 +204,8 @@ def unbundle(bundles: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([bundles[name].flatten() for name in names], names)
 
 
-class Memo:
-    """The binary results of a costly function of strings, for the first ``capacity`` strings seen.
-
-    Frequent strings come early in any text, so those are the ones worth keeping.
-    """
-
-    def __init__(self, capacity: int = 1_500_000, max_bytes: int = 64 * 1024**2) -> None:
-        self._capacity, self._max_bytes = capacity, max_bytes
-        self._strings, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def apply(self, function: Callable[[list[str]], pa.Array], strings: pa.Array) -> pa.Array:
-        """The result for each string; ``function`` sees each unknown one once, in short lists."""
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings.cast(pa.string())]).dictionary_encode()
-        unknown = coded.dictionary[known:]
-        fresh = [function(to_numpy(unknown[rows]).tolist()) for rows in slices(unknown, 4096)]
-        results = pa.concat_arrays([self._results, *fresh])
-        size = results.nbytes + coded.dictionary.nbytes
-        if len(results) <= self._capacity and size <= self._max_bytes:
-            self._strings, self._results = coded.dictionary, results
-        return results.take(coded.indices[known:])
-
-
 class ByValue:
-    """Broadcasts an object together with its class, so executors need no copy of the package.
-
-    A worker keeps a broadcast value from task to task, and with it any ``Memo`` that it holds.
-    """
+    """Broadcasts an object together with its class, so executors need no copy of the package."""
 
     def __init__(self, value: object) -> None:
         self._pickled = cloudpickle.dumps(value)

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,30 +33,28 @@ _SPLIT_BYTES = 64 * 1024
 class RankQueue:
     """Positions in one bucket per rank, under three levels of bitmaps of the buckets in use.
 
-    Adding a position and finding the lowest rank take a fixed number of steps, however many
-    positions wait. A drained queue can be used again without being cleared.
+    Finding the lowest rank takes three find-first-set steps, however many positions wait.
     """
 
-    __slots__ = ("buckets", "_top", "_middle", "_bottom")
-
     def __init__(self, ranks: int) -> None:
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self._top = 0
         self._middle = [0] * ((ranks >> 12) + 1)
         self._bottom = [0] * ((ranks >> 6) + 1)
 
-    def push(self, rank: int, positions: list[int]) -> None:
-        """Add positions to the bucket of ``rank``; the queue takes the list over."""
-        if rank in self.buckets:
-            self.buckets[rank] += positions
-            return
-        self.buckets[rank] = positions
-        word = rank >> 6
-        self._bottom[word] |= 1 << (rank & 63)
-        self._middle[word >> 6] |= 1 << (word & 63)
-        self._top |= 1 << (word >> 6)
-
-    def pop(self) -> tuple[int, list[int]]:
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position to the bucket of its rank."""
+        ranks, positions = arrays.sort_pairs(ranks, positions)
+        runs = arrays.run_offsets(ranks)
+        for rank, (first, last) in zip(ranks[runs[:-1]].tolist(), pairwise(runs.tolist())):
+            if rank not in self.buckets:
+                self.buckets[rank], word = [], rank >> 6
+                self._bottom[word] |= 1 << (rank & 63)
+                self._middle[word >> 6] |= 1 << (word & 63)
+                self._top |= 1 << (word >> 6)
+            self.buckets[rank].append(positions[first:last])
+
+    def pop(self) -> tuple[int, np.ndarray]:
         """Take out the lowest rank, found by the first set bit of each level, and its bucket."""
         top = self._top
         block = (top & -top).bit_length() - 1
@@ -67,7 +67,7 @@ class RankQueue:
             self._middle[block] = middle = middle & (middle - 1)
             if not middle:
                 self._top = top & (top - 1)
-        return rank, self.buckets.pop(rank)
+        return rank, np.concatenate(self.buckets.pop(rank))
 
 
 class ByteBpe:
@@ -76,15 +76,21 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        tokens = {rank: token for token, rank in ranks.items()}
-        self._ranks = ranks
-        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
-        self._lengths = [len(tokens.get(rank, b"")) for rank in range(len(self._tokens))]
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
-        self._queue = RankQueue(len(self._tokens))
-        self._memo = arrays.Memo()
+        tokens = {rank: token for token, rank in ranks.items()}
+        # One more than any id: it stands for no token, and for the rank of a pair that has none.
+        self._none = max(tokens) + 1
+        self._tokens = pa.array(map(tokens.get, range(self._none)), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+        pairs = sorted(
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        )
+        self._pairs, self._pair_ranks = np.array([*pairs, (2**63 - 1, self._none)]).T.copy()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -92,63 +98,86 @@ class ByteBpe:
         fields = files.read_bytes(spark, path).split()
         return cls(dict(zip(map(base64.b64decode, fields[0::2]), map(int, fields[1::2]))), pattern)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token: the pair of lowest rank merges first, the leftmost on ties.
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], self._none)
+
+    def _merge_in_place(self, tokens: np.ndarray) -> None:
+        """Merge the pair of lowest rank, the leftmost on ties, until no pair has a rank.
 
         Tokens form a linked list over their start positions. A merge leaves the queue's entries
-        for the old pairs in place; they are skipped as stale once their length no longer fits.
+        for the old pairs in place; they are skipped as stale when their bucket is taken out.
         """
-        rank_of, lengths, size = self._ranks.get, self._lengths, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        waiting, push, pop = self._queue.buckets, self._queue.push, self._queue.pop
-        beyond = size + 1
-        after, before = [*range(1, beyond), beyond, beyond], list(range(-1, size))
-        for start in range(size - 1):
-            if (rank := rank_of(piece[start : start + 2])) is not None:
-                push(rank, [start])
-        while waiting:
-            rank, starts = pop()
-            if len(starts) > 1:
-                starts.sort(reverse=True)
-            overtaken = False
-            while starts and not overtaken:
-                start = starts.pop()
-                second = after[start]
-                stop = after[second]
-                if stop - start != lengths[rank]:
-                    continue
-                after[start], after[second], before[stop] = stop, beyond, start
-                if start and (left := rank_of(piece[before[start] : stop])) is not None:
-                    push(left, [before[start]])
-                    overtaken = left < rank
-                if stop < size and (right := rank_of(piece[start : after[stop]])) is not None:
-                    push(right, [start])
-                    overtaken = overtaken or right < rank
-            if starts:
-                push(rank, starts)
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : (start := after[start])]))
-        return ids
-
-    def _merge_all(self, pieces: list[str]) -> pa.Array:
-        ids, offsets = array("I"), [0]
-        for piece in pieces:
-            ids.extend(self.merge(piece.encode()))
-            offsets.append(len(ids))
-        return arrays.as_binaries(np.array(ids, "<u4"), np.array(offsets))
-
-    def _split(self, texts: pa.Array) -> pa.Array:
-        matches = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        return pa.array(matches, pa.list_(pa.string()))
+        after, before = np.arange(1, len(tokens) + 1), np.arange(-1, len(tokens) - 1)
+        ranks, queue = self._rank_of(tokens[:-1], tokens[1:]), RankQueue(self._none)
+
+        def enqueue(positions: np.ndarray) -> None:
+            positions = positions[ranks[positions] < self._none]
+            queue.push(ranks[positions], positions)
+
+        enqueue(np.arange(len(ranks)))
+        while queue.buckets:
+            rank, waiting = queue.pop()
+            waiting = np.sort(waiting[ranks[waiting] == rank])
+            if not len(waiting):
+                continue
+            starts = waiting[arrays.run_starts(waiting)]
+            if (overlaps := after[starts[:-1]] == starts[1:]).any():
+                # In a run of one token, every other pair merges.
+                places = np.arange(len(starts))
+                run_start = np.maximum.accumulate(places * np.append(True, ~overlaps))
+                starts = starts[(places - run_start) % 2 == 0]
+            stops = after[after[starts]]
+            previous = tokens[before[starts]]
+            previous[1:][stops[:-1] == starts[1:]] = rank
+            left, right = self._rank_of(previous, rank), self._rank_of(rank, tokens[stops])
+            if (lower := np.minimum(left, right) < rank).any():
+                # A new pair of lower rank goes before the rest of this bucket, which waits again.
+                done = lower.argmax() + 1
+                starts, stops, left, right = starts[:done], stops[:done], left[:done], right[:done]
+                enqueue(waiting)
+            seconds = after[starts]
+            tokens[seconds] = ranks[seconds] = self._none
+            tokens[starts], after[starts], before[stops] = rank, stops, starts
+            ranks[starts], ranks[before[starts]] = right, left
+            enqueue(np.concatenate([before[starts], starts]))
+
+    def merge(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each pre-token. All share one queue, so a rank is handled once."""
+        pieces = pieces.cast(pa.binary())
+        data, offsets = arrays.flat_bytes(pieces)
+        tokens = np.insert(self._byte_ids[data], offsets, self._none)
+        self._merge_in_place(tokens)
+        left = np.flatnonzero(tokens < self._none)
+        offsets = left.searchsorted(offsets + np.arange(len(offsets)))
+        merged = arrays.as_binaries(tokens[left].astype("<u4"), offsets)
+        # A pre-token that is itself in the vocabulary is that token, whatever its pairs would give.
+        ids = arrays.as_binaries(np.arange(self._none, dtype="<u4"), np.arange(self._none + 1))
+        return pc.coalesce(ids.take(pc.index_in(pieces, self._tokens)), merged)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        split = partial(self._pattern.findall, concurrent=False)
+        matches = [
+            pa.array(map(split, texts[rows].to_pylist()), pa.list_(pa.string()))
+            for rows in arrays.slices(texts, _SPLIT_BYTES)
+        ]
+        return arrays.translate_parts(*arrays.flat_items(pa.concat_arrays(matches)), self.merge)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text. A pre-token that recurs is merged only once."""
-        split = [self._split(texts[rows]) for rows in arrays.slices(texts, _SPLIT_BYTES)]
-        pieces, offsets = arrays.flat_items(pa.concat_arrays(split))
-        data, ends = arrays.flat_bytes(self._memo.apply(self._merge_all, pieces))
-        return arrays.as_binaries(data, ends[offsets])
+        """The packed ids of each text.
+
+        No match of the usual pattern spans a visible ASCII character and a space after it. Texts
+        are cut there, so that the pattern reads a recurring word only once.
+        """
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._encode_whole(texts)
+        data, offsets = arrays.flat_bytes(texts)
+        spaces = np.flatnonzero(data[1:] == ord(" ")) + 1
+        cuts = spaces[(data[spaces - 1] > ord(" ")) & (data[spaces - 1] <= ord("~"))]
+        places = cuts.searchsorted(offsets)
+        words = arrays.as_binaries(data, np.insert(cuts, places, offsets)).view(pa.string())
+        return arrays.translate_parts(words, places + np.arange(len(places)), self._encode_whole)
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value of packed ids stands for."""

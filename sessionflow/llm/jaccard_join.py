@@ -1,8 +1,10 @@
 """An exact Jaccard self-join on word shingles that skips work by the relations between sets.
 
-Equal sets are joined once. Each prefix token has an index list of the sets that hold it.
+A document is the set of its shingles, and equal sets are joined once. All sets list their members
+in one order, from rare to common. Two sets can only link if their first members, the *prefixes*,
+meet, so each prefix member has an index list of the sets that hold it.
 
-- **Index-level skipping.** A list is cut into blocks by set size and by the token's position. A
+- **Index-level skipping.** A list is cut into blocks by set size and by the member's position. A
   position bounds the overlap that can still follow, so a probe skips whole blocks by their header.
 - **Answer-level skipping.** Each set is first compared with one *pivot*, the set that heads most
   of its lists. If they are alike, only their difference is kept, and the set's overlap with any
@@ -11,6 +13,7 @@ Equal sets are joined once. Each prefix token has an index list of the sets that
   comparison per member.
 
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set similarity join".
+Shingles and sets are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,32 +21,35 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sessionflow.frames import aggregate, splittable
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
-from sessionflow.llm.components import connected_components
-from sessionflow.llm.documents import one_row_per_key, texts
-from sessionflow.llm.shingles import set_profiles, with_members
-from sessionflow.scratch import distill, materialize
+from sessionflow.llm.corpus import DOCUMENT, as_corpus, with_input_columns
+from sessionflow.llm.matching import connected_components, recurring_entries
+from sessionflow.scratch import materialize, workspace
 
 _BLOCK_POSITIONS = 8
 _BATCH_BYTES = 4 * 1024**2
+_PROFILE = (
+    "doc_id long, rank long, key long, set_id long, size long, prefix_size long, "
+    "min_shared long, long_prefix binary"
+)
+_PREFIX_ENTRY = pa.schema({"fingerprint": pa.int64(), "set_id": pa.int64()})
+_SET = "set_id long, size long, unshared long, prefix array<long>, members binary"
 _RELATION = pa.schema(
-    {
-        "set_id": pa.int64(),
-        "pivot": pa.int64(),
-        "overlap": pa.int64(),
-        "sizes": pa.int64(),
-        "added": pa.binary(),
-        "removed": pa.binary(),
-    }
+    dict.fromkeys(["set_id", "pivot", "overlap", "sizes"], pa.int64())
+    | dict.fromkeys(["added", "removed"], pa.binary())
 )
 _OVERLAP = pa.schema(dict.fromkeys(["set_id", "other", "overlap", "sizes"], pa.int64()))
 
@@ -69,25 +75,172 @@ class Similarity:
         if self.words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("need at least one word per shingle, and a threshold in (0, 1]")
 
-    @property
-    def ratio(self) -> Fraction:
+    @cached_property
+    def ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, so that a pair right on it is judged exactly."""
-        return Fraction(self.threshold).limit_denominator(10**6)
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+    def slack(self, size: np.ndarray) -> np.ndarray:
+        """How many members of a set of ``size`` a linked set may lack."""
+        part, whole = self.ratio
+        return size * (whole - part) // whole
+
+    def reached(self, overlap: Column, sizes: Column) -> Column:
+        """Whether two sets link, given their overlap and the sum of their sizes."""
+        part, whole = self.ratio
+        return overlap * (part + whole) >= sizes * part
+
 
-    def reached(self, overlap: str, sizes: str) -> Column:
-        """Whether two sets link, given SQL for their overlap and for the sum of their sizes."""
-        part, whole = self.ratio.as_integer_ratio()
-        return F.expr(f"({overlap}) * {part + whole} >= ({sizes}) * {part}")
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of all texts, repeats included, and each text's offset."""
+    hashes, offsets = arrays.hash_words(pc.ascii_lower(texts))
+    # A text with too few words is padded to exactly one shingle.
+    counts = np.diff(offsets)
+    padding = np.maximum(width - counts, 0) * (counts > 0)
+    hashes = np.insert(hashes, np.repeat(offsets[1:], padding), 0)
+    shingles = hashes
+    for position in range(1, width):
+        shingles = arrays.mix(shingles[:-1]) + hashes[position:]
+    is_start = arrays.window_starts(arrays.offsets_of(counts + padding), width)
+    shingles = shingles[is_start[: len(shingles)]].view(np.int64)
+    return shingles, arrays.offsets_of(np.maximum(counts + padding - width + 1, 0))
+
+
+def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    shingles, offsets = _shingles(texts, width)
+    ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(offsets))
+    return [members[arrays.run_starts(members)] for members in ordered]
 
 
 def _members(packed: bytes | None) -> np.ndarray:
-    return np.frombuffer(packed or b"", np.uint64)
+    return np.frombuffer(packed or b"", np.int64)
 
 
 def _among(sought: np.ndarray, members: np.ndarray) -> np.ndarray:
     return members.take(members.searchsorted(sought), mode="clip") == sought
 
 
+def _count_repeats(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+        shingles = np.sort(_shingles(batch["text"], similarity.words)[0])
+        cells = shingles[~arrays.run_starts(shingles)] % similarity.frequency_cells
+        yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "repeats"])
+
+
+def _describe_sets(
+    similarity: Similarity, frequency: Broadcast, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+        sets = _sets(batch["text"], similarity.words)
+        sizes = np.array([len(members) for members in sets])
+        slack, long_prefixes = similarity.slack(sizes), []
+        for members, length in zip(sets, 2 * slack + 1):
+            order = np.argsort(frequency.value[members % similarity.frequency_cells], kind="stable")
+            long_prefixes.append(members[order[:length]].tobytes())
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, sets), np.uint64).view(np.int64)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("doc_id", *DOCUMENT)},
+                # Empty sets are not even equal to each other.
+                "set_id": np.where(sizes > 0, digests, batch["key"]),
+                "size": sizes,
+                "prefix_size": slack + 1,
+                "min_shared": similarity.slack(sizes - slack) + 1,
+                "long_prefix": long_prefixes,
+            }
+        )
+
+
+def _profiles(corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's set, as its ``set_id``, its ``size`` and its first members.
+
+    The join is exact in any order of members that all sets share. This one goes by how often the
+    shingles of a cell, in a table of fixed size, repeat within a batch of texts. That keeps stock
+    phrases out of the prefixes without a shuffle of all shingles.
+    """
+    repeats = (
+        corpus.select("text")
+        .mapInArrow(partial(_count_repeats, similarity), "cell long, repeats long")
+        .groupBy("cell")
+        .agg(F.sum("repeats").alias("repeats"))
+        .toArrow()
+    )
+    levels = np.zeros(similarity.frequency_cells, np.uint16)
+    levels[repeats["cell"].to_numpy()] = 1024 * np.log2(repeats["repeats"].to_numpy() + 1)
+    frequency = corpus.sparkSession.sparkContext.broadcast(levels)
+    return corpus.mapInArrow(partial(_describe_sets, similarity, frequency), _PROFILE)
+
+
+def _prefix_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded(batches, "long_prefix", _BATCH_BYTES):
+        data, offsets = arrays.flat_bytes(batch["long_prefix"])
+        owners = np.repeat(batch["set_id"].to_numpy(), np.diff(offsets) // 8)
+        yield pa.record_batch([data.view(np.int64), owners], _PREFIX_ENTRY)
+
+
+def _expand_sets(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+        long_prefixes = zip(batch["long_prefix"].to_pylist(), batch["prefix_size"].to_pylist())
+        prefixes = [_members(packed)[:size] for packed, size in long_prefixes]
+        packed = [members.tobytes() for members in _sets(batch["text"], width)]
+        yield (
+            batch.select(["set_id", "size", "unshared"])
+            .append_column("prefix", pa.array(prefixes))
+            .append_column("members", pa.array(packed))
+        )
+
+
+def _linkable_sets(corpus: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct sets that may have a link, with their ``prefix`` and all their ``members``.
+
+    Two linked sets have many members in common in prefixes of twice the length. A set with fewer
+    than ``min_shared`` of those in any other set's is ruled out before a pair is formed, as most
+    documents are that merely quote another. ``unshared`` counts those that no other set has there.
+    """
+    distinct = profiles.groupBy("set_id", "size", "prefix_size", "min_shared").agg(
+        F.first("long_prefix").alias("long_prefix"), F.min(F.struct(*DOCUMENT)).alias("example")
+    )
+    expected = 2 * (profiles.agg(F.sum("prefix_size")).first()[0] or 0)
+    long_prefixes = distinct.select("set_id", "long_prefix")
+    shared = materialize(
+        recurring_entries(long_prefixes, _prefix_entries, _PREFIX_ENTRY, expected)
+        .groupBy("set_id")
+        .agg(F.count("*").alias("shared"))
+    )
+    linkable = materialize(
+        distinct.join(shared, "set_id")
+        .where(F.col("shared") >= F.col("min_shared"))
+        .withColumn("unshared", (F.octet_length("long_prefix") / 8 - F.col("shared")).cast("long"))
+        .select("example.*", "set_id", "size", "unshared", "prefix_size", "long_prefix")
+    )
+    return (
+        corpus.dropDuplicates(DOCUMENT)
+        .join(linkable, DOCUMENT)
+        .mapInArrow(partial(_expand_sets, similarity.words), _SET)
+    )
+
+
+def _index_lists(sets: DataFrame) -> DataFrame:
+    """A row for each set in each list of several. ``rest`` counts its members from the token on.
+
+    A list's ``head`` is the set with the fewest members of its own, such as the text from which
+    the others were copied. That does not depend on the list, so a group's lists agree on it.
+    """
+    entries = sets.select(
+        "set_id", "size", "unshared", F.posexplode("prefix").alias("position", "token")
+    ).withColumn("rest", F.col("size") - F.col("position"))
+    lists = (
+        entries.groupBy("token")
+        .agg(
+            F.count("*").alias("listed"),
+            F.min(F.struct("unshared", "set_id", "size", "rest")).alias("head"),
+        )
+        .where(F.col("listed") > 1)
+    )
+    # Here and below, the hint lets adaptive execution split the join where a list is very long.
+    return entries.drop("unshared").join(lists.hint("rebalance"), "token")
+
+
 def _compare_with_pivots(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded(batches, "members", _BATCH_BYTES):
         rows = batch.to_pylist()
@@ -99,6 +252,49 @@ def _compare_with_pivots(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, _RELATION)
 
 
+def _relations(sets: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sets with their pivot and their difference from it, where that is the smaller part."""
+    in_reach = similarity.reached(F.least("rest", "head.rest"), F.col("size") + F.col("head.size"))
+    pivot_sets = sets.select(F.col("set_id").alias("pivot"), F.col("members").alias("pivot_members"))
+    return (
+        entries.where(in_reach)
+        .groupBy("set_id")
+        .agg(F.mode("head.set_id", deterministic=True).alias("pivot"))
+        .where(F.col("set_id") != F.col("pivot"))
+        .join(sets.select("set_id", "members"), "set_id")
+        .join(pivot_sets, "pivot")
+        .mapInArrow(_compare_with_pivots, from_arrow_schema(_RELATION))
+        .where(3 * F.col("overlap") >= F.col("sizes"))
+    )
+
+
+def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of one list that differ in ``family`` and whose positions leave room for a link.
+
+    Entries marked ``passive``, which are of one family in each list, do not probe.
+    """
+    band = F.floor(F.col("position") / _BLOCK_POSITIONS).alias("band")
+    share = F.pmod("set_id", F.ceil(F.col("listed") / similarity.block_sets)).alias("share")
+    blocks = entries.groupBy("token", "size", "passive", band, share).agg(
+        F.max("rest").alias("most"),
+        F.collect_list(F.struct("set_id", "family", "rest")).alias("block"),
+    )
+    probes = entries.where(~F.col("passive")).select(
+        "token", F.struct("set_id", "family", "size", "rest").alias("probe")
+    )
+    sizes = F.col("probe.size") + F.col("size")
+    return (
+        probes.join(blocks, "token")
+        .where(similarity.reached(F.least("probe.rest", "most"), sizes))
+        .select("probe", "size", "passive", "share", F.inline("block"))
+        .where(F.col("family") != F.col("probe.family"))
+        .where(F.col("passive") | (F.col("set_id") < F.col("probe.set_id")))
+        .where(similarity.reached(F.col("rest"), sizes))
+        .groupBy("set_id", F.col("probe.set_id").alias("other"))
+        .agg(F.max("share").alias("share"))
+    )
+
+
 def _derive_overlaps(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.bounded(batches, "members", _BATCH_BYTES):
         rows = []
@@ -113,118 +309,55 @@ def _derive_overlaps(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, _OVERLAP)
 
 
-class _Join:
-    """The tables that both kinds of result start from. Use it inside ``distill``."""
+def _links(
+    candidates: DataFrame, sets: DataFrame, relations: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The candidates that link. A pivot meets another set once for a block of its followers."""
+    members = sets.select("set_id", "members")
+    return (
+        candidates.join(relations, "set_id", "left")
+        .groupBy(F.coalesce("pivot", "set_id").alias("pivot"), "other", "share")
+        .agg(F.collect_list(F.struct("set_id", "added", "removed")).alias("followers"))
+        .join(members.toDF("pivot", "pivot_members"), "pivot")
+        .join(members.toDF("other", "members"), "other")
+        .mapInArrow(_derive_overlaps, from_arrow_schema(_OVERLAP))
+        .where(similarity.reached(F.col("overlap"), F.col("sizes")))
+    )
+
 
-    def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
-        self.similarity, self.corpus = similarity, texts(docs)
-        width, cells = similarity.words, similarity.frequency_cells
-        self.profiles = materialize(set_profiles(self.corpus, width, similarity.ratio, cells))
-        self.entries = materialize(self._shared_entries())
-        self.relations = materialize(self._relations())
+def _rooted_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's document and set ``size``, with a ``root`` that it shares with its whole group.
 
-    def _shared_entries(self) -> DataFrame:
-        """The index lists of several sets. ``rest`` counts a set's members from the token on."""
-        entries = (
-            self.profiles.dropDuplicates(["set_id"])
-            .selectExpr("set_id", "size", "posexplode(prefix) AS (position, token)")
-            .withColumn("rest", F.expr("size - position"))
-        )
-        lists = aggregate(entries, ["token"], listed="count(*)").where("listed > 1")
-        return entries.join(splittable(lists), "token")
-
-    def _with_members(self, pairs: DataFrame, name: str) -> DataFrame:
-        """Add the ``pivot_members``, and the ``members`` of the set in column ``name``."""
-        pairs = materialize(pairs)
-        wanted = pairs.select(F.explode(F.array("pivot", name)).alias("set_id"))
-        keys = aggregate(self.profiles, ["set_id"], key="min(key)")
-        keys = keys.join(wanted.distinct(), "set_id")
-        sets = with_members(self.corpus.join(keys, "key"), self.similarity.words)
-        sets = materialize(sets.dropDuplicates(["set_id"]))
-        with_pivots = pairs.join(sets.toDF("pivot", "pivot_members"), "pivot")
-        return with_pivots.join(sets.toDF(name, "members"), name)
-
-    def _relations(self) -> DataFrame:
-        """Sets with their pivot and their difference from it, where that is the smaller part."""
-        heads = aggregate(self.entries, ["token"], head="min(struct(position, set_id, size, rest))")
-        in_reach = self.similarity.reached("least(rest, head.rest)", "size + head.size")
-        led = self.entries.join(splittable(heads), "token").where(in_reach)
-        votes = aggregate(led, ["set_id", F.col("head.set_id").alias("pivot")], votes="count(*)")
-        pivots = aggregate(votes, ["set_id"], pivot="max(struct(votes, pivot)).pivot")
-        pairs = self._with_members(pivots.where("set_id != pivot"), "set_id")
-        compared = pairs.mapInArrow(_compare_with_pivots, from_arrow_schema(_RELATION))
-        return compared.where("3 * overlap >= sizes")
-
-    def _share(self, count: str) -> Column:
-        return F.pmod("set_id", F.ceil(F.col(count) / self.similarity.block_sets)).alias("share")
-
-    def candidates(self, entries: DataFrame) -> DataFrame:
-        """Pairs of one list that differ in ``family`` and whose positions leave room for a link.
-
-        Entries marked ``passive``, which are of one family in each list, do not probe.
-        """
-        band = F.expr(f"position div {_BLOCK_POSITIONS}").alias("band")
-        blocks = aggregate(
-            entries,
-            ["token", "size", "passive", band, self._share("listed")],
-            most="max(rest)",
-            block="collect_list(struct(set_id, family, rest))",
-        )
-        probes = entries.where("NOT passive").selectExpr(
-            "token", "struct(set_id, family, size, rest) AS probe"
-        )
-        return (
-            probes.join(splittable(blocks), "token")
-            .where(self.similarity.reached("least(probe.rest, most)", "probe.size + size"))
-            .selectExpr("probe", "size", "passive", "inline(block)")
-            .where("family != probe.family AND (passive OR set_id < probe.set_id)")
-            .where(self.similarity.reached("rest", "probe.size + size"))
-            .selectExpr("set_id", "probe.set_id AS other")
-            .distinct()
-        )
+    Only as many links are looked for as connect every group. A *family*, a pivot and the sets that
+    link with it, is connected already, and the largest family of a list need not probe it.
+    """
+    corpus = as_corpus(docs).select("doc_id", *DOCUMENT, "text")
+    profiles = materialize(_profiles(corpus, similarity))
+    sets = materialize(_linkable_sets(corpus, profiles, similarity))
+    entries = materialize(_index_lists(sets))
+    relations = materialize(_relations(sets, entries, similarity))
+
+    ties = relations.where(similarity.reached(F.col("overlap"), F.col("sizes")))
+    ties = ties.select("set_id", "pivot")
+    entries = entries.drop("head").join(ties, "set_id", "left")
+    entries = entries.withColumn("family", F.coalesce("pivot", "set_id"))
+    mixed_lists = (
+        entries.groupBy("token", "family")
+        .count()
+        .groupBy("token")
+        .agg(F.count("*").alias("families"), F.max(F.struct("count", "family")).alias("largest"))
+        .where(F.col("families") > 1)
+    )
+    entries = materialize(
+        entries.join(mixed_lists.hint("rebalance"), "token")
+        .withColumn("passive", F.col("family") == F.col("largest.family"))
+        .drop("pivot", "families", "largest")
+    )
+    links = _links(_candidates(entries, similarity), sets, relations, similarity)
 
-    def links(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that link. A pivot meets another set once for many of its followers."""
-        sizes = aggregate(self.relations, ["pivot"], followed="count(*)")
-        differences = self.relations.join(splittable(sizes), "pivot")
-        meetings = aggregate(
-            candidates.join(differences, "set_id", "left"),
-            [F.coalesce("pivot", "set_id").alias("pivot"), "other", self._share("followed")],
-            followers="collect_list(struct(set_id, added, removed))",
-        )
-        meetings = self._with_members(meetings, "other")
-        overlaps = meetings.mapInArrow(_derive_overlaps, from_arrow_schema(_OVERLAP))
-        return overlaps.where(self.similarity.reached("overlap", "sizes"))
-
-    def spanning_links(self) -> DataFrame:
-        """Enough links to connect every group. A family is a pivot and the sets linked with it."""
-        ties = self.relations.where(self.similarity.reached("overlap", "sizes"))
-        ties = ties.select("set_id", "pivot")
-        entries = self.entries.join(ties, "set_id", "left")
-        entries = entries.withColumn("family", F.coalesce("pivot", "set_id"))
-        mixed = aggregate(
-            entries,
-            ["token"],
-            leading="min(struct(position, family)).family",
-            mixed="min(family) != max(family)",
-        ).where("mixed")
-        entries = entries.join(splittable(mixed), "token")
-        entries = materialize(entries.withColumn("passive", F.col("family") == F.col("leading")))
-        return ties.union(self.links(self.candidates(entries)).select("set_id", "other"))
-
-
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    join = _Join(docs, similarity)
-    roots = connected_components(join.spanning_links()).toDF("set_id", "root")
-    rooted = join.profiles.drop("prefix").join(roots, "set_id", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-    firsts = aggregate(rooted, ["root"], first="min(struct(doc_id IS NULL, doc_id, key))")
-    return rooted.join(splittable(firsts), "root").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "first.doc_id AS component_id",
-        "key = first.key AS kept",
-        "key",
+    roots = connected_components(ties.union(links.select("set_id", "other"))).toDF("set_id", "root")
+    return profiles.join(roots, "set_id", "left").select(
+        "doc_id", *DOCUMENT, "size", F.coalesce("root", "set_id").alias("root")
     )
 
 
@@ -232,17 +365,33 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """A row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that links lead to, the row's own included, and its first
-    document is the one marked as kept. Null and empty texts stand alone. A null id links like any
-    other, and its component is null if no linked document has an id. Repeated rows get the same
-    result, other columns are left out, and an empty table gives an empty result.
+    document is the one marked as kept; a tie of ids is broken by a hash. Null and empty texts stand
+    alone, and long ones are read whole. A null id links like any other, and its component is null
+    if no linked document has an id. Repeated rows get the same result, other columns are left out,
+    and an empty table gives an empty result.
     """
-    return distill(docs.sparkSession, lambda: _groups(docs, similarity)).drop("key")
+    with workspace(docs.sparkSession) as keep:
+        rows = _rooted_rows(docs, similarity)
+        firsts = rows.groupBy("root").agg(
+            F.min("doc_id").alias("component_id"), F.min(F.struct(*DOCUMENT)).alias("first")
+        )
+        return keep(
+            rows.join(firsts.hint("rebalance"), "root").select(
+                "doc_id",
+                F.col("size").alias("n_shingles"),
+                "component_id",
+                (F.struct(*DOCUMENT) == F.col("first")).alias("kept"),
+            )
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The input's rows that ``similarity_groups`` keeps; of repeated rows, one."""
-    kept = distill(docs.sparkSession, lambda: _groups(docs, similarity).where("kept").select("key"))
-    return one_row_per_key(docs, kept)
+    with workspace(docs.sparkSession) as keep:
+        groups = _rooted_rows(docs, similarity).groupBy("root")
+        firsts = keep(groups.agg(F.min(F.struct(*DOCUMENT)).alias("first")).select("first.*"))
+    kept = as_corpus(docs).dropDuplicates(DOCUMENT).join(firsts, DOCUMENT)
+    return with_input_columns(kept)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -252,19 +401,29 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     others, and stands for them in all other pairs. Rows without an id are ignored. The result
     grows with the square of a group of near copies, which ``similarity_groups`` does not.
     """
-
-    def build() -> DataFrame:
-        join = _Join(docs.where(F.col("doc_id").isNotNull()), similarity)
-        entries = join.entries.withColumns({"family": F.col("set_id"), "passive": F.lit(False)})
-        firsts = splittable(aggregate(join.profiles, ["set_id"], first="min(doc_id)"))
-        copies = join.profiles.join(firsts, "set_id").where("first != doc_id")
-        links = (
-            join.links(join.candidates(entries))
-            .join(firsts.toDF("set_id", "a"), "set_id")
-            .join(firsts.toDF("other", "b"), "other")
-            .selectExpr("least(a, b)", "greatest(a, b)", "overlap / (sizes - overlap)")
+    corpus = as_corpus(docs).where(F.col("doc_id").isNotNull()).select("doc_id", *DOCUMENT, "text")
+    with workspace(docs.sparkSession) as keep:
+        profiles = materialize(_profiles(corpus, similarity))
+        sets = materialize(_linkable_sets(corpus, profiles, similarity))
+        entries = materialize(_index_lists(sets))
+        relations = materialize(_relations(sets, entries, similarity))
+        entries = entries.withColumns({"family": F.col("set_id"), "passive": F.lit(False)})
+        firsts = materialize(profiles.groupBy("set_id").agg(F.min("doc_id").alias("first")))
+        between_sets = (
+            _links(_candidates(entries, similarity), sets, relations, similarity)
+            .join(firsts, "set_id")
+            .join(firsts.toDF("other", "other_first"), "other")
+            .select(
+                F.least("first", "other_first").alias("doc_id"),
+                F.greatest("first", "other_first").alias("other_id"),
+                (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("jaccard"),
+            )
         )
-        pairs = links.union(copies.select("first", "doc_id", F.lit(1.0)).distinct())
-        return pairs.toDF("doc_id", "other_id", "jaccard")
+        copies = profiles.join(firsts, "set_id").where(F.col("first") != F.col("doc_id"))
+        return keep(between_sets.union(copies.select("first", "doc_id", F.lit(1.0)).distinct()))
+
 
-    return distill(docs.sparkSession, build)
+def ngram_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where four-word shingles with a similarity of 0.85 make a link."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return similarity_groups(docs, Similarity(words=4, threshold=0.85))

@@ -9,18 +9,20 @@ An online parser does that line by line, and its result depends on their order.
 *support* is the number of the leaf's documents that have it at that position. The best supported
 tokens of a line, a share of ``agreement``, are constant, and so is any other with at least half
 the support of the weakest of those. The rest are variable fields.
+
+Every count is aggregated before it is shuffled. Where it is joined back, a ``rebalance`` hint lets
+adaptive execution split the rows of a leaf, token or template that is everywhere.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, splittable
-from sessionflow.llm.documents import texts, unboxed, with_findings
-from sessionflow.scratch import distill, materialize
+from sessionflow.llm.corpus import DOCUMENT, as_corpus, with_input_columns
+from sessionflow.scratch import materialize, workspace
 
 WILDCARD = "<*>"
 _VARIABLE = r"[0-9]|.@.|://"
@@ -51,40 +53,39 @@ def _masked(token: Column) -> Column:
 
 def _routed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line that has a token, as its place, its ``leaf`` and a digest of its ``wording``."""
-    lines = (
-        corpus.select("rank", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    leading = [_masked(F.get("tokens", position)) for position in range(tree.leading_tokens)]
+    return (
+        corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"[^ \t\r]"))
         .withColumn("tokens", _tokens(F.col("line")))
-    )
-    leading = [_masked(F.get("tokens", position)) for position in range(tree.leading_tokens)]
-    return lines.select(
-        "rank",
-        "key",
-        "line_no",
-        F.xxhash64(F.size("tokens"), *leading).alias("leaf"),
-        F.xxhash64("tokens").alias("wording"),
+        .select(
+            *DOCUMENT,
+            "line_no",
+            F.xxhash64(F.size("tokens"), *leading).alias("leaf"),
+            F.xxhash64("tokens").alias("wording"),
+        )
     )
 
 
 def _crowded_wordings(corpus: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The masked ``tokens`` of each distinct line whose leaf could hold a recurring template."""
-    uses = aggregate(lines, ["leaf", "wording", "key"], line_no="min(line_no)")
-    wordings = aggregate(
-        uses, ["leaf", "wording"], documents="count(*)", example="min(struct(key, line_no))"
-    )
-    leaves = aggregate(lines, ["leaf"], lines="count(*)")
-    leaves = leaves.where(F.col("lines") >= tree.min_documents)
-    wanted = aggregate(
-        wordings.join(splittable(leaves), "leaf"),
-        ["example.key"],
-        wanted="collect_list(struct(example.line_no, leaf, wording, documents))",
+    crowded_leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    wanted_line = F.struct("example.line_no", "leaf", "wording", "documents")
+    wanted = materialize(
+        lines.groupBy("leaf", "wording", *DOCUMENT)
+        .agg(F.min("line_no").alias("line_no"))
+        .groupBy("leaf", "wording")
+        .agg(F.count("*").alias("documents"), F.min(F.struct(*DOCUMENT, "line_no")).alias("example"))
+        .join(crowded_leaves.hint("rebalance"), "leaf")
+        .groupBy("example.rank", "example.key")
+        .agg(F.collect_list(wanted_line).alias("wanted"))
     )
-    texts_of = F.transform("wanted", lambda w: w.withField("line", F.get("lines", w["line_no"])))
+    with_lines = F.transform("wanted", lambda w: w.withField("line", F.get("lines", w["line_no"])))
     # Exploding a single value keeps Spark from splitting the text anew for every wanted line.
     return (
-        corpus.join(splittable(wanted), "key")
+        corpus.join(wanted, DOCUMENT)
         .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select(F.inline(texts_of))
+        .select(F.inline(with_lines))
         .dropDuplicates(["wording"])
         .withColumn("tokens", F.transform(_tokens(F.col("line")), _masked))
         .select("leaf", "wording", "documents", "tokens")
@@ -95,15 +96,18 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each wording that has enough well supported tokens."""
     fields = (
         wordings.withColumn("size", F.size("tokens"))
-        .selectExpr("* EXCEPT (tokens)", "posexplode(tokens) AS (position, token)")
+        .select("*", F.posexplode("tokens").alias("position", "token"))
         .withColumn("field", F.xxhash64("leaf", "position", "token"))
     )
-    support = aggregate(fields, ["field"], support="sum(documents)")
-    support = support.where(F.col("support") >= tree.min_documents)
-    supported = aggregate(
-        fields.join(splittable(support), "field"),
-        ["wording", "size"],
-        fields="sort_array(collect_list(struct(position, token, support)))",
+    support = (
+        fields.groupBy("field")
+        .agg(F.sum("documents").alias("support"))
+        .where(F.col("support") >= tree.min_documents)
+    )
+    supported = (
+        fields.join(support.hint("rebalance"), "field")
+        .groupBy("wording", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "token", "support"))).alias("fields"))
     )
     needed = F.ceil(F.col("size") * F.lit(tree.agreement).cast("decimal(7, 6)")).cast("int")
     # Exploding at most one value drops the lines without it, and computes it once for the others.
@@ -124,30 +128,28 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _parse(corpus: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The templates by wording, the lines that have one, and the use of those that recur."""
-    corpus = texts(docs)
     lines = materialize(_routed_lines(corpus, tree))
-    templates = materialize(_templates(materialize(_crowded_wordings(corpus, lines, tree)), tree))
-    parsed = materialize(lines.join(templates.drop("template"), "wording").drop("leaf", "wording"))
-    uses = aggregate(
-        parsed.select("template_id", "rank", "key").distinct(),
-        ["template_id"],
-        n_documents="count(*)",
-        first_key="min(struct(rank, key)).key",
+    wordings = materialize(_crowded_wordings(corpus, lines, tree))
+    templates = materialize(_templates(wordings, tree))
+    parsed = materialize(lines.join(templates, "wording").select("template_id", *DOCUMENT, "line_no"))
+    recurring = (
+        parsed.select("template_id", *DOCUMENT)
+        .distinct()
+        .groupBy("template_id")
+        .agg(F.count("*").alias("n_documents"), F.min(F.struct(*DOCUMENT)).alias("first"))
+        .where(F.col("n_documents") >= tree.min_documents)
     )
-    return templates, parsed, uses.where(F.col("n_documents") >= tree.min_documents)
+    return templates, parsed, recurring
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each ``template`` that ``drop_template_lines`` would drop, with its ``n_documents``."""
-
-    def build() -> DataFrame:
-        templates, _, recurring = _parse(docs, tree)
+    with workspace(docs.sparkSession) as keep:
+        templates, _, recurring = _parse(as_corpus(docs), tree)
         named = templates.select("template_id", "template").distinct()
-        return named.join(recurring, "template_id").select("template", "n_documents")
-
-    return distill(docs.sparkSession, build)
+        return keep(named.join(recurring, "template_id").select("template", "n_documents"))
 
 
 def drop_template_lines(
@@ -160,25 +162,32 @@ def drop_template_lines(
 
     Returns the input's columns with the new ``text``, the ``removed_lines`` by their numbers from
     0, and ``n_removed_lines``. Blank lines, and so null and empty texts, stay as they are. Lines
-    may be of any length. Repeats inside a document and repeated rows count as one document. See
-    ``documents`` for ties, null ids, extra columns and empty tables.
+    may be of any length. Repeats inside a document and repeated rows count as one document. A null
+    id comes last, and documents that share an id are ordered by a hash. Other columns are passed
+    on, and an empty table gives an empty result.
     """
-
-    def build() -> DataFrame:
-        _, parsed, recurring = _parse(docs, tree)
-        dropped = parsed.join(splittable(recurring), "template_id")
+    corpus = as_corpus(docs)
+    with workspace(docs.sparkSession) as keep:
+        _, parsed, recurring = _parse(corpus, tree)
+        boilerplate = parsed.join(recurring.hint("rebalance"), "template_id")
         if keep_first:
-            dropped = dropped.where("key != first_key")
-        return aggregate(dropped, ["key"], dropped="sort_array(collect_set(line_no))")
+            boilerplate = boilerplate.where(F.struct(*DOCUMENT) != F.col("first"))
+        line_numbers = F.sort_array(F.collect_set("line_no"))
+        dropped = keep(boilerplate.groupBy(DOCUMENT).agg(line_numbers.alias("dropped")))
 
-    rows = with_findings(docs, distill(docs.sparkSession, build))
-    rows = rows.withColumn("lines", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
+    lines = F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     text = F.array_join(F.transform(left, lambda line_no: F.get("lines", line_no)), "\n")
     removed = F.coalesce("dropped", F.array().cast("array<int>"))
-    return unboxed(
-        rows,
+    return with_input_columns(
+        corpus.join(dropped, DOCUMENT, "left").withColumn("lines", lines),
         text=F.coalesce(text, "row.text"),
         removed_lines=removed,
         n_removed_lines=F.size(removed).cast("long"),
     )
+
+
+def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template many documents share."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return drop_template_lines(docs)

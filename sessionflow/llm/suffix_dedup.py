@@ -22,33 +22,150 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sessionflow.frames import aggregate, splittable
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
-from sessionflow.llm.documents import texts
-from sessionflow.llm.spans import cut_spans
-from sessionflow.llm.suffix_array import MAX_SHARD_BYTES, MergedWindows, first_windows
-from sessionflow.scratch import distill, materialize
-
-_SHARDS_PER_BUCKET = 2
-_SPANS = pa.schema({"key": pa.int64(), "start": pa.int64(), "stop": pa.int64()})
-_EXCERPT = pa.schema(
-    {
-        "anchor": pa.int64(),
-        "rank": pa.int64(),
-        "key": pa.int64(),
-        "start": pa.int64(),
-        "data": pa.binary(),
-    }
-)
+from sessionflow.llm.corpus import DOCUMENT, as_corpus, cut_spans
+from sessionflow.llm.matching import recurring_entries
+from sessionflow.scratch import materialize, workspace
+
+# Two ranks and a position share one 64-bit sort key.
+_BITS = 21
+MAX_SHARD_BYTES = 2**_BITS - 1
+_FIRST_DEPTH = 5
+_LANE_LENGTH = 32
+_SHARDS_PER_BUCKET = 1.5
+_STRETCHES_PER_WINDOW_WIDTH = 3
+
+_PLACE = dict.fromkeys([*DOCUMENT, "start"], pa.int64())
+_SPAN = pa.schema(_PLACE | {"stop": pa.int64()})
+_STRETCH = pa.schema(_PLACE | {"windows": pa.int32(), "fingerprint": pa.int64()})
+_EXCERPT = pa.schema(_PLACE | {"anchor": pa.int64(), "data": pa.binary()})
+
+
+def suffix_array(data: np.ndarray) -> np.ndarray:
+    """The positions of all suffixes in lexicographic order, by Larsson-Sadakane refinement.
+
+    Suffixes that agree up to some depth form a group. Each pass sorts the groups that are still
+    tied by the rank of the suffix that many bytes further on, which doubles the depth.
+    """
+    size, depth = len(data), _FIRST_DEPTH
+    if size > MAX_SHARD_BYTES:
+        raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes, not {size}")
+    order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
+    slots = np.arange(size)
+    # The count of real bytes puts a short suffix before a longer one that goes on with zeros.
+    tail = np.minimum(size - slots, depth) << _BITS | slots
+    keys = arrays.eight_bytes(data, ">u8")[:size] & np.uint64(2**64 - 2**24) | tail.view(np.uint64)
+    while len(keys):
+        keys.sort()
+        suffixes = keys.view(np.int64) & MAX_SHARD_BYTES
+        heads = arrays.run_starts(keys >> _BITS)
+        groups = np.maximum.accumulate(slots * heads) + 1
+        order[slots], rank[suffixes] = suffixes, groups.astype(np.int32)
+        tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
+        slots, suffixes = slots[tied], suffixes[tied]
+        keys = (groups[tied] << _BITS | rank[suffixes + depth]) << _BITS | suffixes
+        depth *= 2
+    return order
+
+
+def _equal_bytes(difference: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(~difference & (difference - np.uint64(1))) >> 3
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
+    """How many bytes, up to ``limit``, each suffix in ``order`` shares with the one before it.
+
+    Kasai's algorithm: taken in text order, a suffix shares at most one byte less than the last
+    did, so comparing resumes there. The text is cut into lanes that advance side by side.
+    """
+    size = len(data)
+    words = arrays.eight_bytes(data, "<u8").copy()
+    before = np.full(size + -size % _LANE_LENGTH, size, np.int32)
+    before[order[1:]] = order[:-1].astype(np.int32)
+    before = before.reshape(-1, _LANE_LENGTH).T.astype(np.int64, order="C")
+    shared = np.empty(before.shape, np.int32)
+    own = np.arange(0, size, _LANE_LENGTH)
+    matched = np.zeros_like(own)
+    for step, other in enumerate(before):
+        room = np.minimum(size - np.maximum(own, other), limit)
+        matched = np.minimum(np.maximum(matched - 1, 0), room)
+        gain = _equal_bytes(words[own + matched] ^ words[other + matched])
+        matched += gain
+        lanes = np.flatnonzero((gain == 8) & (matched < room))
+        while len(lanes):
+            done = matched[lanes]
+            gain = _equal_bytes(words[own[lanes] + done] ^ words[other[lanes] + done])
+            matched[lanes] = done = done + gain
+            lanes = lanes[(gain == 8) & (done < room[lanes])]
+        shared[step] = matched = np.minimum(matched, room)
+        own = np.minimum(own + 1, size)
+    return shared.T.ravel()[order]
+
+
+def first_windows(data: np.ndarray, eligible: np.ndarray, width: int) -> np.ndarray:
+    """The first eligible position of each distinct string of ``width`` bytes, in suffix order."""
+    order = suffix_array(data)
+    strings = np.cumsum(common_prefixes(data, order, width) < width, dtype=np.int32)
+    chosen = np.flatnonzero(eligible[order])
+    positions, heads = order[chosen], arrays.run_starts(strings[chosen])
+    firsts, others = positions[heads], np.flatnonzero(~heads)
+    np.minimum.at(firsts, others - np.arange(1, len(others) + 1), positions[others])
+    return firsts
+
+
+class MergedWindows:
+    """The distinct strings of ``width`` bytes of several shards, as one sparse suffix array."""
+
+    def __init__(self, width: int) -> None:
+        self._width = width
+        self._data = np.empty(0, np.uint8)
+        self._starts = np.empty(0, np.int64)
+        self._heads = np.empty(0, np.uint64)
+
+    def _windows(self, data: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(data) - self._width + 1, f"S{self._width}", data, strides=1)
+
+    def merge(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Add a shard's distinct strings, given in suffix order, and return those that are new.
+
+        Each is placed by binary search: on its first eight bytes, then on all of them.
+        """
+        heads = arrays.eight_bytes(data, ">u8")[starts].astype(np.uint64)
+        low, high = self._heads.searchsorted(heads), self._heads.searchsorted(heads, "right")
+        new = np.ones(len(starts), bool)
+        pending = np.flatnonzero(low < high)
+        while len(pending):
+            middle = (low[pending] + high[pending]) // 2
+            held = self._windows(self._data)[self._starts[middle]]
+            sought = self._windows(data)[starts[pending]]
+            differs = (held.view(np.uint8) != sought.view(np.uint8)).reshape(len(held), -1).any(1)
+            new[pending] = differs
+            pending, middle = pending[differs], middle[differs]
+            above = held[differs] < sought[differs]
+            low[pending[above]], high[pending[~above]] = middle[above] + 1, middle[~above]
+            pending = pending[low[pending] < high[pending]]
+        if new.any():
+            self._starts = np.insert(self._starts, low[new], self._keep(data, starts[new]))
+            self._heads = np.insert(self._heads, low[new], heads[new])
+        return starts[new]
+
+    def _keep(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Store the shard, or only its new strings if that is less, and say where they begin."""
+        if len(starts) * self._width < len(data):
+            data = self._windows(data)[starts].view(np.uint8)
+            starts = np.arange(len(starts)) * self._width
+        starts = starts + len(self._data)
+        self._data = np.concatenate([self._data, data])
+        return starts
 
 
 class _Shard:
-    """Pieces of documents (``key``, ``start``, ``data``) laid end to end in corpus order."""
+    """Pieces of documents, each with its ``start`` and ``data``, end to end in corpus order."""
 
     def __init__(self, pieces: pa.RecordBatch, width: int) -> None:
         self.pieces = pieces
@@ -62,11 +179,11 @@ class _Shard:
         others[starts] = False
         return others
 
-    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the document that holds each position, and the offset there."""
+    def locate(self, positions: np.ndarray) -> tuple[list[pa.Array], np.ndarray]:
+        """The document that holds each position, and the offset there."""
         piece = self.offsets.searchsorted(positions, "right") - 1
         shift = self.pieces["start"].to_numpy() - self.offsets[:-1]
-        return self.pieces["key"].to_numpy()[piece], positions + shift[piece]
+        return self.pieces.select(DOCUMENT).take(piece).columns, positions + shift[piece]
 
 
 def _runs(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,14 +210,14 @@ def _anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _document_shards(batches: Batches, width: int, shard_bytes: int) -> Iterator[_Shard]:
     for batch in arrays.bounded(batches, "data", shard_bytes):
         if len(batch) > 1:
-            batch = batch.sort_by([("rank", "ascending"), ("key", "ascending")])
+            batch = batch.sort_by([(name, "ascending") for name in DOCUMENT])
             batch = batch.filter(arrays.run_starts(batch["key"].to_numpy()))
             yield _Shard(batch.append_column("start", pa.repeat(0, len(batch))), width)
             continue
-        data = batch["data"][0].as_py()
+        document, data = batch.select(DOCUMENT).to_pydict(), batch["data"][0].as_py()
         for start in range(0, len(data) - width + 1, shard_bytes - width + 1):
             piece = {"start": [start], "data": [data[start : start + shard_bytes]]}
-            yield _Shard(pa.record_batch({"key": batch["key"], **piece}), width)
+            yield _Shard(pa.record_batch(document | piece), width)
 
 
 def _stretches(width: int, shard_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -111,93 +228,47 @@ def _stretches(width: int, shard_bytes: int, batches: Batches) -> Iterator[pa.Re
         new_starts, new_counts = _runs((least + 1) * (shard.eligible ^ repeated)[: len(least)])
         old_starts, old_counts = _runs(repeated)
         anchors = [pa.array(hashes[least[new_starts]]), pa.nulls(len(old_starts), pa.int64())]
-        key, start = shard.locate(np.concatenate([new_starts, old_starts]))
-        yield pa.record_batch(
-            {
-                "anchor": pa.concat_arrays(anchors),
-                "key": key,
-                "start": start.astype(np.int32),
-                "windows": np.concatenate([new_counts, old_counts]).astype(np.int32),
-            }
-        )
+        document, start = shard.locate(np.concatenate([new_starts, old_starts]))
+        windows = np.concatenate([new_counts, old_counts])
+        yield pa.record_batch([*document, start, windows, pa.concat_arrays(anchors)], _STRETCH)
 
 
 def _excerpts(width: int, shard_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The bytes of the wanted stretches. One without an anchor is cut into single windows."""
-    last_key = None
     for batch in arrays.bounded(batches, "data", shard_bytes):
         wanted, offsets = arrays.flat_items(batch["wanted"])
         wanted = list(zip(*(field.to_pylist() for field in wanted.flatten())))
-        documents = zip(*batch.select(["rank", "key", "data"]).to_pydict().values())
+        documents = zip(*batch.select([*DOCUMENT, "data"]).to_pydict().values())
         rows = []
         for (rank, key, data), first, last in zip(documents, offsets, offsets[1:]):
-            if key == last_key:
-                continue
-            last_key, done = key, 0
+            done = 0
             for start, windows, anchor in wanted[first:last]:
                 # Rows of one document in different shards may report overlapping stretches.
                 start, done = max(start, done), max(start + windows, done)
                 step = 1 if anchor is None else windows
                 for at in range(start, done, step):
                     stop = min(at + step, done) + width - 1
-                    rows.append((anchor, rank, key, at, data[at:stop]))
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), _EXCERPT)
+                    rows.append((rank, key, at, anchor, data[at:stop]))
+        yield pa.record_batch(list(map(list, zip(*rows))), _EXCERPT)
 
 
 def _merge_buckets(width: int, shard_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The spans that repeat an earlier window, from excerpts in corpus order within each bucket."""
     for _, bucket in arrays.streamed_groups(batches, "bucket"):
         earlier = MergedWindows(width)
         for batch in arrays.bounded(bucket, "data", shard_bytes):
             # An excerpt that equals an earlier one has no new suffix to sort.
             codes = batch["data"].dictionary_encode().indices.to_numpy()
             distinct = arrays.run_starts(np.maximum.accumulate(codes))
-            yield batch.filter(~distinct).select(["key", "start", "stop"]).cast(_SPANS)
+            yield batch.select(_SPAN.names).filter(~distinct).cast(_SPAN)
             shard = _Shard(batch.filter(distinct), width)
             starts, counts = _runs(shard.all_but(earlier.merge(shard.data, shard.firsts)))
-            key, start = shard.locate(starts)
-            yield pa.record_batch([key, start, start + counts + width - 1], _SPANS)
-
-
-def _open_stretches(corpus: DataFrame, width: int, shard_bytes: int) -> DataFrame:
-    """The stretches that repeat inside their shard, and those whose anchor has several ``uses``."""
-    schema = "anchor long, key long, start int, windows int"
-    stretches = materialize(corpus.mapInArrow(partial(_stretches, width, shard_bytes), schema))
-    anchored = stretches.where("anchor IS NOT NULL")
-    shared = aggregate(anchored, ["anchor"], uses="count(*)").where("uses > 1")
-    return anchored.join(splittable(shared), "anchor").unionByName(
-        stretches.where("anchor IS NULL"), allowMissingColumns=True
-    )
-
-
-def _repeated_spans(docs: DataFrame, width: int, shard_bytes: int, max_uses: int) -> DataFrame:
-    corpus = texts(docs).select("rank", "key", F.col("text").cast("binary").alias("data"))
-    corpus = corpus.where(F.octet_length("data") >= width)
-    stretches = distill(docs.sparkSession, lambda: _open_stretches(corpus, width, shard_bytes))
-    shared = stretches.where("anchor IS NOT NULL")
-    is_cool, length = F.col("uses") <= max_uses, F.col("windows").cast("long") + width - 1
-    total = shared.agg(F.sum(F.when(is_cool, length).otherwise(F.col("windows") * width))).first()
-    buckets = math.ceil((total[0] or 1) / (_SHARDS_PER_BUCKET * shard_bytes))
-
-    stretch = F.struct("start", "windows", F.when(is_cool, F.col("anchor")).alias("anchor"))
-    wanted = shared.groupBy("key").agg(F.sort_array(F.collect_set(stretch)).alias("wanted"))
-    across_shards = (
-        corpus.join(splittable(wanted), "key")
-        .mapInArrow(partial(_excerpts, width, shard_bytes), from_arrow_schema(_EXCERPT))
-        .withColumn("bucket", F.pmod(F.coalesce("anchor", F.xxhash64("data")), F.lit(buckets)))
-        .drop("anchor")
-        .repartition("bucket")
-        .dropDuplicates(["bucket", "rank", "key", "start"])
-        .sortWithinPartitions("bucket", "rank", "key", "start")
-        .withColumn("stop", F.col("start") + F.octet_length("data"))
-        .mapInArrow(partial(_merge_buckets, width, shard_bytes), from_arrow_schema(_SPANS))
-    )
-    inside_shards = stretches.where("anchor IS NULL")
-    return across_shards.union(inside_shards.select("key", "start", F.col("start") + length))
+            document, start = shard.locate(starts)
+            yield pa.record_batch([*document, start, start + counts + width - 1], _SPAN)
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**18, max_anchor_uses: int = 2**16
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 2**17, max_anchor_uses: int = 2**16
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` bytes that also starts earlier.
 
@@ -205,13 +276,72 @@ def remove_repeated_strings(
     never cross documents, and are judged on the input. Returns the columns of ``cut_spans``.
 
     Null, empty and short texts stay as they are, and a text longer than a shard is read in
-    overlapping pieces. Repeated rows are one document, so they do not remove each other. See
-    ``documents`` for ties, null ids, extra columns and empty tables.
+    overlapping pieces. Repeated rows are one document, so they do not remove each other. A null id
+    comes last, and documents that share an id are ordered by a hash. Other columns are passed on,
+    and an empty table gives an empty result.
 
     The last two arguments do not change the result. The windows of an anchor that is used more
     than ``max_anchor_uses`` times are dealt out one by one, by a hash of all their bytes.
     """
     if not 8 <= min_bytes <= shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"need 8 <= min_bytes <= shard_bytes <= {MAX_SHARD_BYTES}")
-    find = partial(_repeated_spans, docs, min_bytes, shard_bytes, max_anchor_uses)
-    return cut_spans(docs, distill(docs.sparkSession, find))
+    corpus = (
+        as_corpus(docs)
+        .select(*DOCUMENT, F.col("text").cast("binary").alias("data"))
+        .where(F.octet_length("data") >= min_bytes)
+    )
+    corpus_bytes = corpus.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    expected = _STRETCHES_PER_WINDOW_WIDTH * corpus_bytes / min_bytes
+    windows = F.col("windows").cast("long")
+
+    with workspace(docs.sparkSession) as keep:
+        find_stretches = partial(_stretches, min_bytes, shard_bytes)
+        stretches = materialize(recurring_entries(corpus, find_stretches, _STRETCH, expected))
+        inside_shards = stretches.where(F.col("fingerprint").isNull()).select(
+            *DOCUMENT, "start", (F.col("start") + windows + min_bytes - 1).alias("stop")
+        )
+
+        crowded = materialize(
+            stretches.where(F.col("uses") > max_anchor_uses)
+            .select("fingerprint", F.lit(True).alias("crowded"))
+            .distinct()
+        )
+        anchor = F.when(F.col("crowded").isNull(), F.col("fingerprint"))
+        size = F.when(F.col("crowded"), windows * min_bytes).otherwise(windows + min_bytes - 1)
+        wanted = materialize(
+            stretches.where(F.col("fingerprint").isNotNull())
+            .join(crowded, "fingerprint", "left")
+            .groupBy(DOCUMENT)
+            .agg(
+                F.sort_array(F.collect_set(F.struct("start", "windows", anchor))).alias("wanted"),
+                F.sum(size).alias("wanted_bytes"),
+            )
+        )
+        wanted_bytes = wanted.agg(F.sum("wanted_bytes")).first()[0] or 1
+        buckets = math.ceil(wanted_bytes / (_SHARDS_PER_BUCKET * shard_bytes))
+
+        across_shards = (
+            corpus.dropDuplicates(DOCUMENT)
+            .join(wanted, DOCUMENT)
+            .mapInArrow(partial(_excerpts, min_bytes, shard_bytes), from_arrow_schema(_EXCERPT))
+            .withColumn("bucket", F.pmod(F.coalesce("anchor", F.xxhash64("data")), F.lit(buckets)))
+            .drop("anchor")
+            .repartition("bucket")
+            .sortWithinPartitions("bucket", *DOCUMENT, "start")
+            .withColumn("stop", F.col("start") + F.octet_length("data"))
+            .mapInArrow(partial(_merge_buckets, min_bytes, shard_bytes), from_arrow_schema(_SPAN))
+        )
+        spans = keep(across_shards.union(inside_shards))
+    return cut_spans(docs, spans)
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once strings of 100 bytes that began earlier are removed."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return remove_repeated_strings(docs, min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -26,11 +27,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches, offsets_of, run_offsets, sort_pairs
@@ -41,26 +43,26 @@ from sessionflow.sources import files
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-_BATCH_BYTES = 8 * 1024**2
-# Steps of a tokenizer file that never look across white space: normalizers, and the first
-# pre-tokenizers that also drop it.
-_LOCAL_NORMALIZERS = (
+_BATCH_BYTES = 12 * 1024**2
+# The steps of a tokenizer file that puts text in lower case, drops white space, and encodes each
+# run of letters or of signs on its own.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+    {"type": "Lowercase"},
+]
+_WORD_PRE_TOKENIZERS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
-_DIVIDER = " ~ "
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+# Words for which those steps only change the case and set the closing mark apart.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 # A rule costs two symbols and a length, so rarer pairs would not pay for theirs.
 MIN_PAIR_COUNT = 4
@@ -79,23 +81,28 @@ def id_list(packed: Column) -> Column:
 
 
 def _encodes_word_by_word(config: dict) -> bool:
-    normalizer, splitter = config.get("normalizer"), config.get("pre_tokenizer") or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    first, *later = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in _LOCAL_NORMALIZERS for step in normalizers)
-        and first in _WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
+        (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+        and config["model"].get("end_of_word_suffix") == _WORD_END
         and not config["model"].get("dropout")
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in config["added_tokens"])
     )
 
 
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    # Spark gives a task one core, so the library's own threads would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    found = (np.array(encode([text.as_py()])[0].ids, "<u4").tobytes() for text in texts)
+    return pa.array(found, pa.binary())
+
+
 class DocumentTokenizer:
     """Encodes whole texts without special tokens, and closes each with ``end_id``.
 
-    Where the file shows that a text's ids are those of its words in turn, each distinct word is
-    encoded once. Broadcast the object, so that a worker remembers words from task to task.
+    Where the file shows that a text's ids are those of its words in turn, each distinct word of a
+    batch is encoded once, and plain words go straight to the file's BPE model.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -103,8 +110,10 @@ class DocumentTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._memo = arrays.Memo() if _encodes_word_by_word(json.loads(definition)) else None
-        self._divider = self._ids(_DIVIDER)
+        self._by_words = _encodes_word_by_word(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     @classmethod
     def load(
@@ -118,33 +127,33 @@ class DocumentTokenizer:
         folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
         return cls(files.read_bytes(spark, f"{folder}/{name}").decode(), end_id)
 
-    def _ids(self, text: str) -> np.ndarray:
-        # Spark gives a task one core, so the library's own threads would only compete.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4")
-
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        return pa.array([self._ids(text).tobytes() for text in texts], pa.binary())
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Encode many words in one call, unless the divider's id also turns up inside them."""
-        if len(self._divider) == 1:
-            ids = self._ids(_DIVIDER.join(["", *words, ""]))
-            dividers = np.flatnonzero(ids == self._divider[0])
-            if len(dividers) == len(words) + 1:
-                offsets = dividers - np.arange(len(dividers))
-                return arrays.as_binaries(np.delete(ids, dividers), offsets)
-        return self._encode_each(words)
+    def _encode_pre_tokens(self, pieces: pa.Array) -> pa.Array:
+        """Encode lines of 256 pre-tokens, and cut the ids after each one that ends a word."""
+        model = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+        lines = pa.ListArray.from_arrays([*range(0, len(pieces), 256), len(pieces)], pieces)
+        ids = arrays.flat_bytes(_encode_each(model, pc.binary_join(lines, " ")))[0].view("<u4")
+        return arrays.as_binaries(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = arrays.to_numpy(pc.match_substring_regex(words, _PLAIN_WORD))
+        plain = pc.utf8_lower(words.filter(is_plain))
+        for mark in ".,":
+            plain = pc.replace_substring(plain, mark, f" {mark}")
+        plain_ids = arrays.translate_parts(*arrays.split_words(plain), self._encode_pre_tokens)
+        other_ids = _encode_each(self._tokenizer, words.filter(~is_plain))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain_ids, other_ids]).take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets."""
-        if self._memo is None:
-            data, offsets = arrays.flat_bytes(self._encode_each(texts.to_pylist()))
+        if self._by_words:
+            words, first_words = arrays.split_words(texts.cast(pa.string()))
+            packed = arrays.translate_parts(words, first_words, self._encode_words)
         else:
-            words, first_words = arrays.split_words(texts)
-            data, offsets = arrays.flat_bytes(self._memo.apply(self._encode_words, words))
-            offsets = offsets[first_words]
+            packed = _encode_each(self._tokenizer, texts)
+        data, offsets = arrays.flat_bytes(packed)
         ids = np.insert(data.view("<u4"), offsets[1:] // 4, self._end_id)
         return ids, offsets // 4 + np.arange(len(offsets))
 

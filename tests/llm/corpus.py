@@ -7,7 +7,7 @@ import re
 
 import pyarrow as pa
 
-from sessionflow.llm.documents import texts
+from sessionflow.llm.corpus import as_corpus
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYLLABLES = ["ka", "lo", "mi", "ne", "su", "tra", "é", "ön", "zu", "pe", "ri", "do"]
@@ -58,7 +58,7 @@ def table(spark, rows, partitions: int = 3):
 
 def in_order(docs) -> list[tuple[int | None, str]]:
     """The distinct documents in corpus order."""
-    ordered = sorted(texts(docs).collect(), key=lambda row: (row["rank"], row["key"]))
+    ordered = sorted(as_corpus(docs).collect(), key=lambda row: (row["rank"], row["key"]))
     return list(dict.fromkeys((row.doc_id, row.text) for row in ordered))
 
 

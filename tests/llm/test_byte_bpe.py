@@ -33,9 +33,9 @@ def library_encoding(name):
 
 def test_queue_gives_ranks_in_order_across_all_levels():
     queue, ranks = RankQueue(300_000), [4096, 63, 299_999, 0, 64, 4095, 63]
-    for position, rank in enumerate(ranks):
-        queue.push(rank, [position])
-    popped = [queue.pop() for _ in range(6)]
+    queue.push(np.array(ranks[:3]), np.arange(3))
+    queue.push(np.array(ranks[3:]), np.arange(3, 7))
+    popped = [(rank, positions.tolist()) for rank, positions in (queue.pop() for _ in range(6))]
     assert popped == [(0, [3]), (63, [1, 6]), (64, [4]), (4095, [5]), (4096, [0]), (299_999, [2])]
     assert not queue.buckets
 
@@ -53,7 +53,17 @@ def test_merging_matches_rescanning_even_if_longer_tokens_rank_lower(tokens, tex
     ]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    assert ByteBpe(ranks).merge(text.encode()) == [ranks[part] for part in parts]
+    expected = np.array([ranks[part] for part in parts], "<u4").tobytes()
+    assert ByteBpe(ranks).merge(pa.array([text, "b", text])).to_pylist()[::2] == [expected] * 2
+
+
+def test_cutting_at_spaces_changes_no_id(spark):
+    name, draw = "byte_bpe_50k.tiktoken", random.Random(1)
+    bpe = ByteBpe.load(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = ["".join(draw.choices("as'   \n\xa0é1.\x1c", k=n % 12)) for n in range(5000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in bpe.encode(pa.array(texts)).to_pylist()]
+    assert found == list(map(library_encoding(name).encode_ordinary, texts))
+    assert bpe.encode(pa.array(["", ""])).to_pylist() == [b"", b""]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])

@@ -4,9 +4,9 @@ from itertools import combinations
 
 import pytest
 
+from sessionflow.llm import jaccard_join
 from sessionflow.llm.jaccard_join import (
     Similarity,
-    _Join,
     drop_near_duplicates,
     similar_pairs,
     similarity_groups,
@@ -85,14 +85,14 @@ def test_pair_right_on_the_threshold_links_and_one_row_stays(spark):
 
 
 def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    words, compared, links = prose(1, 200).split(), [], _Join.links
+    words, compared, links = prose(1, 200).split(), [], jaccard_join._links
     rows = [(n, " ".join([*words[: n % 200], f"x{n}", *words[n % 200 :]])) for n in range(600)]
 
-    def counting(join, candidates):
+    def counting(candidates, *tables):
         compared.append(candidates.count())
-        return links(join, candidates)
+        return links(candidates, *tables)
 
-    monkeypatch.setattr(_Join, "links", counting)
+    monkeypatch.setattr(jaccard_join, "_links", counting)
     assert {row.component_id for row in similarity_groups(table(spark, rows)).collect()} == {0}
     assert compared[0] < 10 * len(rows)
 

@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sessionflow.llm.suffix_array import (
+from sessionflow.llm.suffix_dedup import (
     MergedWindows,
     common_prefixes,
     first_windows,
+    remove_repeated_strings,
     suffix_array,
 )
-from sessionflow.llm.suffix_dedup import remove_repeated_strings
 from tests.llm.corpus import ODD_ROWS, bag, in_order, prose, table
 
 few_bytes = st.lists(st.sampled_from([0, 1, 97, 255]), max_size=150).map(bytes)

@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from sessionflow.llm.arrays import Memo
 from sessionflow.llm.training_tokens import (
     MIN_PAIR_COUNT,
     DocumentTokenizer,
@@ -40,16 +39,11 @@ def test_tokenizer_that_keeps_spaces_sees_whole_texts():
     assert ids.tolist() == [*Tokenizer.from_str(definition).encode("to be  or\nnot to be").ids, 7]
 
 
-def test_full_memo_still_answers_and_keeps_what_it_has():
-    memo, asked = Memo(capacity=2), []
-
-    def shout(words):
-        asked.extend(words)
-        return pa.array([word.upper().encode() for word in words])
-
-    for words in ("aba", "cdb", "ac"):
-        assert b"".join(memo.apply(shout, pa.array(words)).to_pylist()) == words.upper().encode()
-    assert asked == list("abcdc")
+def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(tokenizer, library_ids):
+    signs = [chr(code) for code in range(33, 384)]
+    words = [f"{sign}x{sign}{mark}" for sign in signs for mark in ("", ".", ",", ".,")]
+    text = " ".join([*signs, *words, "<|ENDOFTEXT|>", "a<|endoftext|>."])
+    assert tokenizer.encode(pa.array([text]))[0].tolist() == library_ids(text)
 
 
 @settings(deadline=None)
