@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.jobs.analysis import analyze
 from sessionflow.jobs.charts import chart_tables
-from sessionflow.jobs.preprocess import preprocess
+from sessionflow.jobs.preprocess import collect_and_preprocess, preprocess
 from sessionflow.jobs.report import report
 from sessionflow.jobs.train import train
 from sessionflow.models.predictor import Predictor
@@ -42,6 +42,7 @@ _PATHS = {
     "domain-map": "the list of domains and their categories",
     "visits": "folder in which Parquet files of raw visits arrive",
     "ram-log": "folder in which Parquet files of memory samples arrive",
+    "history": "folder for the imported history files",
     "readings": "folder in which Parquet files of raw memory readings arrive",
 }
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -61,6 +62,24 @@ def _preprocess(spark: SparkSession, args: Namespace) -> None:
     preprocess(spark, args.input, args.output, args.settings)
 
 
+@_command(
+    "collect", "exports", "user-settings", "readings", "domain-map", "history", "ram-log", "output"
+)
+def _collect(spark: SparkSession, args: Namespace) -> None:
+    """Import browser exports, append new readings to the memory log, and preprocess both."""
+    collect_and_preprocess(
+        spark,
+        export_dir=args.exports,
+        user_settings_path=args.user_settings,
+        reading_dir=args.readings,
+        domain_map_path=args.domain_map,
+        history_dir=args.history,
+        log_dir=args.ram_log,
+        output_dir=args.output,
+        settings=args.settings,
+    )
+
+
 @_command("train", "input", "output", "models")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Preprocess, fit and save both models, and advise every user."""

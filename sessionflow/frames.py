@@ -14,11 +14,6 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_BYTES = 8 * 1024**2
 
 
-def aggregate(rows: DataFrame, by: Sequence[str | Column], **measures: str) -> DataFrame:
-    """Group ``rows`` and compute one column for each ``name="SQL aggregate"``."""
-    return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-
-
 def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of all that ``rows`` reads; huge where it has none."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -30,26 +25,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if input_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
-def splittable(aggregated: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its own key, which may be hot on the other side.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    """
-    return aggregated.hint("rebalance")
-
-
-def as_lookup(table: DataFrame, key: str) -> DataFrame:
-    """A table for the right side of a left join on ``key``, broadcast if its source is small.
-
-    Spark can tell that the key is unique, and so skips the join in any branch of a plan that does
-    not use the table's columns.
-    """
-    values = {name: f"min({name})" for name in table.columns if name != key}
-    if input_bytes(table) > MAX_BROADCAST_BYTES:
-        return splittable(aggregate(table, [key], **values))
-    return F.broadcast(aggregate(table.coalesce(1), [key], **values))
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A table of a few rows, such as the figures of a fitted model."""
     struct = StructType.fromDDL(schema)
@@ -58,11 +33,6 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
-def single_row(spark: SparkSession) -> DataFrame:
-    """One row without columns."""
-    return spark.range(0, 1, 1, 1).drop("id")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage for a block of repeated passes."""
@@ -74,5 +44,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def quoted(name: str) -> str:
-    """A column name made safe for SQL text, whatever characters it holds."""
+    """A column name made safe to select by, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -17,12 +17,12 @@ WALL_CLOCK_PATTERN = rf"^{_DATE} \d\d:\d\d:\d\d\z"
 _ISO_PATTERN = rf"^{_DATE}(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?)?{_UTC_OFFSET}?)?\z"
 
 # No time is earlier, so cutting off the fraction of a span from here always goes downwards.
-FIRST_TIME = "TIMESTAMP_NTZ '0001-01-01'"
-_UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+FIRST_TIME = "0001-01-01"
+_UNIX_EPOCH = "1970-01-01"
 # Browsers count their visit times in microseconds from this moment, in UTC.
-_BROWSER_EPOCH = "TIMESTAMP_NTZ '1601-01-01'"
+_BROWSER_EPOCH = "1601-01-01"
 # From here on, an instant could leave the four-digit years in some time zone.
-_END_OF_INSTANTS = "TIMESTAMP_NTZ '9999-01-01'"
+_END_OF_INSTANTS = "9999-01-01"
 
 
 def parse_wall_clock(text: Column) -> Column:
@@ -37,13 +37,14 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def wall_epoch(ts: Column) -> Column:
     """Seconds since 1970 when the wall-clock time is read as UTC."""
-    return seconds_between(F.expr(_UNIX_EPOCH), ts)
+    return seconds_between(F.lit(_UNIX_EPOCH).cast("timestamp_ntz"), ts)
 
 
 def floor_time(ts: Column, seconds: int) -> Column:
     """The start of the second (1), minute (60) or hour (3600) that holds ``ts``."""
-    elapsed = (ts - F.expr(FIRST_TIME)).cast("bigint")
-    return F.timestamp_add("SECOND", elapsed - elapsed % seconds, F.expr(FIRST_TIME))
+    origin = F.lit(FIRST_TIME).cast("timestamp_ntz")
+    elapsed = (ts - origin).cast("bigint")
+    return F.timestamp_add("SECOND", elapsed - elapsed % seconds, origin)
 
 
 def day_name(weekday: Column) -> Column:
@@ -67,14 +68,14 @@ def epoch_to_utc(seconds: Column) -> Column:
     """Seconds since 1970 as a UTC time, to the nearest microsecond; null for NaN and the absurd."""
     whole = F.floor(seconds)
     micros = whole * 1_000_000 + F.rint((seconds - whole) * 1e6).cast("long")
-    utc = F.timestamp_add("MICROSECOND", micros, F.expr(_UNIX_EPOCH))
+    utc = F.timestamp_add("MICROSECOND", micros, F.lit(_UNIX_EPOCH).cast("timestamp_ntz"))
     return F.when(F.abs(seconds) < 1e12, utc)
 
 
 def utc_to_local(utc: Column, zone: Column) -> Column:
     """The wall-clock time in ``zone``; null for instants outside the years 1970 to 9998."""
-    in_range = (utc >= F.expr(_UNIX_EPOCH)) & (utc < F.expr(_END_OF_INSTANTS))
-    return F.when(in_range, F.convert_timezone(F.lit("UTC"), zone, utc))
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (_UNIX_EPOCH, _END_OF_INSTANTS))
+    return F.when((utc >= start) & (utc < end), F.convert_timezone(F.lit("UTC"), zone, utc))
 
 
 def browser_time_to_local(micros: Column, zone: Column) -> Column:
@@ -84,5 +85,6 @@ def browser_time_to_local(micros: Column, zone: Column) -> Column:
     1601-01-01 00:00:00. Negative values, and instants after the year 9998, give null.
     """
     whole = F.when(micros >= 0, micros - micros % 1_000_000)
-    utc = F.timestamp_add("MICROSECOND", whole, F.expr(_BROWSER_EPOCH))
-    return F.when(utc < F.expr(_UNIX_EPOCH), utc).otherwise(utc_to_local(utc, zone))
+    utc = F.timestamp_add("MICROSECOND", whole, F.lit(_BROWSER_EPOCH).cast("timestamp_ntz"))
+    is_early = utc < F.lit(_UNIX_EPOCH).cast("timestamp_ntz")
+    return F.when(is_early, utc).otherwise(utc_to_local(utc, zone))

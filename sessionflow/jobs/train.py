@@ -79,7 +79,7 @@ def save_predictor(trained: Training, models: ResultWriter) -> None:
 def save_evaluation(trained: Training, results: ResultWriter, models: ResultWriter) -> DataFrame:
     """Write the test scores, and write and return the windows with their test predictions."""
     windows = results.save("training_windows", trained.heldout_predictions())
-    tested = windows.where("split = 'test'")
+    tested = windows.where(F.col("split") == "test")
     confusion = evaluation.confusion_matrix(tested, trained.predictor.categories)
     confusion = results.save("confusion_matrix", confusion)
     scores = {

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.functions.numbers import NOISE
-from sessionflow.models.clusters import fit_clusters
 from sessionflow.models.kmeans import fit_block, nearest
 from sessionflow.models.points import SESSION_IDENTITY, as_matrix
 from sessionflow.models.scaling import feature_matrix, present_features
-from sessionflow.scratch import materialize
 from sessionflow.settings import ClusterSettings
 
 _SCHEMA = "user_id bigint, session_id bigint, cluster_id int, distance double"
@@ -24,39 +20,33 @@ _COLUMNS = ["user_id", "session_id", "cluster_id", "distance"]
 
 
 def per_user_clusters(
-    sessions: DataFrame,
-    settings: ClusterSettings = ClusterSettings(),
-    max_task_sessions: int = 100_000,
+    sessions: DataFrame, settings: ClusterSettings = ClusterSettings()
 ) -> DataFrame:
     """Each session's cluster among its own user's sessions, and the distance to its mean.
 
-    Sessions lie at least a gap apart, so nearly every user's fit in one task, however many visits
-    they hold. A user with over ``max_task_sessions``, which at the default gap takes years of
-    nonstop use, gets the distributed fit instead.
+    Every user is fitted in the same way, on all their sessions, inside a task. Sessions lie at
+    least a gap apart, so the calendar bounds them however many visits a user has: at the default
+    gap they are at most 96 a day, or under 4 MB of features a year.
     """
     features = present_features(sessions, settings.features)
-    matrix = materialize(feature_matrix(sessions, SESSION_IDENTITY, features))
-    sizes = aggregate(matrix, ["user_id"], sessions="count(*)")
-    large = [row.user_id for row in sizes.where(f"sessions > {max_task_sessions}").collect()]
 
     def fit_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_users(batches):
-            users = np.split(as_matrix(table, features), _user_starts(table)[1:])
-            labels, distances = zip(*(_fit_user(user, settings) for user in users))
+            cuts = _user_starts(table)[1:]
+            points, draws = as_matrix(table, features), table["draw"].to_numpy()
+            users = zip(np.split(points, cuts), np.split(draws, cuts))
+            labels, distances = zip(*(_fit_user(*user, settings) for user in users))
             fitted = np.concatenate(labels).astype(np.int32), np.concatenate(distances)
             yield from pa.table([*table.select(_COLUMNS[:2]), *fitted], _COLUMNS).to_batches()
 
     tasks = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    results = [
-        matrix.where(~F.col("user_id").isin(large))
+    return (
+        feature_matrix(sessions, SESSION_IDENTITY, features)
+        .withColumn("draw", F.xxhash64(F.lit(settings.seed), *SESSION_IDENTITY))
         .repartition(tasks, "user_id")
         .sortWithinPartitions(*SESSION_IDENTITY)
         .mapInArrow(fit_each, _SCHEMA)
-    ]
-    for user_id in large:
-        own = matrix.where(F.col("user_id") == user_id)
-        results.append(fit_clusters(own, settings).assign(own, to_means=True).select(_COLUMNS))
-    return reduce(DataFrame.union, results)
+    )
 
 
 def _user_starts(table: pa.Table) -> np.ndarray:
@@ -76,11 +66,13 @@ def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _fit_user(features: np.ndarray, settings: ClusterSettings) -> tuple[np.ndarray, np.ndarray]:
+def _fit_user(
+    features: np.ndarray, draws: np.ndarray, settings: ClusterSettings
+) -> tuple[np.ndarray, np.ndarray]:
     """Cluster ids, by size and then by first session, and distances to the clusters' means."""
     mean, deviation = features.mean(axis=0), features.std(axis=0)
     scores = (features - mean) / np.where(deviation > NOISE * np.abs(mean), deviation, np.inf)
-    runs = fit_block(scores, np.ones(len(scores)), settings.clusters, settings)
+    runs = fit_block(scores, draws, settings.clusters, settings)
     labels, costs = nearest(runs, scores)
     wcss = costs.sum(axis=1)
     labels = labels[np.argmax(wcss <= wcss.min() * (1 + NOISE) + NOISE)]

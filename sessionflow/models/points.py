@@ -19,8 +19,6 @@ from sessionflow.settings import ClusterSettings
 
 SESSION_IDENTITY = ("user_id", "session_id")
 
-# Starting values are chosen on about this many points. Results are then computed from all.
-_CORESET_SIZE = 8192
 _MIN_POINTS_PER_TASK = 4096
 
 
@@ -29,9 +27,22 @@ def as_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.nd
     return np.column_stack([table.column(name).to_numpy() for name in columns])
 
 
+def waiting_times(draws: np.ndarray, races: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Repeatable exponential times for points, by their hashed ``draws``, in numbered ``races``.
+
+    The point with the least time wins a race, and does so with a chance in proportion to its
+    weight. That is a weighted draw from all points which does not depend on where they lie.
+    """
+    mixed = draws.view(np.uint64) + races.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(factor)
+    times = -np.log(((mixed >> np.uint64(12)) + 0.5) / 2.0**52)
+    return np.divide(times, weights, out=np.full(times.shape, np.inf), where=weights > 0)
+
+
 @dataclass(frozen=True)
 class Points:
-    """The z-scores of sessions. Use ``standardized_points`` to get them."""
+    """The z-scores of sessions, each with a hashed ``draw``. See ``standardized_points``."""
 
     rows: DataFrame
     scaling: Scaling
@@ -62,42 +73,28 @@ class Points:
         flat = sum_over_partitions(self.rows, self.partitions, partial, size)
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
 
-    def propose(
-        self,
-        sizes: Sequence[int],
-        choose: Callable[[np.ndarray, np.ndarray, int], np.ndarray],
-        seed: int,
+    def winners(
+        self, race: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
     ) -> dict[int, np.ndarray]:
-        """Starting values: ``choose(coreset, weights, size)`` for each size, each in a task.
+        """One pass over all points: the point with the least finite time in each of some races.
 
-        The coreset is a weighted sample in which far points are the more likely the farther out
-        they lie, so that no outlier that matters is missed (Bachem, Lucic and Krause, 2018,
-        "Scalable k-Means Clustering via Lightweight Coresets"). It is drawn by hash, and so does
-        not depend on the partitioning. Each result comes back as a matrix of points.
+        ``race(block, draws)`` returns the numbers of the races, and the best row and time of each.
         """
         columns = self.scaling.columns
-        varying = max(1, np.count_nonzero(self.scaling.deviations))
-        remoteness = f"{self.scaling.squared_distance([0.0] * self.dimensions)} / {varying}"
-        rate = _CORESET_SIZE / len(self)
-        chance = f"least(1D, {rate}D * (1 + {remoteness}) / 2)" if rate < 1 else "1D"
-        coreset = self.rows.selectExpr(
-            *columns,
-            f"shiftrightunsigned(xxhash64({seed}, {', '.join(self.identity)}), 11) AS draw",
-            f"{chance} AS chance",
-        ).where("draw < chance * pow(2, 53)")
-
-        def run(key: tuple, table: pa.Table) -> pa.Table:
-            table, size = table.sort_by("draw"), key[0].as_py()
-            chosen = choose(as_matrix(table, columns), 1 / table["chance"].to_numpy(), size)
-            return pa.table({"size": pa.array([size], pa.int32()), "chosen": [chosen.ravel()]})
-
-        proposals = (
-            coreset.withColumn("size", F.explode(F.lit(list(sizes))))
-            .repartitionById(len(sizes), "size")
-            .groupBy("size")
-            .applyInArrow(run, "size int, chosen array<double>")
+
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                block = as_matrix(batch, columns)
+                races, rows, times = race(block, batch["draw"].to_numpy())
+                yield pa.record_batch({"race": races, "time": times, "point": list(block[rows])})
+
+        best = (
+            self.rows.mapInArrow(enter, "race long, time double, point array<double>")
+            .where(F.col("time") < math.inf)
+            .groupBy("race")
+            .agg(F.min(F.struct("time", "point"))["point"])
         )
-        return {size: np.reshape(flat, (-1, self.dimensions)) for size, flat in proposals.collect()}
+        return {number: np.array(point) for number, point in sorted(best.collect())}
 
 
 @contextmanager
@@ -108,7 +105,8 @@ def standardized_points(
 ) -> Iterator[Points]:
     """Standardize ``sessions``, which are read twice, and keep the result for the block."""
     scaling = Scaling.fit(sessions, settings.features)
-    rows = scaling.apply(sessions).select(*identity, *scaling.columns)
+    draw = F.xxhash64(F.lit(settings.seed), *identity).alias("draw")
+    rows = scaling.apply(sessions).select(*identity, *scaling.columns, draw)
     partitions = rows.rdd.getNumPartitions()
     # Points take little space but much arithmetic, so even a small table is worth spreading.
     cores = sessions.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.numbers import NOISE
@@ -20,9 +20,9 @@ def present_features(sessions: DataFrame, features: Sequence[str]) -> list[str]:
     return present
 
 
-def zero_filled(feature: str) -> str:
-    """SQL for a feature as the models see it: a session without memory data counts as 0 MB."""
-    return f"coalesce(double({feature}), 0D)"
+def zero_filled(feature: str) -> Column:
+    """A feature as the models see it: a session without memory data counts as 0 MB."""
+    return F.coalesce(F.col(feature).cast("double"), F.lit(0.0))
 
 
 def feature_matrix(
@@ -30,7 +30,7 @@ def feature_matrix(
 ) -> DataFrame:
     """The ``identity`` columns and the features as doubles without nulls."""
     present = present_features(sessions, features)
-    return sessions.selectExpr(*identity, *(f"{zero_filled(name)} AS {name}" for name in present))
+    return sessions.select(*identity, *(zero_filled(name).alias(name) for name in present))
 
 
 @dataclass(frozen=True)
@@ -49,13 +49,11 @@ class Scaling:
     def fit(cls, sessions: DataFrame, features: Sequence[str] = CLUSTER_FEATURES) -> Scaling:
         """Measure the features over all ``sessions``, in one aggregation."""
         present = present_features(sessions, features)
-
-        def each(statistic: str) -> str:
-            values = (f"coalesce({statistic}({zero_filled(name)}), 0)" for name in present)
-            return f"array({', '.join(values)})"
-
-        means, spreads, count = sessions.selectExpr(
-            each("avg"), each("stddev_pop"), "count(*)"
+        values = list(map(zero_filled, present))
+        means, spreads, count = sessions.agg(
+            F.array([F.zeroifnull(F.avg(value)) for value in values]),
+            F.array([F.zeroifnull(F.stddev_pop(value)) for value in values]),
+            F.count("*"),
         ).first()
         deviations = [s if s > NOISE * abs(mean) else 0.0 for mean, s in zip(means, spreads)]
         return cls(present, means, deviations, count)
@@ -68,12 +66,13 @@ class Scaling:
     def apply(self, sessions: DataFrame) -> DataFrame:
         """Add the z-score columns. A feature that was constant scores 0."""
         scores = (
-            f"({zero_filled(name)} - {mean}D) / {deviation}D" if deviation else "0D"
+            (zero_filled(name) - mean) / deviation if deviation else F.lit(0.0)
             for name, mean, deviation in zip(self.features, self.means, self.deviations)
         )
-        return sessions.withColumns(dict(zip(self.columns, map(F.expr, scores))))
+        return sessions.withColumns(dict(zip(self.columns, scores)))
 
-    def squared_distance(self, point: Sequence[float]) -> str:
-        """SQL for the squared Euclidean distance from a row's z-scores to ``point``."""
-        terms = (f"pow({column} - {value}D, 2)" for column, value in zip(self.columns, point))
-        return f"({' + '.join(terms)})"
+    def squared_distances(self, points: Sequence[Sequence[float]]) -> Column:
+        """An array of the squared Euclidean distances from a row's z-scores to the ``points``."""
+        scores = list(map(F.col, self.columns))
+        squares = [sum((z - float(x)) ** 2 for z, x in zip(scores, point)) for point in points]
+        return F.array(*squares).cast("array<double>")

@@ -12,9 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.operators.activity import peak_hours
-from sessionflow.settings import PER_USER, AdviceSettings
+from sessionflow.settings import AdviceSettings
 
 # The names under which the domain map must list the categories that the rules look for.
 SOCIAL = "Social Media"
@@ -29,76 +28,70 @@ SESSION_INPUTS = (
     "mean_used_mb",
     "peak_used_mb",
 )
+BALANCED_RULE_NO = 10
 
 
-def topic_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
-    """From sessions' starts and main categories: late social sessions, and two shares."""
-    late = f"hour(session_start) >= {settings.late_hour} AND primary_category = '{SOCIAL}'"
-    return aggregate(
-        sessions,
-        PER_USER,
-        session_count="count(*)",
-        late_sessions=f"count_if({late})",
-        learning_share=f"count_if(primary_category = '{LEARNING}') / count(*)",
-        media_share=f"count_if(primary_category = '{ENTERTAINMENT}') / count(*)",
-    )
-
-
-def switch_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
-    """From sessions' category switches: the number and share of fragmented sessions."""
-    return aggregate(
-        sessions,
-        PER_USER,
-        session_count="count(*)",
-        fragmented_sessions=f"count_if(category_switches >= {settings.fragmented_switches})",
-    ).withColumn("fragmented_share", F.expr("fragmented_sessions / session_count"))
-
-
-def memory_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
-    """From sessions' memory statistics: the average use, and the sessions with unusual peaks.
+def session_signals(sessions: DataFrame, settings: AdviceSettings = AdviceSettings()) -> DataFrame:
+    """All figures that follow from those ``SESSION_INPUTS`` that the sessions have.
 
     The exact quantile is safe: sessions lie a gap apart, so a user has under a hundred a day.
     """
-    own_sessions = Window.partitionBy("user_id")
-    usual = F.percentile("peak_used_mb", settings.spike_quantile).over(own_sessions)
-    return aggregate(
-        sessions.withColumn("threshold_mb", F.greatest(usual, F.lit(settings.spike_floor_mb))),
-        PER_USER,
-        session_count="count(*)",
-        threshold_mb="max(threshold_mb)",
-        spike_sessions="count_if(peak_used_mb >= threshold_mb)",
-        average_mb="avg(mean_used_mb)",
-    )
+    total = F.count("*")
+    signals = [total.alias("session_count")]
+    if "primary_category" in sessions.columns:
+        topic, is_late = F.col("primary_category"), F.hour("session_start") >= settings.late_hour
+        signals += [
+            F.count_if(is_late & (topic == SOCIAL)).alias("late_sessions"),
+            (F.count_if(topic == LEARNING) / total).alias("learning_share"),
+            (F.count_if(topic == ENTERTAINMENT) / total).alias("media_share"),
+        ]
+    if "category_switches" in sessions.columns:
+        jumpy = F.count_if(F.col("category_switches") >= settings.fragmented_switches)
+        signals += [jumpy.alias("fragmented_sessions"), (jumpy / total).alias("fragmented_share")]
+    if "peak_used_mb" in sessions.columns:
+        peak, floor = F.col("peak_used_mb"), F.lit(settings.spike_floor_mb)
+        usual = F.percentile(peak, settings.spike_quantile).over(Window.partitionBy("user_id"))
+        sessions = sessions.withColumn("threshold_mb", F.greatest(usual, floor))
+        signals += [
+            F.count_if(peak >= F.col("threshold_mb")).alias("spike_sessions"),
+            F.max("threshold_mb").alias("threshold_mb"),
+            F.avg("mean_used_mb").alias("average_mb"),
+        ]
+    return sessions.groupBy("user_id").agg(*signals)
 
 
 def category_signals(
     category_stats: DataFrame, settings: AdviceSettings = AdviceSettings()
 ) -> DataFrame:
     """From memory statistics by category: the heavy categories, highest peak first."""
-    heavy = aggregate(
-        category_stats.where(f"peak_used_mb >= {settings.heavy_category_mb}"),
-        PER_USER,
-        heavy_categories="sort_array(collect_list(struct(-peak_used_mb, category))).category",
-        top_peak_mb="max(peak_used_mb)",
+    peak = F.col("peak_used_mb")
+    by_peak = F.sort_array(F.collect_list(F.struct(-peak, "category")))
+    return (
+        category_stats.where(peak >= settings.heavy_category_mb)
+        .groupBy("user_id")
+        .agg(by_peak["category"].alias("heavy_categories"), F.max(peak).alias("top_peak_mb"))
+        .withColumn("top_category", F.col("heavy_categories")[0])
     )
-    return heavy.withColumn("top_category", F.expr("heavy_categories[0]"))
 
 
 def hour_signals(visits: DataFrame) -> DataFrame:
     """From visits: the busiest hour of the day, and its visits per active date."""
     busiest = peak_hours(visits, limit=1)
-    return busiest.selectExpr("user_id", "visit_hour AS peak_hour", "mean_visits")
+    return busiest.select("user_id", F.col("visit_hour").alias("peak_hour"), "mean_visits")
 
 
 def domain_signals(visits: DataFrame) -> DataFrame:
     """From visits: the most visited domain, and its share of the visits that have a domain."""
-    counts = aggregate(visits, ["user_id", "domain"], visits="count(domain)").where("visits > 0")
-    return aggregate(
-        counts,
-        PER_USER,
-        domain="min(struct(-visits, domain)).domain",
-        event_count="max(visits)",
-        visit_share="max(visits) / sum(visits)",
+    return (
+        visits.groupBy("user_id", "domain")
+        .agg(F.count("domain").alias("visits"))
+        .where(F.col("visits") > 0)
+        .groupBy("user_id")
+        .agg(
+            F.min(F.struct(-F.col("visits"), "domain"))["domain"].alias("domain"),
+            F.max("visits").alias("event_count"),
+            (F.max("visits") / F.sum("visits")).alias("visit_share"),
+        )
     )
 
 
@@ -107,20 +100,22 @@ class Rule:
     """One piece of advice and when to give it.
 
     Attributes:
-        condition: SQL over a user's signals. It is also shown as the advice's ``metric``.
+        condition: Whether a user's signals call for the advice.
+        metric: The condition as it is shown to the user.
         figures: The signals that a report of this rule alone shows.
         observed: The one signal that matters most.
-        evidence: SQL for a sentence that states that signal.
+        evidence: A sentence that states that signal.
     """
 
     number: int
     severity: str
     title: str
     rationale: str
-    condition: str
+    condition: Column
+    metric: str
     figures: tuple[str, ...]
-    observed: str
-    evidence: str
+    observed: Column
+    evidence: Column
 
     def flagged_users(self, signals: DataFrame) -> DataFrame:
         """The users for whom the rule fires, with its figures and severity."""
@@ -132,18 +127,14 @@ class Rule:
         return F.struct(
             F.lit(self.number).alias("rule_no"),
             F.lit(self.severity).alias("severity"),
-            F.expr(f"double({self.observed}) AS observed"),
+            self.observed.cast("double").alias("observed"),
             F.lit(self.title).alias("title"),
             F.lit(self.rationale).alias("rationale"),
-            F.expr(f"{self.evidence} AS evidence"),
-            F.lit(self.condition).alias("metric"),
+            self.evidence.alias("evidence"),
+            F.lit(self.metric).alias("metric"),
         )
 
 
-def _sentence(template: str, *signals: str) -> str:
-    return f"format_string('{template}', {', '.join(signals)})"
-
-
 def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
     """The rules by name, in the order in which their advice is listed."""
     return {
@@ -152,10 +143,11 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="medium",
             title="Put the feeds away before bed",
             rationale="A social media session that begins late in the evening eats into sleep.",
-            condition="late_sessions > 0",
+            condition=F.col("late_sessions") > 0,
+            metric="late_sessions > 0",
             figures=("late_sessions", "session_count"),
-            observed="late_sessions",
-            evidence=_sentence(
+            observed=F.col("late_sessions"),
+            evidence=F.format_string(
                 f"Mostly social, and begun at {settings.late_hour}:00 or later: %d of %d sessions.",
                 "late_sessions",
                 "session_count",
@@ -166,14 +158,15 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="high",
             title="Leave fewer demanding sites open",
             rationale="Tabs of the categories with the highest peaks free the most memory.",
-            condition=f"top_peak_mb >= {settings.heavy_category_mb}",
+            condition=F.col("top_peak_mb") >= settings.heavy_category_mb,
+            metric=f"top_peak_mb >= {settings.heavy_category_mb}",
             figures=("heavy_categories", "top_category", "top_peak_mb"),
-            observed="top_peak_mb",
-            evidence=_sentence(
+            observed=F.col("top_peak_mb"),
+            evidence=F.format_string(
                 "Memory use reached %.2f MB during %s. Over the limit: %s.",
                 "top_peak_mb",
                 "top_category",
-                "array_join(heavy_categories, '; ')",
+                F.array_join("heavy_categories", "; "),
             ),
         ),
         "ram_spikes": Rule(
@@ -181,10 +174,11 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="medium",
             title="Find out what your heaviest sessions had open",
             rationale="A few sessions need much more memory than is usual for you.",
-            condition="spike_sessions > 0",
+            condition=F.col("spike_sessions") > 0,
+            metric="spike_sessions > 0",
             figures=("threshold_mb", "spike_sessions", "session_count"),
-            observed="spike_sessions",
-            evidence=_sentence(
+            observed=F.col("spike_sessions"),
+            evidence=F.format_string(
                 "%d of %d sessions peaked at %.2f MB or more.",
                 "spike_sessions",
                 "session_count",
@@ -196,22 +190,24 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="low",
             title="Lower your everyday memory use",
             rationale="Idle tabs and extensions hold memory in every session.",
-            condition="average_mb IS NOT NULL",
+            condition=F.col("average_mb").isNotNull(),
+            metric="average_mb is known",
             figures=("average_mb",),
-            observed="average_mb",
-            evidence=_sentence("A session runs at %.2f MB on average.", "average_mb"),
+            observed=F.col("average_mb"),
+            evidence=F.format_string("A session runs at %.2f MB on average.", "average_mb"),
         ),
         "fragmentation": Rule(
             number=5,
             severity="medium",
             title="Stay with one topic for longer",
             rationale="Every jump to another kind of site costs some concentration.",
-            condition=f"fragmented_share > {settings.fragmented_share}",
+            condition=F.col("fragmented_share") > settings.fragmented_share,
+            metric=f"fragmented_share > {settings.fragmented_share}",
             figures=("fragmented_sessions", "session_count", "fragmented_share"),
-            observed="fragmented_share",
-            evidence=_sentence(
+            observed=F.col("fragmented_share"),
+            evidence=F.format_string(
                 f"%.1f%% of sessions change category {settings.fragmented_switches} times or more.",
-                "100 * fragmented_share",
+                100 * F.col("fragmented_share"),
             ),
         ),
         "late_peak": Rule(
@@ -219,10 +215,11 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="low",
             title="Move some browsing into the daytime",
             rationale="You are most active online at an hour better spent winding down.",
-            condition=f"peak_hour >= {settings.late_hour}",
+            condition=F.col("peak_hour") >= settings.late_hour,
+            metric=f"peak_hour >= {settings.late_hour}",
             figures=("peak_hour", "mean_visits"),
-            observed="peak_hour",
-            evidence=_sentence(
+            observed=F.col("peak_hour"),
+            evidence=F.format_string(
                 "The hour from %d:00 is your busiest, with %.1f visits per active day.",
                 "peak_hour",
                 "mean_visits",
@@ -233,16 +230,18 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="low",
             title="Swap the odd entertainment session for a lesson",
             rationale="Entertainment has a firm place in your browsing, and learning a small one.",
-            condition=(
+            condition=(F.col("learning_share") < settings.learning_share)
+            & (F.col("media_share") > settings.media_share),
+            metric=(
                 f"learning_share < {settings.learning_share}"
                 f" AND media_share > {settings.media_share}"
             ),
             figures=("learning_share", "media_share"),
-            observed="learning_share",
-            evidence=_sentence(
+            observed=F.col("learning_share"),
+            evidence=F.format_string(
                 "%.1f%% of sessions are mainly learning, and %.1f%% mainly entertainment.",
-                "100 * learning_share",
-                "100 * media_share",
+                100 * F.col("learning_share"),
+                100 * F.col("media_share"),
             ),
         ),
         "predicted_media": Rule(
@@ -250,10 +249,11 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="low",
             title="Decide on your next visit before habit does",
             rationale="Sessions that end like your latest one tend to go on to feeds or videos.",
-            condition=f"next_category IN ('{SOCIAL}', '{ENTERTAINMENT}')",
+            condition=F.col("next_category").isin(SOCIAL, ENTERTAINMENT),
+            metric=f"next_category IN ('{SOCIAL}', '{ENTERTAINMENT}')",
             figures=("next_category", "next_prob"),
-            observed="next_prob",
-            evidence=_sentence(
+            observed=F.col("next_prob"),
+            evidence=F.format_string(
                 "%s is the likeliest next category, with probability %.3f.",
                 "next_category",
                 "next_prob",
@@ -264,31 +264,19 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             severity="medium",
             title="Check whether one site deserves so much of your time",
             rationale="When one site takes this many visits, they are often made out of habit.",
-            condition=f"visit_share > {settings.dominant_share}",
+            condition=F.col("visit_share") > settings.dominant_share,
+            metric=f"visit_share > {settings.dominant_share}",
             figures=("domain", "event_count", "visit_share"),
-            observed="visit_share",
-            evidence=_sentence(
+            observed=F.col("visit_share"),
+            evidence=F.format_string(
                 "%.1f%% of visits go to %s.",
-                "100 * visit_share",
-                "if(domain = '', 'addresses without a host', domain)",
+                100 * F.col("visit_share"),
+                F.coalesce(F.nullif("domain", F.lit("")), F.lit("addresses without a host")),
             ),
         ),
     }
 
 
-# The advice for a user for whom no rule fires.
-BALANCED = Rule(
-    number=10,
-    severity="low",
-    title="Your browsing is balanced",
-    rationale="Nothing in this period calls for a change.",
-    condition="baseline",
-    figures=(),
-    observed="NULL",
-    evidence=_sentence("No rule fired on any of your %d sessions.", "session_count"),
-)
-
-
 def recommendations(
     visits: DataFrame,
     session_features: DataFrame,
@@ -302,9 +290,7 @@ def recommendations(
     """
     rules = rulebook(settings)
     signals = [
-        topic_signals(session_features, settings),
-        switch_signals(session_features, settings).drop("session_count"),
-        memory_signals(session_features, settings).drop("session_count"),
+        session_signals(session_features, settings),
         category_signals(category_stats, settings),
         hour_signals(visits),
         domain_signals(visits),
@@ -315,15 +301,26 @@ def recommendations(
         signals.append(forecasts.select("user_id", "next_category", "next_prob"))
     users = reduce(lambda left, right: left.join(right, "user_id", "left"), signals)
 
-    candidates = (F.when(F.expr(rule.condition), rule.advice()) for rule in rules.values())
-    listed = F.when(F.size("fired") > 0, F.col("fired")).otherwise(F.array(BALANCED.advice()))
+    balanced = Rule(
+        number=BALANCED_RULE_NO,
+        severity="low",
+        title="Your browsing is balanced",
+        rationale="Nothing in this period calls for a change.",
+        condition=F.size("fired") == 0,
+        metric="baseline",
+        figures=(),
+        observed=F.lit(None),
+        evidence=F.format_string("No rule fired on any of your %d sessions.", "session_count"),
+    )
+    candidates = (F.when(rule.condition, rule.advice()) for rule in rules.values())
+    listed = F.when(balanced.condition, F.array(balanced.advice())).otherwise(F.col("fired"))
     return (
         users.withColumn("fired", F.array_compact(F.array(*candidates)))
         .select("user_id", F.posexplode(listed).alias("place", "advice"))
-        .selectExpr(
+        .select(
             "user_id",
             "advice.rule_no",
-            "place + 1 AS rank_no",
+            (F.col("place") + 1).alias("rank_no"),
             "advice.severity",
             "advice.observed",
             "advice.title",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from sessionflow.frames import as_lookup
+from sessionflow import frames
 from sessionflow.functions.clock import WALL_CLOCK_PATTERN, day_name, floor_time, parse_wall_clock
 from sessionflow.functions.numbers import finite, megabytes
 from sessionflow.functions.urls import clean_url, url_domain
@@ -43,11 +43,19 @@ def categorize(rows: DataFrame, domain_map: DataFrame) -> DataFrame:
 
     An unlisted domain is 'Other', even if its parent is listed. A null domain has no category.
     """
-    listed = domain_map.selectExpr("domain AS _domain", "category AS _category")
-    category = f"if(domain IS NULL, NULL, coalesce(_category, '{UNLISTED_CATEGORY}'))"
+    # Grouping shows Spark that a domain has one category, so it skips the join in any branch of a
+    # plan that does not use the category.
+    entries = domain_map.select(F.col("domain").alias("_domain"), "category")
+    only_category = F.min("category").alias("_category")
+    if frames.input_bytes(domain_map) <= frames.MAX_BROADCAST_BYTES:
+        listed = F.broadcast(entries.coalesce(1).groupBy("_domain").agg(only_category))
+    else:
+        # Adaptive execution splits a hot domain only if both sides come straight from a shuffle.
+        listed = entries.groupBy("_domain").agg(only_category).hint("rebalance")
+    category = F.coalesce("_category", F.lit(UNLISTED_CATEGORY))
     return (
-        rows.join(as_lookup(listed, "_domain"), F.expr("domain = _domain"), "left")
-        .withColumn("category", F.expr(category))
+        rows.join(listed, F.col("domain") == F.col("_domain"), "left")
+        .withColumn("category", F.when(F.col("domain").isNotNull(), category))
         .drop("_domain", "_category")
     )
 
@@ -56,9 +64,9 @@ def with_time_features(visits: DataFrame) -> DataFrame:
     """Add the hour, the date and the weekday's name, as the wall clock showed them."""
     return visits.withColumns(
         {
-            "visit_hour": F.expr("hour(ts)"),
-            "visit_date": F.expr("date(ts)"),
-            "day_name": day_name(F.expr("weekday(ts)")),
+            "visit_hour": F.hour("ts"),
+            "visit_date": F.to_date("ts"),
+            "day_name": day_name(F.weekday("ts")),
         }
     )
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, broadcast_if_small
+from sessionflow.frames import broadcast_if_small
 from sessionflow.operators.sessions import with_session_marks
 from sessionflow.operators.timeline import with_context
 from sessionflow.scratch import materialize
@@ -24,38 +24,36 @@ def _category_pairs(visits: DataFrame, timeline: Timeline) -> DataFrame:
     for a visit that has no categorized predecessor.
     """
     needed = visits.select(*timeline.keys, "ts", "event_id", "category")
-    pairs = with_context(needed, timeline=timeline).selectExpr(
-        *timeline.keys, "previous.category AS from_category", "category AS to_category", "visit_no"
-    )
-    return aggregate(
-        pairs.where("to_category IS NOT NULL"),
-        [*timeline.keys, "from_category", "to_category"],
-        pair_count="count(*)",
-        last_visit_no="max(visit_no)",
+    return (
+        with_context(needed, timeline=timeline)
+        .where(F.col("category").isNotNull())
+        .groupBy(
+            *timeline.keys,
+            F.col("previous.category").alias("from_category"),
+            F.col("category").alias("to_category"),
+        )
+        .agg(F.count("*").alias("pair_count"), F.max("visit_no").alias("last_visit_no"))
     )
 
 
 def category_transitions(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """The probability of each next category given the current one, with zeros filled in."""
     keys = timeline.keys
-    pairs = (
+    counts = F.map_from_entries(F.collect_list(F.struct("to_category", "pair_count")))
+    return (
         _category_pairs(visits, timeline)
-        .where("from_category IS NOT NULL")
+        .where(F.col("from_category").isNotNull())
         .withColumn("targets", F.collect_set("to_category").over(Window.partitionBy(*keys)))
-    )
-    matrix_rows = aggregate(
-        pairs,
-        [*keys, "from_category"],
-        targets="first(targets)",
-        counts="map_from_entries(collect_list(struct(to_category, pair_count)))",
-        total="sum(pair_count)",
-    )
-    return matrix_rows.withColumn("to_category", F.explode("targets")).selectExpr(
-        *keys,
-        "from_category",
-        "to_category",
-        "coalesce(counts[to_category], 0) AS pair_count",
-        "coalesce(counts[to_category], 0) / total AS probability",
+        .groupBy(*keys, "from_category")
+        .agg(
+            F.first("targets").alias("targets"),
+            counts.alias("counts"),
+            F.sum("pair_count").alias("total"),
+        )
+        .withColumn("to_category", F.explode("targets"))
+        .withColumn("pair_count", F.zeroifnull(F.col("counts")[F.col("to_category")]))
+        .withColumn("probability", F.col("pair_count") / F.col("total"))
+        .drop("targets", "counts", "total")
     )
 
 
@@ -80,36 +78,43 @@ def category_flow_forecast(
         )
         .withColumn("chance", F.col("pair_count") / leaving)
     )
+    target = F.col("to_category")
+    move = F.when(F.col("from_category").isNotNull(), F.struct("from_category", "chance"))
+
+    def inflow_from(state: Column) -> Column:
+        stays = F.col("absorbs") & (state == target)
+        return F.when(stays, 1.0).otherwise(F.coalesce(F.col("chances")[state], F.lit(0.0)))
+
     # One column of the matrix per row: the chance of arriving here from each of the states.
-    columns = aggregate(
-        pairs,
-        [*keys, "to_category"],
-        states="first(states)",
-        absorbs="NOT array_contains(first(ever_left), to_category)",
-        last_visit_no="max(last_visit_no)",
-        chances="""map_from_entries(
-            collect_list(struct(from_category, chance)) FILTER (WHERE from_category IS NOT NULL)
-        )""",
-    ).withColumn(
-        "inflow",
-        F.expr("transform(states, s -> if(absorbs AND s = to_category, 1, nvl(chances[s], 0)))"),
+    columns = pairs.groupBy(*keys, target).agg(
+        F.first("states").alias("states"),
+        (~F.array_contains(F.first("ever_left"), target)).alias("absorbs"),
+        F.max("last_visit_no").alias("last_visit_no"),
+        F.map_from_entries(F.collect_list(move)).alias("chances"),
     )
-    chains = aggregate(
-        columns,
-        keys,
-        states="first(states)",
-        matrix="sort_array(collect_list(struct(to_category, inflow))).inflow",
-        current="max_by(to_category, last_visit_no)",
+    chains = (
+        columns.withColumn("inflow", F.transform("states", inflow_from))
+        .groupBy(*keys)
+        .agg(
+            F.first("states").alias("states"),
+            F.sort_array(F.collect_list(F.struct(target, "inflow")))["inflow"].alias("matrix"),
+            F.max_by(target, "last_visit_no").alias("current"),
+        )
     )
-    path = f"""aggregate(
-        sequence(1, {steps}),
-        array(transform(states, s -> double(s = current))),
-        (path, step) -> array_append(path, transform(matrix, inflow -> aggregate(
-            zip_with(inflow, element_at(path, -1), (p, q) -> p * q), 0D, (sum, p) -> sum + p))))"""
+
+    def take_step(path: Column, _step: Column) -> Column:
+        def arriving(inflow: Column) -> Column:
+            flows = F.zip_with(inflow, F.element_at(path, -1), lambda chance, share: chance * share)
+            return F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow)
+
+        return F.array_append(path, F.transform("matrix", arriving))
+
+    start = F.transform("states", lambda state: (state == F.col("current")).cast("double"))
+    path = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.array(start), take_step)
     return (
-        chains.selectExpr(*keys, "states", f"posexplode({path}) AS (step_no, shares)")
-        .selectExpr("*", "inline(arrays_zip(states, shares)) AS (category, probability)")
-        .where("step_no > 0 AND probability > 0")
+        chains.select(*keys, "states", F.posexplode(path).alias("step_no", "shares"))
+        .select("*", F.inline(F.arrays_zip("states", "shares")).alias("category", "probability"))
+        .where((F.col("step_no") > 0) & (F.col("probability") > 0))
         .drop("states", "shares")
     )
 
@@ -127,32 +132,37 @@ def domain_flow_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    needed = visits.selectExpr(*timeline.keys, "ts", "event_id", "nullif(domain, '') AS domain")
-    arrivals = with_session_marks(with_context(needed, timeline=timeline), timeline).selectExpr(
-        "if(NOT new_session AND previous.domain != domain, previous.domain, NULL) AS source",
-        "domain AS target",
-    )
+    domain, previous = F.col("domain"), F.col("previous.domain")
+    host = F.nullif(domain, F.lit("")).alias("domain")
+    context = with_context(visits.select(*timeline.keys, "ts", "event_id", host), timeline=timeline)
+    source = F.when(~F.col("new_session") & (previous != domain), previous)
     links = materialize(
-        aggregate(arrivals.where("target IS NOT NULL"), ["source", "target"], moves="count(source)")
+        with_session_marks(context, timeline)
+        .where(domain.isNotNull())
+        .groupBy(source.alias("source"), domain.alias("target"))
+        .agg(F.count_if(source.isNotNull()).alias("moves"))
     )
-    ends = links.selectExpr("stack(2, target, moves, 0L, source, 0L, moves) AS (domain, ins, outs)")
+    none = F.lit(0).cast("bigint")
+    ends = F.stack(F.lit(2), "target", "moves", none, "source", none, "moves")
+    shards = F.floor(F.count_if(F.col("outs") > 0) / _EDGES_PER_SHARD) + 1
     domains = materialize(
-        aggregate(
-            ends.where("domain IS NOT NULL"),
-            ["domain"],
-            moves_in="sum(ins)",
-            moves_out="sum(outs)",
-            shards=f"int(count_if(outs > 0) div {_EDGES_PER_SHARD}) + 1",
+        links.select(ends.alias("domain", "ins", "outs"))
+        .where(domain.isNotNull())
+        .groupBy(domain)
+        .agg(
+            F.sum("ins").alias("moves_in"),
+            F.sum("outs").alias("moves_out"),
+            shards.cast("int").alias("shards"),
         )
     )
-    edges = links.join(domains, F.expr("source = domain")).selectExpr(
+    edges = links.join(domains, F.col("source") == domain).select(
         "domain",
-        "pmod(hash(target), shards) AS shard",
+        F.pmod(F.hash("target"), "shards").alias("shard"),
         "target",
-        f"{damping}D * moves / moves_out AS chance",
+        (damping * F.col("moves") / F.col("moves_out")).alias("chance"),
     )
     weights = _expected_visits(domains.select("domain", "shards"), edges, tolerance)
-    score = F.col("weight") / weights.selectExpr("sum(weight)").scalar()
+    score = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     return domains.join(weights.select("domain", score.alias("score")), "domain").drop("shards")
 
 
@@ -166,43 +176,47 @@ def _expected_visits(domains: DataFrame, edges: DataFrame, tolerance: float) ->
     goes on from that rest. The largest rest bounds the relative error of every weight.
     """
     # An edge from each domain to itself carries its earlier terms through every step.
-    loops = domains.selectExpr("domain", "0", "domain", "0D")
+    loops = domains.select("domain", F.lit(0), "domain", F.lit(0.0))
     edges = broadcast_if_small(materialize(edges.union(loops)))
-    state = domains.selectExpr("*", "0D AS weight", "1D AS rest")
+    is_loop = F.col("domain") == F.col("target")
+    state = domains.withColumns({"weight": F.lit(0.0), "rest": F.lit(1.0)})
     terms = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     while True:
         state = state.withColumnRenamed("rest", terms[0])
         for step in range(1, len(terms)):
             kept = ["shards", "weight", *terms[:step]]
-            salted = state.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-            state = aggregate(
-                salted.join(edges, ["domain", "shard"]),
-                [F.expr("target AS domain")],
-                **{name: f"max(if(domain = target, {name}, NULL))" for name in kept},
-                **{terms[step]: f"sum(chance * {terms[step - 1]})"},
+            state = (
+                state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+                .join(edges, ["domain", "shard"])
+                .groupBy("target")
+                .agg(
+                    *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in kept),
+                    F.sum(F.col("chance") * F.col(terms[step - 1])).alias(terms[step]),
+                )
+                .withColumnRenamed("target", "domain")
             )
         series = materialize(state)
 
         mix = _least_squares_mix(series, terms)
-        rest = " + ".join(f"{share}D * {term}" for share, term in zip(mix, terms))
-        gain = " + ".join(f"{1 - share}D * {term}" for share, term in zip(mix.cumsum(), terms))
-        helps, settled = series.selectExpr(
-            f"sum(abs({rest})) <= sum(abs({terms[-1]}))", f"count_if(abs({rest}) > {tolerance}) = 0"
+        rest = sum(F.col(term) * float(share) for term, share in zip(terms, mix))
+        gain = sum(F.col(term) * float(1 - share) for term, share in zip(terms, mix.cumsum()))
+        helps, settled = series.agg(
+            F.sum(F.abs(rest)) <= F.sum(F.abs(terms[-1])), F.count_if(F.abs(rest) > tolerance) == 0
         ).first()
         if not (helps or settled):
             # The plain sum always shrinks the rest, so the cycles cannot stall.
-            rest, gain = terms[-1], " + ".join(terms[:-1])
-        state = series.selectExpr(*domains.columns, f"weight + {gain} AS weight", f"{rest} AS rest")
+            rest, gain = F.col(terms[-1]), sum(map(F.col, terms[:-1]))
+        state = series.withColumns({"weight": F.col("weight") + gain, "rest": rest}).drop(*terms)
         if settled:
             return state
 
 
 def _least_squares_mix(series: DataFrame, terms: list[str]) -> np.ndarray:
     """Shares that sum to 1 and make the mix of the ``terms`` columns as short as can be."""
-    products = series.selectExpr("*", f"posexplode(array({', '.join(terms)})) AS (place, value)")
+    products = series.select("*", F.posexplode(F.array(terms)).alias("place", "value"))
     gram = np.zeros((len(terms), len(terms)))
-    sums = {term: f"sum(value * {term})" for term in terms}
-    for place, *row in aggregate(products, ["place"], **sums).collect():
+    sums = [F.sum(F.col("value") * F.col(term)) for term in terms]
+    for place, *row in products.groupBy("place").agg(*sums).collect():
         gram[place] = row
     lengths = np.sqrt(gram.diagonal()) + 1e-100
     # The terms are close to parallel, so a little is added to keep the system solvable.

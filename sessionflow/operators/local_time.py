@@ -31,13 +31,14 @@ def with_time_zone(rows: DataFrame, user_settings: DataFrame) -> DataFrame:
     The settings grow with the users, so Spark chooses the join by their size, and adaptive
     execution splits the partition of a very active user.
     """
-    known = ", ".join(f"'{name}'" for name in _iana_zones(rows.sparkSession))
-    links = " ".join(f"WHEN time_zone = '{old}' THEN '{new}'" for old, new in _ZONE_LINKS.items())
-    zones = user_settings.selectExpr(
-        "user_id", f"CASE WHEN time_zone IN ({known}) THEN time_zone {links} END AS time_zone"
-    )
-    return rows.join(zones, "user_id", "left").selectExpr(
-        *map(quoted, rows.columns), "coalesce(time_zone, 'UTC') AS time_zone"
+    named = F.col("time_zone")
+    known = F.split(F.lit(" ".join(_iana_zones(rows.sparkSession))), " ")
+    zone = F.when(F.array_contains(known, named), named)
+    for old, new in _ZONE_LINKS.items():
+        zone = zone.when(named == old, new)
+    zones = user_settings.select("user_id", zone.alias("time_zone"))
+    return rows.join(zones, "user_id", "left").select(
+        *map(quoted, rows.columns), F.coalesce("time_zone", F.lit("UTC")).alias("time_zone")
     )
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, quoted, single_row
+from sessionflow.frames import quoted
 from sessionflow.functions.clock import seconds_between
 from sessionflow.functions.numbers import NOISE, two_decimals
 from sessionflow.operators.ranking import describe, ranked
@@ -28,6 +28,8 @@ from sessionflow.scratch import materialize
 from sessionflow.settings import OVERALL, PER_USER, Timeline
 from sessionflow.sources.schemas import RAM_FIGURES
 
+# Which sample a visit's memory figures come from.
+SAMPLE_MARKS = ("sample_id", "sample_ts")
 ACTIVITY_FEATURES = (
     "session_duration_minutes",
     "page_count",
@@ -72,12 +74,12 @@ def sessionize_with_ram(
     if max_age_seconds is not None:
         fresh = seconds_between(F.col("sample.ts"), F.col("ts")) <= max_age_seconds
         context = context.withColumn("sample", F.when(fresh, F.col("sample")))
-    return context.selectExpr(
+    return context.select(
         *map(quoted, visits.columns),
         "visit_no",
         *SESSION_MARKS,
         "sample.sample_id",
-        "sample.ts AS sample_ts",
+        F.col("sample.ts").alias("sample_ts"),
         *(f"sample.{name}" for name in figures),
     )
 
@@ -90,32 +92,32 @@ def merge_visits(
     Once this is stored, session features and memory statistics are plain aggregations.
     """
     figures = _figures(samples)
-    visits = visits.drop(*SESSION_MARKS, *SWITCH_MARKS, *figures)
+    visits = visits.drop(*SESSION_MARKS, *SWITCH_MARKS, *SAMPLE_MARKS, *figures)
     needed = samples.select(*timeline.keys, "ts", "sample_id", *figures)
     context = with_session_marks(with_context(visits, needed, timeline), timeline)
-    return with_switch_marks(context, timeline).selectExpr(
+    return with_switch_marks(context, timeline).select(
         *map(quoted, visits.columns),
         *SESSION_MARKS,
         *SWITCH_MARKS,
+        "sample.sample_id",
+        F.col("sample.ts").alias("sample_ts"),
         *(f"sample.{name}" for name in figures),
     )
 
 
 def ram_stats(aligned: DataFrame, by: Sequence[str]) -> DataFrame:
     """Mean and peak memory use, in megabytes and percent, for each group of visits."""
-    return aggregate(
-        aligned,
-        by,
-        mean_used_mb="avg(used_mb)",
-        peak_used_mb="max(used_mb)",
-        mean_usage_percent="avg(usage_percent)",
-        peak_usage_percent="max(usage_percent)",
+    return aligned.groupBy(*by).agg(
+        F.avg("used_mb").alias("mean_used_mb"),
+        F.max("used_mb").alias("peak_used_mb"),
+        F.avg("usage_percent").alias("mean_usage_percent"),
+        F.max("usage_percent").alias("peak_usage_percent"),
     )
 
 
 def category_ram_stats(aligned: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
     """Mean and peak memory use for each category."""
-    return ram_stats(aligned.where("category IS NOT NULL"), [*keys, "category"])
+    return ram_stats(aligned.where(F.col("category").isNotNull()), [*keys, "category"])
 
 
 def category_ram_ranking(aligned: DataFrame, keys: Sequence[str] = OVERALL) -> DataFrame:
@@ -135,22 +137,23 @@ def category_ram_box(aligned: DataFrame) -> DataFrame:
     Outliers lie more than 1.5 times the interquartile range outside the box.
     """
     frequencies = materialize(
-        aggregate(
-            aligned.where("category IS NOT NULL AND used_mb IS NOT NULL"),
-            ["category", F.expr("used_mb AS value")],
-            frequency="count(*)",
-        )
+        aligned.where(F.col("category").isNotNull() & F.col("used_mb").isNotNull())
+        .groupBy("category", F.col("used_mb").alias("value"))
+        .agg(F.count("*").alias("frequency"))
     )
     boxes = describe(frequencies, ["category"], {"q1": 0.25, "median_mb": 0.5, "q3": 0.75})
-    reach = f"(1.5 * (q3 - q1) + {NOISE})"
-    inside = f"value BETWEEN q1 - {reach} AND q3 + {reach}"
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = 1.5 * (q3 - q1) + NOISE
+    inside = value.between(q1 - reach, q3 + reach)
     box = ["value_count", "q1", "median_mb", "q3"]
-    figures = aggregate(
-        frequencies.join(boxes, "category"),
-        ["category", *box],
-        whisker_low=f"least(min(value) FILTER (WHERE {inside}), q1)",
-        whisker_high=f"greatest(max(value) FILTER (WHERE {inside}), q3)",
-        outlier_count=f"sum(if({inside}, 0, frequency))",
+    figures = (
+        frequencies.join(boxes, "category")
+        .groupBy("category", *box)
+        .agg(
+            F.least(F.min(F.when(inside, value)), q1).alias("whisker_low"),
+            F.greatest(F.max(F.when(inside, value)), q3).alias("whisker_high"),
+            F.sum(F.when(inside, 0).otherwise(F.col("frequency"))).alias("outlier_count"),
+        )
     )
     return ranked(figures, OVERALL, [F.desc("median_mb"), "category"]).select(
         "category", "rank_no", *box, "whisker_low", "whisker_high", "outlier_count"
@@ -162,20 +165,20 @@ def ram_staleness_audit(aligned: DataFrame, max_age_seconds: float = 60) -> Data
 
     Loggers are often off, so the sample "in force" may be days old and say nothing of the visit.
     """
-    aged = aligned.where("category IS NOT NULL").withColumn(
-        "age", seconds_between(F.col("sample_ts"), F.col("ts"))
-    )
-    fresh = f"FILTER (WHERE age <= {max_age_seconds})"
-    return aggregate(
-        aged,
-        ["category"],
-        visit_count="count(*)",
-        matched_visits="count(age)",
-        fresh_visits=f"count(*) {fresh}",
-        mean_age_seconds="avg(age)",
-        max_age_seconds="max(age)",
-        fresh_mean_used_mb=f"avg(used_mb) {fresh}",
-        fresh_peak_used_mb=f"max(used_mb) {fresh}",
+    is_fresh = F.col("age") <= max_age_seconds
+    return (
+        aligned.where(F.col("category").isNotNull())
+        .withColumn("age", seconds_between(F.col("sample_ts"), F.col("ts")))
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("visit_count"),
+            F.count("age").alias("matched_visits"),
+            F.count_if(is_fresh).alias("fresh_visits"),
+            F.avg("age").alias("mean_age_seconds"),
+            F.max("age").alias("max_age_seconds"),
+            F.avg(F.when(is_fresh, F.col("used_mb"))).alias("fresh_mean_used_mb"),
+            F.max(F.when(is_fresh, F.col("used_mb"))).alias("fresh_peak_used_mb"),
+        )
     )
 
 
@@ -194,20 +197,17 @@ def approx_ram_quantiles(
 
     Each estimate is one of the values, and its rank is off by at most ``rank_error`` of them.
     """
-    sketched = aggregate(
-        samples.where("used_mb IS NOT NULL"),
-        keys,
-        sample_count="count(*)",
-        estimates=f"percentile_approx(used_mb, array(0.5, 0.9, 0.99), {math.ceil(1 / rank_error)})",
-        peak_mb="max(used_mb)",
-    )
-    return sketched.selectExpr(
-        *keys,
-        "sample_count",
-        "estimates[0] AS p50_mb",
-        "estimates[1] AS p90_mb",
-        "estimates[2] AS p99_mb",
-        "peak_mb",
+    estimates = F.percentile_approx("used_mb", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
+    return (
+        samples.where(F.col("used_mb").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("sample_count"),
+            estimates[0].alias("p50_mb"),
+            estimates[1].alias("p90_mb"),
+            estimates[2].alias("p99_mb"),
+            F.max("used_mb").alias("peak_mb"),
+        )
     )
 
 
@@ -223,35 +223,35 @@ def session_sample_ram(
     session = [*keys, "session_id"]
     samples = samples.select(*keys, "ts", "sample_id", "used_mb")
     sessions = materialize(
-        aggregate(
-            with_context(visits.select(*keys, "ts", "event_id"), samples, timeline),
-            session,
-            session_start="min(ts)",
-            session_end="max(ts)",
-            visit_peak_mb="max(sample.used_mb)",
+        with_context(visits.select(*keys, "ts", "event_id"), samples, timeline)
+        .groupBy(session)
+        .agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("session_end"),
+            F.max("sample.used_mb").alias("visit_peak_mb"),
         )
     )
     # A slot meets at most one session, so the range join becomes an equi-join with one partner.
     covered = F.sequence(slot_number("session_start", width), slot_number("session_end", width))
-    during = (
+    measured = (
         samples.withColumn("slot", slot_number("ts", width))
         .join(sessions.withColumn("slot", F.explode(covered)), [*keys, "slot"])
-        .where("ts BETWEEN session_start AND session_end")
-    )
-    measured = aggregate(
-        during,
-        session,
-        sample_count="count(used_mb)",
-        sample_mean_mb="avg(used_mb)",
-        sample_peak_mb="max(used_mb)",
+        .where(F.col("ts").between(F.col("session_start"), F.col("session_end")))
+        .groupBy(session)
+        .agg(
+            F.count("used_mb").alias("sample_count"),
+            F.avg("used_mb").alias("sample_mean_mb"),
+            F.max("used_mb").alias("sample_peak_mb"),
+        )
     )
-    return sessions.join(measured, session, "left").selectExpr(
+    hidden_spike = F.coalesce(F.col("sample_peak_mb") > F.col("visit_peak_mb"), F.lit(False))
+    return sessions.join(measured, session, "left").select(
         *session,
-        "coalesce(sample_count, 0) AS sample_count",
+        F.zeroifnull("sample_count").alias("sample_count"),
         "sample_mean_mb",
         "sample_peak_mb",
         "visit_peak_mb",
-        "coalesce(sample_peak_mb > visit_peak_mb, false) AS hidden_spike",
+        hidden_spike.alias("hidden_spike"),
     )
 
 
@@ -270,17 +270,17 @@ def domain_ram_growth(
         samples.select(*timeline.keys, "ts", "sample_id", "used_mb"),
         timeline,
     )
-    reach = f"INTERVAL {reach_seconds} SECONDS"
-    measured = context.withColumn("growth", F.expr("next_sample.used_mb - sample.used_mb")).where(
-        "domain IS NOT NULL AND growth IS NOT NULL"
-        f" AND ts - sample.ts <= {reach} AND next_sample.ts - ts <= {reach}"
-    )
-    return aggregate(
-        measured,
-        ["domain"],
-        measured_visits="count(*)",
-        mean_growth_mb="avg(growth)",
-        max_growth_mb="max(growth)",
+    return (
+        context.withColumn("growth", F.col("next_sample.used_mb") - F.col("sample.used_mb"))
+        .where(F.col("domain").isNotNull() & F.col("growth").isNotNull())
+        .where(seconds_between(F.col("sample.ts"), F.col("ts")) <= reach_seconds)
+        .where(seconds_between(F.col("ts"), F.col("next_sample.ts")) <= reach_seconds)
+        .groupBy("domain")
+        .agg(
+            F.count("*").alias("measured_visits"),
+            F.avg("growth").alias("mean_growth_mb"),
+            F.max("growth").alias("max_growth_mb"),
+        )
     )
 
 
@@ -290,21 +290,24 @@ def ram_activity_correlation(features: DataFrame) -> DataFrame:
     Each pair uses the sessions in which both are known. It is null if either is constant there.
     """
 
-    def by_name(names: Sequence[str]) -> str:
-        return f"stack({len(names)}, " + ", ".join(f"'{n}', double({n})" for n in names) + ")"
+    def by_name(names: Sequence[str]) -> Column:
+        values = F.array(*(F.col(name).cast("double") for name in names))
+        return F.explode(F.map_from_arrays(F.lit(list(names)), values))
+
+    def deviation(values: Column) -> Column:
+        return F.when(F.stddev_pop(values) > NOISE * F.abs(F.avg(values)), F.stddev_pop(values))
 
     # A row of nulls keeps every pair in the result even if there are no sessions.
-    features = features.unionByName(single_row(features.sparkSession), allowMissingColumns=True)
+    blank = features.sparkSession.range(1, numPartitions=1).drop("id")
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     # The long form exists only inside a task: it is summed up before anything is shuffled.
-    pairs = (
-        features.selectExpr("*", f"{by_name(ACTIVITY_FEATURES)} AS (activity_feature, x)")
-        .selectExpr("activity_feature", "x", f"{by_name(RAM_STATISTICS)} AS (ram_feature, y)")
-        .withColumns({"x": F.expr("nvl2(y, x, NULL)"), "y": F.expr("nvl2(x, y, NULL)")})
-    )
-    x, y = (f"if(stddev_pop({v}) > {NOISE} * abs(avg({v})), stddev_pop({v}), NULL)" for v in "xy")
-    return aggregate(
-        pairs,
-        ["activity_feature", "ram_feature"],
-        session_count="count(x)",
-        correlation=f"covar_pop(x, y) / {x} / {y}",
+    return (
+        features.unionByName(blank, allowMissingColumns=True)
+        .select("*", by_name(ACTIVITY_FEATURES).alias("activity_feature", "x"))
+        .select("activity_feature", "x", by_name(RAM_STATISTICS).alias("ram_feature", "y"))
+        .groupBy("activity_feature", "ram_feature")
+        .agg(
+            F.count(x).alias("session_count"),
+            (F.covar_pop(x, y) / deviation(x) / deviation(y)).alias("correlation"),
+        )
     )

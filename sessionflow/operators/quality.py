@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.functions.clock import parse_wall_clock
 from sessionflow.functions.numbers import finite
 from sessionflow.operators.ranking import describe, ranked
@@ -31,15 +30,13 @@ def _source_quality(rows: DataFrame, source: str, row_id: str, value: Column) ->
         parse_wall_clock(F.col("ts")).alias("ts"),
         value.isNull().alias("lacks_value"),
     )
-    return aggregate(
-        checked,
-        ["source", "user_id"],
-        row_count="count(*)",
-        repeated_rows=f"count(*) - count(DISTINCT {row_id})",
-        bad_time_rows="count_if(ts IS NULL)",
-        missing_value_rows="count_if(ts IS NOT NULL AND lacks_value)",
-        first_ts="min(ts)",
-        last_ts="max(ts)",
+    return checked.groupBy("source", "user_id").agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct(row_id)).alias("repeated_rows"),
+        F.count_if(F.col("ts").isNull()).alias("bad_time_rows"),
+        F.count_if(F.col("ts").isNotNull() & F.col("lacks_value")).alias("missing_value_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
 
 
@@ -47,7 +44,7 @@ def busiest_timestamps(
     visits: DataFrame, keys: Sequence[str] = PER_USER, limit: int = 10
 ) -> DataFrame:
     """The most repeated timestamps, which betray stuck clocks and restored tabs."""
-    counts = aggregate(visits, [*keys, "ts"], visit_count="count(*)")
+    counts = visits.groupBy(*keys, "ts").agg(F.count("*").alias("visit_count"))
     return ranked(counts, keys, [F.desc("visit_count"), "ts"], limit).select(
         *keys, "rank_no", "ts", "visit_count"
     )
@@ -56,23 +53,20 @@ def busiest_timestamps(
 def gap_diagnostics(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """One row that describes the pauses between visits, as a check on the session gap."""
     marked = sessionize(visits.select(*timeline.keys, "ts", "event_id"), timeline)
-    gaps = materialize(
-        aggregate(marked, [F.expr("time_diff AS value"), "new_session"], frequency="count(*)")
-    )
+    by_pause = marked.groupBy(F.col("time_diff").alias("value"), "new_session")
+    gaps = materialize(by_pause.agg(F.count("*").alias("frequency")))
+    value, frequency = F.col("value"), F.col("frequency")
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    shape = describe(gaps.where("value IS NOT NULL"), OVERALL, quartiles).first()
-    known = {name: F.lit(value).cast("double") for name, value in shape.asDict().items()}
-    return aggregate(
-        gaps.withColumns(known),
-        OVERALL,
-        gap_count=f"bigint({shape.value_count})",
-        mean_seconds="max(mean)",
-        std_seconds="sqrt(try_divide(sum(frequency * pow(value - mean, 2)), max(value_count) - 1))",
-        min_seconds="min(value)",
-        q1_seconds="max(q1)",
-        median_seconds="max(median)",
-        q3_seconds="max(q3)",
-        max_seconds="max(value)",
-        zero_gaps="coalesce(sum(frequency) FILTER (WHERE value = 0), 0)",
-        session_starts="coalesce(sum(frequency) FILTER (WHERE new_session), 0)",
+    shape = describe(gaps.where(value.isNotNull()), OVERALL, quartiles).first()
+    known = {name: F.lit(figure).cast("double") for name, figure in shape.asDict().items()}
+    squares = F.sum(frequency * (value - known["mean"]) ** 2)
+    return gaps.agg(
+        F.lit(shape.value_count).cast("bigint").alias("gap_count"),
+        known["mean"].alias("mean_seconds"),
+        F.sqrt(F.try_divide(squares, known["value_count"] - 1)).alias("std_seconds"),
+        F.min(value).alias("min_seconds"),
+        *(known[name].alias(f"{name}_seconds") for name in quartiles),
+        F.max(value).alias("max_seconds"),
+        F.zeroifnull(F.sum(F.when(value == 0, frequency))).alias("zero_gaps"),
+        F.zeroifnull(F.sum(F.when(F.col("new_session"), frequency))).alias("session_starts"),
     )

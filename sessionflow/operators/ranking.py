@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
-
 
 def ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int | None = None
@@ -22,7 +22,7 @@ def ranked(
         rows = rows.orderBy(*order).limit(limit)
     rank_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     rows = rows.withColumn("rank_no", rank_no)
-    return rows if limit is None else rows.where(f"rank_no <= {limit}")
+    return rows if limit is None else rows.where(F.col("rank_no") <= limit)
 
 
 def number_in_buckets(
@@ -34,13 +34,12 @@ def number_in_buckets(
     """
     cell = [*keys, bucket]
     through = F.sum("_size").over(Window.partitionBy(*keys).orderBy(bucket))
-    offsets = aggregate(rows, cell, _size="count(*)").select(
-        *cell, (through - F.col("_size")).alias("_offset")
-    )
+    sizes = rows.groupBy(cell).agg(F.count("*").alias("_size"))
+    offsets = sizes.select(*cell, (through - F.col("_size")).alias("_offset"))
     return (
         rows.withColumn(name, F.row_number().over(Window.partitionBy(*cell).orderBy(*order)))
         .join(offsets.hint("merge"), cell)
-        .withColumn(name, F.expr(f"_offset + {name}"))
+        .withColumn(name, F.col("_offset") + F.col(name))
         .drop("_offset")
     )
 
@@ -57,46 +56,45 @@ def describe(
     values are first counted in narrow bands, and only the bands that hold a wanted position
     are sorted.
     """
-    band = [*keys, "band"]
-    banded = frequencies.withColumn("band", F.expr("floor(1024 * sign(value) * log1p(abs(value)))"))
+    band, value = [*keys, "band"], F.col("value")
+    banded = frequencies.withColumn("band", F.floor(1024 * F.sign(value) * F.log1p(F.abs(value))))
     group = Window.partitionBy(*keys)
-    bands = aggregate(
-        banded,
-        band,
-        size="sum(frequency)",
-        total="sum(value * frequency)",
-        low="min(value)",
-        high="max(value)",
-    ).withColumns(
-        {
-            "band_end": F.sum("size").over(group.orderBy("band")),
-            "value_count": F.sum("size").over(group),
-            "total": F.sum("total").over(group),
-            "low": F.min("low").over(group),
-            "high": F.max("high").over(group),
-        }
+    bands = (
+        banded.groupBy(band)
+        .agg(
+            F.sum("frequency").alias("size"),
+            F.sum(value * F.col("frequency")).alias("total"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+        .withColumns(
+            {
+                "band_end": F.sum("size").over(group.orderBy("band")),
+                "value_count": F.sum("size").over(group),
+                "total": F.sum("total").over(group),
+                "low": F.min("low").over(group),
+                "high": F.max("high").over(group),
+            }
+        )
     )
 
-    positions = {name: f"({p}D * (value_count - 1))" for name, p in quantiles.items()}
-    holds_a_position = " OR ".join(
-        f"(floor({at}) < band_end AND ceil({at}) >= band_end - size)" for at in positions.values()
-    )
+    positions = {name: float(p) * (F.col("value_count") - 1) for name, p in quantiles.items()}
+    band_start, band_end = F.col("band_end") - F.col("size"), F.col("band_end")
+    holds = ((F.floor(at) < band_end) & (F.ceil(at) >= band_start) for at in positions.values())
     in_band = F.sum("frequency").over(Window.partitionBy(*band).orderBy("value"))
-    candidates = banded.join(bands.where(holds_a_position), band).withColumn(
-        "value_end", F.expr("band_end - size") + in_band
+    candidates = banded.join(bands.where(reduce(or_, holds)), band).withColumn(
+        "value_end", band_start + in_band
     )
 
-    def interpolated(at: str) -> str:
-        below = f"min(value) FILTER (WHERE value_end > floor({at}))"
-        above = f"min(value) FILTER (WHERE value_end > ceil({at}))"
-        return f"{below} + ({above} - {below}) * max({at} - floor({at}))"
-
-    return aggregate(
-        candidates,
-        keys,
-        value_count="coalesce(max(value_count), 0)",
-        mean="max(total / value_count)",
-        low="max(low)",
-        high="max(high)",
-        **{name: interpolated(at) for name, at in positions.items()},
+    def interpolated(at: Column) -> Column:
+        below = F.min(F.when(F.col("value_end") > F.floor(at), value))
+        above = F.min(F.when(F.col("value_end") > F.ceil(at), value))
+        return below + (above - below) * F.max(at - F.floor(at))
+
+    return candidates.groupBy(*keys).agg(
+        F.zeroifnull(F.max("value_count")).alias("value_count"),
+        F.max(F.col("total") / F.col("value_count")).alias("mean"),
+        F.max("low").alias("low"),
+        F.max("high").alias("high"),
+        *(interpolated(at).alias(name) for name, at in positions.items()),
     )

@@ -9,7 +9,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.operators.ranking import number_in_buckets, ranked
 from sessionflow.operators.sessions import number_spans, session_spans
 from sessionflow.operators.timeline import SLOT, earlier, running, with_context, with_slots
@@ -22,17 +21,17 @@ _ROWS_PER_SPLIT_BUCKET = 1_000_000
 
 def category_vocabulary(visits: DataFrame) -> DataFrame:
     """The visited categories, numbered from 0 in order of their first visit."""
-    firsts = aggregate(
-        visits,
-        ["category"],
-        first_visit="min(struct(ts, event_id)) FILTER (WHERE category IS NOT NULL)",
+    visit = F.when(F.col("category").isNotNull(), F.struct("ts", "event_id"))
+    firsts = (
+        visits.groupBy("category")
+        .agg(F.min(visit).alias("first_visit"))
+        .where(F.col("first_visit").isNotNull())
     )
-    order = ["first_visit", "category"]
-    return ranked(firsts.where("first_visit IS NOT NULL"), OVERALL, order).selectExpr(
+    return ranked(firsts, OVERALL, ["first_visit", "category"]).select(
         "category",
-        "rank_no - 1 AS category_id",
-        "first_visit.ts AS first_ts",
-        "first_visit.event_id AS first_event_id",
+        (F.col("rank_no") - 1).alias("category_id"),
+        F.col("first_visit.ts").alias("first_ts"),
+        F.col("first_visit.event_id").alias("first_event_id"),
     )
 
 
@@ -60,8 +59,8 @@ def padded_window(ids: str, length: int) -> Column:
 
     An empty or null array gives an empty window.
     """
-    padded = f"slice(concat(array_repeat({ids}[0], {length}), {ids}), -{length}, {length})"
-    return F.expr(f"if(size({ids}) > 0, {padded}, array())")
+    padded = F.concat(F.array_repeat(F.get(ids, 0), length), ids)
+    return F.when(F.size(ids) > 0, F.slice(padded, -length, length)).otherwise(F.array())
 
 
 def history_windows(
@@ -84,13 +83,15 @@ def session_sequences(visits: DataFrame, timeline: Timeline = Timeline()) -> Dat
     """
     session = [*timeline.keys, "session_id"]
     needed = visits.select(*timeline.keys, "ts", "event_id", "category")
-    pieces = aggregate(
-        with_context(needed, timeline=timeline),
-        [*session, SLOT],
-        piece="sort_array(collect_list(struct(ts, event_id, category))).category",
+    visits_in_order = F.sort_array(F.collect_list(F.struct("ts", "event_id", "category")))
+    pieces_in_order = F.sort_array(F.collect_list(F.struct(SLOT, "piece")))
+    return (
+        with_context(needed, timeline=timeline)
+        .groupBy(*session, SLOT)
+        .agg(visits_in_order["category"].alias("piece"))
+        .groupBy(session)
+        .agg(F.flatten(pieces_in_order["piece"]).alias("categories"))
     )
-    in_order = f"sort_array(collect_list(struct({SLOT}, piece)))"
-    return aggregate(pieces, session, categories=f"flatten({in_order}.piece)")
 
 
 def training_windows(
@@ -110,28 +111,26 @@ def training_windows(
     # Sorting the unknown visits to the front of their slot makes the known ones neighbours.
     inside = Window.partitionBy(*slot).orderBy("known", "ts", "event_id")
     recent = F.array(*(F.lag("label", back).over(inside) for back in range(length, 0, -1)), "label")
-    without_nulls = f"slice(recent, int(greatest({length + 2} - seen, 1)), {length + 1})"
+    first_known = F.greatest(length + 2 - F.col("seen"), F.lit(1)).cast("int")
     rows = (
         with_slots(labelled, timeline, ["event_id"])
         .repartition(*slot)
-        .withColumn("known", F.expr("label IS NOT NULL"))
+        .withColumn("known", F.col("label").isNotNull())
         .withColumns({"recent": recent, "seen": F.count("label").over(running(inside))})
-        .withColumn("recent", F.expr(without_nulls))
+        .withColumn("recent", F.slice("recent", first_known, length + 1))
     )
 
-    slots = aggregate(
-        rows,
-        slot,
-        session_start="min(ts)",
-        session_end="max(ts)",
-        size="max(seen)",
-        tail="max_by(recent, seen)",
+    slots = rows.groupBy(slot).agg(
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.max("seen").alias("size"),
+        F.max_by("recent", "seen").alias("tail"),
     )
     across = Window.partitionBy(*keys, "session_id").orderBy(SLOT)
     tails = F.collect_list("tail").over(across.rowsBetween(-length, -1))
     inherited = (
         number_spans(slots, timeline)
-        .where("size > 0")
+        .where(F.col("size") > 0)
         .select(
             *slot,
             "session_id",
@@ -141,14 +140,10 @@ def training_windows(
     )
     return (
         rows.join(inherited.hint("merge"), slot)
-        .where(f"known AND seen_before + seen > {length}")
-        .selectExpr(
-            *keys,
-            "session_id",
-            f"seen_before + seen - {length} AS window_no",
-            f"slice(concat(lead_in, recent), -{length + 1}, {length}) AS window_ids",
-            "label",
-        )
+        .withColumn("window_no", F.col("seen_before") + F.col("seen") - length)
+        .where(F.col("known") & (F.col("window_no") > 0))
+        .withColumn("window_ids", F.slice(F.concat("lead_in", "recent"), -length - 1, length))
+        .select(*keys, "session_id", "window_no", "window_ids", "label")
     )
 
 
@@ -168,20 +163,20 @@ def latest_session_histories(
     """Each timeline's last ``session_id`` with its last known ``recent_categories``."""
     keys = list(timeline.keys)
     sessions = session_spans(visits, timeline).select(*keys, "session_id", "session_start")
-    recent = latest_known_visits(visits, categories, length, keys).selectExpr(
-        *keys, "struct(ts, event_id, category) AS visit"
+    recent = latest_known_visits(visits, categories, length, keys).select(
+        *keys, F.struct("ts", "event_id", "category").alias("visit")
     )
-    latest = aggregate(
-        sessions.unionByName(recent, allowMissingColumns=True),
-        keys,
-        session_id="max(session_id)",
-        session_start="max(session_start)",
-        recent="sort_array(collect_list(visit))",
-    )
-    return latest.where("session_id IS NOT NULL").selectExpr(
-        *keys,
-        "session_id",
-        "filter(recent, visit -> visit.ts >= session_start).category AS recent_categories",
+    in_session = F.filter("recent", lambda visit: visit["ts"] >= F.col("session_start"))
+    return (
+        sessions.unionByName(recent, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.max("session_id").alias("session_id"),
+            F.max("session_start").alias("session_start"),
+            F.sort_array(F.collect_list("visit")).alias("recent"),
+        )
+        .where(F.col("session_id").isNotNull())
+        .select(*keys, "session_id", in_session["category"].alias("recent_categories"))
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, quoted
+from sessionflow.frames import quoted
 from sessionflow.functions.clock import seconds_between
 from sessionflow.operators.timeline import (
     earlier,
@@ -40,12 +40,10 @@ def with_switch_marks(context: DataFrame, timeline: Timeline = Timeline()) -> Da
     A missing value differs from everything, even from another missing value.
     """
     continues = ~starts_session("previous.ts", "ts", timeline)
-    return context.withColumns(
-        {
-            f"{name}_switch": continues & F.expr(f"coalesce({name} != previous.{name}, true)")
-            for name in ("domain", "category")
-        }
-    )
+    for name in ("domain", "category"):
+        differs = F.coalesce(F.col(name) != F.col("previous")[name], F.lit(True))
+        context = context.withColumn(f"{name}_switch", continues & differs)
+    return context
 
 
 def sessionize(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
@@ -58,13 +56,15 @@ def slot_spans(
     visits: DataFrame, timeline: Timeline = Timeline(), by: Sequence[str] = ()
 ) -> DataFrame:
     """Pieces of sessions: first time, last time and visits of every slot and value of ``by``."""
-    return aggregate(
-        visits,
-        [*timeline.keys, *by, slot_number("ts", timeline.gap_seconds).alias("slot")],
-        session_start="min(ts)",
-        session_end="max(ts)",
-        visit_count="count(*)",
-    ).drop("slot")
+    return (
+        visits.groupBy(*timeline.keys, *by, slot_number("ts", timeline.gap_seconds).alias("slot"))
+        .agg(
+            F.min("ts").alias("session_start"),
+            F.max("ts").alias("session_end"),
+            F.count("*").alias("visit_count"),
+        )
+        .drop("slot")
+    )
 
 
 def number_spans(spans: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
@@ -83,12 +83,11 @@ def number_spans(spans: DataFrame, timeline: Timeline = Timeline()) -> DataFrame
 
 def session_spans(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """Start, end and number of visits of each session, without shuffling any visit."""
-    return aggregate(
-        number_spans(slot_spans(visits, timeline), timeline),
-        [*timeline.keys, "session_id"],
-        session_start="min(session_start)",
-        session_end="max(session_end)",
-        visit_count="sum(visit_count)",
+    pieces = number_spans(slot_spans(visits, timeline), timeline)
+    return pieces.groupBy(*timeline.keys, "session_id").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("visit_count").alias("visit_count"),
     )
 
 
@@ -99,39 +98,37 @@ def category_dwell_time(visits: DataFrame, timeline: Timeline = Timeline()) -> D
     credits it to the date and category of the one before.
     """
     needed = visits.select(*timeline.keys, "ts", "event_id", "category")
-    shares = with_session_marks(with_context(needed, timeline=timeline), timeline).selectExpr(
-        *timeline.keys,
-        """stack(2,
-            ts, category, 1, 0D,
-            if(new_session, NULL, previous.ts), previous.category, 0, time_diff
-        ) AS (ts, category, visits, seconds)""",
-    )
-    return aggregate(
-        shares.where("ts IS NOT NULL").fillna({"category": UNKNOWN_CATEGORY}),
-        [*timeline.keys, F.expr("date(ts) AS visit_date"), "category"],
-        visit_count="sum(visits)",
-        dwell_seconds="bigint(sum(seconds))",
+    previous_ts = F.when(~F.col("new_session"), F.col("previous.ts"))
+    own_share = "ts", "category", F.lit(1), F.lit(0.0)
+    previous_share = previous_ts, "previous.category", F.lit(0), "time_diff"
+    shares = F.stack(F.lit(2), *own_share, *previous_share)
+    return (
+        with_session_marks(with_context(needed, timeline=timeline), timeline)
+        .select(*timeline.keys, shares.alias("ts", "category", "visits", "seconds"))
+        .where(F.col("ts").isNotNull())
+        .fillna({"category": UNKNOWN_CATEGORY})
+        .groupBy(*timeline.keys, F.to_date("ts").alias("visit_date"), "category")
+        .agg(
+            F.sum("visits").alias("visit_count"),
+            F.sum("seconds").cast("bigint").alias("dwell_seconds"),
+        )
     )
 
 
 def run_metrics(merged_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
     """Headline figures of visits that carry ``category``, ``new_session`` and ``used_mb``."""
-    by_category = aggregate(
-        merged_visits,
-        [*keys, "category"],
-        events="count(*)",
-        sessions="count_if(new_session)",
-        window_start="min(ts)",
-        window_end="max(ts)",
-        peak_ram_mb="max(used_mb)",
+    by_category = merged_visits.groupBy(*keys, "category").agg(
+        F.count("*").alias("events"),
+        F.count_if("new_session").alias("sessions"),
+        F.min("ts").alias("window_start"),
+        F.max("ts").alias("window_end"),
+        F.max("used_mb").alias("peak_ram_mb"),
     )
-    return aggregate(
-        by_category,
-        keys,
-        events="coalesce(sum(events), 0)",
-        sessions="coalesce(sum(sessions), 0)",
-        categories="count(category)",
-        window_start="min(window_start)",
-        window_end="max(window_end)",
-        peak_ram_mb="max(peak_ram_mb) FILTER (WHERE category IS NOT NULL)",
+    return by_category.groupBy(*keys).agg(
+        F.zeroifnull(F.sum("events")).alias("events"),
+        F.zeroifnull(F.sum("sessions")).alias("sessions"),
+        F.count("category").alias("categories"),
+        F.min("window_start").alias("window_start"),
+        F.max("window_end").alias("window_end"),
+        F.max(F.when(F.col("category").isNotNull(), F.col("peak_ram_mb"))).alias("peak_ram_mb"),
     )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.functions.clock import seconds_between
 from sessionflow.operators.sessions import (
     UNKNOWN_CATEGORY,
@@ -38,27 +37,27 @@ FEATURE_COLUMNS = (
     "session_start_dayofweek",
 )
 
-# The figures that add up: the function that combines each, and its value for a single visit.
-_VISIT_FIGURES = {
-    "session_start": ("min", "ts"),
-    "session_end": ("max", "ts"),
-    "visit_count": ("sum", "1"),
-    "page_count": ("sum", "int(url IS NOT NULL)"),
-    "domain_switches": ("sum", "int(domain_switch)"),
-    "category_switches": ("sum", "int(category_switch)"),
+# The figures of a roll-up, each with the function that combines it over coarser groups.
+_ROLLED_UP = {
+    "session_start": F.min,
+    "session_end": F.max,
+    "visit_count": F.sum,
+    "page_count": F.sum,
+    "domain_switches": F.sum,
+    "category_switches": F.sum,
+    "sum_used_mb": F.sum,
+    "count_used_mb": F.sum,
+    "peak_used_mb": F.max,
+    "sum_usage_percent": F.sum,
+    "count_usage_percent": F.sum,
+    "peak_usage_percent": F.max,
 }
-_MEMORY_FIGURES = {
-    "sum_used_mb": ("sum", "used_mb"),
-    "count_used_mb": ("sum", "int(used_mb IS NOT NULL)"),
-    "peak_used_mb": ("max", "used_mb"),
-    "sum_usage_percent": ("sum", "usage_percent"),
-    "count_usage_percent": ("sum", "int(usage_percent IS NOT NULL)"),
-    "peak_usage_percent": ("max", "usage_percent"),
-}
-# Over a session's counts by category: the most visited one, and of several the smallest.
-_PRIMARY_CATEGORY = f"""coalesce(
-    (min(struct(-visit_count, category)) FILTER (WHERE category IS NOT NULL)).category,
-    '{UNKNOWN_CATEGORY}')"""
+
+
+def _primary_category() -> Column:
+    """Over a session's counts by category: the most visited one, and of several the smallest."""
+    order = F.when(F.col("category").isNotNull(), F.struct(-F.col("visit_count"), "category"))
+    return F.coalesce(F.min(order)["category"], F.lit(UNKNOWN_CATEGORY)).alias("primary_category")
 
 
 def session_summary(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
@@ -76,7 +75,7 @@ def session_features(
         summary_inputs(visits, timeline.keys),
         samples.select(*timeline.keys, "ts", "sample_id", "used_mb", "usage_percent"),
         timeline,
-    ).selectExpr("*", "sample.used_mb", "sample.usage_percent")
+    ).select("*", "sample.used_mb", "sample.usage_percent")
     features = summarize(with_switch_marks(context, timeline), timeline.keys)
     return features.select(*timeline.keys, "session_id", *FEATURE_COLUMNS)
 
@@ -85,27 +84,24 @@ def primary_categories(visits: DataFrame, timeline: Timeline = Timeline()) -> Da
     """Just the start and the main category of each session, for which no visit is shuffled."""
     session = [*timeline.keys, "session_id"]
     pieces = number_spans(slot_spans(visits, timeline, by=["category"]), timeline)
-    return combine(
-        combine(pieces, [*session, "category"]), session, primary_category=_PRIMARY_CATEGORY
-    ).select(*session, "session_start", "primary_category")
+    sessions = combine(combine(pieces, [*session, "category"]), session, _primary_category())
+    return sessions.select(*session, "session_start", "primary_category")
 
 
 def session_switches(visits: DataFrame, timeline: Timeline = Timeline()) -> DataFrame:
     """Just the changes of domain and of category in each session, which take a single roll-up."""
     needed = visits.select(*timeline.keys, "ts", "event_id", "domain", "category")
-    return aggregate(
-        with_switch_marks(with_context(needed, timeline=timeline), timeline),
-        [*timeline.keys, "session_id"],
-        domain_switches="count_if(domain_switch)",
-        category_switches="count_if(category_switch)",
+    marked = with_switch_marks(with_context(needed, timeline=timeline), timeline)
+    return marked.groupBy(*timeline.keys, "session_id").agg(
+        F.count_if("domain_switch").alias("domain_switches"),
+        F.count_if("category_switch").alias("category_switches"),
     )
 
 
 def summary_inputs(visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
     """What a summary needs of a visit. Of its URL that is only whether there is one."""
-    return visits.selectExpr(
-        *keys, "ts", "event_id", "domain", "category", "if(url IS NULL, NULL, true) AS url"
-    )
+    has_url = F.when(F.col("url").isNotNull(), True)
+    return visits.select(*keys, "ts", "event_id", "domain", "category", has_url.alias("url"))
 
 
 def summarize(marked_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataFrame:
@@ -121,38 +117,47 @@ def summarize(marked_visits: DataFrame, keys: Sequence[str] = PER_USER) -> DataF
 
 def roll_up_domains(marked_visits: DataFrame, by: Sequence[str]) -> DataFrame:
     """The first step of ``summarize``: one row of figures for each group and domain."""
-    figures = _VISIT_FIGURES | (_MEMORY_FIGURES if "used_mb" in marked_visits.columns else {})
-    return aggregate(
-        marked_visits,
-        [*by, "category", "domain"],
-        **{name: f"{how}({value})" for name, (how, value) in figures.items()},
-    )
+    figures = [
+        F.min("ts").alias("session_start"),
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("visit_count"),
+        F.count("url").alias("page_count"),
+        F.count_if("domain_switch").alias("domain_switches"),
+        F.count_if("category_switch").alias("category_switches"),
+    ]
+    if "used_mb" in marked_visits.columns:
+        for name in ("used_mb", "usage_percent"):
+            figures += [
+                F.sum(name).alias(f"sum_{name}"),
+                F.count(name).alias(f"count_{name}"),
+                F.max(name).alias(f"peak_{name}"),
+            ]
+    return marked_visits.groupBy(*by, "category", "domain").agg(*figures)
 
 
-def combine(rolled_up: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
+def combine(rolled_up: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Add up rolled-up figures within coarser groups, and compute further ``measures``."""
-    figures = (_VISIT_FIGURES | _MEMORY_FIGURES).items()
-    totals = {name: f"{how}({name})" for name, (how, _) in figures if name in rolled_up.columns}
-    return aggregate(rolled_up, by, **totals, **measures)
+    totals = [how(name).alias(name) for name, how in _ROLLED_UP.items() if name in rolled_up.columns]
+    return rolled_up.groupBy(*by).agg(*totals, *measures)
 
 
 def summarize_domains(by_domain: DataFrame, session: Sequence[str]) -> DataFrame:
     """The other steps of ``summarize``, from a roll-up with one row per session and domain."""
     sessions = combine(
-        combine(by_domain, [*session, "category"], domains="count(domain)"),
+        combine(by_domain, [*session, "category"], F.count("domain").alias("domains")),
         session,
-        unique_domains="sum(domains)",
-        unique_categories="count(category)",
-        primary_category=_PRIMARY_CATEGORY,
+        F.sum("domains").alias("unique_domains"),
+        F.count("category").alias("unique_categories"),
+        _primary_category(),
     )
     seconds = seconds_between(F.col("session_start"), F.col("session_end"))
     derived = {
         "session_duration_minutes": seconds / 60,
         "avg_time_per_page_seconds": F.try_divide(seconds, "page_count"),
-        "session_start_hour": F.expr("hour(session_start)"),
-        "session_start_dayofweek": F.expr("weekday(session_start)"),
+        "session_start_hour": F.hour("session_start"),
+        "session_start_dayofweek": F.weekday("session_start"),
     }
     if "sum_used_mb" in by_domain.columns:
         for name in ("used_mb", "usage_percent"):
-            derived[f"mean_{name}"] = F.expr(f"try_divide(sum_{name}, count_{name})")
+            derived[f"mean_{name}"] = F.try_divide(f"sum_{name}", f"count_{name}")
     return sessions.withColumns(derived)

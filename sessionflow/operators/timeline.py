@@ -16,11 +16,12 @@ Such slots are found from a sample and cut further into ranges of equal size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, input_bytes, quoted
+from sessionflow.frames import quoted
 from sessionflow.functions.clock import FIRST_TIME
 from sessionflow.operators.ranking import number_in_buckets
 from sessionflow.scratch import materialize
@@ -28,22 +29,21 @@ from sessionflow.settings import Timeline
 
 SLOT = "_slot"
 
-# An input with fewer bytes than this for each row that a slot may hold is not worth probing.
-_BYTES_PER_ROW = 32
 # The probe samples a slot of the greatest allowed size down to this many rows.
 _PROBE_ROWS = 200
 
 
 def slot_number(ts: str, width_seconds: int) -> Column:
-    """The number of the time slot that holds the time ``ts``, an SQL expression."""
-    seconds = f"CAST({ts} - {FIRST_TIME} AS BIGINT)"
+    """The number of the time slot that holds the time in column ``ts``."""
+    seconds = (F.col(ts) - F.lit(FIRST_TIME).cast("timestamp_ntz")).cast("bigint")
     # Never null, so that joins add no null check which would parse the time a second time.
-    return F.expr(f"coalesce({seconds} div {width_seconds}, 0)")
+    return F.coalesce(F.floor(seconds / width_seconds), F.lit(0))
 
 
 def starts_session(previous_ts: str, ts: str, timeline: Timeline) -> Column:
     """Whether a visit at ``ts`` opens a session, given the time of the visit before it."""
-    return F.expr(f"coalesce({ts} - {previous_ts} > INTERVAL {timeline.gap_seconds} SECONDS, true)")
+    pause = F.col(ts) - F.col(previous_ts)
+    return F.coalesce(pause > F.lit(timedelta(seconds=timeline.gap_seconds)), F.lit(True))
 
 
 def running(window: WindowSpec) -> WindowSpec:
@@ -62,14 +62,13 @@ def with_slots(rows: DataFrame, timeline: Timeline, tie_break: Sequence[str]) ->
     No slot spans more than the session gap, so all visits of a slot share a session.
     """
     rows = rows.withColumn(SLOT, slot_number("ts", timeline.gap_seconds))
-    if input_bytes(rows) <= timeline.max_slot_rows * _BYTES_PER_ROW:
-        return rows
-
     slot = [*timeline.keys, SLOT]
     fraction = min(1.0, _PROBE_ROWS / timeline.max_slot_rows)
     sizes = rows.select(*slot).sample(fraction, seed=0).groupBy(*slot).count()
-    crowded = materialize(sizes.where(F.col("count") > timeline.max_slot_rows * fraction))
-    return rows if crowded.isEmpty() else _cut_crowded(rows, crowded, timeline.keys, tie_break)
+    crowded = sizes.where(F.col("count") > timeline.max_slot_rows * fraction)
+    if crowded.isEmpty():
+        return rows
+    return _cut_crowded(rows, materialize(crowded), timeline.keys, tie_break)
 
 
 def _cut_crowded(
@@ -78,13 +77,12 @@ def _cut_crowded(
     """Renumber the slots so that the rows of the ``crowded`` ones fall into equal pieces."""
     slot, order = [*keys, SLOT], [*keys, "ts", *tie_break]
     pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Set aside first, because partitioning by range reads its input twice.
-    inside = materialize(rows.join(crowded, slot, "left_semi"))
     # Numbering each task's sorted rows lets even exact copies part, and in the same way if the
     # task has to run again. Range bounds differ from one execution to the next, so the pieces
     # are written down before anything depends on them.
     spread = materialize(
-        inside.sortWithinPartitions(*order)
+        rows.join(crowded, slot, "left_semi")
+        .sortWithinPartitions(*order)
         .withColumn("_copy", F.monotonically_increasing_id())
         .repartitionByRange(pieces, *order, "_copy")
         .withColumn(SLOT, F.col(SLOT) * pieces + F.spark_partition_id())
@@ -122,28 +120,30 @@ def with_context(
     inside = _look_inside_slots(rows, keys, ["ts", *packed])
     inherited = _look_across_slots(rows, timeline)
     context = [
-        "_visits_before + _visit_no AS visit_no",
-        "_session_id AS session_id",
+        (F.col("_visits_before") + F.col("_visit_no")).alias("visit_no"),
+        F.col("_session_id").alias("session_id"),
         SLOT,
-        "coalesce(_previous, _inherited_visit) AS previous",
+        F.coalesce("_previous", "_inherited_visit").alias("previous"),
     ]
     if samples is not None:
         context += [
-            "coalesce(_latest, _inherited_sample) AS sample",
-            "least(_soonest, _inherited_soonest)._sample AS next_sample",
+            F.coalesce("_latest", "_inherited_sample").alias("sample"),
+            F.least("_soonest", "_inherited_soonest")["_sample"].alias("next_sample"),
         ]
     own = [c if c in keys else f"_visit.{quoted(c)}" for c in visits.columns]
-    return inside.join(inherited.hint("merge"), [*keys, SLOT]).selectExpr(*own, *context)
+    return inside.join(inherited.hint("merge"), [*keys, SLOT]).select(*own, *context)
 
 
 def _pack(rows: DataFrame, keys: Sequence[str], row_id: str, name: str) -> DataFrame:
     """Keys, time and one struct of everything else, which sorts by time and then by id."""
     rest = [quoted(c) for c in rows.columns if c not in (*keys, "ts", row_id)]
-    return rows.selectExpr(*keys, "ts", f"struct({', '.join(['ts', row_id, *rest])}) AS {name}")
+    return rows.select(*keys, "ts", F.struct("ts", row_id, *rest).alias(name))
 
 
-# Sorts samples by earliest time, and within one time by greatest id.
-_SOONEST_FIRST = "if(_sample IS NULL, NULL, struct(ts, ~_sample.sample_id AS rank, _sample))"
+def _soonest_sample() -> Column:
+    """An aggregate: the sample with the earliest time, and within one time the greatest id."""
+    order = F.struct("ts", F.bitwise_not("_sample.sample_id").alias("rank"), "_sample")
+    return F.min(F.when(F.col("_sample").isNotNull(), order))
 
 
 def _look_inside_slots(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -153,10 +153,10 @@ def _look_inside_slots(rows: DataFrame, keys: Sequence[str], order: Sequence[str
         backward = forward.orderBy(*map(F.desc, order))
         rows = rows.withColumns(
             {
-                "_latest": F.expr("last(_sample, true)").over(running(forward)),
-                "_soonest": F.expr(f"min({_SOONEST_FIRST})").over(running(backward)),
+                "_latest": F.last("_sample", ignorenulls=True).over(running(forward)),
+                "_soonest": _soonest_sample().over(running(backward)),
             }
-        ).where("_visit IS NOT NULL")
+        ).where(F.col("_visit").isNotNull())
     return rows.withColumns(
         {"_previous": F.lag("_visit").over(forward), "_visit_no": F.row_number().over(forward)}
     )
@@ -166,23 +166,23 @@ def _look_across_slots(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """One row per slot that has a visit, with what it inherits from the other slots."""
     with_samples = "_sample" in rows.columns
     forward = Window.partitionBy(*timeline.keys).orderBy(SLOT)
-    edges = {
-        "_first_ts": "min(if(_visit IS NULL, NULL, ts))",
-        "_last_visit": "max(_visit)",
-        "_visits": "count(_visit)",
-    }
+    edges = [
+        F.min(F.when(F.col("_visit").isNotNull(), F.col("ts"))).alias("_first_ts"),
+        F.max("_visit").alias("_last_visit"),
+        F.count("_visit").alias("_visits"),
+    ]
     if with_samples:
-        edges |= {"_last_sample": "max(_sample)", "_first_sample": f"min({_SOONEST_FIRST})"}
-    slots = aggregate(rows, [*timeline.keys, SLOT], **edges)
+        edges += [F.max("_sample").alias("_last_sample"), _soonest_sample().alias("_first_sample")]
+    slots = rows.groupBy(*timeline.keys, SLOT).agg(*edges)
     if with_samples:
         backward = forward.orderBy(F.desc(SLOT))
         slots = slots.withColumns(
             {
-                "_inherited_sample": F.expr("last(_last_sample, true)").over(earlier(forward)),
-                "_inherited_soonest": F.expr("min(_first_sample)").over(earlier(backward)),
+                "_inherited_sample": F.last("_last_sample", True).over(earlier(forward)),
+                "_inherited_soonest": F.min("_first_sample").over(earlier(backward)),
             }
         )
-    slots = slots.where("_first_ts IS NOT NULL")
+    slots = slots.where(F.col("_first_ts").isNotNull())
     opens_session = starts_session("_inherited_visit.ts", "_first_ts", timeline)
     return slots.withColumns(
         {

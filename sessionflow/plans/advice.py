@@ -10,13 +10,11 @@ from sessionflow.operators.summaries import summarize, summary_inputs
 from sessionflow.plans.memory import category_ram_stats, session_ram_stats
 from sessionflow.plans.prediction import latest_session_forecast
 from sessionflow.plans.sessions import primary_category, session_switches
-from sessionflow.scratch import materialize, new_folder
+from sessionflow.scratch import materialize, new_folder, scope
 from sessionflow.settings import AdviceSettings
 from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
 
-_RULES = advice.rulebook()
-
 
 def recommendations(
     spark: SparkSession,
@@ -27,64 +25,70 @@ def recommendations(
     """Write each user's advice from all rules as JSON records, and return those."""
     data = Dataset(spark, data_dir)
     visits = summary_inputs(data.visits("url", "domain", "category"))
-    merged = materialize(memory.merge_visits(visits, data.samples("used_mb", "usage_percent")))
-    features = materialize(summarize(merged).select("user_id", *advice.SESSION_INPUTS))
-    forecasts = Predictor.from_table(data.table("saved_model")).forecast_latest_sessions(merged)
-    listed = advice.recommendations(
-        merged, features, memory.category_ram_stats(merged), forecasts, settings
-    )
-    with write_results(spark, output or new_folder(spark, "advice"), "json") as results:
+    samples = data.samples("used_mb", "usage_percent")
+    predictor = Predictor.from_table(data.table("saved_model"))
+    folder = output or new_folder(spark, "advice")
+    with scope(spark), write_results(spark, folder, "json") as results:
+        merged = materialize(memory.merge_visits(visits, samples))
+        listed = advice.recommendations(
+            merged,
+            summarize(merged).select("user_id", *advice.SESSION_INPUTS),
+            memory.category_ram_stats(merged),
+            predictor.forecast_latest_sessions(merged),
+            settings,
+        )
         return results.save("recommendations", listed)
 
 
 def late_social(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who start social media sessions late at night."""
-    signals = advice.topic_signals(primary_category(spark, data_dir))
-    return _RULES["late_social"].flagged_users(signals)
+    signals = advice.session_signals(primary_category(spark, data_dir))
+    return advice.rulebook()["late_social"].flagged_users(signals)
 
 
 def heavy_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's categories during which memory use peaks at 300 MB or more."""
     signals = advice.category_signals(category_ram_stats(spark, data_dir))
-    return _RULES["heavy_categories"].flagged_users(signals)
+    return advice.rulebook()["heavy_categories"].flagged_users(signals)
 
 
 def ram_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with sessions whose peak memory use is unusually high for them."""
-    signals = advice.memory_signals(session_ram_stats(spark, data_dir))
-    return _RULES["ram_spikes"].flagged_users(signals)
+    signals = advice.session_signals(session_ram_stats(spark, data_dir))
+    return advice.rulebook()["ram_spikes"].flagged_users(signals)
 
 
 def average_ram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's average memory use per session."""
-    signals = advice.memory_signals(session_ram_stats(spark, data_dir))
-    return _RULES["average_ram"].flagged_users(signals)
+    signals = advice.session_signals(session_ram_stats(spark, data_dir))
+    return advice.rulebook()["average_ram"].flagged_users(signals)
 
 
 def fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose sessions often jump between categories."""
-    signals = advice.switch_signals(session_switches(spark, data_dir))
-    return _RULES["fragmentation"].flagged_users(signals)
+    signals = advice.session_signals(session_switches(spark, data_dir))
+    return advice.rulebook()["fragmentation"].flagged_users(signals)
 
 
 def late_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose busiest hour of the day is late at night."""
     signals = advice.hour_signals(Dataset(spark, data_dir).visits())
-    return _RULES["late_peak"].flagged_users(signals)
+    return advice.rulebook()["late_peak"].flagged_users(signals)
 
 
 def learning_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with few learning sessions and a notable share of entertainment."""
-    signals = advice.topic_signals(primary_category(spark, data_dir))
-    return _RULES["learning_balance"].flagged_users(signals)
+    signals = advice.session_signals(primary_category(spark, data_dir))
+    return advice.rulebook()["learning_balance"].flagged_users(signals)
 
 
 def predicted_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users for whom the saved predictor expects social media or entertainment next."""
-    return _RULES["predicted_media"].flagged_users(latest_session_forecast(spark, data_dir))
+    signals = latest_session_forecast(spark, data_dir)
+    return advice.rulebook()["predicted_media"].flagged_users(signals)
 
 
 def dominant_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users for whom a single domain takes over 30% of visits."""
     signals = advice.domain_signals(Dataset(spark, data_dir).visits("domain"))
-    return _RULES["dominant_domain"].flagged_users(signals)
+    return advice.rulebook()["dominant_domain"].flagged_users(signals)

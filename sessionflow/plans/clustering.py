@@ -8,7 +8,6 @@ from sessionflow.models import clusters, personal_clusters, scaling
 from sessionflow.models.points import SESSION_IDENTITY, standardized_points
 from sessionflow.models.projection import with_principal_components
 from sessionflow.scratch import materialize, new_folder
-from sessionflow.settings import ClusterSettings
 from sessionflow.sources.dataset import Dataset
 
 
@@ -39,7 +38,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the behaviour types are separated."""
     with standardized_points(_sessions(spark, data_dir)) as points:
         model = clusters.ClusterModel.fit(points)
-        return clusters.cluster_silhouette(points, model, ClusterSettings.seed)
+        return clusters.cluster_silhouette(points, model)
 
 
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def drop_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def sanitize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visited URL without its query and fragment, and its domain."""
     visits = cleaning.sanitize_urls(Dataset(spark, data_dir).table("visits"))
-    return visits.selectExpr("event_id", "user_id", "url AS clean_url", "domain")
+    return visits.select("event_id", "user_id", visits["url"].alias("clean_url"), "domain")
 
 
 def categorize_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sessionflow import scratch
 from sessionflow.jobs.preprocess import Inputs, process, reload_tables
+from sessionflow.operators.memory import SAMPLE_MARKS
 from sessionflow.operators.sessions import SWITCH_MARKS
 from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
@@ -16,6 +18,16 @@ from sessionflow.sources.schemas import RAM_FIGURES
 log = logging.getLogger(__name__)
 
 
+def _save_and_reload(spark: SparkSession, data_dir: str, output: str | None) -> dict[str, DataFrame]:
+    data = Dataset(spark, data_dir)
+    visits = data.table("visits").drop("received_at")
+    inputs = Inputs(visits, data.samples(*RAM_FIGURES), data.table("domain_map"))
+    folder = output or scratch.new_folder(spark, "results")
+    with scratch.scope(spark), write_results(spark, folder, "csv") as results:
+        results.save_all(process(inputs, results))
+    return reload_tables(spark, folder)
+
+
 def save_and_reload_results(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -23,12 +35,14 @@ def save_and_reload_results(
 
     The top domains are worked out again from the reloaded visits, and logged.
     """
-    data = Dataset(spark, data_dir)
-    visits = data.table("visits").drop("received_at")
-    inputs = Inputs(visits, data.samples(*RAM_FIGURES), data.table("domain_map"))
-    folder = output or scratch.new_folder(spark, "results")
-    with scratch.scope(spark), write_results(spark, folder, "csv") as results:
-        results.save_all(process(inputs, results))
-    tables = reload_tables(spark, folder)
-    log.info("top domains: %s", [row.domain for row in tables["top_domains"].collect()])
-    return tables["merged_visits"].drop(*SWITCH_MARKS)
+    tables = _save_and_reload(spark, data_dir, output)
+    top = tables["domain_counts"].where(F.col("rank_no") <= 15).orderBy("rank_no")
+    log.info("top domains: %s", [row.domain for row in top.collect()])
+    return tables["merged_visits"].drop(*SWITCH_MARKS, *SAMPLE_MARKS)
+
+
+def reload_domain_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the processed tables as CSV, and rank every domain by its visits in the saved ones."""
+    return _save_and_reload(spark, data_dir, output)["domain_counts"]

@@ -79,8 +79,8 @@ class PredictorSettings:
     """Shape of the next-category network and how it is trained.
 
     Attributes:
-        shards: Tasks that train side by side. The default follows the amount of data and the
-            size of the cluster; fix it to get the same weights on clusters of different sizes.
+        shards: Tasks that train side by side. The default is 8, or one for every 2,048 batches if
+            that is more. The number used is saved with the model.
     """
 
     sequence_length: int = 5
@@ -126,8 +126,9 @@ class FileSettings:
     Attributes:
         visits, ram_log, domain_map: A file, or a folder of files. The name ends in its format.
         time_column: What the raw files call the ``ts`` column.
-        multiline_csv: Whether quoted fields may hold line feeds. Spark cannot split such a file
-            among tasks, so turn this off for very large files that have none.
+        multiline_csv: Whether quoted fields of the visits may hold line feeds. Spark cannot split
+            such a file among tasks, so turn this off for very large files that have none.
+        multiline_ram_log: The same for the memory log, which normally has no free text.
         result_format: ``parquet``, ``csv`` or ``json``.
     """
 
@@ -136,6 +137,7 @@ class FileSettings:
     domain_map: str = "domain_map.csv"
     time_column: str = "ts"
     multiline_csv: bool = True
+    multiline_ram_log: bool = False
     result_format: str = "parquet"
 
     def __post_init__(self) -> None:

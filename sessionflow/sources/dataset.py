@@ -33,11 +33,11 @@ class Dataset:
             visits = cleaning.with_domain(visits)
         if "category" in columns:
             visits = cleaning.categorize(visits, self.table("domain_map"))
-        return visits.selectExpr("event_id", "user_id", "ts", *columns)
+        return visits.select("event_id", "user_id", "ts", *columns)
 
     def samples(self, *figures: str) -> DataFrame:
         """Id, user and time of the memory samples with a usable time, and the named ``figures``."""
-        ram_log = self.table("ram_log").selectExpr("sample_id", "user_id", "ts", *figures)
+        ram_log = self.table("ram_log").select("sample_id", "user_id", "ts", *figures)
         return cleaning.clean_ram_log(ram_log)
 
     def category_ram(self, *figures: str) -> DataFrame:

@@ -49,19 +49,11 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return _absolute(spark, path).startswith(_absolute(spark, folder))
 
 
-def _entries(spark: SparkSession, folder: str) -> Any:
-    file_system, location = locate(spark, folder)
-    return file_system.listStatus(location) if file_system.exists(location) else []
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
-
-
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Number of entries of a folder; 0 if it does not exist."""
-    return len(_entries(spark, folder))
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def format_of(path: str) -> str:

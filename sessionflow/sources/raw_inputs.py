@@ -39,7 +39,8 @@ def read_visits(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
     """Visits with a usable time. Only the time and ``url`` are required; the rest is kept."""
-    visits = _read_timed(spark, path, "event_id", ["url"], settings)
+    rows = read_table(spark, path, [settings.time_column, "url"], settings.multiline_csv)
+    visits = _with_time_and_ids(rows, "event_id", "row_id", settings)
     if "title" not in visits.columns:
         visits = visits.withColumn("title", F.lit(None).cast("string"))
     return drop_bad_timestamps(_lead_with(visits, "event_id", "user_id", "ts", "url", "title"))
@@ -49,7 +50,9 @@ def read_ram_log(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
     """Memory samples with a usable time. A figure that is no finite number becomes null."""
-    samples = _read_timed(spark, path, "sample_id", RAM_FIGURES, settings)
+    required = [settings.time_column, *RAM_FIGURES]
+    rows = read_table(spark, path, required, settings.multiline_ram_log)
+    samples = _with_time_and_ids(rows, "sample_id", "reading_id", settings)
     return clean_ram_log(_lead_with(samples, "sample_id", "user_id", "ts", *RAM_FIGURES))
 
 
@@ -73,15 +76,17 @@ def _load(rows: DataFrame, path: str) -> DataFrame:
     return loaded
 
 
-def _read_timed(
-    spark: SparkSession, path: str, row_id: str, required: Sequence[str], settings: FileSettings
+def _with_time_and_ids(
+    rows: DataFrame, row_id: str, collector_id: str, settings: FileSettings
 ) -> DataFrame:
-    """Read a raw input and give every row a ``ts``, a ``user_id`` and an id.
+    """Give every row of a raw input a ``ts``, a ``user_id`` and an id.
 
-    The id only breaks ties within a second. Where files have none, a hash of the row serves, so
-    that the order does not depend on how the files are split among tasks.
+    The id only breaks ties within a second, and may go by the name that its collector gave it.
+    Where files have none, a hash of the row serves, so that the order does not depend on how the
+    files are split among tasks.
     """
-    rows = read_table(spark, path, [settings.time_column, *required], settings.multiline_csv)
+    if row_id not in rows.columns and collector_id in rows.columns:
+        rows = rows.withColumn(row_id, F.col(collector_id).try_cast("bigint"))
     rows = rows.withColumnRenamed(settings.time_column, "ts")
     content = F.xxhash64(*(quoted(name) for name in sorted(rows.columns)))
     return rows.withColumns(

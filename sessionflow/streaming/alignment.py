@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate, splittable
 from sessionflow.operators.cleaning import clean_ram_log, drop_bad_timestamps
 from sessionflow.operators.memory import align_ram
 from sessionflow.parallel import run_together
@@ -46,34 +46,37 @@ class LiveAlignment(IncrementalJob):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        visits = batch.where("event_id IS NOT NULL").select(*_VISIT)
-        samples = batch.where("sample_id IS NOT NULL").select(*_SAMPLE)
-        latest = {name: f"max_by({name}, struct(ts, sample_id))" for name in _SAMPLE[1:]}
+        visits = batch.where(F.col("event_id").isNotNull()).select(*_VISIT)
+        samples = batch.where(F.col("sample_id").isNotNull()).select(*_SAMPLE)
+        latest = [F.max_by(name, F.struct("ts", "sample_id")).alias(name) for name in _SAMPLE[1:]]
         closing = samples.withColumn("closes", self.periods.of("ts"))
         pending, *_ = run_together(
             lambda: self._visits_to_match(visits, samples),
             lambda: self.samples.append(batch_id, samples),
-            lambda: self.closing_samples.merge(batch_id, closing, **latest),
+            lambda: self.closing_samples.merge(batch_id, closing, *latest),
         )
         candidates = (
             self.samples.read(self.periods.touched(pending, "ts"))
-            .join(splittable(pending.select("user_id").distinct()), "user_id", "left_semi")
+            .join(pending.select("user_id").distinct().hint("rebalance"), "user_id", "left_semi")
             .unionByName(self.closing_samples.read(matching=pending).drop("closes"))
         )
-        changed = align_ram(pending, candidates).where("arrived OR NOT sample_id <=> stored_match")
+        same_match = F.col("sample_id").eqNullSafe(F.col("stored_match"))
+        changed = align_ram(pending, candidates).where(F.col("arrived") | ~same_match)
         self.output.upsert(batch_id, changed.drop("arrived", "stored_match"))
 
     def _visits_to_match(self, visits: DataFrame, samples: DataFrame) -> DataFrame:
         """The arrived visits, and the stored ones that an arrived sample might suit better."""
-        sampled = self.periods.touched(samples, "ts")
-        reach = aggregate(samples, ["user_id"], earliest="min(ts)", latest="max(ts)")
+        reach = materialize(
+            samples.groupBy("user_id").agg(F.min("ts").alias("since"), F.max("ts").alias("latest"))
+        )
         doubtful = (
-            self.output.read(self.output.stored_periods(since=sampled[0]) if sampled else [])
-            .join(splittable(reach), "user_id")
-            .where("earliest <= ts AND (sample_ts IS NULL OR sample_ts <= latest)")
-            .selectExpr(*_VISIT, "sample_id", "false AS arrived")
+            self.output.read_since(reach)
+            .join(reach, "user_id")
+            .where(F.col("sample_ts").isNull() | (F.col("sample_ts") <= F.col("latest")))
+            .select(*_VISIT, "sample_id", F.lit(False).alias("arrived"))
         )
-        both = doubtful.union(visits.selectExpr(*_VISIT, "NULL", "true"))
         return materialize(
-            aggregate(both, _VISIT, stored_match="max(sample_id)", arrived="min(arrived)")
+            doubtful.union(visits.select(*_VISIT, F.lit(None), F.lit(True)))
+            .groupBy(*_VISIT)
+            .agg(F.max("sample_id").alias("stored_match"), F.bool_and("arrived").alias("arrived"))
         )

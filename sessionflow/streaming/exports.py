@@ -29,9 +29,11 @@ class BrowserUrls(IncrementalJob):
         self.apply(export, self.output.finished_batches())
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        exported = batch.where(F.col("url").isNotNull())
+        recency = F.struct("exported_at", "row_id")
         self.output.merge(
             batch_id,
-            batch.where("url IS NOT NULL").withColumn("first_exported_at", F.col("exported_at")),
-            **{name: f"max_by({name}, struct(exported_at, row_id))" for name in _FROM_NEWEST},
-            first_exported_at="min(first_exported_at)",
+            exported.withColumn("first_exported_at", F.col("exported_at")),
+            *(F.max_by(name, recency).alias(name) for name in _FROM_NEWEST),
+            F.min("first_exported_at").alias("first_exported_at"),
         )

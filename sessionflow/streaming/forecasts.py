@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.models.predictor import Predictor
 from sessionflow.operators.cleaning import clean_visits
 from sessionflow.operators.sequences import latest_known_visits
@@ -52,35 +51,43 @@ class LiveForecasts(IncrementalJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         length = self.predictor.settings.sequence_length
         visits = clean_visits(batch, self.domain_map).select("user_id", *_VISIT_FIELDS)
-        still_matters = f"size(recent) < {length} OR s.session_end >= get(recent, 0).ts"
         stored = materialize(self.output.read(matching=visits))
-        remembered = stored.selectExpr("user_id", "inline(recent)")
+        remembered = stored.select("user_id", F.inline("recent"))
         recent = latest_known_visits(
             visits.union(remembered), self.predictor.categories, length, PER_USER
         ).select("user_id", F.struct(*_VISIT_FIELDS).alias("visit"))
-        users = aggregate(
-            self._sessions(visits, stored).unionByName(recent, allowMissingColumns=True),
-            PER_USER,
-            recent="sort_array(collect_list(visit))",
-            sessions="collect_list(session)",
-            last="max(session)",
-        ).selectExpr(
-            "user_id",
-            "last.session_end AS last_ts",
-            "recent",
-            f"filter(sessions, s -> {still_matters}) AS sessions",
-            "filter(recent, v -> v.ts >= last.session_start).category AS recent_categories",
+
+        def still_matters(span: Column) -> Column:
+            return (F.size("recent") < length) | (span["session_end"] >= F.get("recent", 0)["ts"])
+
+        in_last_session = F.filter("recent", lambda v: v["ts"] >= F.col("last.session_start"))
+        users = (
+            self._sessions(visits, stored)
+            .unionByName(recent, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                F.sort_array(F.collect_list("visit")).alias("recent"),
+                F.collect_list("session").alias("sessions"),
+                F.max("session").alias("last"),
+            )
+            .select(
+                "user_id",
+                F.col("last.session_end").alias("last_ts"),
+                "recent",
+                F.filter("sessions", still_matters).alias("sessions"),
+                in_last_session["category"].alias("recent_categories"),
+            )
         )
         self.output.upsert(batch_id, self.predictor.forecast(users).drop("window_ids"))
 
     def _sessions(self, visits: DataFrame, stored: DataFrame) -> DataFrame:
         pieces = slot_spans(visits, self.timeline).drop("visit_count")
-        spans = pieces.unionByName(stored.selectExpr("user_id", "inline(sessions)"))
-        return aggregate(
-            number_spans(spans, self.timeline),
-            ["user_id", "session_id"],
-            session="struct(min(session_start) AS session_start, max(session_end) AS session_end)",
+        spans = pieces.unionByName(stored.select("user_id", F.inline("sessions")))
+        session = F.struct(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
         )
+        numbered = number_spans(spans, self.timeline)
+        return numbered.groupBy("user_id", "session_id").agg(session.alias("session"))
 
     def result(self) -> DataFrame:
         """Each user's last visit time and forecast."""

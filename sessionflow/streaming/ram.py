@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sessionflow.functions.clock import floor_time
 from sessionflow.functions.numbers import finite
 from sessionflow.operators.cleaning import normalize_ram_readings
+from sessionflow.sources import files
+from sessionflow.sources.schemas import INPUT_SCHEMAS
 from sessionflow.streaming import runner
 from sessionflow.streaming.incremental import IncrementalJob
 from sessionflow.streaming.runner import Schedule
@@ -15,14 +17,46 @@ from sessionflow.streaming.runner import Schedule
 _FIGURES = ("used_mb", "usage_percent")
 
 
-def ingest_ram(readings: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
-    """Append a stream of raw readings to the memory log in ``folder``, and return the log.
+def append_readings(readings: DataFrame, log_dir: str, schedule: Schedule = Schedule()) -> None:
+    """Append a stream of raw readings to a memory log, each once, across stops and restarts.
 
-    Spark's file sink writes every reading exactly once, across stops and restarts.
+    The log is a plain folder of Parquet files with the columns of ``ram_log``, so batch jobs and
+    streams read it as it is. Spark's file sink would hide the files that are already there from
+    those readers. Here a micro-batch is first written to a hidden folder and its files are then
+    moved in; a second attempt moves only those that are left.
     """
-    samples, path = normalize_ram_readings(readings), f"{folder}/ram_log.parquet"
-    runner.run(samples.writeStream.format("parquet").option("path", path), folder, schedule)
-    return readings.sparkSession.read.schema(samples.schema).parquet(path)
+    spark, progress_dir = readings.sparkSession, f"{log_dir}/_collector"
+    file_system, _ = files.locate(spark, log_dir)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{progress_dir}/batch-{batch_id}"
+        if not files.exists(spark, f"{staged}/_written"):
+            batch.write.mode("overwrite").parquet(staged)
+            files.write_json(spark, f"{staged}/_written", {})
+        for name in files.list_names(spark, staged):
+            if name.startswith("part-"):
+                source, target = (files.locate(spark, f"{d}/{name}")[1] for d in (staged, log_dir))
+                if not file_system.rename(source, target):
+                    raise OSError(f"could not move {name} from {staged} to {log_dir}")
+
+    samples = (
+        normalize_ram_readings(readings)
+        .withColumnRenamed("reading_id", "sample_id")
+        .withColumn("ts", F.col("ts").cast("string"))
+    )
+    runner.run(samples.writeStream.foreachBatch(publish), progress_dir, schedule)
+
+
+def ingest_ram(readings: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
+    """Append raw readings to ``ram_log.parquet`` in ``folder``, and return all logged readings."""
+    log_dir = f"{folder}/ram_log.parquet"
+    append_readings(readings, log_dir, schedule)
+    return (
+        readings.sparkSession.read.schema(INPUT_SCHEMAS["ram_log"])
+        .parquet(log_dir)
+        .withColumnRenamed("sample_id", "reading_id")
+        .withColumn("ts", F.col("ts").try_cast("timestamp_ntz"))
+    )
 
 
 class RamMinutes(IncrementalJob):
@@ -40,23 +74,24 @@ class RamMinutes(IncrementalJob):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         # For each stored figure: the function that combines it, and its value for one reading.
-        parts = {"reading_count": ("sum", F.lit(1))}
+        parts = {"reading_count": (F.sum, F.lit(1))}
         for name in _FIGURES:
             value = finite(F.col(name))
-            parts[f"sum_{name}"] = "sum", value
-            parts[f"count_{name}"] = "sum", value.isNotNull().cast("int")
-            parts[f"peak_{name}"] = "max", value
+            parts[f"sum_{name}"] = F.sum, value
+            parts[f"count_{name}"] = F.sum, value.isNotNull().cast("int")
+            parts[f"peak_{name}"] = F.max, value
         readings = normalize_ram_readings(batch).select(
             "user_id",
             floor_time(F.col("ts"), 60).alias("minute_ts"),
             *(value.alias(name) for name, (_, value) in parts.items()),
         )
-        combine = {name: f"{function}({name})" for name, (function, _) in parts.items()}
-        self.output.merge(batch_id, readings, **combine)
+        combined = [function(name).alias(name) for name, (function, _) in parts.items()]
+        self.output.merge(batch_id, readings, *combined)
 
     def result(self) -> DataFrame:
         """Each user's minutes that have a reading, with mean and peak of both figures."""
         statistics = []
         for name in _FIGURES:
-            statistics += [f"try_divide(sum_{name}, count_{name}) AS mean_{name}", f"peak_{name}"]
-        return self.output.read().selectExpr("user_id", "minute_ts", "reading_count", *statistics)
+            mean = F.try_divide(f"sum_{name}", f"count_{name}")
+            statistics += [mean.alias(f"mean_{name}"), f"peak_{name}"]
+        return self.output.read().select("user_id", "minute_ts", "reading_count", *statistics)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.operators import cleaning, sessions, summaries
 from sessionflow.operators.timeline import slot_number, with_context
 from sessionflow.parallel import run_together
@@ -59,7 +59,7 @@ class LiveSessions(IncrementalJob):
         self._fix_settings(gap_seconds=gap_seconds, categorized=domain_map is not None)
         self.domain_map = domain_map
         self.timeline = Timeline(gap_seconds=gap_seconds)
-        self.gap = f"INTERVAL {gap_seconds} SECONDS"
+        self.gap = F.lit(timedelta(seconds=gap_seconds))
         self.visits = self._log("visits", _VISIT_SCHEMA, "ts")
         self.rollups = self._keyed(
             "inner_parts", _ROLLUP_SCHEMA, ["user_id", "part", "category", "domain"], "part"
@@ -83,14 +83,16 @@ class LiveSessions(IncrementalJob):
         )
         by_domain = self._domains_of(self._parts(spans), batch_id)
         repaired = summaries.summarize_domains(by_domain, _SESSION)
-        superseded = spans.where("NOT arrived")
+        superseded = spans.where(~F.col("arrived"))
         self.output.upsert(batch_id, repaired.select(*self.output.columns), superseded)
 
     def _prepare(self, arrived: DataFrame) -> DataFrame:
         visits = cleaning.with_domain(arrived)
         if self.domain_map is None:
-            return summaries.summary_inputs(visits.selectExpr("*", "string(NULL) AS category"))
-        return summaries.summary_inputs(cleaning.categorize(visits, self.domain_map))
+            visits = visits.withColumn("category", F.lit(None).cast("string"))
+        else:
+            visits = cleaning.categorize(visits, self.domain_map)
+        return summaries.summary_inputs(visits)
 
     def _spans_to_repair(self, arrived: DataFrame) -> DataFrame:
         """The time spans of the arrived visits and of the stored sessions that they reach.
@@ -98,10 +100,11 @@ class LiveSessions(IncrementalJob):
         Each has the ``session_no``, ``first_ts`` and ``last_ts`` of the session that it ends up in.
         """
         span = ["user_id", "session_start", "session_end"]
-        reached = self.periods.touched(arrived, f"ts - {self.gap}")
-        stored = self.output.read(self.output.stored_periods(since=reached[0]) if reached else [])
-        spans = sessions.slot_spans(arrived, self.timeline).selectExpr(*span, "true AS arrived")
-        spans = sessions.number_spans(spans.union(stored.selectExpr(*span, "false")), self.timeline)
+        pieces = materialize(sessions.slot_spans(arrived, self.timeline))
+        reach = pieces.groupBy("user_id").agg((F.min("session_start") - self.gap).alias("since"))
+        stored = self.output.read_since(reach).select(*span, F.lit(False))
+        spans = pieces.select(*span, F.lit(True).alias("arrived")).union(stored)
+        spans = sessions.number_spans(spans, self.timeline)
         joined = Window.partitionBy("user_id", "session_id")
         spans = spans.withColumns(
             {
@@ -110,7 +113,8 @@ class LiveSessions(IncrementalJob):
                 "last_ts": F.max("session_end").over(joined),
             }
         )
-        return materialize(spans.where("changed").withColumnRenamed("session_id", "session_no"))
+        changed = spans.where(F.col("changed"))
+        return materialize(changed.withColumnRenamed("session_id", "session_no"))
 
     def _parts(self, spans: DataFrame) -> DataFrame:
         """The parts of the sessions under repair. One ``is_settled`` if its roll-up still holds."""
@@ -120,36 +124,39 @@ class LiveSessions(IncrementalJob):
             return (period(start) < part) & (part < period(end))
 
         # An arrived visit also decides whether the next one is a switch, up to a gap later.
-        reach = f"if(arrived, least(session_end + {self.gap}, last_ts), session_end)"
+        arrived, end = F.col("arrived"), F.col("session_end")
+        reach = F.when(arrived, F.least(end + self.gap, "last_ts")).otherwise(end)
+        days = F.sequence(F.to_date("session_start"), F.to_date(reach))
         covered = (
-            spans.selectExpr("*", f"explode(sequence(date(session_start), date({reach}))) AS day")
+            spans.withColumn("day", F.explode(days))
             .withColumn("part", period("day").cast("date"))
             .withColumn("is_inner", strictly_between("first_ts", "last_ts"))
             .withColumn("was_inner", strictly_between("session_start", "session_end"))
         )
-        return aggregate(
-            covered,
-            _PART,
-            is_settled="min(was_inner AND NOT arrived)",
-            read_from=f"greatest(min(first_ts), CAST(part AS TIMESTAMP_NTZ) - {self.gap})",
-            read_to=f"least(max(last_ts), CAST(part + {self.periods.days} AS TIMESTAMP_NTZ))",
+        part_start = F.col("part").cast("timestamp_ntz")
+        part_end = F.date_add("part", self.periods.days).cast("timestamp_ntz")
+        return covered.groupBy(*_PART).agg(
+            F.bool_and(F.col("was_inner") & ~arrived).alias("is_settled"),
+            F.greatest(F.min("first_ts"), part_start - self.gap).alias("read_from"),
+            F.least(F.max("last_ts"), part_end).alias("read_to"),
         )
 
     def _domains_of(self, parts: DataFrame, batch_id: int) -> DataFrame:
         """The parts' sessions rolled up by domain. Changed inner parts are stored on the way."""
-        days = parts.selectExpr("*", "explode(sequence(date(read_from), date(read_to))) AS day")
+        is_settled, dates = F.col("is_settled"), (F.to_date("read_from"), F.to_date("read_to"))
+        days = parts.withColumn("day", F.explode(F.sequence(*dates)))
         needs = days.select(self.periods.of("day").alias("period"), "is_settled", "is_inner")
         needs = needs.distinct().collect()
         visits = self.visits.read({need.period for need in needs if not need.is_settled})
-        marked = self._marked_visits(parts.where("NOT is_settled"), visits)
+        marked = self._marked_visits(parts.where(~is_settled), visits)
         if not any(need.is_inner for need in needs):
             self.rollups.append(batch_id, None)
             return summaries.roll_up_domains(marked, _SESSION)
 
         fresh = materialize(summaries.roll_up_domains(marked, _PART))
-        self.rollups.upsert(batch_id, fresh.where("is_inner").select(*self.rollups.columns))
+        self.rollups.upsert(batch_id, fresh.where(F.col("is_inner")).select(*self.rollups.columns))
         stored = self.rollups.read({need.period for need in needs if need.is_settled})
-        settled = stored.join(parts.where("is_settled").select(*_PART), ["user_id", "part"])
+        settled = stored.join(parts.where(is_settled).select(*_PART), ["user_id", "part"])
         return summaries.combine(fresh.unionByName(settled), [*_SESSION, "category", "domain"])
 
     def _marked_visits(self, parts: DataFrame, visits: DataFrame) -> DataFrame:

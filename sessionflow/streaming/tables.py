@@ -6,6 +6,7 @@ exists; until then readers ignore its rows, and a second attempt writes over the
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionflow.frames import aggregate, small_table
+from sessionflow.frames import small_table
+from sessionflow.functions.clock import FIRST_TIME
 from sessionflow.scratch import materialize
 from sessionflow.sources import files
 
@@ -28,11 +30,13 @@ class Periods:
 
     days: int = 1
 
-    def of(self, ts: str) -> Column:
-        """The period of the time ``ts``, an SQL expression."""
-        return F.expr(f"string(date({ts}) - pmod(datediff({ts}, DATE '0001-01-01'), {self.days}))")
+    def of(self, ts: Column | str) -> Column:
+        """The period of the time ``ts``."""
+        day = F.to_date(ts)
+        into_period = F.pmod(F.datediff(day, F.lit(FIRST_TIME).cast("date")), self.days)
+        return F.date_sub(day, into_period).cast("string")
 
-    def touched(self, rows: DataFrame, ts: str) -> list[str]:
+    def touched(self, rows: DataFrame, ts: Column | str) -> list[str]:
         """The periods in which ``rows`` have a time ``ts``. The calendar bounds their number."""
         return sorted(period for (period,) in rows.select(self.of(ts)).distinct().collect())
 
@@ -53,8 +57,18 @@ class BatchTable:
         return StructType.fromDDL(self.schema).names
 
     def finished_batches(self) -> int:
-        """How many batches have taken effect, which is also the id of the next one."""
-        return files.count_entries(self.spark, f"{self.path}/_finished")
+        """How many batches have taken effect, which is also the id of the next one.
+
+        Markers have no gaps, so the last is found by bisection and their folder is never listed.
+        """
+
+        def is_unfinished(batch_id: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/_finished/{batch_id}")
+
+        bound = 1
+        while not is_unfinished(bound):
+            bound *= 8
+        return bisect_left(range(bound), True, key=is_unfinished)
 
     def stored_periods(self, since: str = "") -> list[str]:
         """The periods that hold rows, from ``since`` on."""
@@ -105,7 +119,7 @@ class BatchTable:
         if not folders:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).where(f"batch < {before}").drop("period")
+        return reader.parquet(*folders).where(F.col("batch") < before).drop("period")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -130,22 +144,32 @@ class UpsertTable(BatchTable):
             versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
         return self._latest(versions)
 
+    def read_since(self, reach: DataFrame) -> DataFrame:
+        """The current rows of each ``user_id`` in ``reach``, from that user's time ``since`` on.
+
+        All other rows are dropped before their versions are resolved.
+        """
+        (first_period,) = reach.agg(F.min(self.periods.of("since"))).first()
+        versions = self._stored(self.stored_periods(first_period) if first_period else [], None)
+        reached = versions.join(reach.select("user_id", "since"), "user_id")
+        return self._latest(reached.where(F.col(self.time_column) >= F.col("since")).drop("since"))
+
     def upsert(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Remove the keys of ``deleted``, then insert or replace ``rows``, as one batch."""
         if deleted is not None:
-            gone = deleted.selectExpr(*self.key, "true AS deleted")
+            gone = deleted.select(*self.key, F.lit(True).alias("deleted"))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         if 0 < batch_id == self._first_needed_batch(batch_id + 1):
             newest = rows.withColumn("batch", F.lit(batch_id))
             rows = self._latest(self._stored(None, batch_id).unionByName(newest, True))
         self.append(batch_id, rows)
 
-    def merge(self, batch_id: int, rows: DataFrame, **combine: str) -> None:
-        """Fold ``rows`` into the stored ones. ``combine`` has an SQL aggregate for each column."""
-        changes = materialize(aggregate(rows, self.key, **combine))
+    def merge(self, batch_id: int, rows: DataFrame, *combined: Column) -> None:
+        """Fold ``rows`` into the stored ones. ``combined`` has an aggregate for each column."""
+        changes = materialize(rows.groupBy(*self.key).agg(*combined))
         periods = self.periods.touched(changes, self.time_column) if self.time_column else None
         stored = self.read(periods, batch_id, matching=changes)
-        self.upsert(batch_id, aggregate(stored.unionByName(changes), self.key, **combine))
+        self.upsert(batch_id, stored.unionByName(changes).groupBy(*self.key).agg(*combined))
 
     def _first_needed_batch(self, before: int) -> int:
         if self.time_column or before == 0:
@@ -156,6 +180,6 @@ class UpsertTable(BatchTable):
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"), "deleted")
         return (
             versions.withColumn("version_no", F.row_number().over(newest_first))
-            .where("version_no = 1 AND deleted IS NULL")
+            .where((F.col("version_no") == 1) & F.col("deleted").isNull())
             .drop("version_no", "batch", "deleted")
         )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.frames import aggregate
 from sessionflow.functions.clock import floor_time
 from sessionflow.operators.cleaning import bad_timestamp_rows, clean_visits, drop_bad_timestamps
 from sessionflow.scratch import materialize
@@ -63,16 +62,16 @@ class CategoryActivity(IncrementalJob):
         )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        user_hours = aggregate(
-            clean_visits(batch, self.domain_map),
-            [floor_time(F.col("ts"), 3600).alias("hour_ts"), "category", "user_id"],
-            visit_count="count(category)",
-        ).where("visit_count > 0")
+        user_hours = (
+            clean_visits(batch, self.domain_map)
+            .groupBy(floor_time(F.col("ts"), 3600).alias("hour_ts"), "category", "user_id")
+            .agg(F.count("category").alias("visit_count"))
+            .where(F.col("visit_count") > 0)
+        )
         periods = self.periods.touched(drop_bad_timestamps(batch), "ts")
         seen = self.seen.read(periods, before=batch_id)
         counted = user_hours.join(seen.withColumn("user_count", F.lit(0)), seen.columns, "left")
         counted = materialize(counted.fillna({"user_count": 1}))
-        self.seen.append(batch_id, counted.where("user_count = 1").select(*seen.columns))
-        self.output.merge(
-            batch_id, counted, visit_count="sum(visit_count)", user_count="sum(user_count)"
-        )
+        self.seen.append(batch_id, counted.where(F.col("user_count") == 1).select(*seen.columns))
+        totals = [F.sum(name).alias(name) for name in ("visit_count", "user_count")]
+        self.output.merge(batch_id, counted, *totals)

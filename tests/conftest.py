@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tests run many short jobs, for which the JVM's optimizing compiler does not pay.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving shows up any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

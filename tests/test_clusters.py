@@ -6,8 +6,10 @@ import pytest
 
 from sessionflow.frames import small_table
 from sessionflow.models import clusters
+from sessionflow.models.kmeans import fit_kmeans, squared_distances
 from sessionflow.models.personal_clusters import per_user_clusters
 from sessionflow.models.points import standardized_points
+from sessionflow.models.silhouette import silhouettes
 from sessionflow.plans import clustering
 from sessionflow.settings import CLUSTER_FEATURES, ClusterSettings
 from sessionflow.sources.dataset import Dataset
@@ -165,14 +167,38 @@ def test_personal_clusters_are_settled_and_ignore_other_users(spark, data_dir):
     assert list(in_order(alone).cluster_id) == list(found[found.user_id == user].cluster_id)
 
 
-def test_a_user_too_large_for_one_task_gets_the_same_clusters(spark):
+def test_a_personal_fit_equals_the_distributed_fit_of_the_same_sessions(spark):
     rng = np.random.default_rng(2)
     two_blobs = rng.normal(rng.choice([0, 8], (1200, 1)), 1, (1200, 2))
     sessions, settings = points_table(spark, two_blobs)
-    assert_same_rows(
-        per_user_clusters(sessions, settings, max_task_sessions=100),
-        per_user_clusters(sessions, settings),
-    )
+    personal = per_user_clusters(sessions, settings)
+    distributed = clusters.fit_clusters(sessions, settings).assign(sessions, to_means=True)
+    assert_same_rows(personal, distributed.select(personal.columns))
+
+
+@pytest.mark.parametrize("half", [3_000, 10_000])
+def test_silhouette_of_near_equal_sessions_among_varied_ones(spark, half):
+    rng = np.random.default_rng(0)
+    features = np.vstack([rng.normal(0, 0.01, (half, 13)), rng.normal(0.6, 1, (half, 13))])
+    sessions, settings = points_table(spark, features)
+    with standardized_points(sessions, settings) as points:
+        fits = fit_kmeans(points, range(2, 9), replace(settings, max_iterations=6))
+        found = silhouettes(points, [fit.centres for fit in fits.values()])
+
+    scores = (features - features.mean(axis=0)) / features.std(axis=0)
+    labelings = [distances(scores, fit.centres).argmin(axis=1) for fit in fits.values()]
+    members = np.hstack([np.eye(k)[labels] for k, labels in zip(fits, labelings)])
+    blocks = np.array_split(scores, 500)
+    sums = np.vstack([np.sqrt(squared_distances(block, scores)) @ members for block in blocks])
+    each = np.arange(len(scores))
+    for result, labels, own in zip(found, labelings, np.hsplit(sums, np.cumsum(list(fits)))):
+        sizes = np.bincount(labels)
+        within = own[each, labels] / (sizes[labels] - 1)
+        own[each, labels] = np.inf
+        between = (own / sizes).min(axis=1)
+        exact = (between - within) / np.maximum(within, between)
+        assert result.by_cluster == pytest.approx(np.bincount(labels, exact) / sizes, abs=0.005)
+        assert result.overall == pytest.approx(exact.mean(), abs=0.005)
 
 
 def test_new_sessions_are_placed_by_a_model_of_the_older_ones(spark, sample_dir, tmp_path):

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from sessionflow.models import lstm, training
@@ -125,6 +126,34 @@ def test_weights_are_repeatable_and_owe_nothing_to_the_test_windows(spark):
     assert one.epochs[-1].test_accuracy > other.epochs[-1].test_accuracy
 
 
+def test_weights_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    label = (F.col("id") % 3).cast("int")
+    split = F.when(F.col("id") % 5 == 0, "test").otherwise("train")
+    columns = {"window_ids": F.array_repeat(label, 5), "label": label, "split": split}
+    predictors = []
+    for cores in (1, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        windows = spark.range(0, 5000, 1, cores).withColumns(columns)
+        trained = training.train(windows, "abc", replace(SMALL, epochs=2, shards=None))
+        predictors.append(trained.predictor)
+    assert [predictor.settings.shards for predictor in predictors] == [8, 8]
+    for mine, theirs in zip(*(predictor.weights for predictor in predictors)):
+        np.testing.assert_array_equal(mine, theirs)
+
+
+def test_epochs_continue_one_optimizer(spark):
+    rows = [([0, 1], 2, "train")] * 4 + [([0, 1], 2, "test")]
+    windows = spark.createDataFrame(rows, "window_ids array<int>, label int, split string")
+    settings = replace(SMALL, sequence_length=2, dropout=0, shards=1)
+    optimizer = lstm.Adam(lstm.initial_weights(3, 8, 16, 2, settings.seed), settings.learning_rate)
+    batch = np.array([[0, 1]] * 4), np.array([2] * 4), 0, np.random.default_rng(0)
+    for _ in range(settings.epochs):
+        optimizer.step(lstm.loss_and_gradients(optimizer.weights, *batch)[1])
+    trained = training.train(windows, "abc", settings).predictor
+    for mine, expected in zip(trained.weights, optimizer.weights):
+        np.testing.assert_allclose(mine, expected, atol=1e-5)
+
+
 def test_the_full_network_beats_repeating_the_last_category(spark, sample_dir):
     history = prediction.train_next_category(spark, sample_dir).orderBy("epoch").collect()
     assert [row.epoch for row in history] == list(range(1, 11))
