@@ -95,7 +95,7 @@ def domain_signals(visits: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Rule:
     """One piece of advice and when to give it.
 
@@ -114,7 +114,7 @@ class Rule:
     condition: Column
     metric: str
     figures: tuple[str, ...]
-    observed: Column
+    observed: str | None
     evidence: Column
 
     def flagged_users(self, signals: DataFrame) -> DataFrame:
@@ -124,10 +124,11 @@ class Rule:
 
     def advice(self) -> Column:
         """The advice for one user's signals, as a struct."""
+        observed = F.col(self.observed) if self.observed else F.lit(None)
         return F.struct(
             F.lit(self.number).alias("rule_no"),
             F.lit(self.severity).alias("severity"),
-            self.observed.cast("double").alias("observed"),
+            observed.cast("double").alias("observed"),
             F.lit(self.title).alias("title"),
             F.lit(self.rationale).alias("rationale"),
             self.evidence.alias("evidence"),
@@ -146,7 +147,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("late_sessions") > 0,
             metric="late_sessions > 0",
             figures=("late_sessions", "session_count"),
-            observed=F.col("late_sessions"),
+            observed="late_sessions",
             evidence=F.format_string(
                 f"Mostly social, and begun at {settings.late_hour}:00 or later: %d of %d sessions.",
                 "late_sessions",
@@ -161,7 +162,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("top_peak_mb") >= settings.heavy_category_mb,
             metric=f"top_peak_mb >= {settings.heavy_category_mb}",
             figures=("heavy_categories", "top_category", "top_peak_mb"),
-            observed=F.col("top_peak_mb"),
+            observed="top_peak_mb",
             evidence=F.format_string(
                 "Memory use reached %.2f MB during %s. Over the limit: %s.",
                 "top_peak_mb",
@@ -177,7 +178,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("spike_sessions") > 0,
             metric="spike_sessions > 0",
             figures=("threshold_mb", "spike_sessions", "session_count"),
-            observed=F.col("spike_sessions"),
+            observed="spike_sessions",
             evidence=F.format_string(
                 "%d of %d sessions peaked at %.2f MB or more.",
                 "spike_sessions",
@@ -193,7 +194,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("average_mb").isNotNull(),
             metric="average_mb is known",
             figures=("average_mb",),
-            observed=F.col("average_mb"),
+            observed="average_mb",
             evidence=F.format_string("A session runs at %.2f MB on average.", "average_mb"),
         ),
         "fragmentation": Rule(
@@ -204,7 +205,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("fragmented_share") > settings.fragmented_share,
             metric=f"fragmented_share > {settings.fragmented_share}",
             figures=("fragmented_sessions", "session_count", "fragmented_share"),
-            observed=F.col("fragmented_share"),
+            observed="fragmented_share",
             evidence=F.format_string(
                 f"%.1f%% of sessions change category {settings.fragmented_switches} times or more.",
                 100 * F.col("fragmented_share"),
@@ -218,7 +219,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("peak_hour") >= settings.late_hour,
             metric=f"peak_hour >= {settings.late_hour}",
             figures=("peak_hour", "mean_visits"),
-            observed=F.col("peak_hour"),
+            observed="peak_hour",
             evidence=F.format_string(
                 "The hour from %d:00 is your busiest, with %.1f visits per active day.",
                 "peak_hour",
@@ -237,7 +238,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
                 f" AND media_share > {settings.media_share}"
             ),
             figures=("learning_share", "media_share"),
-            observed=F.col("learning_share"),
+            observed="learning_share",
             evidence=F.format_string(
                 "%.1f%% of sessions are mainly learning, and %.1f%% mainly entertainment.",
                 100 * F.col("learning_share"),
@@ -252,7 +253,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("next_category").isin(SOCIAL, ENTERTAINMENT),
             metric=f"next_category IN ('{SOCIAL}', '{ENTERTAINMENT}')",
             figures=("next_category", "next_prob"),
-            observed=F.col("next_prob"),
+            observed="next_prob",
             evidence=F.format_string(
                 "%s is the likeliest next category, with probability %.3f.",
                 "next_category",
@@ -267,7 +268,7 @@ def rulebook(settings: AdviceSettings = AdviceSettings()) -> dict[str, Rule]:
             condition=F.col("visit_share") > settings.dominant_share,
             metric=f"visit_share > {settings.dominant_share}",
             figures=("domain", "event_count", "visit_share"),
-            observed=F.col("visit_share"),
+            observed="visit_share",
             evidence=F.format_string(
                 "%.1f%% of visits go to %s.",
                 100 * F.col("visit_share"),
@@ -309,7 +310,7 @@ def recommendations(
         condition=F.size("fired") == 0,
         metric="baseline",
         figures=(),
-        observed=F.lit(None),
+        observed=None,
         evidence=F.format_string("No rule fired on any of your %d sessions.", "session_count"),
     )
     candidates = (F.when(rule.condition, rule.advice()) for rule in rules.values())

@@ -137,7 +137,8 @@ def roll_up_domains(marked_visits: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def combine(rolled_up: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
     """Add up rolled-up figures within coarser groups, and compute further ``measures``."""
-    totals = [how(name).alias(name) for name, how in _ROLLED_UP.items() if name in rolled_up.columns]
+    present = rolled_up.columns
+    totals = [how(name).alias(name) for name, how in _ROLLED_UP.items() if name in present]
     return rolled_up.groupBy(*by).agg(*totals, *measures)
 
 

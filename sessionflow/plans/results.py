@@ -18,7 +18,9 @@ from sessionflow.sources.schemas import RAM_FIGURES
 log = logging.getLogger(__name__)
 
 
-def _save_and_reload(spark: SparkSession, data_dir: str, output: str | None) -> dict[str, DataFrame]:
+def _save_and_reload(
+    spark: SparkSession, data_dir: str, output: str | None
+) -> dict[str, DataFrame]:
     data = Dataset(spark, data_dir)
     visits = data.table("visits").drop("received_at")
     inputs = Inputs(visits, data.samples(*RAM_FIGURES), data.table("domain_map"))

@@ -126,9 +126,8 @@ class FileSettings:
     Attributes:
         visits, ram_log, domain_map: A file, or a folder of files. The name ends in its format.
         time_column: What the raw files call the ``ts`` column.
-        multiline_csv: Whether quoted fields of the visits may hold line feeds. Spark cannot split
-            such a file among tasks, so turn this off for very large files that have none.
-        multiline_ram_log: The same for the memory log, which normally has no free text.
+        multiline_csv: Whether quoted fields may hold line feeds. Large files then take an extra
+            pass to find where their records begin, which files that have none can be spared.
         result_format: ``parquet``, ``csv`` or ``json``.
     """
 
@@ -137,7 +136,6 @@ class FileSettings:
     domain_map: str = "domain_map.csv"
     time_column: str = "ts"
     multiline_csv: bool = True
-    multiline_ram_log: bool = False
     result_format: str = "parquet"
 
     def __post_init__(self) -> None:

@@ -50,8 +50,7 @@ def read_ram_log(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
     """Memory samples with a usable time. A figure that is no finite number becomes null."""
-    required = [settings.time_column, *RAM_FIGURES]
-    rows = read_table(spark, path, required, settings.multiline_ram_log)
+    rows = read_table(spark, path, [settings.time_column, *RAM_FIGURES], settings.multiline_csv)
     samples = _with_time_and_ids(rows, "sample_id", "reading_id", settings)
     return clean_ram_log(_lead_with(samples, "sample_id", "user_id", "ts", *RAM_FIGURES))
 
