@@ -19,6 +19,7 @@ import json
 import math
 import os
 import re
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -43,7 +44,7 @@ from sessionflow.sources import files
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-_BATCH_BYTES = 12 * 1024**2
+_BATCH_BYTES = 16 * 1024**2
 # The steps of a tokenizer file that puts text in lower case, drops white space, and encodes each
 # run of letters or of signs on its own.
 _WORD_NORMALIZERS = [
@@ -61,8 +62,9 @@ _WORD_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 _WORD_END = "</w>"
-# Words for which those steps only change the case and set the closing mark apart.
-_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Words for which those steps only change the case and set the closing signs apart.
+_SIGNS = r"""[.,:;!?"()#*$%&-]"""
+_PLAIN_WORD = rf"^[A-Za-zÀ-ÖØ-öø-ÿ]+{_SIGNS}*$"
 
 # A rule costs two symbols and a length, so rarer pairs would not pay for theirs.
 MIN_PAIR_COUNT = 4
@@ -93,9 +95,12 @@ def _encodes_word_by_word(config: dict) -> bool:
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     # Spark gives a task one core, so the library's own threads would only compete.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
-    found = (np.array(encode([text.as_py()])[0].ids, "<u4").tobytes() for text in texts)
-    return pa.array(found, pa.binary())
+    ids, offsets = array("I"), [0]
+    for rows in arrays.slices(texts, 4096):
+        for found in tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False):
+            ids.fromlist(found.ids)
+            offsets.append(len(ids))
+    return arrays.as_binaries(np.array(ids, "<u4"), np.array(offsets))
 
 
 class DocumentTokenizer:
@@ -139,8 +144,7 @@ class DocumentTokenizer:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         is_plain = arrays.to_numpy(pc.match_substring_regex(words, _PLAIN_WORD))
         plain = pc.utf8_lower(words.filter(is_plain))
-        for mark in ".,":
-            plain = pc.replace_substring(plain, mark, f" {mark}")
+        plain = pc.replace_substring_regex(plain, f"{_SIGNS}+", r" \0")
         plain_ids = arrays.translate_parts(*arrays.split_words(plain), self._encode_pre_tokens)
         other_ids = _encode_each(self._tokenizer, words.filter(~is_plain))
         places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1

@@ -41,7 +41,7 @@ def test_tokenizer_that_keeps_spaces_sees_whole_texts():
 
 def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(tokenizer, library_ids):
     signs = [chr(code) for code in range(33, 384)]
-    words = [f"{sign}x{sign}{mark}" for sign in signs for mark in ("", ".", ",", ".,")]
+    words = [f"{sign}x{sign}{mark}" for sign in signs for mark in ("", ".", ",", ".,", "?!)", "%'s")]
     text = " ".join([*signs, *words, "<|ENDOFTEXT|>", "a<|endoftext|>."])
     assert tokenizer.encode(pa.array([text]))[0].tolist() == library_ids(text)
 
