@@ -11,6 +11,8 @@ ordered by a hash, repeated rows are one document, and an empty table gives an e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from sessionflow.llm.quality_rules import apply_quality_rules
 from sessionflow.llm.suffix_dedup import remove_repeated_strings
 from sessionflow.llm.training_tokens import DocumentTokenizer, pack_documents
 from sessionflow.scratch import workspace
+from sessionflow.session import create_session
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -83,3 +86,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with workspace(spark) as keep_stage:
                 docs = keep_stage(stage(spark, docs, sf_dir))
         return keep_result(packing(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the pieces as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training tokens.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(create_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

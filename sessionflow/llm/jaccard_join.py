@@ -255,7 +255,7 @@ def _compare_with_pivots(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _relations(sets: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
     """Sets with their pivot and their difference from it, where that is the smaller part."""
     in_reach = similarity.reached(F.least("rest", "head.rest"), F.col("size") + F.col("head.size"))
-    pivot_sets = sets.select(F.col("set_id").alias("pivot"), F.col("members").alias("pivot_members"))
+    pivot_sets = sets.select("set_id", "members").toDF("pivot", "pivot_members")
     return (
         entries.where(in_reach)
         .groupBy("set_id")

@@ -75,7 +75,9 @@ def _crowded_wordings(corpus: DataFrame, lines: DataFrame, tree: TemplateTree) -
         lines.groupBy("leaf", "wording", *DOCUMENT)
         .agg(F.min("line_no").alias("line_no"))
         .groupBy("leaf", "wording")
-        .agg(F.count("*").alias("documents"), F.min(F.struct(*DOCUMENT, "line_no")).alias("example"))
+        .agg(
+            F.count("*").alias("documents"), F.min(F.struct(*DOCUMENT, "line_no")).alias("example")
+        )
         .join(crowded_leaves.hint("rebalance"), "leaf")
         .groupBy("example.rank", "example.key")
         .agg(F.collect_list(wanted_line).alias("wanted"))
@@ -133,7 +135,9 @@ def _parse(corpus: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame,
     lines = materialize(_routed_lines(corpus, tree))
     wordings = materialize(_crowded_wordings(corpus, lines, tree))
     templates = materialize(_templates(wordings, tree))
-    parsed = materialize(lines.join(templates, "wording").select("template_id", *DOCUMENT, "line_no"))
+    parsed = materialize(
+        lines.join(templates, "wording").select("template_id", *DOCUMENT, "line_no")
+    )
     recurring = (
         parsed.select("template_id", *DOCUMENT)
         .distinct()
