@@ -2,6 +2,9 @@
 
 Rows lie in ``period=<first day>/batch=<id>`` partitions. A batch counts once its marker file
 exists; until then readers ignore its rows, and a second attempt writes over them.
+
+Each file is sorted by ``bucket``, a hash of the user. A lookup names the buckets of its users, and
+Parquet's statistics let it skip the row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ from sessionflow.functions.clock import FIRST_TIME
 from sessionflow.scratch import materialize
 from sessionflow.sources import files
 
-# A keyed table without periods is written out whole this often, so that reading it does not
-# get ever slower.
+# This often, a batch of a keyed table is a snapshot: it writes the periods that it touches whole,
+# or the whole table if that has none, so that reading them does not get ever slower.
 _BATCHES_PER_SNAPSHOT = 32
+_USER_BUCKETS = 512
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,12 @@ class BatchTable:
         """The names of the table's columns."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def _bucket(self) -> Column:
+        """A row's bucket. A table without users has only one."""
+        user = F.col("user_id") if "user_id" in self.columns else F.lit(None)
+        return F.pmod(F.hash(user.cast("bigint")), _USER_BUCKETS)
+
     def finished_batches(self) -> int:
         """How many batches have taken effect, which is also the id of the next one.
 
@@ -91,35 +101,41 @@ class BatchTable:
         files.write_json(self.spark, f"{self.path}/_finished/{batch_id}", {})
 
     def _write(self, batch_id: int, rows: DataFrame) -> None:
+        rows = rows.withColumn("bucket", self._bucket)
         if not self.time_column:
-            rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+            folder = f"{self.path}/batch={batch_id}"
+            rows.sortWithinPartitions("bucket").write.parquet(folder, mode="overwrite")
             return
         # Rebalancing gives each period few files, and still splits a large one among tasks.
         (
             rows.withColumn("period", self.periods.of(self.time_column))
             .withColumn("batch", F.lit(batch_id))
             .hint("rebalance", "period")
+            .sortWithinPartitions("period", "batch", "bucket")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
         )
 
-    def _first_needed_batch(self, before: int) -> int:
-        return 0
+    def _folders(self, periods: Collection[str] | None, before: int) -> list[str]:
+        if not self.time_column:
+            return [f"{self.path}/batch={batch}" for batch in range(before)]
+        wanted = [p for p in self.stored_periods() if periods is None or p in periods]
+        return [f"{self.path}/period={period}" for period in wanted]
 
-    def _stored(self, periods: Collection[str] | None, before: int | None) -> DataFrame:
+    def _stored(
+        self, periods: Collection[str] | None, before: int | None, buckets: list[int] | None = None
+    ) -> DataFrame:
         """The stored rows with ``batch`` and ``deleted``. Other folders are not even listed."""
         before = self.finished_batches() if before is None else before
-        if self.time_column:
-            wanted = [p for p in self.stored_periods() if periods is None or p in periods]
-            folders = [f"{self.path}/period={period}" for period in wanted]
-        else:
-            batches = range(self._first_needed_batch(before), before)
-            folders = [f"{self.path}/batch={batch}" for batch in batches]
+        folders = self._folders(periods, before)
         schema = f"{self.schema}, deleted boolean, batch bigint"
         if not folders:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).where(F.col("batch") < before).drop("period")
+        reader = self.spark.read.schema(f"{schema}, bucket int").option("basePath", self.path)
+        rows = reader.parquet(*folders).where(F.col("batch") < before)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.drop("period", "bucket")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -138,19 +154,24 @@ class UpsertTable(BatchTable):
         matching: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or those that agree with a ``matching`` row on its key columns."""
-        versions = self._stored(periods, before)
-        if matching is not None:
-            shared = [name for name in self.key if name in matching.columns]
-            versions = versions.join(matching.select(*shared).distinct(), shared, "left_semi")
-        return self._latest(versions)
+        if matching is None:
+            return self._latest(self._stored(periods, before))
+        shared, buckets = [name for name in self.key if name in matching.columns], None
+        if "user_id" in shared:
+            (buckets,) = matching.agg(F.collect_set(self._bucket)).first()
+        versions = self._stored(periods, before, buckets)
+        return self._latest(versions.join(matching.select(*shared).distinct(), shared, "left_semi"))
 
     def read_since(self, reach: DataFrame) -> DataFrame:
         """The current rows of each ``user_id`` in ``reach``, from that user's time ``since`` on.
 
         All other rows are dropped before their versions are resolved.
         """
-        (first_period,) = reach.agg(F.min(self.periods.of("since"))).first()
-        versions = self._stored(self.stored_periods(first_period) if first_period else [], None)
+        first_period, buckets = reach.agg(
+            F.min(self.periods.of("since")), F.collect_set(self._bucket)
+        ).first()
+        periods = self.stored_periods(first_period) if first_period else []
+        versions = self._stored(periods, None, buckets)
         reached = versions.join(reach.select("user_id", "since"), "user_id")
         return self._latest(reached.where(F.col(self.time_column) >= F.col("since")).drop("since"))
 
@@ -159,9 +180,14 @@ class UpsertTable(BatchTable):
         if deleted is not None:
             gone = deleted.select(*self.key, F.lit(True).alias("deleted"))
             rows = rows.unionByName(gone, allowMissingColumns=True)
-        if 0 < batch_id == self._first_needed_batch(batch_id + 1):
-            newest = rows.withColumn("batch", F.lit(batch_id))
-            rows = self._latest(self._stored(None, batch_id).unionByName(newest, True))
+        if batch_id > 0 and batch_id % _BATCHES_PER_SNAPSHOT == 0:
+            newest = materialize(rows.withColumn("batch", F.lit(batch_id)))
+            periods = self.periods.touched(newest, self.time_column) if self.time_column else None
+            stored = self._stored(periods, batch_id)
+            rows = self._latest(stored.unionByName(newest, allowMissingColumns=True))
+            if deleted is not None:
+                # A period that loses its last row still needs a folder to hide the earlier ones.
+                rows = rows.unionByName(gone, allowMissingColumns=True)
         self.append(batch_id, rows)
 
     def merge(self, batch_id: int, rows: DataFrame, *combined: Column) -> None:
@@ -171,10 +197,20 @@ class UpsertTable(BatchTable):
         stored = self.read(periods, batch_id, matching=changes)
         self.upsert(batch_id, stored.unionByName(changes).groupBy(*self.key).agg(*combined))
 
-    def _first_needed_batch(self, before: int) -> int:
-        if self.time_column or before == 0:
-            return 0
-        return (before - 1) // _BATCHES_PER_SNAPSHOT * _BATCHES_PER_SNAPSHOT
+    def _folders(self, periods: Collection[str] | None, before: int) -> list[str]:
+        """The batches from the last snapshot on, of each period or of the whole table."""
+        folders = super()._folders(periods, before)
+        if before <= _BATCHES_PER_SNAPSHOT:
+            return folders
+        if not self.time_column:
+            return folders[(before - 1) // _BATCHES_PER_SNAPSHOT * _BATCHES_PER_SNAPSHOT :]
+        needed = []
+        for folder in folders:
+            entries = (name.partition("=") for name in files.list_names(self.spark, folder))
+            batches = [int(n) for kind, _, n in entries if kind == "batch" and int(n) < before]
+            snapshot = max((n for n in batches if n % _BATCHES_PER_SNAPSHOT == 0), default=0)
+            needed += [f"{folder}/batch={n}" for n in batches if n >= snapshot]
+        return needed
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"), "deleted")
