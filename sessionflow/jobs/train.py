@@ -51,8 +51,7 @@ def train(
         visits, features = tables["visits"], tables.pop("session_features")
         vocabulary = results.save("vocabulary", sequences.category_vocabulary(visits))
         categories = sequences.category_names(vocabulary)
-        category_id = sequences.category_id(F.col("category"), categories)
-        tables["visits"] = visits.withColumn("category_id", category_id)
+        tables["visits"] = sequences.with_category_ids(visits, categories)
         trained, sweep, _ = run_together(
             lambda: _fit_predictor(visits, categories, settings),
             lambda: _fit_clusters(features, results, settings.clustering),

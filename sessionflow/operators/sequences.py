@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -9,13 +10,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.frames import broadcast_if_small, small_table
 from sessionflow.operators.ranking import number_in_buckets, ranked
 from sessionflow.operators.sessions import number_spans, session_spans
 from sessionflow.operators.timeline import SLOT, earlier, running, with_context, with_slots
 from sessionflow.settings import OVERALL, Timeline
 
-# A vocabulary becomes part of every task's plan, so its size is checked against this bound.
-MAX_CATEGORIES = 4096
 _ROWS_PER_SPLIT_BUCKET = 1_000_000
 
 
@@ -36,16 +36,28 @@ def category_vocabulary(visits: DataFrame) -> DataFrame:
 
 
 def category_names(vocabulary: DataFrame) -> list[str]:
-    """The names of a vocabulary; a name's position is its id."""
-    entries = vocabulary.orderBy("category_id").select("category").take(MAX_CATEGORIES + 1)
-    if len(entries) > MAX_CATEGORIES:
-        raise ValueError(f"a vocabulary may hold at most {MAX_CATEGORIES} categories")
-    return [entry.category for entry in entries]
+    """The names of a vocabulary; a name's position is its id.
+
+    They come from the domain map, so their number does not grow with the visits.
+    """
+    return [entry.category for entry in vocabulary.orderBy("category_id").collect()]
+
+
+def with_category_ids(visits: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add the ``category_id`` of each visit's ``category``; null if the vocabulary lacks it."""
+    schema = "category_id int, _category string"
+    entries = small_table(visits.sparkSession, list(enumerate(categories)), schema)
+    return (
+        visits.drop("category_id")
+        .join(broadcast_if_small(entries), F.col("category") == F.col("_category"), "left")
+        .drop("_category")
+    )
 
 
 def category_list(categories: Sequence[str]) -> Column:
     """The vocabulary as an array, in which an id looks up its name."""
-    return F.lit(list(categories)).cast("array<string>")
+    # One literal for all names keeps the plan small, however many they are.
+    return F.from_json(F.lit(json.dumps(list(categories))), "array<string>")
 
 
 def category_id(name: Column, categories: Sequence[str]) -> Column:
@@ -105,8 +117,8 @@ def training_windows(
     """
     keys = list(timeline.keys)
     slot = [*keys, SLOT]
-    labelled = visits.select(
-        *keys, "ts", "event_id", category_id(F.col("category"), categories).alias("label")
+    labelled = with_category_ids(visits, categories).select(
+        *keys, "ts", "event_id", F.col("category_id").alias("label")
     )
     # Sorting the unknown visits to the front of their slot makes the known ones neighbours.
     inside = Window.partitionBy(*slot).orderBy("known", "ts", "event_id")

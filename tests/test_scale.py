@@ -14,8 +14,10 @@ from sessionflow import frames, scratch
 from sessionflow.models import points, training
 from sessionflow.models.clusters import fit_clusters
 from sessionflow.models.partial_sums import sum_over_partitions
+from sessionflow.operators import sequences
 from sessionflow.operators.cleaning import categorize
 from sessionflow.operators.local_time import with_time_zone
+from sessionflow.operators.memory import align_ram
 from sessionflow.operators.sessions import sessionize
 from sessionflow.plans import inputs, memory, prediction, sessions, traffic
 from sessionflow.plans.sql import statement
@@ -59,6 +61,50 @@ def test_timeline_queries_scan_each_table_once_and_stay_in_the_jvm(
     assert not re.search("title|Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+def visits_to_distinct_categories(spark, count):
+    """One user's visits, a second apart, each to a category of its own."""
+    start = F.lit("2025-03-03 12:00:00").cast("timestamp_ntz")
+    return spark.range(count, numPartitions=2).select(
+        F.col("id").alias("event_id"),
+        F.lit(1).cast("long").alias("user_id"),
+        F.timestamp_add("second", "id", start).alias("ts"),
+        F.concat(F.lit('topic "é" '), "id").alias("category"),
+    )
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda visits, _: sessionize(visits),
+        align_ram,
+        lambda visits, _: sequences.training_windows(visits, ['topic "é" 1', 'topic "é" 2'], 1),
+    ],
+)
+def test_all_jobs_of_a_timeline_operator_read_the_visits_twice(spark, operator):
+    """Once to look for crowded slots, and once for the work itself."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    visits = visits_to_distinct_categories(spark, 100)
+    samples = visits.select("user_id", "ts", F.col("event_id").alias("sample_id"))
+    counted = visits.mapInArrow(counting, visits.schema)
+    assert operator(counted, samples.withColumn("used_mb", F.lit(1.0))).collect()
+    assert rows_read.value == 200
+
+
+def test_a_vocabulary_may_hold_thousands_of_categories(spark):
+    visits = visits_to_distinct_categories(spark, 6000)
+    categories = sequences.category_names(sequences.category_vocabulary(visits))
+    windows = sequences.training_windows(visits, categories, 2).orderBy("window_no").collect()
+    assert [(w.window_ids, w.label) for w in windows] == [([n, n + 1], n + 2) for n in range(5998)]
+    (history,) = sequences.latest_session_histories(visits, categories, 2).collect()
+    assert history.recent_categories == categories[-2:]
+
+
 def test_the_shuffle_is_shared_with_crowded_slots_too(spark, awkward_dir, capsys):
     marked = sessionize(Dataset(spark, awkward_dir).visits(), Timeline(max_slot_rows=12))
     plan = final_plan(marked, capsys)
