@@ -59,22 +59,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, new_folder(rows.sparkSession, "table"))
 
 
-def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and keep nothing else that it put on disk.
-
-    Its scratch tables go when the result is stored, and the shuffle files of each of its steps
-    when that step ends. A long job thus needs room for its largest step, not for all of them.
-    """
-    folder = new_folder(spark, "table")
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with scope(spark):
-            return _store(build(), folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
-
-
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block as soon as it ends."""

@@ -2,9 +2,11 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow.frames import small_table
 from sessionflow.operators.durations import duration_density, duration_histogram
+from sessionflow.operators.memory import ACTIVITY_FEATURES, ram_activity_correlation
 from sessionflow.operators.ranking import describe
 from tests.support.compare import assert_same_rows
 
@@ -53,3 +55,39 @@ def test_equal_durations_get_a_minute_of_range_and_no_curve(spark):
     assert (bins[0].bin_start, bins[-1].bin_end) == pytest.approx((1.5, 2.5))
     assert [(row.bin_no, row.session_count) for row in bins if row.session_count] == [(21, 2)]
     assert duration_density(sessions).isEmpty()
+
+
+def test_the_density_of_two_sessions_worked_by_hand(spark):
+    # Durations of 0 and 2 minutes have a deviation of 2 ** 0.5, so the bandwidth is 2 ** 0.3.
+    curve = sorted(duration_density(sessions_lasting(spark, [0, 120]), points=3).collect())
+    assert [tuple(point) for point in curve] == [
+        pytest.approx((1, 0.0, 0.205324, 0.0205324), rel=1e-5),
+        pytest.approx((2, 1.0, 0.232990, 0.0232990), rel=1e-5),
+        pytest.approx((3, 2.0, 0.205324, 0.0205324), rel=1e-5),
+    ]
+
+
+def test_correlations_skip_unknown_figures_and_need_some_spread(spark):
+    sessions = small_table(
+        spark,
+        [
+            (1, 1.0, 8.0, 0.1, 50.0),
+            (2, 3.0, 6.0, 0.1, None),
+            (3, 2.0, 4.0, 0.1, None),
+            (4, None, 2.0, 0.1, None),
+        ],
+        "page_count long, mean_used_mb double, peak_used_mb double, "
+        "mean_usage_percent double, peak_usage_percent double",
+    )
+    constants = {name: F.lit(7) for name in ACTIVITY_FEATURES if name != "page_count"}
+    pairs = ram_activity_correlation(sessions.withColumns(constants)).collect()
+    assert_same_rows(
+        [pair[1:] for pair in pairs if pair.activity_feature == "page_count"],
+        [
+            ("mean_used_mb", 3, 0.5),
+            ("peak_used_mb", 4, -1.0),
+            ("mean_usage_percent", 4, None),
+            ("peak_usage_percent", 1, None),
+        ],
+    )
+    assert [p.correlation for p in pairs if p.activity_feature in constants] == [None] * 24
