@@ -5,40 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import activity
-from sessionflow.sources.dataset import Dataset
+from sessionflow.operators.cleaning import categorize, drop_bad_timestamps, with_domain
+from sessionflow.sources.schemas import DOMAIN_MAP, USER_SETTINGS, VISITS
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits in every hour of every active day, with the mean per hour."""
-    return activity.hourly_activity(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return activity.hourly_activity(visits)
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits per active date, laid out by weekday."""
-    return activity.daily_activity(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return activity.daily_activity(visits)
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits per weekday, Monday first."""
-    return activity.weekday_activity(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return activity.weekday_activity(visits)
 
 
 def hour_weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of all visits by hour of the day and weekday."""
-    return activity.hour_weekday_activity(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return activity.hour_weekday_activity(visits)
 
 
 def category_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours of the day each user visits each category."""
-    return activity.category_by_hour(Dataset(spark, data_dir).visits("category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    return activity.category_by_hour(visits)
 
 
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's eight busiest hours of the day."""
-    return activity.peak_hours(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return activity.peak_hours(visits)
 
 
 def day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of each user's reporting period with its visits, idle days included."""
-    data = Dataset(spark, data_dir)
-    return activity.day_spine(data.visits(), data.table("user_settings"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    user_settings = spark.read.schema(USER_SETTINGS).parquet(f"{data_dir}/user_settings.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return activity.day_spine(visits, user_settings)

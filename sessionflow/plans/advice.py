@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.models.predictor import Predictor
 from sessionflow.operators import advice, memory
+from sessionflow.operators.cleaning import (
+    categorize,
+    clean_ram_log,
+    drop_bad_timestamps,
+    with_domain,
+)
 from sessionflow.operators.summaries import summarize, summary_inputs
 from sessionflow.plans.memory import category_ram_stats, session_ram_stats
 from sessionflow.plans.prediction import latest_session_forecast
 from sessionflow.plans.sessions import primary_category, session_switches
 from sessionflow.scratch import materialize, new_folder, scope
 from sessionflow.settings import AdviceSettings
-from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
+from sessionflow.sources.schemas import DOMAIN_MAP, RAM_LOG, SAVED_MODEL, VISITS
 
 
 def recommendations(
@@ -23,13 +29,18 @@ def recommendations(
     settings: AdviceSettings = AdviceSettings(),
 ) -> DataFrame:
     """Write each user's advice from all rules as JSON records, and return those."""
-    data = Dataset(spark, data_dir)
-    visits = summary_inputs(data.visits("url", "domain", "category"))
-    samples = data.samples("used_mb", "usage_percent")
-    predictor = Predictor.from_table(data.table("saved_model"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    saved_model = spark.read.schema(SAVED_MODEL).parquet(f"{data_dir}/saved_model.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "url", "domain", "category")
+    figures = ram_log.select("sample_id", "user_id", "ts", "used_mb", "usage_percent")
+    samples = clean_ram_log(figures)
+    predictor = Predictor.from_table(saved_model)
     folder = output or new_folder(spark, "advice")
     with scope(spark), write_results(spark, folder, "json") as results:
-        merged = materialize(memory.merge_visits(visits, samples))
+        merged = materialize(memory.merge_visits(summary_inputs(visits), samples))
         listed = advice.recommendations(
             merged,
             summarize(merged).select("user_id", *advice.SESSION_INPUTS),
@@ -72,7 +83,9 @@ def fragmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose busiest hour of the day is late at night."""
-    signals = advice.hour_signals(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    signals = advice.hour_signals(visits)
     return advice.rulebook()["late_peak"].flagged_users(signals)
 
 
@@ -90,5 +103,8 @@ def predicted_media(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users for whom a single domain takes over 30% of visits."""
-    signals = advice.domain_signals(Dataset(spark, data_dir).visits("domain"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    usable = drop_bad_timestamps(raw_visits)
+    visits = with_domain(usable).select("event_id", "user_id", "ts", "domain")
+    signals = advice.domain_signals(visits)
     return advice.rulebook()["dominant_domain"].flagged_users(signals)

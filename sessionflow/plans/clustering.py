@@ -7,49 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionflow.models import clusters, personal_clusters, scaling
 from sessionflow.models.points import SESSION_IDENTITY, standardized_points
 from sessionflow.models.projection import with_principal_components
+from sessionflow.plans.sessions import session_features
 from sessionflow.scratch import materialize, new_folder
-from sessionflow.sources.dataset import Dataset
-
-
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Dataset(spark, data_dir).session_features())
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's thirteen features as doubles, with 0 for what is not known."""
-    return scaling.feature_matrix(Dataset(spark, data_dir).session_features(), SESSION_IDENTITY)
+    return scaling.feature_matrix(session_features(spark, data_dir), SESSION_IDENTITY)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's thirteen features as z-scores."""
-    sessions = _sessions(spark, data_dir)
+    sessions = materialize(session_features(spark, data_dir))
     fitted = scaling.Scaling.fit(sessions)
     return fitted.apply(sessions).select(*SESSION_IDENTITY, *fitted.columns)
 
 
 def cluster_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's behaviour type, and its distance from the mean of that type."""
-    sessions = _sessions(spark, data_dir)
+    sessions = materialize(session_features(spark, data_dir))
     assigned = clusters.fit_clusters(sessions).assign(sessions, to_means=True)
     return assigned.select(*SESSION_IDENTITY, "cluster_id", "distance")
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the behaviour types are separated."""
-    with standardized_points(_sessions(spark, data_dir)) as points:
+    sessions = materialize(session_features(spark, data_dir))
+    with standardized_points(sessions) as points:
         model = clusters.ClusterModel.fit(points)
         return clusters.cluster_silhouette(points, model)
 
 
 def elbow_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread and silhouette for one to eight behaviour types."""
-    with standardized_points(_sessions(spark, data_dir)) as points:
+    sessions = materialize(session_features(spark, data_dir))
+    with standardized_points(sessions) as points:
         return clusters.elbow_sweep(points).table
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's place on the first two principal components, with its behaviour type."""
-    sessions = _sessions(spark, data_dir)
+    sessions = materialize(session_features(spark, data_dir))
     with standardized_points(sessions) as points:
         assigned = clusters.ClusterModel.fit(points).assign(sessions)
         projected = with_principal_components(assigned, points)
@@ -58,7 +56,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each behaviour type's mean features in their own units, with a readable label."""
-    sessions = _sessions(spark, data_dir)
+    sessions = materialize(session_features(spark, data_dir))
     return clusters.cluster_centers(clusters.fit_clusters(sessions).assign(sessions))
 
 
@@ -69,11 +67,12 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's behaviour type in a model of its own user's sessions alone."""
-    return personal_clusters.per_user_clusters(Dataset(spark, data_dir).session_features())
+    return personal_clusters.per_user_clusters(session_features(spark, data_dir))
 
 
 def assign_new_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of the older sessions, and place the last week's in it without fitting again."""
     folder = output or new_folder(spark, "clusters")
-    assigned = clusters.assign_new_sessions(_sessions(spark, data_dir), folder)
+    sessions = materialize(session_features(spark, data_dir))
+    assigned = clusters.assign_new_sessions(sessions, folder)
     return assigned.select(*SESSION_IDENTITY, "is_new", "cluster_id", "distance")

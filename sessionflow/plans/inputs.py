@@ -7,24 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionflow.operators import cleaning, local_time, quality
 from sessionflow.scratch import new_folder
 from sessionflow.sources import browser_history, domain_map
-from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
+from sessionflow.sources.schemas import (
+    BROWSER_URLS,
+    DOMAIN_MAP,
+    EVENT_TIMES,
+    RAM_LOG,
+    RAM_READINGS,
+    USER_SETTINGS,
+    VISITS,
+)
 
 
 def import_browser_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write exported browser URL tables as visit history files on each user's local clock."""
-    data = Dataset(spark, data_dir)
+    browser_urls = spark.read.schema(BROWSER_URLS).parquet(f"{data_dir}/browser_urls.parquet")
+    user_settings = spark.read.schema(USER_SETTINGS).parquet(f"{data_dir}/user_settings.parquet")
     folder = output or new_folder(spark, "history")
-    return browser_history.import_browser_history(
-        data.table("browser_urls"), data.table("user_settings"), folder
-    )
+    return browser_history.import_browser_history(browser_urls, user_settings, folder)
 
 
 def publish_domain_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check the domain list, write it flat and grouped, and return each category's domains."""
-    listing = Dataset(spark, data_dir).table("domain_map")
+    listing = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
     return domain_map.publish_domain_map(listing, output or new_folder(spark, "domains"))
 
 
@@ -32,49 +39,58 @@ def input_quality_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Count each user's unusable, repeated and incomplete rows, and quarantine the unusable."""
-    data = Dataset(spark, data_dir)
-    raw = {name: data.table(name) for name in ("visits", "ram_log")}
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    raw = {"visits": raw_visits, "ram_log": ram_log}
     with write_results(spark, output or new_folder(spark, "quarantine")) as quarantine:
         quarantine.save_all(
             {f"quarantined_{name}": cleaning.bad_timestamp_rows(rows) for name, rows in raw.items()}
         )
-    return quality.input_quality(raw["visits"], raw["ram_log"])
+    return quality.input_quality(raw_visits, ram_log)
 
 
 def drop_bad_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits whose time is usable, with that time parsed."""
-    return cleaning.drop_bad_timestamps(Dataset(spark, data_dir).table("visits"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    return cleaning.drop_bad_timestamps(raw_visits)
 
 
 def sanitize_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visited URL without its query and fragment, and its domain."""
-    visits = cleaning.sanitize_urls(Dataset(spark, data_dir).table("visits"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = cleaning.sanitize_urls(raw_visits)
     return visits.select("event_id", "user_id", visits["url"].alias("clean_url"), "domain")
 
 
 def categorize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable visit with its clean URL, domain, category, hour, date and weekday."""
-    data = Dataset(spark, data_dir)
-    raw = data.table("visits").drop("title", "received_at")
-    return cleaning.clean_visits(raw, data.table("domain_map"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    listing = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    return cleaning.clean_visits(raw_visits.drop("title", "received_at"), listing)
 
 
 def normalize_ram_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw memory counters in megabytes and whole seconds, as a backfill of the memory log."""
-    return cleaning.normalize_ram_readings(Dataset(spark, data_dir).table("ram_readings"))
+    ram_readings = spark.read.schema(RAM_READINGS).parquet(f"{data_dir}/ram_readings.parquet")
+    return cleaning.normalize_ram_readings(ram_readings)
 
 
 def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event times, given as ISO text or epoch seconds, on each user's local clock."""
-    data = Dataset(spark, data_dir)
-    return local_time.normalize_event_time(data.table("event_times"), data.table("user_settings"))
+    event_times = spark.read.schema(EVENT_TIMES).parquet(f"{data_dir}/event_times.parquet")
+    user_settings = spark.read.schema(USER_SETTINGS).parquet(f"{data_dir}/user_settings.parquet")
+    return local_time.normalize_event_time(event_times, user_settings)
 
 
 def busiest_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most repeated timestamps in each user's history."""
-    return quality.busiest_timestamps(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = cleaning.drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return quality.busiest_timestamps(visits)
 
 
 def gap_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the pauses between visits, over all users."""
-    return quality.gap_diagnostics(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = cleaning.drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return quality.gap_diagnostics(visits)

@@ -5,67 +5,102 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import memory
-from sessionflow.sources.dataset import Dataset
-from sessionflow.sources.schemas import RAM_FIGURES
+from sessionflow.operators.cleaning import (
+    categorize,
+    clean_ram_log,
+    drop_bad_timestamps,
+    with_domain,
+)
+from sessionflow.plans.sessions import session_features
+from sessionflow.sources.schemas import DOMAIN_MAP, RAM_FIGURES, RAM_LOG, VISITS
 
 
 def align_ram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with the memory sample that was in force when it happened."""
-    data = Dataset(spark, data_dir)
-    return memory.align_ram(data.visits(), data.samples(*RAM_FIGURES))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", *RAM_FIGURES))
+    return memory.align_ram(visits, samples)
 
 
 def session_ram_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and peak memory use over each session's visits."""
-    data = Dataset(spark, data_dir)
-    merged = memory.sessionize_with_ram(data.visits(), data.samples("used_mb", "usage_percent"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    figures = ram_log.select("sample_id", "user_id", "ts", "used_mb", "usage_percent")
+    samples = clean_ram_log(figures)
+    merged = memory.sessionize_with_ram(visits, samples)
     return memory.ram_stats(merged, ["user_id", "session_id"])
 
 
+def _categories_with_ram(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
+    """Usable visits with their category and the named ``figures`` of the sample in force."""
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", *figures))
+    return memory.align_ram(visits, samples)
+
+
 def category_ram_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and peak memory use for each user and category."""
-    aligned = Dataset(spark, data_dir).category_ram("used_mb", "usage_percent")
+    aligned = _categories_with_ram(spark, data_dir, "used_mb", "usage_percent")
     return memory.category_ram_stats(aligned)
 
 
 def category_ram_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories coincide with the highest memory use, over all users."""
-    aligned = Dataset(spark, data_dir).category_ram("used_mb", "usage_percent")
+    aligned = _categories_with_ram(spark, data_dir, "used_mb", "usage_percent")
     return memory.category_ram_ranking(aligned)
 
 
 def category_ram_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of memory use for each category."""
-    return memory.category_ram_box(Dataset(spark, data_dir).category_ram("used_mb"))
+    return memory.category_ram_box(_categories_with_ram(spark, data_dir, "used_mb"))
 
 
 def ram_staleness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old each category's matched samples are, and its memory use from fresh ones alone."""
-    return memory.ram_staleness_audit(Dataset(spark, data_dir).category_ram("used_mb"))
+    return memory.ram_staleness_audit(_categories_with_ram(spark, data_dir, "used_mb"))
 
 
 def ram_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's memory use over time, numbered in order and not resampled."""
-    return memory.ram_timeline(Dataset(spark, data_dir).samples("used_mb"))
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", "used_mb"))
+    return memory.ram_timeline(samples)
 
 
 def approx_ram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and the high percentiles of each user's memory use."""
-    return memory.approx_ram_quantiles(Dataset(spark, data_dir).samples("used_mb"))
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", "used_mb"))
+    return memory.approx_ram_quantiles(samples)
 
 
 def session_sample_ram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's memory use over all samples taken while it ran."""
-    data = Dataset(spark, data_dir)
-    return memory.session_sample_ram(data.visits(), data.samples("used_mb"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", "used_mb"))
+    return memory.session_sample_ram(visits, samples)
 
 
 def domain_ram_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far memory use rises across the visits to each domain."""
-    data = Dataset(spark, data_dir)
-    return memory.domain_ram_growth(data.visits("domain"), data.samples("used_mb"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    usable = drop_bad_timestamps(raw_visits)
+    visits = with_domain(usable).select("event_id", "user_id", "ts", "domain")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", "used_mb"))
+    return memory.domain_ram_growth(visits, samples)
 
 
 def ram_activity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each activity feature of a session goes with each of its memory features."""
-    return memory.ram_activity_correlation(Dataset(spark, data_dir).session_features())
+    return memory.ram_activity_correlation(session_features(spark, data_dir))

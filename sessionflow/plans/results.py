@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sessionflow import scratch
 from sessionflow.jobs.preprocess import Inputs, process, reload_tables
+from sessionflow.operators.cleaning import clean_ram_log
 from sessionflow.operators.memory import SAMPLE_MARKS
 from sessionflow.operators.sessions import SWITCH_MARKS
-from sessionflow.sources.dataset import Dataset
 from sessionflow.sources.results import write_results
-from sessionflow.sources.schemas import RAM_FIGURES
+from sessionflow.sources.schemas import DOMAIN_MAP, RAM_LOG, VISITS
 
 log = logging.getLogger(__name__)
 
@@ -21,9 +21,10 @@ log = logging.getLogger(__name__)
 def _save_and_reload(
     spark: SparkSession, data_dir: str, output: str | None
 ) -> dict[str, DataFrame]:
-    data = Dataset(spark, data_dir)
-    visits = data.table("visits").drop("received_at")
-    inputs = Inputs(visits, data.samples(*RAM_FIGURES), data.table("domain_map"))
+    visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    inputs = Inputs(visits.drop("received_at"), clean_ram_log(ram_log), domain_map)
     folder = output or scratch.new_folder(spark, "results")
     with scratch.scope(spark), write_results(spark, folder, "csv") as results:
         results.save_all(process(inputs, results))

@@ -5,41 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import durations, sessions, summaries
+from sessionflow.operators.cleaning import (
+    categorize,
+    clean_ram_log,
+    drop_bad_timestamps,
+    with_domain,
+)
 from sessionflow.operators.memory import sessionize_with_ram
 from sessionflow.settings import OVERALL, Timeline
-from sessionflow.sources.dataset import Dataset
+from sessionflow.sources.schemas import DOMAIN_MAP, RAM_LOG, VISITS
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with the pause before it and its session, cut at pauses over 15 minutes."""
-    return sessions.sessionize(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return sessions.sessionize(visits)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's time span, pages, variety, main category, switching and pace."""
-    return summaries.session_summary(Dataset(spark, data_dir).visits("url", "domain", "category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "url", "domain", "category")
+    return summaries.session_summary(visits)
 
 
 def primary_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's start and most visited category."""
-    return summaries.primary_categories(Dataset(spark, data_dir).visits("category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    return summaries.primary_categories(visits)
 
 
 def session_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each session changes domain, and category."""
-    return summaries.session_switches(Dataset(spark, data_dir).visits("domain", "category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "domain", "category")
+    return summaries.session_switches(visits)
 
 
 def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's summary with its memory use, start hour and weekday."""
-    return Dataset(spark, data_dir).session_features()
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "url", "domain", "category")
+    figures = ram_log.select("sample_id", "user_id", "ts", "used_mb", "usage_percent")
+    samples = clean_ram_log(figures)
+    return summaries.session_features(visits, samples)
 
 
 def single_timeline_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and memory readings when all rows, whoever they belong to, form one timeline."""
-    data = Dataset(spark, data_dir)
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", "used_mb"))
     merged = sessionize_with_ram(
-        data.visits().drop("user_id"), data.samples("used_mb"), Timeline(keys=OVERALL)
+        visits.drop("user_id"), samples, Timeline(keys=OVERALL)
     )
     return merged.select(
         "visit_no", "event_id", "ts", "time_diff", "session_id", "sample_id", "used_mb"
@@ -48,26 +78,41 @@ def single_timeline_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, sessions, categories, period covered and peak memory use."""
-    data = Dataset(spark, data_dir)
-    merged = sessionize_with_ram(data.visits("category"), data.samples("used_mb"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    samples = clean_ram_log(ram_log.select("sample_id", "user_id", "ts", "used_mb"))
+    merged = sessionize_with_ram(visits, samples)
     return sessions.run_metrics(merged)
 
 
 def category_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each user spends on each category per day."""
-    return sessions.category_dwell_time(Dataset(spark, data_dir).visits("category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    return sessions.category_dwell_time(visits)
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions' durations in forty equal bins."""
-    return durations.duration_histogram(sessions.session_spans(Dataset(spark, data_dir).visits()))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return durations.duration_histogram(sessions.session_spans(visits))
 
 
 def duration_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth curve of all sessions' durations, scaled to lie over the histogram."""
-    return durations.duration_density(sessions.session_spans(Dataset(spark, data_dir).visits()))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return durations.duration_density(sessions.session_spans(visits))
 
 
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sessions change when the gap is 5, 10, 15, 30 or 60 minutes."""
-    return durations.session_gap_sweep(Dataset(spark, data_dir).visits())
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts")
+    return durations.session_gap_sweep(visits)

@@ -5,46 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.operators import flows, traffic
-from sessionflow.operators.cleaning import sanitize_urls
-from sessionflow.sources.dataset import Dataset
+from sessionflow.operators.cleaning import (
+    categorize,
+    drop_bad_timestamps,
+    sanitize_urls,
+    with_domain,
+)
+from sessionflow.sources.schemas import DOMAIN_MAP, VISITS
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's categories, ranked by visits."""
-    return traffic.category_distribution(Dataset(spark, data_dir).visits("category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    return traffic.category_distribution(visits)
 
 
 def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's fifteen most visited domains with their categories."""
-    return traffic.top_domains(Dataset(spark, data_dir).visits("domain", "category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "domain", "category")
+    return traffic.top_domains(visits)
 
 
 def unmapped_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visited domains that the domain map lacks, with their traffic."""
-    data = Dataset(spark, data_dir)
-    return traffic.unmapped_domains(data.visits("domain"), data.table("domain_map"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    usable = drop_bad_timestamps(raw_visits)
+    visits = with_domain(usable).select("event_id", "user_id", "ts", "domain")
+    return traffic.unmapped_domains(visits, domain_map)
 
 
 def approx_domain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each domain's distinct users and pages."""
-    return traffic.approx_domain_reach(sanitize_urls(Dataset(spark, data_dir).visits("url")))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts", "url")
+    return traffic.approx_domain_reach(sanitize_urls(visits))
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that take at least a thousandth of all visits, with estimated counts."""
-    return traffic.approx_top_pages(sanitize_urls(Dataset(spark, data_dir).visits("url")))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    visits = drop_bad_timestamps(raw_visits).select("event_id", "user_id", "ts", "url")
+    return traffic.approx_top_pages(sanitize_urls(visits))
 
 
 def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's probabilities of going from one category to the next."""
-    return flows.category_transitions(Dataset(spark, data_dir).visits("category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    return flows.category_transitions(visits)
 
 
 def category_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's likely categories over their next ten visits."""
-    return flows.category_flow_forecast(Dataset(spark, data_dir).visits("category"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
+    categorized = categorize(with_domain(drop_bad_timestamps(raw_visits)), domain_map)
+    visits = categorized.select("event_id", "user_id", "ts", "category")
+    return flows.category_flow_forecast(visits)
 
 
 def domain_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domains ranked by how much browsing flows to them from other domains."""
-    return flows.domain_flow_rank(Dataset(spark, data_dir).visits("domain"))
+    raw_visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
+    usable = drop_bad_timestamps(raw_visits)
+    visits = with_domain(usable).select("event_id", "user_id", "ts", "domain")
+    return flows.domain_flow_rank(visits)

@@ -1,43 +1,54 @@
-"""Columns of the input tables. Times carry no zone."""
+"""Columns of the input tables. Times carry no zone.
+
+Reading a table with its declared schema spares Spark a job to infer one.
+"""
 
 RAM_FIGURES = ("total_mb", "used_mb", "available_mb", "usage_percent")
 
+# One row per page visit. ts is unchecked text; event_id orders the visits of one second.
+VISITS = (
+    "event_id bigint, user_id bigint, ts string, url string, title string, "
+    "received_at timestamp_ntz"
+)
+# One row per sample of a machine's memory; sample_id orders the samples of one second.
+RAM_LOG = (
+    "sample_id bigint, user_id bigint, ts string, total_mb double, used_mb double, "
+    "available_mb double, usage_percent double"
+)
+# Raw memory counters on their way into the log.
+RAM_READINGS = (
+    "reading_id bigint, user_id bigint, read_at timestamp_ntz, total_bytes bigint, "
+    "used_bytes bigint, available_bytes bigint, usage_percent double"
+)
+# Exports of a browser's own URL table: one row per user, export and URL.
+BROWSER_URLS = (
+    "row_id bigint, user_id bigint, exported_at timestamp_ntz, last_visit_time bigint, "
+    "url string, title string"
+)
+# Event times as different clients report them.
+EVENT_TIMES = "mark_id bigint, user_id bigint, iso_text string, epoch_seconds double"
+# Category histories, oldest first, for which a prediction is wanted.
+WHATIF_REQUESTS = "request_id bigint, user_id bigint, recent_categories array<string>"
+# Each user's time zone and reporting period.
+USER_SETTINGS = "user_id bigint, time_zone string, window_start timestamp_ntz, window_days int"
+DOMAIN_MAP = "domain string, category string"
+# A next-category predictor in a single row.
+SAVED_MODEL = (
+    "model_name string, sequence_length int, categories array<string>, "
+    "embedding array<array<float>>, "
+    "layers array<struct<w_input: array<array<float>>, w_hidden: array<array<float>>, "
+    "b_input: array<float>, b_hidden: array<float>>>, "
+    "out_weight array<array<float>>, out_bias array<float>"
+)
+
 INPUT_SCHEMAS = {
-    # One row per page visit. ts is unchecked text; event_id orders the visits of one second.
-    "visits": (
-        "event_id bigint, user_id bigint, ts string, url string, title string, "
-        "received_at timestamp_ntz"
-    ),
-    # One row per sample of a machine's memory; sample_id orders the samples of one second.
-    "ram_log": (
-        "sample_id bigint, user_id bigint, ts string, total_mb double, used_mb double, "
-        "available_mb double, usage_percent double"
-    ),
-    # Raw memory counters on their way into the log.
-    "ram_readings": (
-        "reading_id bigint, user_id bigint, read_at timestamp_ntz, total_bytes bigint, "
-        "used_bytes bigint, available_bytes bigint, usage_percent double"
-    ),
-    # Exports of a browser's own URL table: one row per user, export and URL.
-    "browser_urls": (
-        "row_id bigint, user_id bigint, exported_at timestamp_ntz, last_visit_time bigint, "
-        "url string, title string"
-    ),
-    # Event times as different clients report them.
-    "event_times": "mark_id bigint, user_id bigint, iso_text string, epoch_seconds double",
-    # Category histories, oldest first, for which a prediction is wanted.
-    "whatif_requests": "request_id bigint, user_id bigint, recent_categories array<string>",
-    # Each user's time zone and reporting period.
-    "user_settings": (
-        "user_id bigint, time_zone string, window_start timestamp_ntz, window_days int"
-    ),
-    "domain_map": "domain string, category string",
-    # A next-category predictor in a single row.
-    "saved_model": (
-        "model_name string, sequence_length int, categories array<string>, "
-        "embedding array<array<float>>, "
-        "layers array<struct<w_input: array<array<float>>, w_hidden: array<array<float>>, "
-        "b_input: array<float>, b_hidden: array<float>>>, "
-        "out_weight array<array<float>>, out_bias array<float>"
-    ),
+    "visits": VISITS,
+    "ram_log": RAM_LOG,
+    "ram_readings": RAM_READINGS,
+    "browser_urls": BROWSER_URLS,
+    "event_times": EVENT_TIMES,
+    "whatif_requests": WHATIF_REQUESTS,
+    "user_settings": USER_SETTINGS,
+    "domain_map": DOMAIN_MAP,
+    "saved_model": SAVED_MODEL,
 }

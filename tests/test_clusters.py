@@ -11,8 +11,8 @@ from sessionflow.models.personal_clusters import per_user_clusters
 from sessionflow.models.points import standardized_points
 from sessionflow.models.silhouette import silhouettes
 from sessionflow.plans import clustering
+from sessionflow.plans.sessions import session_features
 from sessionflow.settings import CLUSTER_FEATURES, ClusterSettings
-from sessionflow.sources.dataset import Dataset
 from tests.support.brute_force import distances, silhouette_scores, sql_rows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import visit_rows, write_tables
@@ -162,7 +162,7 @@ def test_personal_clusters_are_settled_and_ignore_other_users(spark, data_dir):
         assert_settled(scores, own.cluster_id.to_numpy(), own.distance)
 
     user = found.user_id.mode()[0]
-    sessions = Dataset(spark, data_dir).session_features()
+    sessions = session_features(spark, data_dir)
     alone = per_user_clusters(sessions.where(f"user_id = {user}"))
     assert list(in_order(alone).cluster_id) == list(found[found.user_id == user].cluster_id)
 

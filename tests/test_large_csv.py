@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.sources.csv_files import read_csv_by_name, write_csv
-from sessionflow.sources.dataset import Dataset
 from tests.support.compare import assert_same_rows
 
 
@@ -19,7 +18,7 @@ def session_with_splits_of(spark, size):
 
 @pytest.mark.parametrize("name", ["visits", "ram_log"])
 def test_every_character_is_kept(spark, awkward_dir, tmp_path, name):
-    write_csv(Dataset(spark, awkward_dir).table(name).coalesce(1), str(tmp_path))
+    write_csv(spark.read.parquet(f"{awkward_dir}/{name}.parquet").coalesce(1), str(tmp_path))
     split = read_csv_by_name(session_with_splits_of(spark, 5000), str(tmp_path))
     assert len(set(split.select(F.spark_partition_id()).collect())) > 2
     assert_same_rows(split, read_csv_by_name(spark, str(tmp_path)))

@@ -15,14 +15,13 @@ from sessionflow.models import points, training
 from sessionflow.models.clusters import fit_clusters
 from sessionflow.models.partial_sums import sum_over_partitions
 from sessionflow.operators import sequences
-from sessionflow.operators.cleaning import categorize
+from sessionflow.operators.cleaning import categorize, drop_bad_timestamps
 from sessionflow.operators.local_time import with_time_zone
 from sessionflow.operators.memory import align_ram
 from sessionflow.operators.sessions import sessionize
 from sessionflow.plans import inputs, memory, prediction, sessions, traffic
 from sessionflow.plans.sql import statement
 from sessionflow.settings import OVERALL, PER_USER, PredictorSettings, Timeline
-from sessionflow.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql
 
 
@@ -106,7 +105,8 @@ def test_a_vocabulary_may_hold_thousands_of_categories(spark):
 
 
 def test_the_shuffle_is_shared_with_crowded_slots_too(spark, awkward_dir, capsys):
-    marked = sessionize(Dataset(spark, awkward_dir).visits(), Timeline(max_slot_rows=12))
+    visits = drop_bad_timestamps(spark.read.parquet(f"{awkward_dir}/visits.parquet"))
+    marked = sessionize(visits.select("event_id", "user_id", "ts"), Timeline(max_slot_rows=12))
     plan = final_plan(marked, capsys)
     assert plan.count("LeftAnti") == 1
     assert re.search("ReusedExchange .* REPARTITION_BY_COL", plan)
