@@ -11,7 +11,6 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import pairwise
 from urllib.parse import unquote
@@ -36,7 +35,6 @@ _ENDS_QUOTED = r'''^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'''
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Files of this size are read back side by side without having to be split.
 _MAX_ROWS_PER_FILE = 1_000_000
-_HEADER_READERS = 16
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
@@ -180,14 +178,27 @@ def _whole_records(lines: DataFrame) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by their column names. Executors read the headers."""
     files.require(spark, path)
-    paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
+
+    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for file in set(batch["file"].unique().to_pylist()) - seen:
+                seen.add(file)
+                yield batch.take([batch["file"].index(file).as_py()])
+
+    headers = (
+        spark.read.text(path)
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
+        .mapInArrow(first_lines, "file string, value binary")
+    )
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(paths, pool.map(partial(files.first_line, spark), paths)):
-            if line is not None:
-                header = next(csv.reader([line.removeprefix("\ufeff")]))
-                layouts[tuple(header)].append(file)
+    # One row per file, like the listing that Spark's driver holds to plan the scan.
+    for uri, line in sorted(headers.collect()):
+        header = next(csv.reader([line.decode("utf-8-sig", errors="replace")]))
+        layouts[tuple(header)].append(unquote(uri))
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header in {path}")
     return layouts

@@ -80,16 +80,3 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     return json.loads(read_bytes(spark, path))
-
-
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file, compressed or not; ``None`` if the file is empty."""
-    file_system, location = locate(spark, path)
-    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(file_system.getConf()).getCodec(location)
-    stream = file_system.open(location)
-    text = java_class(spark, "java.io.InputStreamReader")(
-        codec.createInputStream(stream) if codec else stream, "UTF-8"
-    )
-    with closing(java_class(spark, "java.io.BufferedReader")(text)) as lines:
-        return lines.readLine()

@@ -33,3 +33,20 @@ def test_a_field_may_span_splits_and_a_stray_quote_opens_none(spark, tmp_path):
     expected = [("1", '5" disk'), ("2", long_field.replace('""', '"')), ("3", ""), ("4", None)]
     assert split.columns == ["id", "the note"]
     assert_same_rows(split, expected)
+
+
+def test_each_header_is_found_where_files_share_tasks_or_span_splits(spark, tmp_path):
+    expected = []
+    for number, size in enumerate([1, 9, 0, 3, 200, 7]):
+        rows = [(f"{number}.{row}", f"note {row}") for row in range(size)]
+        step = -1 if number % 2 else 1
+        lines = [",".join(fields[::step]) for fields in [("id", "note"), *rows]]
+        (tmp_path / f"part {number}.csv").write_text("\n".join(lines))
+        expected += rows
+    (tmp_path / "empty.csv").touch()
+    session = session_with_splits_of(spark, 500)
+    assert_same_rows(read_csv_by_name(session, str(tmp_path)).select("id", "note"), expected)
+
+    (tmp_path / "short.csv").write_text("id\n1")
+    with pytest.raises(ValueError, match="short.csv lacks required columns: note"):
+        read_csv_by_name(session, str(tmp_path), ["id", "note"])
