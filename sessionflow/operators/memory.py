@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.frames import quoted
 from sessionflow.functions.clock import seconds_between
-from sessionflow.functions.numbers import NOISE, two_decimals
+from sessionflow.functions.numbers import NOISE
 from sessionflow.operators.ranking import describe, ranked
 from sessionflow.operators.sessions import (
     SESSION_MARKS,
@@ -121,13 +121,17 @@ def category_ram_stats(aligned: DataFrame, keys: Sequence[str] = PER_USER) -> Da
 
 
 def category_ram_ranking(aligned: DataFrame, keys: Sequence[str] = OVERALL) -> DataFrame:
-    """Categories ranked by peak memory use, with their figures to two decimals."""
+    """Categories ranked by peak memory use, with their figures to two decimals, halves to even.
+
+    The last bits of a mean depend on the order of summing. They are rounded away first, so that
+    partitioning does not decide a mean that lies on a half.
+    """
     order = [F.desc_nulls_last("peak_used_mb"), "category"]
     return ranked(category_ram_stats(aligned, keys), keys, order).select(
         *keys,
         "category",
         "rank_no",
-        *(two_decimals(F.col(name)).alias(name) for name in RAM_STATISTICS),
+        *((F.rint(F.round(F.col(name) * 100, 7)) / 100).alias(name) for name in RAM_STATISTICS),
     )
 
 

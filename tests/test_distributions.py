@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -6,7 +7,11 @@ from pyspark.sql import functions as F
 
 from sessionflow.frames import small_table
 from sessionflow.operators.durations import duration_density, duration_histogram
-from sessionflow.operators.memory import ACTIVITY_FEATURES, ram_activity_correlation
+from sessionflow.operators.memory import (
+    ACTIVITY_FEATURES,
+    category_ram_ranking,
+    ram_activity_correlation,
+)
 from sessionflow.operators.ranking import describe
 from tests.support.compare import assert_same_rows
 
@@ -91,3 +96,12 @@ def test_correlations_skip_unknown_figures_and_need_some_spread(spark):
         ],
     )
     assert [p.correlation for p in pairs if p.activity_feature in constants] == [None] * 24
+
+
+def test_a_mean_on_a_half_goes_to_even_in_any_order_of_summing(spark):
+    # The mean is 47.225. Summed as doubles, some orders end just above that and some just below.
+    orders = permutations([67.9, 30.1, 50.7, 40.2])
+    rows = [(str(order), value, value) for order in orders for value in order]
+    aligned = spark.createDataFrame(rows, "category string, used_mb double, usage_percent double")
+    ranking = category_ram_ranking(aligned.coalesce(1))
+    assert set(ranking.select("mean_used_mb", "mean_usage_percent").collect()) == {(47.22, 47.22)}
