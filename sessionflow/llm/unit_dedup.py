@@ -38,7 +38,7 @@ def _normalised(data: bytes) -> list[str]:
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared: each ``line`` or ``paragraph`` of at least ``min_words`` words.
+    """What is compared: each ``line`` or ``paragraph`` that is not blank, however short.
 
     Case, compatibility forms of characters and the amount of white space are ignored. A passage
     is often pasted into the middle of a line, so from each sentence of a unit, the shortest run of
@@ -46,13 +46,12 @@ class Units:
     """
 
     kind: str = "line"
-    min_words: int = 10
     passage_words: int | None = 20
 
     def __post_init__(self) -> None:
         if self.kind not in _BREAKS:
             raise ValueError(f"kind must be one of {sorted(_BREAKS)}")
-        if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 1):
+        if self.passage_words is not None and self.passage_words < 1:
             raise ValueError("a unit needs at least one word")
 
     def of(self, data: bytes) -> Iterator[tuple[int, int, list[str]]]:
@@ -63,7 +62,7 @@ class Units:
             cuts = [start, *(cut.end() for cut in _SENTENCE_BREAK.finditer(data, start, end)), end]
             sentences = [_normalised(data[a:b]) for a, b in zip(cuts, cuts[1:])]
             words = [word for sentence in sentences for word in sentence]
-            if len(words) >= self.min_words:
+            if words:
                 yield start, stop, words
             if self.passage_words:
                 before = [0, *accumulate(map(len, sentences))]
@@ -96,7 +95,7 @@ def remove_repeated_units(
     null last), then by document order, then by position. Returns the columns of ``cut_spans``,
     whose offsets refer to the original text.
 
-    Null and empty texts, and units with too few words, stay as they are; units may be of any
+    Null and empty texts, and units without any word, stay as they are; units may be of any
     length. Repeated rows are one document, so they do not remove each other. A null id comes last,
     and documents that share an id are ordered by a hash. Other columns are passed on, and an empty
     table gives an empty result.

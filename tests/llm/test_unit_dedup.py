@@ -20,7 +20,7 @@ def test_lines_match_brute_force(spark):
         kept = []
         for line in text.replace("\n", "\n\1").split("\1"):
             words = tuple(unicodedata.normalize("NFKC", line).casefold().split())
-            if len(words) < 10 or words not in seen:
+            if not words or words not in seen:
                 kept.append(line)
             seen.add(words)
         expected[doc_id, text] = "".join(kept)
@@ -28,6 +28,13 @@ def test_lines_match_brute_force(spark):
     assert bag(found.collect()) == bag((n, text and expected[n, text]) for n, text in rows)
 
 
+def test_short_lines_go_and_blank_ones_stay(spark):
+    shopping = "Eggs\nTwo lemons\n\nA bag of flour\n"
+    rows = [(1, shopping), (2, shopping), (3, "Milk\nEGGS\nMilk")]
+    result = by_id(remove_repeated_units(table(spark, rows)))
+    assert [result[n].text for n in (1, 2, 3)] == [shopping, "\n", "Milk\n"]
+
+
 def test_passage_inside_a_line_goes_and_its_offsets_are_kept(spark):
     passage, before, after = prose(1, 54), prose(2, 18) + " ", prose(3, 18)
     rows = [(1, prose(4, 9) + " " + passage), (2, f"{before}{passage} {after}"), (3, prose(5, 90))]
