@@ -10,7 +10,8 @@ to its *pool*, all nodes that the links of saturated lists connect, and its plac
 for neighbours outside the pool. Links inside a pool are counted exactly and never listed.
 
 The descent ends when a sweep finds almost no new links and an audit, in which a sample of the nodes
-is compared with all of them, confirms the recall.
+is compared with all of them, confirms the recall. Both are judged separately outside the pools, so
+that a large group of near copies cannot hide the pairs that are missed elsewhere.
 """
 
 from __future__ import annotations
@@ -37,15 +38,20 @@ _EDGES = "node long, other long, cosine double"
 # Besides links, a node is offered this many of the nearest nodes of each group that it is in.
 _OFFERS = 2
 _SETTLED_SHARE = 0.01
+# The chance that a pair right at the threshold shares no cell before the descent may end.
+_MISS_CHANCE = 0.001
+# The audit of the nodes outside pools grows until so many of them have links.
+_AUDITED_WITH_LINKS = 256
 
 
 @dataclass(frozen=True)
 class Descent:
     """The cosine ``threshold`` for a link, and how hard to look for links.
 
-    A list has ``neighbours`` places. The first sweep uses twice ``projections`` random partitions,
-    and each later one adds that many to the neighbours' own groups. A task compares at most
-    ``group_size`` vectors at a time. The audit broadcasts ``audit_size`` vectors.
+    A list has ``neighbours`` places. Each sweep adds at least ``projections`` random partitions to
+    the neighbours' own groups, more for a large table or a low threshold, and the first uses twice
+    as many. A group is compared ``group_size`` vectors at a time. The audit starts with
+    ``audit_size`` vectors inside pools and as many outside.
     """
 
     threshold: float = 0.9
@@ -59,7 +65,7 @@ class Descent:
 
     def __post_init__(self) -> None:
         counts = self.neighbours, self.projections, self.group_size, self.max_sweeps
-        if not 0 < self.threshold <= 1 or min(counts) < 1:
+        if not 0 < self.threshold <= 1 or min(*counts, self.audit_size) < 1:
             raise ValueError("need a threshold in (0, 1], and positive counts")
 
 
@@ -158,7 +164,7 @@ def _sweep(
 ) -> DataFrame:
     """The graph after all lists have been improved once, with each list's number of ``links``."""
     node, other, places = F.col("node"), F.col("other"), descent.neighbours
-    projections = descent.projections * (1 if number else 2)
+    projections = _projections_per_sweep(descent, bits) * (1 if number else 2)
     seeds = [(descent.seed, number, projection) for projection in range(projections)]
     cells = nodes.mapInArrow(partial(_project, seeds, bits), "group long, node long")
     # A node's own group holds its neighbours and the nodes that have it as a neighbour.
@@ -260,9 +266,9 @@ def _degrees(nodes: DataFrame, links: DataFrame, pools: DataFrame, descent: Desc
     )
 
 
-def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The ``true_links`` of a seeded sample of the nodes, by comparing it with all nodes."""
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(descent.seed))).limit(descent.audit_size)
+def _true_links(nodes: DataFrame, sample: DataFrame, descent: Descent) -> DataFrame:
+    """The ``true_links`` of those nodes of a small sample that have any, by comparing with all."""
+    sample = sample.select("node", "vector")
     blocks = list(_by_length(sample.toArrow().combine_chunks().to_batches()))
     probes = nodes.sparkSession.sparkContext.broadcast(blocks)
 
@@ -275,7 +281,56 @@ def _audit(nodes: DataFrame, descent: Descent) -> DataFrame:
                     yield pa.record_batch({"node": probe_nodes, "links": links}).filter(links > 0)
 
     counted = nodes.mapInArrow(count, "node long, links long")
-    return counted.groupBy("node").agg(F.sum("links").alias("true_links"))
+    return materialize(counted.groupBy("node").agg(F.sum("links").alias("true_links")))
+
+
+def _audit(nodes: DataFrame, pools: DataFrame, descent: Descent) -> DataFrame:
+    """The ``true_links`` and ``pool`` of a seeded sample of the nodes that have links.
+
+    Every pool is about equally likely to be drawn from, whatever its size. Outside the pools, the
+    sample grows slice by slice until it holds enough nodes with links, or all nodes.
+    """
+    draw = F.pmod(F.xxhash64("node", F.lit(descent.seed)), 2**52) / 2**52
+    sizes = pools.groupBy("pool").agg(F.count("*").alias("size"))
+    pooled = nodes.join(pools, "node").join(sizes.hint("rebalance"), "pool")
+    sample = pooled.orderBy(draw * F.col("size")).limit(descent.audit_size)
+    truth = _true_links(nodes, sample, descent)
+
+    outside = nodes.join(pools, "node", "left_anti")
+    share = descent.audit_size / max(outside.count(), 1)
+    start, stop, linked = 0.0, share, 0
+    while start < 1 and linked < _AUDITED_WITH_LINKS:
+        counted = _true_links(nodes, outside.where((draw >= start) & (draw < stop)), descent)
+        truth, linked = truth.union(counted), linked + counted.count()
+        # A slice is broadcast, so later ones are larger but do not keep growing.
+        start, stop = stop, stop + 8 * share
+    return truth.join(pools, "node", "left")
+
+
+def _recall(truth: DataFrame, degrees: DataFrame) -> float:
+    """The share of their links that audited nodes have, inside pools or outside, whichever is less.
+
+    An audit without any link has covered all nodes, so there was nothing to miss.
+    """
+    shares = (
+        truth.join(degrees, "node", "left")
+        .groupBy("pool")
+        .agg(F.avg(F.zeroifnull("links") / F.col("true_links")).alias("share"))
+        .groupBy(F.col("pool").isNull())
+        .agg(F.avg("share").alias("share"))
+    )
+    return min((row.share for row in shares.collect()), default=1.0)
+
+
+def _projections_per_sweep(descent: Descent, bits: int) -> int:
+    """Enough partitions by ``bits`` hyperplanes for the first two sweeps to reach nearly all links.
+
+    A random hyperplane parts two vectors with a chance of their angle over pi (Charikar).
+    """
+    parted = 1 - (1 - math.acos(descent.threshold) / math.pi) ** bits
+    needed = math.log(_MISS_CHANCE, parted) if parted else 1
+    # The first sweep counts double.
+    return max(descent.projections, math.ceil(needed / 3))
 
 
 def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
@@ -285,7 +340,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
     """
     spark, is_link = nodes.sparkSession, F.col("cosine") >= descent.threshold
     bits = (max(nodes.count() - 1, 0) // descent.group_size).bit_length()
-    truth, found = materialize(_audit(nodes, descent)), 0
+    truth, found = None, 0
     graph = spark.createDataFrame([], f"{_EDGES}, fresh boolean").limit(0)
     pools = spark.createDataFrame([], "node long, pool long").limit(0)
     for number in range(descent.max_sweeps):
@@ -294,7 +349,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         new, full = graph.agg(F.count_if(is_link & F.col("fresh")), F.count_if(saturated)).first()
         if full:
             bonds = graph.where(saturated).select("node", "other").union(pools)
-            pools = connected_components(bonds).toDF("node", "pool")
+            pools, truth = connected_components(bonds).toDF("node", "pool"), None
             graph = materialize(
                 graph.join(pools, "node", "left")
                 .join(pools.toDF("other", "other_pool"), "other", "left")
@@ -302,12 +357,17 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
                 .select("node", "other", "cosine", "fresh")
             )
         found += new
-        if (number > 0 and new <= _SETTLED_SHARE * found) or number == descent.max_sweeps - 1:
+        settled = number > 0 and new <= _SETTLED_SHARE * found
+        if settled:
+            outside = graph.where(is_link).join(pools, "node", "left_anti")
+            new_outside, found_outside = outside.agg(F.count_if("fresh"), F.count("*")).first()
+            settled = new_outside <= _SETTLED_SHARE * found_outside
+        if settled or number == descent.max_sweeps - 1:
             links = graph.where(is_link).select("node", "other")
             degrees = materialize(_degrees(nodes, links, pools, descent))
-            # Every audited node weighs the same, so that a large group cannot hide missed pairs.
-            share = F.avg(F.zeroifnull("links") / F.col("true_links"))
-            (recall,) = truth.join(degrees, "node", "left").agg(F.nvl(share, F.lit(1.0))).first()
+            if truth is None:
+                truth = _audit(nodes, pools, descent)
+            recall = _recall(truth, degrees)
             if recall >= descent.target_recall:
                 break
     else:
