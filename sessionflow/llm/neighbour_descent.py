@@ -11,16 +11,16 @@ for neighbours outside the pool. Links inside a pool are counted exactly and nev
 
 The descent ends when a sweep finds almost no new links and an audit, in which a sample of the nodes
 is compared with all of them, confirms the recall. Both are judged separately outside the pools, so
-that a large group of near copies cannot hide the pairs that are missed elsewhere.
+that a large group of near copies cannot hide the pairs that are missed elsewhere. If the audit
+still fails after the last sweep, all pairs are compared instead.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,7 +33,6 @@ from sessionflow.llm.arrays import Batches
 from sessionflow.llm.matching import connected_components
 from sessionflow.scratch import materialize, workspace
 
-_LOG = logging.getLogger(__name__)
 _EDGES = "node long, other long, cosine double"
 # Besides links, a node is offered this many of the nearest nodes of each group that it is in.
 _OFFERS = 2
@@ -42,6 +41,9 @@ _SETTLED_SHARE = 0.01
 _MISS_CHANCE = 0.001
 # The audit of the nodes outside pools grows until so many of them have links.
 _AUDITED_WITH_LINKS = 256
+# When all pairs are compared: the vectors in a block, and the blocks that meet all others at once.
+_BLOCK_SIZE = 8192
+_BLOCKS_PER_BAND = 8
 
 
 @dataclass(frozen=True)
@@ -86,12 +88,38 @@ def _by_length(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _project(seeds: list[tuple], bits: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each seed, every node's cell and its ``heights`` along as many further axes."""
     for nodes, directions in _by_length(batches):
         for seed in seeds:
             random = np.random.default_rng([*seed, directions.shape[1]])
             sides = directions @ random.standard_normal((directions.shape[1], bits)) > 0
             cell = random.integers(2**62) ^ sides @ (1 << np.arange(bits))
-            yield pa.record_batch({"group": cell, "node": nodes})
+            heights = directions @ random.standard_normal((directions.shape[1], bits))
+            offsets = np.arange(len(nodes) + 1) * bits
+            heights = pa.ListArray.from_arrays(offsets, heights.astype(np.float32).ravel())
+            yield pa.record_batch({"group": cell, "node": nodes, "heights": heights})
+
+
+def _cells(nodes: DataFrame, seeds: list[tuple], bits: int, group_size: int) -> DataFrame:
+    """Every node's cell for each seed, and its ``leaf`` in a cell too large to compare at once.
+
+    Hyperplanes through the origin barely part vectors that are all alike, so a leaf tells the sides
+    of further ones through the cell's centre. Sorted by leaf, near vectors tend to stay together.
+    """
+    schema = "group long, node long, heights array<float>"
+    cells = nodes.mapInArrow(partial(_project, seeds, bits), schema)
+    heights, centre = F.col("heights"), F.col("centre")
+    means = F.array(*(F.avg(heights[bit]) for bit in range(bits)))
+    centres = (
+        cells.groupBy("group")
+        .agg(F.count("*").alias("size"), means.alias("centre"))
+        .where(F.col("size") > group_size)
+    )
+    leaf = F.lit(0).cast("long")
+    for bit in range(bits):
+        leaf = leaf * 2 + F.when(heights[bit] > centre[bit], 1).otherwise(0)
+    centred = cells.join(centres.hint("rebalance"), "group", "left")
+    return centred.select("group", "node", leaf.alias("leaf"))
 
 
 def _meetings(size: int, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -149,6 +177,32 @@ def _count_in_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes, "links": found[:, 0], "copies": found[:, 1]})
 
 
+def _link_in_tiles(threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Count the links of each tile's rows with its columns, and list just enough to connect them.
+
+    A row is listed with the first column that it links with, and a column with the first that the
+    rows connect it to.
+    """
+    for _, pieces in arrays.streamed_groups(batches, "group"):
+        tile = pa.concat_batches(list(pieces))
+        is_row = arrays.to_numpy(tile["is_row"])
+        if is_row.all():
+            continue
+        columns = tile.filter(~is_row)
+        others, weights = columns["node"].to_numpy(), columns["weight"].to_numpy()
+        other_directions, roots, found = _directions(columns["vector"]), np.arange(len(others)), []
+        for nodes, directions in _by_length([tile.filter(is_row)]):
+            linked = (directions @ other_directions.T >= threshold) & (nodes[:, None] != others)
+            for row in np.flatnonzero(linked.any(axis=1)):
+                met = np.flatnonzero(linked[row])
+                found.append((nodes[row], others[met[0]], len(met), weights[met].sum()))
+                if np.ptp(roots[met]):
+                    roots[np.isin(roots, roots[met])] = roots[met].min()
+        found += [(node, root, 0, 0) for node, root in zip(others, others[roots]) if node != root]
+        if found:
+            yield pa.record_batch(list(np.array(found).T), ["node", "other", "links", "copies"])
+
+
 def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     lengths = vectors.value_lengths().to_numpy()
     cosines = np.empty(len(lengths))
@@ -166,12 +220,12 @@ def _sweep(
     node, other, places = F.col("node"), F.col("other"), descent.neighbours
     projections = _projections_per_sweep(descent, bits) * (1 if number else 2)
     seeds = [(descent.seed, number, projection) for projection in range(projections)]
-    cells = nodes.mapInArrow(partial(_project, seeds, bits), "group long, node long")
+    cells = _cells(nodes, seeds, bits, descent.group_size)
     # A node's own group holds its neighbours and the nodes that have it as a neighbour.
     memberships = (
         cells.withColumn("fresh", F.lit(True))
-        .union(graph.select(node, other, "fresh"))
-        .union(graph.select(other, node, "fresh"))
+        .union(graph.select(node, other, F.lit(0), "fresh"))
+        .union(graph.select(other, node, F.lit(0), "fresh"))
     )
     floor = F.when(F.count("*") >= places, F.min("cosine"))
     states = (
@@ -180,12 +234,12 @@ def _sweep(
         .select("node", "vector", F.coalesce("pool", "node").alias("pool"), "floor")
         .fillna({"floor": -2})
     )
-    # Partitioning by range spreads a very large group over tasks, in a new random order each time.
+    # Partitioning by range spreads a very large group over tasks, leaf by leaf.
     offers = (
         memberships.join(states, "node")
         .withColumn("draw", F.xxhash64("node", "group", F.lit(number)))
-        .repartitionByRange("group", "draw")
-        .sortWithinPartitions("group", "draw")
+        .repartitionByRange("group", "leaf", "draw")
+        .sortWithinPartitions("group", "leaf", "draw")
         .mapInArrow(partial(_introduce, descent), _EDGES)
     )
     own, is_link = Window.partitionBy("node"), F.col("cosine") >= descent.threshold
@@ -266,6 +320,37 @@ def _degrees(nodes: DataFrame, links: DataFrame, pools: DataFrame, descent: Desc
     )
 
 
+def _compare_all(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """Pairs of nodes that connect all that is linked, and the degrees, by comparing all pairs.
+
+    The work is quadratic, but a task holds two blocks at a time and a shuffle one band of tiles.
+    """
+    blocks = math.ceil(nodes.count() / _BLOCK_SIZE)
+    block, bands = F.pmod("node", F.lit(blocks)), []
+    tile = F.xxhash64(F.size("vector"), "tile_row", "tile_column").alias("group")
+    link = partial(_link_in_tiles, descent.threshold)
+    for first in range(0, blocks, _BLOCKS_PER_BAND):
+        last = min(first + _BLOCKS_PER_BAND, blocks) - 1
+        rows = (
+            nodes.where(block.between(first, last))
+            .withColumns({"is_row": F.lit(True), "tile_row": block})
+            .withColumn("tile_column", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        )
+        columns = nodes.withColumns({"is_row": F.lit(False), "tile_column": block})
+        columns = columns.withColumn("tile_row", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        band = (
+            rows.unionByName(columns)
+            .select(tile, "is_row", "node", "weight", "vector")
+            .repartition("group")
+            .sortWithinPartitions("group")
+            .mapInArrow(link, "node long, other long, links long, copies long")
+        )
+        bands.append(materialize(band))
+    found = reduce(DataFrame.union, bands)
+    totals = F.sum("links").alias("links"), F.sum("copies").alias("copies")
+    return found.select("node", "other"), found.groupBy("node").agg(*totals)
+
+
 def _true_links(nodes: DataFrame, sample: DataFrame, descent: Descent) -> DataFrame:
     """The ``true_links`` of those nodes of a small sample that have any, by comparing with all."""
     sample = sample.select("node", "vector")
@@ -334,7 +419,7 @@ def _projections_per_sweep(descent: Descent, bits: int) -> int:
 
 
 def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """Sweep until the graph has settled and passes the audit.
+    """Sweep until the graph has settled and passes the audit, or else compare all pairs.
 
     Returns pairs of nodes that connect all that is linked, the nodes' degrees, and the recall.
     """
@@ -369,10 +454,8 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
                 truth = _audit(nodes, pools, descent)
             recall = _recall(truth, degrees)
             if recall >= descent.target_recall:
-                break
-    else:
-        _LOG.warning("recall is %.3f after %d sweeps; allow more", recall, descent.max_sweeps)
-    return links.union(pools), degrees, recall
+                return links.union(pools), degrees, recall
+    return *_compare_all(nodes, descent), 1.0
 
 
 def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -380,7 +463,8 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
     Returns for each row ``vec_id``, ``n_links`` (other rows linked with it), ``component_id`` (the
     smallest id that links lead to), ``kept`` (whether that is its own) and the ``audited_recall``.
-    Cosines are computed in double precision, so no link is false; some may be missed.
+    Cosines are computed in double precision, so no link is false. Some may be missed, but the
+    audited recall is never below the target.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths do not link. Equal vectors always link, so a repeated row
