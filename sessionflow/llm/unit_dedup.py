@@ -1,13 +1,19 @@
-"""Removing repeated lines or paragraphs by the digests of their normalised text."""
+"""Removing repeated lines, paragraphs and passages by the digests of their normalised words.
+
+A passage starts at every word, which makes too many digests to shuffle. So each passage has an
+*anchor*, the short run of its words with the least hash, and the passages around one anchor form a
+*stretch*. Equal passages have equal anchors wherever they stand. A stretch that occurred earlier
+goes whole, and only stretches that share an anchor but differ are compared passage by passage.
+The result is that of comparing all passages.
+"""
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +27,85 @@ from sessionflow.llm.corpus import DOCUMENT, as_corpus, cut_spans
 from sessionflow.llm.matching import recurring_entries
 from sessionflow.scratch import materialize, workspace
 
-_BATCH_BYTES = 2 * 1024**2
+_BATCH_BYTES = 1024**2
 _BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[ \t\r]*\n)+")}
-_SENTENCE_BREAK = re.compile(rb"[.!?]\s+(?=\S)")
-_BYTES_PER_UNIT = 50
+# In UTF-8, the white space at which ``str.split`` cuts and ``bytes.split`` does not.
+_OTHER_SPACE = re.compile(
+    rb"\x1c|\x1d|\x1e|\x1f|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
+    rb"|\xe2\x81\x9f|\xe3\x80\x80"
+)
+_ANCHOR_WORDS = 8
+_BYTES_PER_UNIT = 35
 # A unit's digest has 128 bits: its fingerprint, and a second half that confirms a match.
+_DIGEST = ["fingerprint", "confirmation"]
 _UNIT = pa.schema(
     {"priority": pa.float64()}
     | dict.fromkeys([*DOCUMENT, "start", "stop", "fingerprint", "confirmation"], pa.int64())
 )
 
 
-def _normalised(data: bytes) -> list[str]:
-    return unicodedata.normalize("NFKC", data.decode(errors="replace")).casefold().split()
+class _Words:
+    """The words of a batch's texts laid end to end: their byte offsets and their hashes."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        texts = batch["text"].cast(pa.binary()).to_pylist()
+        self.owners = batch.select(["priority", *DOCUMENT])
+        self.data = b"\n".join([*texts, b""])
+        self.text_starts = arrays.offsets_of([len(text) + 1 for text in texts])
+
+        spaced = _OTHER_SPACE.sub(lambda space: b" " * len(space[0]), self.data)
+        codes = np.frombuffer(spaced, np.uint8)
+        in_word = (codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r")))
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        self.starts, ends = edges[0::2].copy(), edges[1::2]
+        # A word takes the space after it along, unless it is the last of its line.
+        words_before = self.starts.searchsorted(np.flatnonzero(codes == ord("\n")))
+        last_words = words_before[words_before > 0] - 1
+        self.stops = np.roll(self.starts, -1)
+        self.stops[last_words] = ends[last_words]
+
+        # Normalising can put a space inside a word, which must not cut that word in two.
+        text = spaced.replace(b" ", b"\t").decode(errors="replace")
+        lines = [unicodedata.normalize("NFKC", line).casefold() for line in text.split("\n")]
+        self.hashes, _ = arrays.hash_words(pa.array([line.replace(" ", "\xa0") for line in lines]))
+
+    def entries(
+        self, starts: np.ndarray, stops: np.ndarray, anchors: np.ndarray | None = None
+    ) -> pa.RecordBatch:
+        """The place and digest of each span with a word; ``anchors`` replace the fingerprints."""
+        firsts, lasts = self.starts.searchsorted(starts), self.starts.searchsorted(stops)
+        hashes = memoryview(self.hashes)
+        digests = b"".join(
+            xxhash.xxh3_128_digest(hashes[first:last])
+            for first, last in zip(firsts.tolist(), lasts.tolist())
+        )
+        fingerprints, confirmations = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        rows = self.text_starts.searchsorted(starts, "right") - 1
+        columns = [
+            *self.owners.take(rows).columns,
+            starts - self.text_starts[rows],
+            stops - self.text_starts[rows],
+            fingerprints if anchors is None else anchors,
+            confirmations,
+        ]
+        return pa.record_batch(columns, _UNIT).filter(lasts > firsts)
+
+    def stretches(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and stops of the passages of ``width`` words; offsets and anchors of stretches."""
+        firsts = np.flatnonzero(
+            arrays.window_starts(self.starts.searchsorted(self.text_starts), width)
+        )
+        anchor_words = min(_ANCHOR_WORDS, width)
+        runs = np.zeros_like(self.hashes)
+        for shift in range(anchor_words):
+            runs = arrays.mix(runs ^ np.roll(self.hashes, -shift))
+        least, distance = runs.copy(), np.zeros(len(runs), np.int32)
+        for shift in range(1, width - anchor_words + 1):
+            np.putmask(distance[:-shift], runs[shift:] < least[:-shift], shift)
+            np.minimum(least[:-shift], runs[shift:], out=least[:-shift])
+        offsets = arrays.run_offsets(firsts + distance[firsts])
+        anchors = least[firsts[offsets[:-1]]].view(np.int64)
+        return self.starts[firsts], self.stops[firsts + width - 1], offsets, anchors
 
 
 @dataclass(frozen=True)
@@ -41,8 +113,8 @@ class Units:
     """What is compared: each ``line`` or ``paragraph`` that is not blank, however short.
 
     Case, compatibility forms of characters and the amount of white space are ignored. A passage
-    is often pasted into the middle of a line, so from each sentence of a unit, the shortest run of
-    sentences with ``passage_words`` words is a unit too; ``None`` turns that off.
+    is often pasted into the middle of a sentence or wrapped anew, so any ``passage_words`` words in
+    a row are a unit too, across line breaks as well; ``None`` turns that off.
     """
 
     kind: str = "line"
@@ -54,36 +126,38 @@ class Units:
         if self.passage_words is not None and self.passage_words < 1:
             raise ValueError("a unit needs at least one word")
 
-    def of(self, data: bytes) -> Iterator[tuple[int, int, list[str]]]:
-        """Start, stop and words of each unit; a whole one includes the break that ends it."""
-        stops = [match.end() for match in _BREAKS[self.kind].finditer(data)]
-        for start, stop in zip([0, *stops], [*stops, len(data)]):
-            end = start + len(data[start:stop].rstrip())
-            cuts = [start, *(cut.end() for cut in _SENTENCE_BREAK.finditer(data, start, end)), end]
-            sentences = [_normalised(data[a:b]) for a, b in zip(cuts, cuts[1:])]
-            words = [word for sentence in sentences for word in sentence]
-            if words:
-                yield start, stop, words
+    def digests(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """An entry for every line or paragraph, with the break that ends it, and every stretch."""
+        for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+            words, spans = _Words(batch), []
+            for start, following in pairwise(words.text_starts.tolist()):
+                breaks = _BREAKS[self.kind].finditer(words.data, start, following - 1)
+                spans += pairwise([start, *(match.end() for match in breaks), following - 1])
+            yield words.entries(*np.array(spans).T)
             if self.passage_words:
-                before = [0, *accumulate(map(len, sentences))]
-                for first, count in enumerate(before):
-                    if (last := bisect_left(before, count + self.passage_words)) == len(before):
-                        break
-                    yield cuts[first], cuts[last], words[count : before[last]]
+                starts, stops, offsets, anchors = words.stretches(self.passage_words)
+                yield words.entries(starts[offsets[:-1]], stops[offsets[1:] - 1], anchors)
 
-    def digests(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The place and 128-bit digest of every unit of every text."""
+    def passage_digests(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """An entry for every passage of the stretches that begin at a row's ``stretch_starts``."""
         for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
-            found = [
-                (row, start, stop, xxhash.xxh3_128_digest(" ".join(words).encode()))
-                for row, data in enumerate(batch["text"].cast(pa.binary()).to_pylist())
-                for start, stop, words in self.of(data)
-            ]
-            if found:
-                rows, starts, stops, digests = map(list, zip(*found))
-                owners = batch.select(["priority", *DOCUMENT]).take(rows)
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-                yield pa.record_batch([*owners.columns, starts, stops, *halves], _UNIT)
+            words = _Words(batch)
+            listed, rows = arrays.flat_items(batch["stretch_starts"])
+            listed = listed.to_numpy() + words.text_starts[arrays.owners_of(rows)]
+            starts, stops, offsets, _ = words.stretches(self.passage_words)
+            wanted = np.repeat(np.isin(starts[offsets[:-1]], listed), np.diff(offsets))
+            yield words.entries(starts[wanted], stops[wanted])
+
+
+def _earliest_and_later(recurring: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``first`` place of each digest, and the spans of all its other occurrences."""
+    recurring = materialize(recurring)
+    first = F.min(F.struct("priority", *DOCUMENT, "start")).alias("first")
+    earliest = materialize(recurring.groupBy(_DIGEST).agg(first))
+    is_first = (F.col("key") == F.col("first.key")) & (F.col("start") == F.col("first.start"))
+    # The hint lets adaptive execution split the occurrences of a unit that is everywhere.
+    later = recurring.join(earliest.hint("rebalance"), _DIGEST).where(~is_first)
+    return earliest, later.select(*DOCUMENT, "start", "stop")
 
 
 def remove_repeated_units(
@@ -104,19 +178,28 @@ def remove_repeated_units(
     corpus = as_corpus(docs, F.coalesce(order, F.lit(float("inf"))).alias("priority"))
     corpus = corpus.select("priority", *DOCUMENT, "text")
     corpus_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    digest = ["fingerprint", "confirmation"]
 
     with workspace(docs.sparkSession) as keep:
-        recurring = materialize(
+        earliest, spans = _earliest_and_later(
             recurring_entries(corpus, units.digests, _UNIT, corpus_bytes / _BYTES_PER_UNIT)
         )
-        earliest = recurring.groupBy(digest).agg(
-            F.min(F.struct("priority", *DOCUMENT, "start")).alias("first")
-        )
-        is_first = (F.col("key") == F.col("first.key")) & (F.col("start") == F.col("first.start"))
-        # The hint lets adaptive execution split the occurrences of a unit that is everywhere.
-        later = recurring.join(earliest.hint("rebalance"), digest).where(~is_first)
-        spans = keep(later.select(*DOCUMENT, "start", "stop"))
+        if units.passage_words:
+            # Stretches that differ may still have passages in common if they share their anchor.
+            shared = earliest.groupBy("fingerprint").count().where(F.col("count") > 1)
+            stretches = materialize(
+                earliest.join(shared.hint("rebalance"), "fingerprint")
+                .select("first.*")
+                .groupBy(DOCUMENT)
+                .agg(F.collect_list("start").alias("stretch_starts"))
+            )
+            n_stretches = stretches.agg(F.sum(F.size("stretch_starts"))).first()[0] or 0
+            n_passages = n_stretches * max(units.passage_words - _ANCHOR_WORDS + 1, 1)
+            texts = corpus.join(stretches.hint("rebalance"), DOCUMENT)
+            _, passages = _earliest_and_later(
+                recurring_entries(texts, units.passage_digests, _UNIT, n_passages)
+            )
+            spans = spans.union(passages)
+        spans = keep(spans)
     return cut_spans(docs, spans)
 
 

@@ -45,6 +45,38 @@ def test_passage_inside_a_line_goes_and_its_offsets_are_kept(spark):
     assert (result[2]["key"], result[900].text, result[905].n_removed) == ("key", None, 0)
 
 
+def test_passage_goes_whatever_its_sentences_and_line_breaks(spark):
+    words = prose(1, 51).replace(".", "").split()
+    wrapped = "\n".join("\u00a0".join(words[at : at + 7]) for at in range(0, 51, 7))
+    rows = [(1, f"one {' '.join(words)} two"), (2, f"three {wrapped.upper()} four")]
+    result = by_id(remove_repeated_units(table(spark, rows)))
+    assert (result[1].text, result[2].text) == (rows[0][1], "three four")
+
+
+def test_passages_match_brute_force(spark):
+    draw, source = random.Random(3), prose(1, 1500).split() + ["ha"] * 60 + ["tick", "tock"] * 30
+    rows = []
+    for doc_id in range(60, 0, -1):
+        starts = draw.choices(range(len(source)), k=4)
+        pieces = [" ".join(source[at : at + draw.randint(15, 70)]) for at in starts]
+        rows.append((doc_id, " ".join([prose(100 + doc_id, 3), *pieces])))
+    docs, seen, expected = table(spark, rows + rows[:5]), set(), {}
+    for doc_id, text in in_order(docs):
+        words, gone = text.casefold().split(), set()
+        for at in range(len(words) - 19):
+            if (passage := tuple(words[at : at + 20])) in seen:
+                gone.update(range(at, at + 20))
+            seen.add(passage)
+        expected[doc_id] = [word for at, word in enumerate(words) if at not in gone]
+    found = by_id(remove_repeated_units(docs))
+    assert {doc_id: row.text.casefold().split() for doc_id, row in found.items()} == expected
+
+
+def test_texts_without_words(spark):
+    rows = [(1, None), (2, ""), (3, " \n\n"), (4, " \n\n")]
+    assert bag(remove_repeated_units(table(spark, rows)).select("doc_id", "text").collect()) == rows
+
+
 def test_priority_outranks_the_id_and_paragraphs_ignore_line_breaks(spark):
     words = prose(1, 12).split()
     rows = [(1, "Title\n\n" + "\n".join(words) + "\n \nEnd"), (2, " ".join(words).upper())]
