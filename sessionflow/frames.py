@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,6 +43,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class Tally:
+    """Counts the ``rows`` of a table, and adds up named numbers or conditions, as they go by.
+
+    The first job that reads ``rows`` takes the counts, and asking for one waits for that job.
+    """
+
+    def __init__(self, rows: DataFrame, **amounts: Column) -> None:
+        counts = (F.sum(amount.cast("long")).alias(name) for name, amount in amounts.items())
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"), *counts)
+
+    def __getitem__(self, name: str) -> int:
+        return self._observation.get[name] or 0
+
+
 def quoted(name: str) -> str:
     """A column name made safe to select by, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -7,35 +7,24 @@ and line breaks inside a value are kept. Spark's defaults differ on each of thes
 from __future__ import annotations
 
 import csv
-import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import pairwise
-from urllib.parse import unquote
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from sessionflow.scratch import materialize
-from sessionflow.sources import files
+from sessionflow.sources.csv_records import files_by_layout, read_fields
 
 # Left at its default, the last option would give the NUL character a meaning inside quotes.
 _DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A bare empty field always reads as null. A null marker that no field holds keeps Spark from
 # reading the quoted empty field as null too.
 _READ_OPTIONS = {**_DIALECT, "nullValue": uuid.uuid4().hex}
-# A line that ends inside a quoted field. A quote opens a field only as its first character.
-_ENDS_QUOTED = r'''^(?:(?:"(?:[^"]|"")*")?(?:[^",][^,]*)?,)*"(?:[^"]|"")*$'''
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Files of this size are read back side by side without having to be split.
 _MAX_ROWS_PER_FILE = 1_000_000
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -50,7 +39,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files whose columns are known. A file with another header is an error."""
+    """Read back what ``write_csv`` wrote. A file with another header is an error."""
     reader = spark.read.schema(schema).options(**_READ_OPTIONS)
     return reader.csv(path, multiLine=True, enforceSchema=False)
 
@@ -61,26 +50,23 @@ def read_csv_by_name(
     """Read a CSV file, or a folder of them, as text columns named by each file's own header.
 
     Spark alone would apply one file's header to all. Here files may order their columns
-    differently, and a column that only some files have is null for the rest.
+    differently, and a column that only some files have is null for the rest. A name that a header
+    repeats gets a suffix, as in ``url.1``. Each file may end its records in LF, CRLF or CR.
 
     Raises:
         FileNotFoundError: If there is no such path, or no file in it has a header.
-        ValueError: If a file lacks one of the ``required`` columns.
+        ValueError: If a file lacks one of the ``required`` columns, or ends inside a quoted field.
     """
-    layouts = _files_by_header(spark, path)
-    tables = []
-    for header, paths in layouts.items():
-        require_columns(header, required, paths[0])
-        schema = StructType([StructField(name, StringType()) for name in header])
-        sources = paths if len(layouts) > 1 else [path]
-        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", source) for source in sources]
-        table = spark.read.schema(schema).options(**_READ_OPTIONS).csv(literal, multiLine=multiline)
-        # Spark gives a file that may have quoted line feeds to one task, however large it is.
-        lines = spark.read.text(literal, lineSep="\n")
-        if multiline and lines.rdd.getNumPartitions() >= 2 * table.rdd.getNumPartitions():
-            fields = F.from_csv("record", schema.toDDL(), _READ_OPTIONS)
-            table = _whole_records(lines).select(fields.alias("fields")).select("fields.*")
-        tables.append(table)
+    layouts = files_by_layout(spark, path)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file with a header in {path}")
+    names = {layout: _column_names(layout.header) for layout in layouts}
+    for layout, paths in layouts.items():
+        require_columns(names[layout], required, paths[0])
+    tables = [
+        read_fields(spark, paths if len(layouts) > 1 else [path], layout, names[layout], multiline)
+        for layout, paths in layouts.items()
+    ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
@@ -91,114 +77,10 @@ def require_columns(present: Sequence[str], required: Sequence[str], source: str
         raise ValueError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` after the header, from lines that tasks read in splits of any size.
-
-    A task cannot tell whether its split begins inside a quoted field. A first pass therefore
-    follows both cases to the end of every split. Chaining those outcomes, one row per split, tells
-    where each really begins. Only the few records that cross a boundary are then shuffled.
-    """
-    lines = lines.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        "value",
-    )
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Array]]:
-        for batch in filter(len, batches):
-            splits = np.column_stack([batch["file"], batch["offset"]])
-            changes = np.flatnonzero((splits[1:] != splits[:-1]).any(axis=1)) + 1
-            for start, stop in pairwise([0, *changes, len(batch)]):
-                yield tuple(splits[start].tolist()), batch["value"][start:stop].cast(pa.binary())
-
-    def ends_quoted(text: pa.Array, quoted: bool) -> np.ndarray:
-        has_quote = pc.match_substring(text, '"').to_numpy(zero_copy_only=False)
-        marked = text.filter(has_quote)
-        opens = pc.match_substring_regex(marked, _ENDS_QUOTED)
-        stays = pc.match_substring_regex(pc.binary_replace_slice(marked, 0, 0, '"'), _ENDS_QUOTED)
-        states = [quoted]
-        for outcomes in zip(opens.tolist(), stays.tolist()):
-            states.append(outcomes[states[-1]])
-        return np.array(states)[has_quote.cumsum()]
-
-    def follow_both_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = {}
-        for split, text in runs(batches):
-            for begins_quoted in (False, True):
-                quoted, records = outcomes.get((*split, begins_quoted), (begins_quoted, 0))
-                states = ends_quoted(text, quoted)
-                outcomes[*split, begins_quoted] = bool(states[-1]), records + int((~states).sum())
-        if rows := [(*case, *outcome) for case, outcome in outcomes.items()]:
-            yield pa.record_batch(list(map(list, zip(*rows))), outcome_schema.names)
-
-    outcome_schema = StructType.fromDDL(
-        "file long, offset long, begins_quoted boolean, ends_quoted boolean, records long"
-    )
-    reached, beginnings = {}, {}
-    for case in sorted(lines.mapInArrow(follow_both_cases, outcome_schema).collect()):
-        so_far = reached.get(case.file, (False, 0))
-        quoted, record_no = beginnings.setdefault((case.file, case.offset), so_far)
-        if case.begins_quoted == quoted:
-            reached[case.file] = case.ends_quoted, record_no + case.records
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        progress = {}
-        for run_no, (split, text) in enumerate(runs(batches)):
-            quoted, record_no = progress.get(split, beginnings[split])
-            states = ends_quoted(text, quoted)
-            progress[split] = bool(states[-1]), record_no + int((~states).sum())
-            cuts = np.concatenate([[0], np.flatnonzero(~states[:-1]) + 1, [len(text)]])
-            is_open = np.append(quoted, states)[cuts]
-            pieces = pc.binary_join(pa.ListArray.from_arrays(cuts, text), b"\n")
-            place = [np.full(len(pieces), value) for value in (*split, run_no)]
-            columns = record_no + np.arange(len(pieces)), is_open[:-1] | is_open[1:], pieces
-            yield pa.record_batch([*place, *columns], piece_schema.names)
-
-    piece_schema = StructType.fromDDL(
-        "file long, offset long, run_no long, record_no long, is_cut boolean, piece binary"
-    )
-    pieces = materialize(
-        lines.mapInArrow(join_lines, piece_schema)
-        .where(F.col("record_no") > 0)
-        .withColumn("piece", F.col("piece").cast("string"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "run_no", "piece")))
-    rejoined = (
-        pieces.where(F.col("is_cut"))
-        .groupBy("file", "record_no")
-        .agg(F.array_join(in_order["piece"], "\n").alias("piece"))
-    )
-    return (
-        pieces.where(~F.col("is_cut"))
-        .select("piece")
-        .union(rejoined.select("piece"))
-        .select(F.regexp_replace("piece", r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-    )
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``path`` by their column names. Executors read the headers."""
-    files.require(spark, path)
-
-    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
-            for file in set(batch["file"].unique().to_pylist()) - seen:
-                seen.add(file)
-                yield batch.take([batch["file"].index(file).as_py()])
-
-    headers = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
-        .mapInArrow(first_lines, "file string, value binary")
-    )
-    layouts = defaultdict(list)
-    # One row per file, like the listing that Spark's driver holds to plan the scan.
-    for uri, line in sorted(headers.collect()):
-        header = next(csv.reader([line.decode("utf-8-sig", errors="replace")]))
-        layouts[tuple(header)].append(unquote(uri))
-    if not layouts:
-        raise FileNotFoundError(f"no CSV file with a header in {path}")
-    return layouts
+def _column_names(header: str) -> list[str]:
+    names: dict[str, str] = {}
+    for name in next(csv.reader([header])):
+        choices = (f"{name}.{number}" if number else name for number in count())
+        unique = next(choice for choice in choices if choice.lower() not in names)
+        names[unique.lower()] = unique
+    return list(names.values())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from contextlib import closing
 from typing import Any
 
@@ -56,6 +57,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many files and folders a folder holds; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file or folder matches a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def format_of(path: str) -> str:
     """The format that a name such as ``visits.parquet`` states. Any other name means CSV."""
     suffixes = path.rstrip("/").rsplit("/", 1)[-1].split(".")[1:]
