@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.scratch import materialize
+
 
 def ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int | None = None
@@ -25,6 +27,28 @@ def ranked(
     return rows if limit is None else rows.where(F.col("rank_no") <= limit)
 
 
+def ranked_in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``rank_no``, from 1 over all rows of a table of any size. ``order`` must leave no ties.
+
+    Spark cuts the order into ranges at bounds that it draws from a sample, so the ranges are about
+    equally large however alike the values are. Each is sorted and numbered by its own task, and
+    shifted by the sizes of the ranges before it. The ranges are stored first, because a second
+    sample would give other bounds. Only their sizes, one row per shuffle partition, are broadcast.
+    """
+    placed = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
+    return (
+        placed.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+        .withColumn("rank_no", F.col("_place") + F.col("_shift"))
+        .drop("_range", "_place", "_shift")
+    )
+
+
 def number_in_buckets(
     rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], name: str
 ) -> DataFrame:

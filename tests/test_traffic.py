@@ -2,7 +2,9 @@ from collections import Counter
 from datetime import datetime
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow import frames
 from sessionflow.operators import flows
@@ -110,3 +112,17 @@ def test_flow_rank_settles_on_the_hardest_graphs(spark, tmp_path, sites):
     visits = visit_rows(1, datetime(2025, 3, 3), [*enumerate(sites), (5000, "z")])
     data_dir = write_tables(tmp_path, visits=visits)
     assert_same_rows(traffic.domain_flow_rank(spark, data_dir), solved_flow_rank(data_dir))
+
+
+def test_a_million_alike_domains_are_ranked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    domain = F.format_string("aa%07d.example", F.col("id") * 7919 % 1_000_000).alias("domain")
+    visits = session.range(1_000_001).select(domain, F.lit("Other").alias("category"))
+    counts = operators.domain_counts(visits)
+    found = counts.toArrow().sort_by("rank_no").to_pydict()
+    assert found["rank_no"] == list(range(1, 1_000_001))
+    assert found["domain"] == [f"aa{n:07d}.example" for n in range(1_000_000)]
+    assert found["event_count"][:2] == [2, 1]
+    sorted_by_task = [pq.read_metadata(path).num_rows for path in counts.inputFiles()]
+    assert len(sorted_by_task) == 8 and max(sorted_by_task) < 200_000
