@@ -24,29 +24,31 @@ _SYMBOLS = b"#*$%&|<>"
 # Marks that end a sentence or announce more, and the quotes and brackets that may follow them.
 _SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»」』)\]]*"""
 _MENU_SEPARATORS = ("|", ">", "»", "›", "·", "•", "/", "::")
+# Lines that a text editor has wrapped lie between these widths, in characters.
+_MIN_WRAP, _MAX_WRAP = 35, 100
+# The following are patterns for what web pages say, in English, German, French and Spanish.
 _MENU_ENTRIES = (
-    "home",
-    "menu",
-    "next",
-    "previous",
-    "log in",
-    "sign in",
-    "sign up",
-    "read more",
-    "back to top",
-    "skip to content",
+    "home|menu|next|previous|log in|sign in|sign up|read more|back to top|skip to content",
+    "startseite|menü|weiter|zurück|anmelden|registrieren|weiterlesen|nach oben",
+    "accueil|suivant|précédent|connexion|s['’]inscrire|lire la suite|haut de page",
+    "inicio|menú|siguiente|anterior|iniciar sesión|registrarse|leer más|volver arriba",
 )
-_NOTICES = (
-    "all rights reserved",
-    "cookie policy",
-    "enable javascript",
-    "lorem ipsum",
-    "privacy policy",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "uses? cookies",
+# Names of legal texts, which ordinary sentences may mention.
+_LEGAL_NAMES = (
+    "all rights reserved|(cookie|privacy) policy|terms (of (service|use)|and conditions)",
+    "alle rechte vorbehalten|datenschutz(erklärung)?|nutzungsbedingungen|impressum",
+    "tous droits réservés|politique de confidentialité|conditions d['’]utilisation|mentions légales",
+    "todos los derechos reservados|política de (cookies|privacidad)|términos de uso|aviso legal",
 )
+# Beginnings that make a notice of the rest of their sentence.
+_NOTICE_OPENINGS = (
+    r"(copyright )?©|(copyright|\(c\)|copyright \(c\)) \d{4}|lorem ipsum",
+    "(this (web)?site uses|we use) cookies|(please )?enable javascript|subscribe to our newsletter",
+    "(diese (web)?(seite|site) verwendet|wir verwenden) cookies|(bitte )?aktivieren sie javascript",
+    "(ce site utilise|nous utilisons) des cookies|veuillez activer javascript",
+    "(este sitio (web )?utiliza|utilizamos) cookies|(por favor,? )?habilite javascript",
+)
+_NOTICES = (*_LEGAL_NAMES, *(f"({openings})[^.!?]*" for openings in _NOTICE_OPENINGS))
 
 
 def _count_bytes(lines: pa.Array, wanted: bytes) -> np.ndarray:
@@ -60,6 +62,19 @@ def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
     return to_numpy(pc.match_substring_regex(lines, pattern, ignore_case=True))
 
 
+def _mostly(lines: pa.Array, pattern: str) -> np.ndarray:
+    """Which lines have more than half of their letters and digits in matches of the pattern."""
+
+    def letters(texts: pa.Array) -> np.ndarray:
+        return pc.utf8_length(pc.replace_substring_regex(texts, r"[^\pL\pN]+", "")).to_numpy()
+
+    found = _matches(lines, pattern)
+    if len(matching := lines.filter(found)):
+        rest = pc.replace_substring_regex(matching, f"(?i){pattern}", "")
+        found[np.flatnonzero(found)] = 2 * letters(rest) < letters(matching)
+    return found
+
+
 def _codes(strings: pa.Array) -> np.ndarray:
     return strings.dictionary_encode().indices.to_numpy()
 
@@ -92,12 +107,14 @@ class QualityRules:
     """When a line that has a word is removed, and when a document is rejected.
 
     - ``punctuation``: the line does not end as a sentence does. A paragraph that was only cut
-      short is spared: one of ``paragraph_words`` words or more in which some sentence ends.
+      short is spared: one of ``paragraph_words`` words or more in which some sentence ends. So is
+      wrapped text: lines as wide as an editor makes them, that run on into such an end.
     - ``symbols``: markup signs and exclamation marks are three or more, and over
       ``max_symbol_share`` of its characters.
     - ``shouting``: it has ``shouting_words`` words or more, and only capitals.
     - ``navigation``: it is a menu entry, or a list of short entries between separators.
-    - ``boilerplate``: it has at most ``notice_words`` words and matches one of the ``notices``.
+    - ``boilerplate``: it has at most ``notice_words`` words, and the ``notices``, which are
+      patterns, make up most of it.
 
     A document fails the base test with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in five-word windows that it has twice. Otherwise it is rejected
@@ -113,20 +130,38 @@ class QualityRules:
     max_repeat_percent: int = 20
     max_removed_share: float = 0.3
 
+    def _unpunctuated(
+        self, lines: pa.Array, first_lines: np.ndarray, words: np.ndarray, is_junk: np.ndarray
+    ) -> np.ndarray:
+        """Which lines neither end a sentence nor are wrapped and run on into a line that does."""
+        is_paragraph = (words >= self.paragraph_words) & _matches(lines, rf"{_SENTENCE_END}\s")
+        ends = is_paragraph | _matches(lines, rf"{_SENTENCE_END}[\s\v]*$")
+        widths = pc.utf8_length(lines).to_numpy()
+        fits = (words > 0) & (widths <= _MAX_WRAP) & ~is_junk
+        runs_on = ~ends & fits & (widths >= _MIN_WRAP) & np.roll(fits, -1)
+        runs_on[first_lines[1:] - 1] = False
+        stops = np.flatnonzero(~runs_on)
+        return ~ends[stops[stops.searchsorted(np.arange(len(lines)))]]
+
     def _failures(
-        self, lines: pa.Array, words: np.ndarray, chars: np.ndarray, separators: np.ndarray
+        self,
+        lines: pa.Array,
+        first_lines: np.ndarray,
+        words: np.ndarray,
+        chars: np.ndarray,
+        separators: np.ndarray,
     ) -> dict[str, np.ndarray]:
         signs = _count_bytes(lines, _SYMBOLS + b"!")
         short = pc.if_else(pa.array(words <= self.notice_words), lines, "")
         is_entry = _matches(short, rf"^[^\pL\pN]*({'|'.join(_MENU_ENTRIES)})[^\pL\pN]*$")
-        is_paragraph = (words >= self.paragraph_words) & _matches(lines, rf"{_SENTENCE_END}\s")
         failures = {
-            "punctuation": ~(is_paragraph | _matches(lines, rf"{_SENTENCE_END}[\s\v]*$")),
             "symbols": (signs >= 3) & (signs > self.max_symbol_share * chars),
             "shouting": (words >= self.shouting_words) & to_numpy(pc.utf8_is_upper(lines)),
             "navigation": is_entry | (separators >= 2) & (4 * separators >= words),
-            "boilerplate": _matches(short, "|".join(self.notices)) & bool(self.notices),
+            "boilerplate": _mostly(short, "|".join(self.notices)),
         }
+        is_junk = np.logical_or.reduce(list(failures.values()))
+        failures["punctuation"] = self._unpunctuated(lines, first_lines, words, is_junk)
         return {rule: failed & (words > 0) for rule, failed in failures.items()}
 
     def _inspect_slice(self, texts: pa.Array) -> pa.StructArray:
@@ -135,7 +170,7 @@ class QualityRules:
         n_words = np.diff(first_words)
         chars = sum_between(pc.utf8_length(words).to_numpy(), first_words)
         separators = sum_between(to_numpy(pc.is_in(words, pa.array(_MENU_SEPARATORS))), first_words)
-        failures = self._failures(lines, n_words, chars, separators)
+        failures = self._failures(lines, first_lines, n_words, chars, separators)
         removed = np.logical_or.reduce(list(failures.values()))
         repeats = _in_repeated_window(words, first_words[first_lines])
         per_line = {

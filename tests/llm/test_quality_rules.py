@@ -1,8 +1,15 @@
+import random
+import textwrap
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+import regex
 from pyspark.sql import functions as F
 
-from sessionflow.llm.quality_rules import RULES, apply_quality_rules, quality_verdicts
+from sessionflow.llm import quality_rules
+from sessionflow.llm.quality_rules import RULES, QualityRules, apply_quality_rules, quality_verdicts
 from tests.llm.corpus import ODD_ROWS, WORD, bag, prose, table
 
 # Junk lines, made up for the test.
@@ -27,6 +34,66 @@ def base_figures(text):
     return len(words), len("".join(words)), symbols, repeated_lines, len(repeats), failed
 
 
+def is_junk(line):
+    words = WORD.findall(line)
+    signs = sum(map(line.count, "#*$%&|<>!"))
+    separators = sum(word in quality_rules._MENU_SEPARATORS for word in words)
+    entry = rf"(?i)[^\pL\pN]*({'|'.join(quality_rules._MENU_ENTRIES)})[^\pL\pN]*"
+    rest = regex.sub("(?i)" + "|".join(QualityRules.notices), "", line)
+    is_notice = 2 * sum(map(str.isalnum, rest)) < sum(map(str.isalnum, line))
+    return bool(
+        (signs >= 3 and signs > 0.1 * len("".join(words)))
+        or (len(words) >= 5 and line.isupper())
+        or (separators >= 2 and 4 * separators >= len(words))
+        or (len(words) <= 30 and (is_notice or regex.fullmatch(entry, line)))
+    )
+
+
+def cleaned(text):
+    """The text that is left and the verdict, worked out line by line from the last."""
+    left, next_completes, end = [], False, quality_rules._SENTENCE_END
+    for line in reversed(text.split("\n")):
+        words = WORD.findall(line)
+        ends = regex.search(rf"{end}\s*$", line) or len(words) >= 10 and regex.search(rf"{end}\s", line)
+        is_prose = (ends or 35 <= len(line) <= 100 and next_completes) and not is_junk(line)
+        next_completes = words and is_prose and len(line) <= 100
+        if is_prose or not words:
+            left.insert(0, line)
+    size, rest = (len("".join(WORD.findall(part))) for part in (text, " ".join(left)))
+    return "\n".join(left), not base_figures(text)[-1] and size - rest <= 0.3 * size
+
+
+def test_cleaned_texts_and_verdicts_match_a_plain_version(spark, sample_dir):
+    stored, draw = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict(), random.Random(8)
+    lines = [*JUNK.values(), "", "Weiter…", prose(1, 40), *textwrap.wrap(prose(2, 120), 60)]
+    rows = [*zip(stored["doc_id"], stored["text"]), *ODD_ROWS]
+    rows += [(-n, "\n".join(draw.sample(lines, 6))) for n in range(200)]
+    found = apply_quality_rules(table(spark, rows)).select("doc_id", "text", "kept").collect()
+    assert bag(found) == bag((doc_id, *cleaned(text or "")) for doc_id, text in rows)
+
+
+@pytest.mark.parametrize("width", [60, 72, 100])
+def test_wrapped_prose_stays_whole(width):
+    text = "\n\n".join(textwrap.fill(prose(seed, 70), width) for seed in range(3))
+    assert QualityRules().inspect(pa.array([text]))[0]["text"].as_py() == text
+
+
+@pytest.mark.parametrize(
+    "line, is_notice",
+    [
+        ("The court found that the privacy policy of the bank was misleading.", False),
+        ("Most bakers use cookies from the day before for the crust.", False),
+        ("Privacy Policy and Terms of Use.", True),
+        ("Alle Rechte vorbehalten.", True),
+        ("© 2024 Éditions Exemple. Tous droits réservés.", True),
+        ("Utilizamos cookies para mejorar su experiencia.", True),
+    ],
+)
+def test_a_notice_has_to_make_up_most_of_its_line(line, is_notice):
+    report = QualityRules().inspect(pa.array([line]))[0].as_py()
+    assert report["n_boilerplate_lines"] == report["n_removed_lines"] == is_notice
+
+
 def test_base_figures_match_brute_force(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect()
     rows += [*ODD_ROWS, (1, "a " * 6), (2, "x\n \nx\n \nx \nX")]
