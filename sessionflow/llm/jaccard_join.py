@@ -11,6 +11,9 @@ meet, so each prefix member has an index list of the sets that hold it.
   other is the pivot's overlap corrected by that difference. Where only groups are asked for, sets
   that link with the same pivot are not compared at all, so a group of near copies costs one
   comparison per member.
+- **Growing families first.** Pages filled into one template share long lists, but few of them link
+  with any one pivot. While the lists would still give many pairs, each set is compared with one
+  random neighbour per list, and sets that these links connect are not compared again either.
 
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact set similarity join".
 Shingles and sets are told apart by 64-bit hashes.
@@ -18,21 +21,23 @@ Shingles and sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sessionflow.frames import Tally
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
 from sessionflow.llm.corpus import DOCUMENT, as_corpus, with_input_columns
@@ -40,6 +45,9 @@ from sessionflow.llm.matching import connected_components, recurring_entries
 from sessionflow.scratch import materialize, workspace
 
 _BLOCK_POSITIONS = 8
+# Families are grown while the lists give more pairs per entry, and each pass leaves less than this
+# share of the pairs. Neither changes the result.
+_CHEAP_PAIRS, _USEFUL_PASS = 16, 0.9
 _BATCH_BYTES = 4 * 1024**2
 _PROFILE = (
     "doc_id long, rank long, key long, set_id long, size long, prefix_size long, "
@@ -325,6 +333,37 @@ def _links(
     )
 
 
+def _mixed_lists(entries: DataFrame, families: DataFrame) -> DataFrame:
+    """The entries of lists with more than one ``family``. Those of the largest are ``passive``."""
+    entries = entries.drop("head").join(families.toDF("set_id", "family"), "set_id", "left")
+    entries = entries.withColumn("family", F.coalesce("family", "set_id"))
+    mixed = (
+        entries.groupBy("token", "family")
+        .count()
+        .groupBy("token")
+        .agg(F.count("*").alias("families"), F.max(F.struct("count", "family")).alias("largest"))
+        .where(F.col("families") > 1)
+    )
+    return (
+        entries.join(mixed.hint("rebalance"), "token")
+        .withColumn("passive", F.col("family") == F.col("largest.family"))
+        .drop("families", "largest")
+    )
+
+
+def _neighbours(entries: DataFrame, seed: int, similarity: Similarity) -> DataFrame:
+    """Candidates: each entry with the next one in a seeded shuffle of its share of the list."""
+    draw = F.xxhash64("token", "set_id", F.lit(seed))
+    shuffled = Window.partitionBy("token", "share").orderBy(draw)
+    return (
+        entries.withColumn("share", F.pmod(draw, F.ceil(F.col("listed") / similarity.block_sets)))
+        .withColumn("next", F.lead(F.struct("set_id", "family")).over(shuffled))
+        .where(F.col("family") != F.col("next.family"))
+        .groupBy("set_id", F.col("next.set_id").alias("other"))
+        .agg(F.max("share").alias("share"))
+    )
+
+
 def _rooted_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's document and set ``size``, with a ``root`` that it shares with its whole group.
 
@@ -339,21 +378,15 @@ def _rooted_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     ties = relations.where(similarity.reached(F.col("overlap"), F.col("sizes")))
     ties = ties.select("set_id", "pivot")
-    entries = entries.drop("head").join(ties, "set_id", "left")
-    entries = entries.withColumn("family", F.coalesce("pivot", "set_id"))
-    mixed_lists = (
-        entries.groupBy("token", "family")
-        .count()
-        .groupBy("token")
-        .agg(F.count("*").alias("families"), F.max(F.struct("count", "family")).alias("largest"))
-        .where(F.col("families") > 1)
-    )
-    entries = materialize(
-        entries.join(mixed_lists.hint("rebalance"), "token")
-        .withColumn("passive", F.col("family") == F.col("largest.family"))
-        .drop("pivot", "families", "largest")
-    )
-    links = _links(_candidates(entries, similarity), sets, relations, similarity)
+    pairs = math.inf
+    for seed in count():
+        mixed = Tally(_mixed_lists(entries, ties), pairs=F.when(~F.col("passive"), F.col("listed")))
+        open_entries, earlier, pairs = materialize(mixed.rows), pairs, mixed["pairs"]
+        if not _CHEAP_PAIRS * mixed["rows"] < pairs < _USEFUL_PASS * earlier:
+            break
+        links = _links(_neighbours(open_entries, seed, similarity), sets, relations, similarity)
+        ties = connected_components(ties.union(links.select("set_id", "other")))
+    links = _links(_candidates(open_entries, similarity), sets, relations, similarity)
 
     roots = connected_components(ties.union(links.select("set_id", "other"))).toDF("set_id", "root")
     return profiles.join(roots, "set_id", "left").select(
@@ -399,7 +432,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     Documents with equal sets are represented by their smallest id: it is paired with each of the
     others, and stands for them in all other pairs. Rows without an id are ignored. The result
-    grows with the square of a group of near copies, which ``similarity_groups`` does not.
+    grows with the square of a group of near copies, which ``similarity_groups`` does not. Null and
+    empty texts link with nothing, long ones are read whole, repeated rows count once, other columns
+    are left out, and an empty table gives an empty result.
     """
     corpus = as_corpus(docs).where(F.col("doc_id").isNotNull()).select("doc_id", *DOCUMENT, "text")
     with workspace(docs.sparkSession) as keep:

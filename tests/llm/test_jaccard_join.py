@@ -2,12 +2,14 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from sessionflow.llm import jaccard_join
 from sessionflow.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
+    ngram_jaccard_groups,
     similar_pairs,
     similarity_groups,
 )
@@ -97,5 +99,29 @@ def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypa
     assert compared[0] < 10 * len(rows)
 
 
+def test_pages_of_one_template_are_grouped_without_comparing_most_pairs(spark, tmp_path, monkeypatch):
+    values, rows = np.random.default_rng(5).integers(3, size=(2000, 10)), []
+    for doc_id, fields in enumerate(values):
+        words = [f"w{n}" for n in range(200)]
+        words[10::20] = [f"field{n}={value}" for n, value in enumerate(fields)]
+        rows.append((doc_id, " ".join(words)))
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    # A field is in four of the 197 shingles, so pages link if at most three fields differ.
+    linked, firsts = (values[:, None] != values).sum(axis=2) <= 3, np.arange(2000)
+    while not np.array_equal(firsts, reached := np.where(linked, firsts, 2000).min(axis=1)):
+        firsts = reached
+    compared, links = [], jaccard_join._links
+
+    def counting(candidates, *tables):
+        compared.append(candidates.count())
+        return links(candidates, *tables)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    found = sorted(ngram_jaccard_groups(spark, str(tmp_path)).collect())
+    assert [row[:3] for row in found] == [(n, 197, first) for n, first in enumerate(firsts)]
+    assert sum(compared) < 100 * len(rows)
+
+
 def test_empty_table(spark):
     assert similarity_groups(table(spark, [])).collect() == []
+    assert similar_pairs(table(spark, [])).collect() == []
