@@ -11,14 +11,15 @@ tokens of a line, a share of ``agreement``, are constant, and so is any other wi
 the support of the weakest of those. The rest are variable fields.
 
 Every count is aggregated before it is shuffled. Where it is joined back, a ``rebalance`` hint lets
-adaptive execution split the rows of a leaf, token or template that is everywhere.
+adaptive execution split the rows of a leaf, token or template that is everywhere. Whole texts are
+shuffled once, to meet the numbers of the lines that they lose.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.corpus import DOCUMENT, as_corpus, with_input_columns
@@ -26,6 +27,13 @@ from sessionflow.scratch import materialize, workspace
 
 WILDCARD = "<*>"
 _VARIABLE = r"[0-9]|.@.|://"
+# The bitmap of crowded leaves has two to this power words of 64 bits, whatever the corpus.
+_BITMAP_BITS = 18
+# A near copy would lose more than the first share of its text, and has more than the second share
+# of both texts in common with its original.
+_COPY_LOSS, _COPY_OVERLAP = 0.5, 0.2
+# A document, with the bytes of its text.
+_SIZED = [*DOCUMENT, "size"]
 
 
 @dataclass(frozen=True)
@@ -52,46 +60,48 @@ def _masked(token: Column) -> Column:
 
 
 def _routed_lines(corpus: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that has a token, as its place, its ``leaf`` and a digest of its ``wording``."""
+    """Each ``line`` that has a token, with its place and its ``leaf``."""
     leading = [_masked(F.get("tokens", position)) for position in range(tree.leading_tokens)]
     return (
-        corpus.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        corpus.withColumn("size", F.octet_length("text"))
+        .select(*_SIZED, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"[^ \t\r]"))
         .withColumn("tokens", _tokens(F.col("line")))
-        .select(
-            *DOCUMENT,
-            "line_no",
-            F.xxhash64(F.size("tokens"), *leading).alias("leaf"),
-            F.xxhash64("tokens").alias("wording"),
-        )
+        .select(*_SIZED, "line_no", "line", F.xxhash64(F.size("tokens"), *leading).alias("leaf"))
     )
 
 
-def _crowded_wordings(corpus: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The masked ``tokens`` of each distinct line whose leaf could hold a recurring template."""
-    crowded_leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    wanted_line = F.struct("example.line_no", "leaf", "wording", "documents")
-    wanted = materialize(
-        lines.groupBy("leaf", "wording", *DOCUMENT)
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("leaf", "wording")
-        .agg(
-            F.count("*").alias("documents"), F.min(F.struct(*DOCUMENT, "line_no")).alias("example")
-        )
-        .join(crowded_leaves.hint("rebalance"), "leaf")
-        .groupBy("example.rank", "example.key")
-        .agg(F.collect_list(wanted_line).alias("wanted"))
+def _possibly_in(leaves: DataFrame, lines: DataFrame) -> DataFrame:
+    """All lines of the leaves and a few others, without a shuffle: a bitmap of fixed size tells."""
+    word = F.shiftrightunsigned("leaf", 64 - _BITMAP_BITS).alias("word")
+    place = F.col("leaf").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = leaves.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = lines.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.bit_get("bits", place) == 1).drop("word", "bits")
+
+
+def _crowded(corpus: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The lines whose leaf could hold a recurring template, and each wording's masked ``tokens``."""
+    routed = _routed_lines(corpus, tree)
+    leaves = materialize(routed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
+    lines = materialize(
+        _possibly_in(leaves, routed)
+        .withColumn("bytes", F.octet_length("line"))
+        .withColumn("line", F.array_join(_tokens(F.col("line")), " "))
+        .withColumn("wording", F.xxhash64("line"))
     )
-    with_lines = F.transform("wanted", lambda w: w.withField("line", F.get("lines", w["line_no"])))
-    # Exploding a single value keeps Spark from splitting the text anew for every wanted line.
-    return (
-        corpus.join(wanted, DOCUMENT)
-        .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-        .select(F.inline(with_lines))
-        .dropDuplicates(["wording"])
-        .withColumn("tokens", F.transform(_tokens(F.col("line")), _masked))
+    wordings = materialize(
+        lines.select("leaf", "wording", *DOCUMENT)
+        .distinct()
+        .groupBy("leaf", "wording")
+        .agg(F.count("*").alias("documents"))
+        .join(leaves.hint("rebalance"), "leaf")
+        .join(lines.select("wording", "line").distinct(), "wording")
+        .withColumn("tokens", F.transform(F.split("line", " "), _masked))
         .select("leaf", "wording", "documents", "tokens")
     )
+    return lines, wordings
 
 
 def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -132,24 +142,44 @@ def _templates(wordings: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _parse(corpus: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The templates by wording, the lines that have one, and the use of those that recur."""
-    lines = materialize(_routed_lines(corpus, tree))
-    wordings = materialize(_crowded_wordings(corpus, lines, tree))
+    lines, wordings = _crowded(corpus, tree)
     templates = materialize(_templates(wordings, tree))
     parsed = materialize(
-        lines.join(templates, "wording").select("template_id", *DOCUMENT, "line_no")
+        lines.join(templates, "wording").select("template_id", *_SIZED, "line_no", "bytes")
     )
     recurring = (
-        parsed.select("template_id", *DOCUMENT)
+        parsed.select("template_id", *_SIZED)
         .distinct()
         .groupBy("template_id")
-        .agg(F.count("*").alias("n_documents"), F.min(F.struct(*DOCUMENT)).alias("first"))
+        .agg(F.count("*").alias("n_documents"), F.min(F.struct(*_SIZED)).alias("first"))
         .where(F.col("n_documents") >= tree.min_documents)
     )
     return templates, parsed, recurring
 
 
+def _sparing_copies(boilerplate: DataFrame) -> DataFrame:
+    """Of a near copy's lines only those that are older than its original, which loses them too."""
+    own, shared = Window.partitionBy(DOCUMENT), Window.partitionBy(*DOCUMENT, "first")
+    is_original = (F.col("lost") > _COPY_LOSS * F.col("size")) & (
+        F.sum("bytes").over(shared) > _COPY_OVERLAP * F.greatest("size", "first.size")
+    )
+    return (
+        boilerplate.select(*_SIZED, "line_no", "bytes", "first")
+        .distinct()
+        .withColumn("lost", F.sum("bytes").over(own))
+        .withColumn("original", F.when(is_original, F.col("first")))
+        .withColumn("original", F.min("original").over(own))
+        .where(F.col("original").isNull() | (F.col("first") < F.col("original")))
+    )
+
+
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """Each ``template`` that ``drop_template_lines`` would drop, with its ``n_documents``."""
+    """Each ``template`` that ``drop_template_lines`` would drop, with its ``n_documents``.
+
+    Null and empty texts have no lines, and long ones are read whole. Repeated rows are one
+    document; rows that share only an id, null or not, are not. Other columns are ignored, and an
+    empty table gives an empty result.
+    """
     with workspace(docs.sparkSession) as keep:
         templates, _, recurring = _parse(as_corpus(docs), tree)
         named = templates.select("template_id", "template").distinct()
@@ -157,12 +187,18 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 
 def drop_template_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = True,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove the lines whose template occurs in at least ``tree.min_documents`` documents.
 
-    With ``keep_first``, the first of those documents keeps its lines. Use that where whole
-    documents still have copies, since otherwise a much-copied text is lost altogether.
+    With ``keep_first``, the first of those documents keeps its lines, so a much-copied text
+    survives once. Use ``spare_copies`` if near duplicates are removed afterwards, since a copy that
+    is cut down to a stub would no longer be recognised. A document that would lose more than half
+    of its text then keeps the lines that it owes to an earlier one, if those make up a fifth of
+    both, and all lines that first occur later.
 
     Returns the input's columns with the new ``text``, the ``removed_lines`` by their numbers from
     0, and ``n_removed_lines``. Blank lines, and so null and empty texts, stay as they are. Lines
@@ -175,10 +211,14 @@ def drop_template_lines(
         _, parsed, recurring = _parse(corpus, tree)
         boilerplate = parsed.join(recurring.hint("rebalance"), "template_id")
         if keep_first:
-            boilerplate = boilerplate.where(F.struct(*DOCUMENT) != F.col("first"))
+            boilerplate = boilerplate.where(F.struct(*_SIZED) != F.col("first"))
+        if spare_copies:
+            boilerplate = _sparing_copies(boilerplate)
         line_numbers = F.sort_array(F.collect_set("line_no"))
         dropped = keep(boilerplate.groupBy(DOCUMENT).agg(line_numbers.alias("dropped")))
 
+    # The list grows with the corpus, so it is never broadcast. Hashing it spares sorting the texts.
+    dropped = dropped.hint("shuffle_hash")
     lines = F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n"))
     left = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "dropped")
     text = F.array_join(F.transform(left, lambda line_no: F.get("lines", line_no)), "\n")
@@ -192,6 +232,6 @@ def drop_template_lines(
 
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines whose template many documents share."""
+    """Each document without the lines whose template many share, unless it is the first of them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return drop_template_lines(docs)

@@ -5,7 +5,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from sessionflow.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
+from sessionflow.llm.line_templates import (
+    TemplateTree,
+    drop_template_lines,
+    recurring_templates,
+    template_line_dedup,
+)
 from tests.llm.corpus import ODD_ROWS, bag, in_order, prose, table
 
 NAMES = ["ann", "bob", "cy", "dee", "eve", "flo"]
@@ -57,7 +62,7 @@ def test_numbers_and_differing_words_become_fields(spark):
 def test_only_templates_of_enough_documents_go(spark):
     rows = [*PAGES, (10, "Hello there\n" * 9), *[(11, "Hello there")] * 9]
     rows += [(12, "Posted by me a b c"), (13, "Hello there"), (14, "Hello there"), (15, None)]
-    cleaned = drop_template_lines(table(spark, rows))
+    cleaned = drop_template_lines(table(spark, rows), keep_first=False)
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)
     result = {row.doc_id: row for row in cleaned.collect()}
@@ -85,5 +90,24 @@ def test_result_matches_brute_force(spark, tree, keep_first):
     assert bag(found) == bag((doc_id, text and expected[doc_id, text]) for doc_id, text in rows)
 
 
+def test_a_text_with_twenty_copies_survives_once(spark, tmp_path):
+    text = "\n".join(prose(n, 30) for n in range(70, 74))
+    docs = table(spark, [*PAGES, *((n, text) for n in range(100, 121))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = dict(template_line_dedup(spark, str(tmp_path)).select("doc_id", "text").collect())
+    assert [found[n] for n in range(100, 121)] == [text, *[""] * 20]
+    expected = brute_force(in_order(docs), TemplateTree(), keep_first=True)
+    assert found == {doc_id: left for (doc_id, _), left in expected.items()}
+
+
+def test_spared_copies_lose_only_what_their_original_loses(spark):
+    text, notice = "\n".join(prose(n, 30) for n in range(70, 74)), "Page 9 of 9"
+    copies = {n: f"{text}\n{prose(n, 12)}" for n in range(100, 108)}
+    rows = [*PAGES, *((n, f"{notice}\n{own}") for n, own in copies.items()), (200, f"{notice}\nHi")]
+    found = drop_template_lines(table(spark, rows + rows[-3:]), spare_copies=True)
+    assert dict(found.where("doc_id >= 100").select("doc_id", "text").collect()) == copies | {200: "Hi"}
+
+
 def test_empty_table(spark):
-    assert drop_template_lines(table(spark, [])).collect() == []
+    assert drop_template_lines(table(spark, []), spare_copies=True).collect() == []
+    assert recurring_templates(table(spark, [])).collect() == []
