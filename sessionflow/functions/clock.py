@@ -40,11 +40,20 @@ def wall_epoch(ts: Column) -> Column:
     return seconds_between(F.lit(_UNIX_EPOCH).cast("timestamp_ntz"), ts)
 
 
+def to_seconds(ts: Column) -> Column:
+    """A time as whole seconds since ``FIRST_TIME``, which are never negative."""
+    return (ts - F.lit(FIRST_TIME).cast("timestamp_ntz")).cast("bigint")
+
+
+def from_seconds(seconds: Column) -> Column:
+    """The time that lies so many seconds after ``FIRST_TIME``."""
+    return F.timestamp_add("SECOND", seconds, F.lit(FIRST_TIME).cast("timestamp_ntz"))
+
+
 def floor_time(ts: Column, seconds: int) -> Column:
     """The start of the second (1), minute (60) or hour (3600) that holds ``ts``."""
-    origin = F.lit(FIRST_TIME).cast("timestamp_ntz")
-    elapsed = (ts - origin).cast("bigint")
-    return F.timestamp_add("SECOND", elapsed - elapsed % seconds, origin)
+    elapsed = to_seconds(ts)
+    return from_seconds(elapsed - elapsed % seconds)
 
 
 def day_name(weekday: Column) -> Column:

@@ -49,14 +49,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, and return it as read by their own session.
 
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table."""
-    return _store(rows, new_folder(rows.sparkSession, "table"))
+    Name another ``reader`` for the rows of a stateful stream, whose session is not adaptive.
+    """
+    spark = reader or rows.sparkSession
+    path = f"{new_folder(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -50,13 +50,6 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return _absolute(spark, path).startswith(_absolute(spark, folder))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of a folder; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted(entry.getPath().getName() for entry in entries)
-
-
 def count_entries(spark: SparkSession, folder: str) -> int:
     """How many files and folders a folder holds; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -1,6 +1,14 @@
 """Jobs that keep stored tables current as data arrives, by stream or batch by batch.
 
-Rows may come days late, and all of them count. A watermark would drop them, and a state store
-without one would only ever grow. So these jobs keep what they need to remember in Parquet tables
-that are partitioned by time, and each micro-batch reads only the periods that it touches.
+What a job has to remember lies in Spark's state store, under keys whose values the calendar
+bounds. Rows may come days late and all of them count, so there is no watermark and state is never
+dropped; ``create_session`` therefore keeps it on disk, in RocksDB. Each micro-batch writes the
+whole new values of the keys that it changed, so writing a batch twice does no harm.
 """
+
+from pyspark import cloudpickle
+
+import sessionflow
+
+# The few functions that run in tasks travel with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sessionflow)

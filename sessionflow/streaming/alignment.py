@@ -2,81 +2,141 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sessionflow.functions.clock import floor_time, from_seconds, to_seconds
 from sessionflow.operators.cleaning import clean_ram_log, drop_bad_timestamps
-from sessionflow.operators.memory import align_ram
-from sessionflow.parallel import run_together
 from sessionflow.scratch import materialize
 from sessionflow.streaming.incremental import IncrementalJob
+from sessionflow.streaming.state import first_seen, greatest_locally
 
 _VISIT = ("event_id", "user_id", "ts")
-_SAMPLE = ("user_id", "ts", "sample_id", "used_mb", "usage_percent")
+_FIGURES = ("used_mb", "usage_percent")
 _FIGURES_SCHEMA = "used_mb double, usage_percent double"
-_SAMPLE_SCHEMA = f"user_id bigint, ts timestamp_ntz, sample_id bigint, {_FIGURES_SCHEMA}"
+# The name of the timeline on which a user's windows follow each other.
+_ALL_WINDOWS = -1
+# A sample in the state: the moment from which it is in force, then what is known of it.
+_SAMPLE = np.dtype(
+    [(name, "<i8") for name in ("moment", "second", "sample_id")] + [(f, "<f8") for f in _FIGURES]
+)
+_NO_SAMPLE = np.array([(-1, -1, 0, 0, 0)], _SAMPLE)
 
 
 def visits_and_samples(raw_visits: DataFrame, raw_ram_log: DataFrame) -> DataFrame:
     """Both inputs, cleaned, as the one stream or batch that ``LiveAlignment`` takes."""
     visits = drop_bad_timestamps(raw_visits.select(*_VISIT))
-    return visits.unionByName(clean_ram_log(raw_ram_log.select(*_SAMPLE)), allowMissingColumns=True)
+    samples = clean_ram_log(raw_ram_log.select("user_id", "ts", "sample_id", *_FIGURES))
+    return visits.unionByName(samples, allowMissingColumns=True)
+
+
+def _in_force(samples: np.ndarray, moments: np.ndarray) -> np.ndarray:
+    return samples[samples["moment"].searchsorted(moments, "right") - 1]
+
+
+def _match(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add to a timeline's samples and visited moments, and tell the moments with a new match."""
+    stored = state.get if state.exists else (_NO_SAMPLE.tobytes(), b"")
+    samples, visited = earlier = np.frombuffer(stored[0], _SAMPLE), np.frombuffer(stored[1], "<i8")
+    for arrived in arrivals:
+        rows, is_sample = np.empty(len(arrived), _SAMPLE), arrived["is_sample"].to_numpy()
+        for name in _SAMPLE.names:
+            rows[name] = arrived[name].to_numpy()
+        samples = np.concatenate([samples, rows[is_sample]])
+        samples = samples[np.lexsort([samples["sample_id"], samples["second"]])]
+        samples = samples[np.append(np.diff(samples["moment"]) > 0, True)]
+        visited = np.union1d(visited, rows["moment"][~is_sample])
+    state.update((samples.tobytes(), visited.tobytes()))
+
+    now, before = _in_force(samples, visited), _in_force(earlier[0], visited)
+    is_news = (now["second"] != before["second"]) | (now["sample_id"] != before["sample_id"])
+    is_news |= (now["second"] >= 0) & ~np.isin(visited, earlier[1])
+    if is_news.any():
+        match = {name: now[name][is_news] for name in _SAMPLE.names}
+        yield pd.DataFrame({"user_id": key[0], "timeline": key[1], **match, "moment": visited[is_news]})
 
 
 class LiveAlignment(IncrementalJob):
     """Each distinct visit with the latest sample at or before it, corrected as late samples come.
 
-    A match may be of any age. To find it without reading all older samples, the job also keeps
-    each user's last sample of every period.
+    Time is cut into windows. The state of a user's window has their best sample of each second and
+    the seconds in which they visited, so it is bounded however busy they are. A match may be of any
+    age, so one more key per user does the same for whole windows, with each one's last sample.
+
+    ``visits`` stores every visit once. ``matches`` stores the sample in force at each visited second,
+    and the one ``carried`` into each visited window; a late sample adds corrections there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 1) -> None:
-        super().__init__(spark, folder, period_days)
-        self.samples = self._log("samples", _SAMPLE_SCHEMA, "ts")
-        self.closing_samples = self._keyed(
-            "closing_samples", f"{_SAMPLE_SCHEMA}, closes string", ["user_id", "closes"]
-        )
-        self.output = self._keyed(
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 6 * 3600) -> None:
+        super().__init__(spark, folder)
+        self._fix_settings(window_seconds=window_seconds)
+        self.window_seconds = window_seconds
+        self.visits = self._table("visits", "event_id bigint, user_id bigint, ts timestamp_ntz")
+        self.output = self._table(
             "matches",
-            "event_id bigint, user_id bigint, ts timestamp_ntz, sample_id bigint, "
+            "user_id bigint, ts timestamp_ntz, carried boolean, sample_id bigint, "
             f"sample_ts timestamp_ntz, {_FIGURES_SCHEMA}",
-            ["event_id"],
-            "ts",
         )
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        visits = batch.where(F.col("event_id").isNotNull()).select(*_VISIT)
-        samples = batch.where(F.col("sample_id").isNotNull()).select(*_SAMPLE)
-        latest = [F.max_by(name, F.struct("ts", "sample_id")).alias(name) for name in _SAMPLE[1:]]
-        closing = samples.withColumn("closes", self.periods.of("ts"))
-        pending, *_ = run_together(
-            lambda: self._visits_to_match(visits, samples),
-            lambda: self.samples.append(batch_id, samples),
-            lambda: self.closing_samples.merge(batch_id, closing, *latest),
-        )
-        candidates = (
-            self.samples.read(self.periods.touched(pending, "ts"))
-            .join(pending.select("user_id").distinct().hint("rebalance"), "user_id", "left_semi")
-            .unionByName(self.closing_samples.read(matching=pending).drop("closes"))
+    def result(self) -> DataFrame:
+        """One row per visit. All four columns of its sample are null if it has none."""
+        finished = self.output.finished_batches()
+        matches = self.output.latest(["user_id", "ts", "carried"])
+        sample = F.struct("sample_id", "sample_ts", *_FIGURES)
+        own, carried = (
+            # The hint lets adaptive execution split a join in which one second has many visits.
+            matches.where(F.col("carried") == kind).select("user_id", "ts", sample).hint("rebalance")
+            for kind in (False, True)
         )
-        same_match = F.col("sample_id").eqNullSafe(F.col("stored_match"))
-        changed = align_ram(pending, candidates).where(F.col("arrived") | ~same_match)
-        self.output.upsert(batch_id, changed.drop("arrived", "stored_match"))
-
-    def _visits_to_match(self, visits: DataFrame, samples: DataFrame) -> DataFrame:
-        """The arrived visits, and the stored ones that an arrived sample might suit better."""
-        reach = materialize(
-            samples.groupBy("user_id").agg(F.min("ts").alias("since"), F.max("ts").alias("latest"))
+        return (
+            self.visits.history()
+            .where(F.col("batch") < finished)
+            .withColumn("window", floor_time(F.col("ts"), self.window_seconds))
+            .join(own.toDF("user_id", "ts", "own"), ["user_id", "ts"], "left")
+            .join(carried.toDF("user_id", "window", "carried"), ["user_id", "window"], "left")
+            .withColumn("sample", F.coalesce("own", "carried"))
+            .select(*_VISIT, "sample.*")
         )
-        doubtful = (
-            self.output.read_since(reach)
-            .join(reach, "user_id")
-            .where(F.col("sample_ts").isNull() | (F.col("sample_ts") <= F.col("latest")))
-            .select(*_VISIT, "sample_id", F.lit(False).alias("arrived"))
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        def place(timeline: Column, moment: Column) -> Column:
+            return F.struct(timeline.cast("bigint").alias("timeline"), moment.alias("moment"))
+
+        second, is_sample = to_seconds(F.col("ts")), F.col("sample_id").isNotNull()
+        window = second - second % self.window_seconds
+        carried_into = window + is_sample.cast("int") * self.window_seconds
+        entries = stream.select(
+            "user_id",
+            F.inline(F.array(place(window, second), place(F.lit(_ALL_WINDOWS), carried_into))),
+            is_sample.alias("is_sample"),
+            second.alias("second"),
+            F.zeroifnull("sample_id").alias("sample_id"),
+            *_FIGURES,
         )
-        return materialize(
-            doubtful.union(visits.select(*_VISIT, F.lit(None), F.lit(True)))
-            .groupBy(*_VISIT)
-            .agg(F.max("sample_id").alias("stored_match"), F.bool_and("arrived").alias("arrived"))
+        timeline = ["user_id", "timeline"]
+        matches = (
+            greatest_locally(entries, [*timeline, "moment", "is_sample"], ["second", "sample_id"])
+            .groupBy(timeline)
+            .applyInPandasWithState(
+                _match,
+                "user_id bigint, timeline bigint, moment bigint, second bigint, sample_id bigint, "
+                + _FIGURES_SCHEMA,
+                "samples binary, visited binary",
+                "update",
+                GroupStateTimeout.NoTimeout,
+            )
         )
+        visits = first_seen(stream.where(~is_sample).select(*_VISIT), ["event_id"])
+        return matches.unionByName(visits, allowMissingColumns=True)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        changes, is_match = materialize(changes), F.col("timeline").isNotNull()
+        self.visits.append(batch_id, changes.where(~is_match))
+        times = {"ts": from_seconds(F.col("moment")), "sample_ts": from_seconds(F.col("second"))}
+        matches = changes.where(is_match).withColumn("carried", F.col("timeline") == _ALL_WINDOWS)
+        self.output.append(batch_id, matches.withColumns(times))

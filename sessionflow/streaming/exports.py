@@ -11,7 +11,7 @@ _SCHEMA = (
     "user_id bigint, url string, row_id bigint, exported_at timestamp_ntz, "
     "last_visit_time bigint, title string, first_exported_at timestamp_ntz"
 )
-_FROM_NEWEST = ("row_id", "exported_at", "last_visit_time", "title")
+_KEY = ["user_id", "url"]
 
 
 class BrowserUrls(IncrementalJob):
@@ -22,18 +22,21 @@ class BrowserUrls(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.output = self._keyed("urls", _SCHEMA, ["user_id", "url"])
+        self.output = self._table("urls", _SCHEMA)
 
     def merge(self, export: DataFrame) -> None:
         """Apply exported rows as the next batch."""
-        self.apply(export, self.output.finished_batches())
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        exported = batch.where(F.col("url").isNotNull())
-        recency = F.struct("exported_at", "row_id")
-        self.output.merge(
-            batch_id,
-            exported.withColumn("first_exported_at", F.col("exported_at")),
-            *(F.max_by(name, recency).alias(name) for name in _FROM_NEWEST),
-            F.min("first_exported_at").alias("first_exported_at"),
+        self.apply(export)
+
+    def result(self) -> DataFrame:
+        """One row per user and URL."""
+        return self.output.latest(_KEY)
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("exported_at", "row_id", "last_visit_time", "title"))
+        return (
+            stream.where(F.col("url").isNotNull())
+            .groupBy(_KEY)
+            .agg(newest.alias("newest"), F.min("exported_at").alias("first_exported_at"))
+            .select(*_KEY, "newest.*", "first_exported_at")
         )

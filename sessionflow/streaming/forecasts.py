@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sessionflow.functions.clock import from_seconds, to_seconds
 from sessionflow.models.predictor import Predictor
 from sessionflow.operators.cleaning import clean_visits
-from sessionflow.operators.sequences import latest_known_visits
-from sessionflow.operators.sessions import number_spans, slot_spans
-from sessionflow.scratch import materialize
-from sessionflow.settings import PER_USER, Timeline
+from sessionflow.operators.sequences import category_id, category_list
+from sessionflow.settings import Timeline
 from sessionflow.streaming.incremental import IncrementalJob
+from sessionflow.streaming.state import join_spans, reduced_locally
+
+_SCHEMA = "user_id bigint, last_ts timestamp_ntz, next_category string, next_prob double"
+# A trace is a visit, or the span of a session. Only visits to known categories have a category.
+_USER, _START, _END, _EVENT, _CATEGORY = range(5)
+_NO_CATEGORY = -1
 
-_VISIT_FIELDS = ("ts", "event_id", "category")
-_SCHEMA = (
-    "user_id bigint, last_ts timestamp_ntz, next_category string, next_prob double, "
-    "recent array<struct<ts: timestamp_ntz, event_id: bigint, category: string>>, "
-    "sessions array<struct<session_start: timestamp_ntz, session_end: timestamp_ntz>>"
-)
+
+def _essentials(length: int, gap_seconds: int, traces: np.ndarray) -> np.ndarray:
+    """Each user's last ``length`` known visits, and then their sessions from the first of those on."""
+    known = traces[traces[:, _CATEGORY] != _NO_CATEGORY]
+    known = known[np.lexsort(known[:, [_EVENT, _START, _USER]].T)]
+    sessions, _ = join_spans(traces[:, : _END + 1], gap_seconds)
+    users = known[:, _USER]
+    first = users.searchsorted(sessions[:, _USER], "right") - length
+    is_full = first >= users.searchsorted(sessions[:, _USER])
+    matters = ~is_full
+    matters[is_full] = sessions[is_full, _END] >= known[first[is_full], _START]
+    recent = known[np.arange(len(known)) >= users.searchsorted(users, "right") - length]
+    return np.vstack([recent, np.pad(sessions[matters], [(0, 0), (0, 2)], constant_values=-1)])
 
 
 class LiveForecasts(IncrementalJob):
     """The predictor's forecast after each user's last session, from raw visits in any order.
 
-    No history is kept. A user's row remembers their last few visits to known categories, and the
-    spans of the sessions from the first of those on: a late visit can only enter that window, or
-    bridge two of those sessions.
+    No history is kept. A user's state is their last few visits to known categories, and the spans
+    of the sessions from the first of those on: a late visit can only enter that window, or bridge
+    two of those sessions. Tasks reduce their own visits in the same way before the shuffle.
     """
 
     def __init__(
@@ -38,57 +56,55 @@ class LiveForecasts(IncrementalJob):
         gap_seconds: int = Timeline.gap_seconds,
     ) -> None:
         super().__init__(spark, folder)
-        self._fix_settings(
-            gap_seconds=gap_seconds,
-            sequence_length=predictor.settings.sequence_length,
-            categories=sorted(predictor.categories),
-        )
+        length, self._names = predictor.settings.sequence_length, sorted(predictor.categories)
+        self._fix_settings(gap_seconds=gap_seconds, sequence_length=length, categories=self._names)
+        self._essentials = partial(_essentials, length, gap_seconds)
         self.domain_map = domain_map
         self.predictor = predictor
-        self.timeline = Timeline(gap_seconds=gap_seconds)
-        self.output = self._keyed("forecasts", _SCHEMA, ["user_id"])
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        length = self.predictor.settings.sequence_length
-        visits = clean_visits(batch, self.domain_map).select("user_id", *_VISIT_FIELDS)
-        stored = materialize(self.output.read(matching=visits))
-        remembered = stored.select("user_id", F.inline("recent"))
-        recent = latest_known_visits(
-            visits.union(remembered), self.predictor.categories, length, PER_USER
-        ).select("user_id", F.struct(*_VISIT_FIELDS).alias("visit"))
-
-        def still_matters(span: Column) -> Column:
-            return (F.size("recent") < length) | (span["session_end"] >= F.get("recent", 0)["ts"])
-
-        in_last_session = F.filter("recent", lambda v: v["ts"] >= F.col("last.session_start"))
-        users = (
-            self._sessions(visits, stored)
-            .unionByName(recent, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.sort_array(F.collect_list("visit")).alias("recent"),
-                F.collect_list("session").alias("sessions"),
-                F.max("session").alias("last"),
+        self.output = self._table("forecasts", _SCHEMA)
+
+    def result(self) -> DataFrame:
+        """Each user's last visit time and forecast."""
+        return self.output.latest(["user_id"])
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        essentials = self._essentials
+
+        def update(
+            key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            traces = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 5)
+            for arrived in arrivals:
+                traces = essentials(np.vstack([traces, arrived.to_numpy()]))
+            state.update((traces.tobytes(),))
+            last = traces[-1]
+            recent = (traces[:, _CATEGORY] != _NO_CATEGORY) & (traces[:, _START] >= last[_START])
+            yield pd.DataFrame({"user_id": key, "last": last[_END], "ids": [traces[recent, _CATEGORY]]})
+
+        second = to_seconds(F.col("ts"))
+        known_id = F.coalesce(category_id(F.col("category"), self._names), F.lit(_NO_CATEGORY))
+        columns = F.col("user_id"), second, second, F.col("event_id"), known_id
+        traces = clean_visits(stream, self.domain_map).select(
+            *(
+                column.cast("bigint").alias(name)
+                for column, name in zip(columns, ["user_id", "start", "end", "event_id", "category"])
             )
-            .select(
-                "user_id",
-                F.col("last.session_end").alias("last_ts"),
-                "recent",
-                F.filter("sessions", still_matters).alias("sessions"),
-                in_last_session["category"].alias("recent_categories"),
+        )
+        return (
+            reduced_locally(traces, essentials)
+            .groupBy("user_id")
+            .applyInPandasWithState(
+                update,
+                "user_id bigint, last bigint, ids array<bigint>",
+                "traces binary",
+                "update",
+                GroupStateTimeout.NoTimeout,
             )
         )
-        self.output.upsert(batch_id, self.predictor.forecast(users).drop("window_ids"))
 
-    def _sessions(self, visits: DataFrame, stored: DataFrame) -> DataFrame:
-        pieces = slot_spans(visits, self.timeline).drop("visit_count")
-        spans = pieces.unionByName(stored.select("user_id", F.inline("sessions")))
-        session = F.struct(
-            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        names = F.transform("ids", lambda n: category_list(self._names)[n.cast("int")])
+        histories = changes.select(
+            "user_id", from_seconds(F.col("last")).alias("last_ts"), names.alias("recent_categories")
         )
-        numbered = number_spans(spans, self.timeline)
-        return numbered.groupBy("user_id", "session_id").agg(session.alias("session"))
-
-    def result(self) -> DataFrame:
-        """Each user's last visit time and forecast."""
-        return self.output.read().drop("recent", "sessions")
+        self.output.append(batch_id, self.predictor.forecast(histories))

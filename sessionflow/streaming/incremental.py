@@ -10,64 +10,84 @@ from sessionflow import scratch
 from sessionflow.sources import files
 from sessionflow.streaming import runner
 from sessionflow.streaming.runner import Schedule
-from sessionflow.streaming.tables import BatchTable, Periods, UpsertTable
+from sessionflow.streaming.tables import BatchTable
 
 
 class IncrementalJob(ABC):
-    """Keeps the tables in ``folder`` current, batch by batch, and survives a stop at any point.
+    """A stateful streaming query that keeps the tables in ``folder`` current.
 
-    A job writes its ``output`` table last, so a batch is finished exactly when that table has
-    it. When a stopped batch is tried again, the tables that already have it are left alone.
+    It survives a stop at any point. Spark then runs the micro-batch again from the state before it,
+    which gives the same changes, and the tables that already have them are left alone. A job writes
+    its ``output`` table last, so a batch is finished exactly when that table has it.
 
-    ``period_days`` sizes the tables' partitions, and is fixed when the folder is first used.
-    Raise it when a batch spans weeks, as in a backfill, or when a day has little data.
+    A folder is fed either by a stream or by hand, and always in the same way.
     """
 
     output: BatchTable
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 1) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.periods = Periods(**self._as_first_used("periods", {"days": period_days}))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch of input rows. Ids run from 0; a finished batch changes nothing."""
-        if batch_id >= self.output.finished_batches():
-            with scratch.scope(self.spark):
-                self._update(batch, batch_id)
 
     def follow(self, stream: DataFrame, schedule: Schedule = Schedule()) -> None:
-        """Apply the micro-batches of a stream. A folder is fed either by a stream or by hand."""
-        if self.output.finished_batches() and not runner.has_run(self.spark, self.folder):
+        """Take in the rows of a stream."""
+        if self.output.has(0) and not runner.has_run(self.spark, self.folder):
             # A new stream counts its batches from 0, and they would be taken for finished ones.
             raise ValueError(f"{self.folder} holds batches, but no stream checkpoint to go on from")
-        runner.run(stream.writeStream.foreachBatch(self.apply), self.folder, schedule)
+        self._run(stream, self.folder, schedule)
+
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Take in a batch of input rows, by default as the next one. Ids run from 0.
+
+        The batch is recorded in the job's own inbox, which is then drained as a stream. A batch
+        that is there already is not recorded again, so applying it twice changes nothing.
+        """
+        if runner.has_run(self.spark, self.folder):
+            raise ValueError(f"{self.folder} is fed by a stream")
+        inbox = self._table("inbox", batch.schema.toDDL())
+        inbox.append(inbox.finished_batches() if batch_id is None else batch_id, batch)
+        if files.exists(self.spark, f"{inbox.path}/batch={inbox.finished_batches()}"):
+            # A later batch was stopped while it was recorded. Its second attempt drains the inbox.
+            return
+        recorded = f"{files.literal(inbox.path)}/batch=*"
+        stream = self.spark.readStream.schema(batch.schema).parquet(recorded)
+        self._run(stream, f"{inbox.path}/_progress", Schedule())
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The output as of the last finished batch."""
-        return self.output.read()
 
     @abstractmethod
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch's changes to each of the job's tables."""
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        """The query: from a stream of input rows to a stream of what they change."""
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of changes, reading all of them exactly once."""
+        self.output.append(batch_id, changes)
+
+    def _run(self, stream: DataFrame, progress_dir: str, schedule: Schedule) -> None:
+        def store(changes: DataFrame, batch_id: int) -> None:
+            if self.output.has(batch_id):
+                # The tables have the batch, but the state moves on only if it is computed.
+                changes.write.format("noop").mode("append").save()
+                return
+            with scratch.scope(self.spark):
+                self._store(changes, batch_id)
 
-    def _as_first_used(self, name: str, values: dict) -> dict:
-        path = f"{self.folder}/{name}.json"
-        if not files.exists(self.spark, path):
-            files.write_json(self.spark, path, values)
-        return files.read_json(self.spark, path)
+        writer = self._changes(stream).writeStream.outputMode("update").foreachBatch(store)
+        runner.run(writer, progress_dir, schedule)
 
     def _fix_settings(self, **settings: object) -> None:
-        """Refuse to go on with other settings than those that the stored rows were made with."""
+        """Refuse to go on with other settings than those that the state was made with."""
         stored = self._as_first_used("settings", settings)
         if stored != settings:
             raise ValueError(f"{self.folder} was made with {stored}, not with {settings}")
 
-    def _log(self, name: str, schema: str, time_column: str | None = None) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, time_column, self.periods)
+    def _as_first_used(self, name: str, values: dict) -> dict:
+        path = f"{self.folder}/{name}.json"
+        if not files.exists(self.spark, path):
+            files.write_json(self.spark, path, values)
+        return files.read_json(self.spark, path)
 
-    def _keyed(
-        self, name: str, schema: str, key: list[str], time_column: str | None = None
-    ) -> UpsertTable:
-        path = f"{self.folder}/{name}"
-        return UpsertTable(self.spark, path, schema, time_column, self.periods, key=key)
+    def _table(self, name: str, schema: str, *partitioning: object) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, *partitioning)

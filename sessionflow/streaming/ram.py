@@ -8,43 +8,26 @@ from pyspark.sql import functions as F
 from sessionflow.functions.clock import floor_time
 from sessionflow.functions.numbers import finite
 from sessionflow.operators.cleaning import normalize_ram_readings
-from sessionflow.sources import files
 from sessionflow.sources.schemas import INPUT_SCHEMAS
-from sessionflow.streaming import runner
 from sessionflow.streaming.incremental import IncrementalJob
+from sessionflow.streaming.plain_sink import append_stream
 from sessionflow.streaming.runner import Schedule
 
-_FIGURES = ("used_mb", "usage_percent")
+_MINUTE = ["user_id", "minute_ts"]
 
 
 def append_readings(readings: DataFrame, log_dir: str, schedule: Schedule = Schedule()) -> None:
     """Append a stream of raw readings to a memory log, each once, across stops and restarts.
 
     The log is a plain folder of Parquet files with the columns of ``ram_log``, so batch jobs and
-    streams read it as it is. Spark's file sink would hide the files that are already there from
-    those readers. Here a micro-batch is first written to a hidden folder and its files are then
-    moved in; a second attempt moves only those that are left.
+    streams read it as it is, together with any files that it held before.
     """
-    spark, progress_dir = readings.sparkSession, f"{log_dir}/_collector"
-    file_system, _ = files.locate(spark, log_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{progress_dir}/batch-{batch_id}"
-        if not files.exists(spark, f"{staged}/_written"):
-            batch.write.mode("overwrite").parquet(staged)
-            files.write_json(spark, f"{staged}/_written", {})
-        for name in files.list_names(spark, staged):
-            if name.startswith("part-"):
-                source, target = (files.locate(spark, f"{d}/{name}")[1] for d in (staged, log_dir))
-                if not file_system.rename(source, target):
-                    raise OSError(f"could not move {name} from {staged} to {log_dir}")
-
     samples = (
         normalize_ram_readings(readings)
         .withColumnRenamed("reading_id", "sample_id")
         .withColumn("ts", F.col("ts").cast("string"))
     )
-    runner.run(samples.writeStream.foreachBatch(publish), progress_dir, schedule)
+    append_stream(samples, log_dir, schedule)
 
 
 def ingest_ram(readings: DataFrame, folder: str, schedule: Schedule = Schedule()) -> DataFrame:
@@ -62,36 +45,26 @@ def ingest_ram(readings: DataFrame, folder: str, schedule: Schedule = Schedule()
 class RamMinutes(IncrementalJob):
     """Mean and peak memory use per user and minute, from raw readings.
 
-    The table stores sums and counts, so a late reading is added without seeing the others again.
+    The state holds sums and counts, so a late reading is added without seeing the others again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 1) -> None:
-        super().__init__(spark, folder, period_days)
-        schema = "user_id bigint, minute_ts timestamp_ntz, reading_count bigint"
-        for name in _FIGURES:
-            schema += f", sum_{name} double, count_{name} bigint, peak_{name} double"
-        self.output = self._keyed("minutes", schema, ["user_id", "minute_ts"], "minute_ts")
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        # For each stored figure: the function that combines it, and its value for one reading.
-        parts = {"reading_count": (F.sum, F.lit(1))}
-        for name in _FIGURES:
-            value = finite(F.col(name))
-            parts[f"sum_{name}"] = F.sum, value
-            parts[f"count_{name}"] = F.sum, value.isNotNull().cast("int")
-            parts[f"peak_{name}"] = F.max, value
-        readings = normalize_ram_readings(batch).select(
-            "user_id",
-            floor_time(F.col("ts"), 60).alias("minute_ts"),
-            *(value.alias(name) for name, (_, value) in parts.items()),
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.output = self._table(
+            "minutes",
+            "user_id bigint, minute_ts timestamp_ntz, reading_count bigint, mean_used_mb double, "
+            "peak_used_mb double, mean_usage_percent double, peak_usage_percent double",
         )
-        combined = [function(name).alias(name) for name, (function, _) in parts.items()]
-        self.output.merge(batch_id, readings, *combined)
 
     def result(self) -> DataFrame:
         """Each user's minutes that have a reading, with mean and peak of both figures."""
-        statistics = []
-        for name in _FIGURES:
-            mean = F.try_divide(f"sum_{name}", f"count_{name}")
-            statistics += [mean.alias(f"mean_{name}"), f"peak_{name}"]
-        return self.output.read().select("user_id", "minute_ts", "reading_count", *statistics)
+        return self.output.latest(_MINUTE)
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        statistics = [
+            function(finite(F.col(name))).alias(f"{label}_{name}")
+            for name in ("used_mb", "usage_percent")
+            for label, function in [("mean", F.avg), ("peak", F.max)]
+        ]
+        readings = normalize_ram_readings(stream).withColumn("minute_ts", floor_time(F.col("ts"), 60))
+        return readings.groupBy(_MINUTE).agg(F.count("*").alias("reading_count"), *statistics)

@@ -41,6 +41,11 @@ def has_run(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, f"{folder}/{_CHECKPOINT}")
 
 
+def stream_id(spark: SparkSession, folder: str) -> str:
+    """The id that Spark gave the stream whose progress is in ``folder``; restarts keep it."""
+    return files.read_json(spark, f"{folder}/{_CHECKPOINT}/metadata")["id"]
+
+
 def run(writer: DataStreamWriter, folder: str, schedule: Schedule = Schedule()) -> None:
     """Run a stream. Its progress is kept beside its output, and the next run goes on from there."""
     if schedule.poll_seconds is None:

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sessionflow.functions.clock import from_seconds, to_seconds
 from sessionflow.operators import cleaning, sessions, summaries
-from sessionflow.operators.timeline import slot_number, with_context
+from sessionflow.operators.timeline import earlier, slot_number, with_context
 from sessionflow.parallel import run_together
 from sessionflow.scratch import materialize
 from sessionflow.settings import Timeline
 from sessionflow.streaming.incremental import IncrementalJob
+from sessionflow.streaming.state import join_spans, reduced_locally
+from sessionflow.streaming.tables import Periods
 
 _VISIT_SCHEMA = (
     "user_id bigint, ts timestamp_ntz, event_id bigint, domain string, category string, url boolean"
@@ -37,12 +44,51 @@ _SESSION = ("user_id", "session_no")
 _PART = (*_SESSION, "part", "is_inner")
 
 
+def _spans_to_repair(visits: DataFrame, gap_seconds: int) -> DataFrame:
+    """The time spans of the visits that have ``arrived``, and of the known sessions that they reach.
+
+    Each has the ``session_no``, ``first_ts`` and ``last_ts`` of the session that it ends up in. A
+    user's state is the first and last second of each of their sessions.
+    """
+    times = ["session_start", "session_end", "first_ts", "last_ts"]
+
+    def joined(spans: np.ndarray) -> np.ndarray:
+        return join_spans(spans, gap_seconds)[0]
+
+    def update(
+        key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
+        new = known[:0]
+        for arrived in arrivals:
+            new = joined(np.vstack([new, arrived.to_numpy()]))
+        spans = np.vstack([new, known])
+        current, numbers = join_spans(spans, gap_seconds)
+        state.update((current.tobytes(),))
+        rows = np.column_stack([spans, current[numbers, 1:], numbers, np.arange(len(spans)) < len(new)])
+        changed = rows[np.isin(numbers, numbers[: len(new)])]
+        yield pd.DataFrame(changed, columns=["user_id", *times, "session_no", "arrived"])
+
+    second = to_seconds(F.col("ts"))
+    moments = visits.select(F.col("user_id").cast("bigint"), second.alias("start"), second.alias("end"))
+    schema = ", ".join(f"{name} bigint" for name in ["user_id", *times, "session_no", "arrived"])
+    return (
+        reduced_locally(moments, joined)
+        .groupBy("user_id")
+        .applyInPandasWithState(update, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout)
+        .withColumns({name: from_seconds(F.col(name)) for name in times})
+        .withColumn("arrived", F.col("arrived") == 1)
+    )
+
+
 class LiveSessions(IncrementalJob):
     """Each user's session summaries, from raw visits in any order.
 
-    A batch summarizes again only the sessions that it comes within a gap of, and deletes the rows
-    that they replace. A shared account may never pause, so the periods that lie wholly inside a
-    session are also kept rolled up by domain: their visits are read again only if one is added.
+    The state tells which sessions a batch changes, and only those are summarized again, from the
+    stored visits of their periods. A shared account may never pause, so the periods that lie wholly
+    inside a session are also kept rolled up by domain: their visits are read again only if one is
+    added. ``period_days`` is fixed when the folder is first used. Raise it when a batch spans weeks,
+    as in a backfill, or when a day has little data.
 
     Without a ``domain_map`` the columns about categories are left out.
     """
@@ -55,36 +101,45 @@ class LiveSessions(IncrementalJob):
         gap_seconds: int = Timeline.gap_seconds,
         period_days: int = 1,
     ) -> None:
-        super().__init__(spark, folder, period_days)
+        super().__init__(spark, folder)
+        self.periods = Periods(**self._as_first_used("periods", {"days": period_days}))
         self._fix_settings(gap_seconds=gap_seconds, categorized=domain_map is not None)
         self.domain_map = domain_map
         self.timeline = Timeline(gap_seconds=gap_seconds)
         self.gap = F.lit(timedelta(seconds=gap_seconds))
-        self.visits = self._log("visits", _VISIT_SCHEMA, "ts")
-        self.rollups = self._keyed(
-            "inner_parts", _ROLLUP_SCHEMA, ["user_id", "part", "category", "domain"], "part"
-        )
-        # A session may have begun any time ago, but one that a batch can reach has not ended
-        # long before it. So sessions are filed under their end.
-        self.output = self._keyed(
-            "sessions", _SESSION_SCHEMA, ["user_id", "session_end"], "session_end"
-        )
+        self.visits = self._table("visits", _VISIT_SCHEMA, "ts", self.periods)
+        self.rollups = self._table("inner_parts", _ROLLUP_SCHEMA, "part", self.periods)
+        self.output = self._table("sessions", _SESSION_SCHEMA)
 
     def result(self) -> DataFrame:
-        """One row per user and session."""
-        summaries = self.output.read()
-        return summaries.drop(*_CATEGORY_COLUMNS) if self.domain_map is None else summaries
-
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = cleaning.drop_bad_timestamps(batch)
-        _, spans = run_together(
-            lambda: self.visits.append(batch_id, self._prepare(arrived)),
-            lambda: self._spans_to_repair(arrived),
+        """One row per user and session.
+
+        Sessions only ever grow, so a stored row is superseded exactly if a later one covers it.
+        """
+        widest_first = Window.partitionBy("user_id").orderBy("session_start", F.desc("batch"))
+        is_covered = F.col("session_end") <= F.max("session_end").over(earlier(widest_first))
+        current = (
+            self.output.history()
+            .withColumn("is_covered", F.coalesce(is_covered, F.lit(False)))
+            .where(~F.col("is_covered"))
+            .select(self.output.columns)
+        )
+        return current.drop(*_CATEGORY_COLUMNS) if self.domain_map is None else current
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        arrived = cleaning.drop_bad_timestamps(stream)
+        spans = _spans_to_repair(arrived, self.timeline.gap_seconds)
+        return spans.unionByName(self._prepare(arrived), allowMissingColumns=True)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        changes, is_span = materialize(changes, self.spark), F.col("session_no").isNotNull()
+        parts = self._parts(changes.where(is_span))
+        _, needs = run_together(
+            lambda: self.visits.append(batch_id, changes.where(~is_span)),
+            lambda: self._periods_needed(parts),
         )
-        by_domain = self._domains_of(self._parts(spans), batch_id)
-        repaired = summaries.summarize_domains(by_domain, _SESSION)
-        superseded = spans.where(~F.col("arrived"))
-        self.output.upsert(batch_id, repaired.select(*self.output.columns), superseded)
+        by_domain = self._domains_of(parts, needs, batch_id)
+        self.output.append(batch_id, summaries.summarize_domains(by_domain, _SESSION))
 
     def _prepare(self, arrived: DataFrame) -> DataFrame:
         visits = cleaning.with_domain(arrived)
@@ -141,12 +196,19 @@ class LiveSessions(IncrementalJob):
             F.least(F.max("last_ts"), part_end).alias("read_to"),
         )
 
-    def _domains_of(self, parts: DataFrame, batch_id: int) -> DataFrame:
+    def _periods_needed(self, parts: DataFrame) -> list[Row]:
+        """Each ``period`` that the parts lie in, by kind of part. The calendar bounds their number."""
+        days = F.sequence(F.to_date("read_from"), F.to_date("read_to"))
+        return (
+            parts.withColumn("day", F.explode(days))
+            .select(self.periods.of("day").alias("period"), "is_settled", "is_inner")
+            .distinct()
+            .collect()
+        )
+
+    def _domains_of(self, parts: DataFrame, needs: list[Row], batch_id: int) -> DataFrame:
         """The parts' sessions rolled up by domain. Changed inner parts are stored on the way."""
-        is_settled, dates = F.col("is_settled"), (F.to_date("read_from"), F.to_date("read_to"))
-        days = parts.withColumn("day", F.explode(F.sequence(*dates)))
-        needs = days.select(self.periods.of("day").alias("period"), "is_settled", "is_inner")
-        needs = needs.distinct().collect()
+        is_settled = F.col("is_settled")
         visits = self.visits.read({need.period for need in needs if not need.is_settled})
         marked = self._marked_visits(parts.where(~is_settled), visits)
         if not any(need.is_inner for need in needs):
@@ -154,8 +216,9 @@ class LiveSessions(IncrementalJob):
             return summaries.roll_up_domains(marked, _SESSION)
 
         fresh = materialize(summaries.roll_up_domains(marked, _PART))
-        self.rollups.upsert(batch_id, fresh.where(F.col("is_inner")).select(*self.rollups.columns))
-        stored = self.rollups.read({need.period for need in needs if need.is_settled})
+        self.rollups.append(batch_id, fresh.where(F.col("is_inner")))
+        key = ["user_id", "part", "category", "domain"]
+        stored = self.rollups.latest(key, {need.period for need in needs if need.is_settled})
         settled = stored.join(parts.where(is_settled).select(*_PART), ["user_id", "part"])
         return summaries.combine(fresh.unionByName(settled), [*_SESSION, "category", "domain"])
 

@@ -1,32 +1,23 @@
 """Parquet tables that grow by numbered batches, each of which takes effect wholly or not at all.
 
-Rows lie in ``period=<first day>/batch=<id>`` partitions. A batch counts once its marker file
-exists; until then readers ignore its rows, and a second attempt writes over them.
-
-Each file is sorted by ``bucket``, a hash of the user. A lookup names the buckets of its users, and
-Parquet's statistics let it skip the row groups and pages of all others.
+Rows lie in ``batch=<id>`` partitions. A batch counts once its marker file exists; until then
+readers ignore its rows, and a second attempt writes over them.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionflow.frames import small_table
+from sessionflow.frames import quoted, small_table
 from sessionflow.functions.clock import FIRST_TIME
-from sessionflow.scratch import materialize
+from sessionflow.operators.ranking import ranked
 from sessionflow.sources import files
 
-# This often, a batch of a keyed table is a snapshot: it writes the periods that it touches whole,
-# or the whole table if that has none, so that reading them does not get ever slower.
-_BATCHES_PER_SNAPSHOT = 32
-_USER_BUCKETS = 512
-
 
 @dataclass(frozen=True)
 class Periods:
@@ -40,14 +31,10 @@ class Periods:
         into_period = F.pmod(F.datediff(day, F.lit(FIRST_TIME).cast("date")), self.days)
         return F.date_sub(day, into_period).cast("string")
 
-    def touched(self, rows: DataFrame, ts: Column | str) -> list[str]:
-        """The periods in which ``rows`` have a time ``ts``. The calendar bounds their number."""
-        return sorted(period for (period,) in rows.select(self.of(ts)).distinct().collect())
-
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table to which each batch adds rows. Without a ``time_column`` it has no periods."""
+    """A table to which each batch adds rows. A ``time_column`` partitions it by period first."""
 
     spark: SparkSession
     path: str
@@ -60,162 +47,52 @@ class BatchTable:
         """The names of the table's columns."""
         return StructType.fromDDL(self.schema).names
 
-    @property
-    def _bucket(self) -> Column:
-        """A row's bucket. A table without users has only one."""
-        user = F.col("user_id") if "user_id" in self.columns else F.lit(None)
-        return F.pmod(F.hash(user.cast("bigint")), _USER_BUCKETS)
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch has taken effect."""
+        return files.exists(self.spark, f"{self.path}/_finished/{batch_id}")
 
     def finished_batches(self) -> int:
-        """How many batches have taken effect, which is also the id of the next one.
-
-        Markers have no gaps, so the last is found by bisection and their folder is never listed.
-        """
-
-        def is_unfinished(batch_id: int) -> bool:
-            return not files.exists(self.spark, f"{self.path}/_finished/{batch_id}")
-
-        bound = 1
-        while not is_unfinished(bound):
-            bound *= 8
-        return bisect_left(range(bound), True, key=is_unfinished)
-
-    def stored_periods(self, since: str = "") -> list[str]:
-        """The periods that hold rows, from ``since`` on."""
-        entries = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return [period for kind, _, period in entries if kind == "period" and period >= since]
-
-    def read(self, periods: Collection[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of the given periods, or of all, as they were ``before`` a batch, or are now."""
-        return self._stored(periods, before).drop("batch", "deleted")
+        """How many batches have taken effect, which is also the id of the next one."""
+        return files.count_entries(self.spark, f"{self.path}/_finished")
 
     def append(self, batch_id: int, rows: DataFrame | None) -> None:
         """Add a batch's rows, if any, unless it is finished already. Ids count up from 0."""
-        expected = self.finished_batches()
-        if batch_id < expected:
+        if self.has(batch_id):
             return
-        if batch_id > expected:
+        if batch_id and not self.has(batch_id - 1):
+            expected = self.finished_batches()
             raise ValueError(f"{self.path} needs batch {expected} before batch {batch_id}")
         if rows is not None:
-            self._write(batch_id, rows)
+            self._write(batch_id, rows.select(*map(quoted, self.columns)))
         files.write_json(self.spark, f"{self.path}/_finished/{batch_id}", {})
 
+    def history(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all, each with the ``batch`` that added it."""
+        folders = [self.path] if periods is None else [f"{self.path}/period={p}" for p in periods]
+        folders = [folder for folder in folders if files.exists(self.spark, folder)]
+        schema, finished = f"{self.schema}, batch bigint", self.finished_batches()
+        if not folders:
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col("batch") < finished).drop("period")
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all. Other periods are not even listed."""
+        return self.history(periods).drop("batch")
+
+    def latest(self, key: Sequence[str], periods: Collection[str] | None = None) -> DataFrame:
+        """For each ``key``, the row that was added last."""
+        return ranked(self.history(periods), key, [F.desc("batch")], 1).drop("batch", "rank_no")
+
     def _write(self, batch_id: int, rows: DataFrame) -> None:
-        rows = rows.withColumn("bucket", self._bucket)
         if not self.time_column:
-            folder = f"{self.path}/batch={batch_id}"
-            rows.sortWithinPartitions("bucket").write.parquet(folder, mode="overwrite")
+            rows.write.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
             return
         # Rebalancing gives each period few files, and still splits a large one among tasks.
         (
             rows.withColumn("period", self.periods.of(self.time_column))
             .withColumn("batch", F.lit(batch_id))
             .hint("rebalance", "period")
-            .sortWithinPartitions("period", "batch", "bucket")
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=["period", "batch"])
         )
-
-    def _folders(self, periods: Collection[str] | None, before: int) -> list[str]:
-        if not self.time_column:
-            return [f"{self.path}/batch={batch}" for batch in range(before)]
-        wanted = [p for p in self.stored_periods() if periods is None or p in periods]
-        return [f"{self.path}/period={period}" for period in wanted]
-
-    def _stored(
-        self, periods: Collection[str] | None, before: int | None, buckets: list[int] | None = None
-    ) -> DataFrame:
-        """The stored rows with ``batch`` and ``deleted``. Other folders are not even listed."""
-        before = self.finished_batches() if before is None else before
-        folders = self._folders(periods, before)
-        schema = f"{self.schema}, deleted boolean, batch bigint"
-        if not folders:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, bucket int").option("basePath", self.path)
-        rows = reader.parquet(*folders).where(F.col("batch") < before)
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        return rows.drop("period", "bucket")
-
-
-@dataclass(frozen=True, kw_only=True)
-class UpsertTable(BatchTable):
-    """A table with one row per ``key``. A batch writes only what it changes; the last write wins.
-
-    The key must determine a row's period.
-    """
-
-    key: Sequence[str]
-
-    def read(
-        self,
-        periods: Collection[str] | None = None,
-        before: int | None = None,
-        matching: DataFrame | None = None,
-    ) -> DataFrame:
-        """The current rows, or those that agree with a ``matching`` row on its key columns."""
-        if matching is None:
-            return self._latest(self._stored(periods, before))
-        shared, buckets = [name for name in self.key if name in matching.columns], None
-        if "user_id" in shared:
-            (buckets,) = matching.agg(F.collect_set(self._bucket)).first()
-        versions = self._stored(periods, before, buckets)
-        return self._latest(versions.join(matching.select(*shared).distinct(), shared, "left_semi"))
-
-    def read_since(self, reach: DataFrame) -> DataFrame:
-        """The current rows of each ``user_id`` in ``reach``, from that user's time ``since`` on.
-
-        All other rows are dropped before their versions are resolved.
-        """
-        first_period, buckets = reach.agg(
-            F.min(self.periods.of("since")), F.collect_set(self._bucket)
-        ).first()
-        periods = self.stored_periods(first_period) if first_period else []
-        versions = self._stored(periods, None, buckets)
-        reached = versions.join(reach.select("user_id", "since"), "user_id")
-        return self._latest(reached.where(F.col(self.time_column) >= F.col("since")).drop("since"))
-
-    def upsert(self, batch_id: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Remove the keys of ``deleted``, then insert or replace ``rows``, as one batch."""
-        if deleted is not None:
-            gone = deleted.select(*self.key, F.lit(True).alias("deleted"))
-            rows = rows.unionByName(gone, allowMissingColumns=True)
-        if batch_id > 0 and batch_id % _BATCHES_PER_SNAPSHOT == 0:
-            newest = materialize(rows.withColumn("batch", F.lit(batch_id)))
-            periods = self.periods.touched(newest, self.time_column) if self.time_column else None
-            stored = self._stored(periods, batch_id)
-            rows = self._latest(stored.unionByName(newest, allowMissingColumns=True))
-            if deleted is not None:
-                # A period that loses its last row still needs a folder to hide the earlier ones.
-                rows = rows.unionByName(gone, allowMissingColumns=True)
-        self.append(batch_id, rows)
-
-    def merge(self, batch_id: int, rows: DataFrame, *combined: Column) -> None:
-        """Fold ``rows`` into the stored ones. ``combined`` has an aggregate for each column."""
-        changes = materialize(rows.groupBy(*self.key).agg(*combined))
-        periods = self.periods.touched(changes, self.time_column) if self.time_column else None
-        stored = self.read(periods, batch_id, matching=changes)
-        self.upsert(batch_id, stored.unionByName(changes).groupBy(*self.key).agg(*combined))
-
-    def _folders(self, periods: Collection[str] | None, before: int) -> list[str]:
-        """The batches from the last snapshot on, of each period or of the whole table."""
-        folders = super()._folders(periods, before)
-        if before <= _BATCHES_PER_SNAPSHOT:
-            return folders
-        if not self.time_column:
-            return folders[(before - 1) // _BATCHES_PER_SNAPSHOT * _BATCHES_PER_SNAPSHOT :]
-        needed = []
-        for folder in folders:
-            entries = (name.partition("=") for name in files.list_names(self.spark, folder))
-            batches = [int(n) for kind, _, n in entries if kind == "batch" and int(n) < before]
-            snapshot = max((n for n in batches if n % _BATCHES_PER_SNAPSHOT == 0), default=0)
-            needed += [f"{folder}/batch={n}" for n in batches if n >= snapshot]
-        return needed
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"), "deleted")
-        return (
-            versions.withColumn("version_no", F.row_number().over(newest_first))
-            .where((F.col("version_no") == 1) & F.col("deleted").isNull())
-            .drop("version_no", "batch", "deleted")
-        )

@@ -6,72 +6,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.clock import floor_time
-from sessionflow.operators.cleaning import bad_timestamp_rows, clean_visits, drop_bad_timestamps
+from sessionflow.operators.cleaning import bad_timestamp_rows, clean_visits
 from sessionflow.scratch import materialize
 from sessionflow.sources.schemas import INPUT_SCHEMAS
 from sessionflow.streaming.incremental import IncrementalJob
+from sessionflow.streaming.state import first_seen
+
+_CELL = ["hour_ts", "category"]
 
 
 class VisitIngest(IncrementalJob):
     """Stores cleaned, categorized visits, one per ``event_id``. Bad times go to ``quarantine``.
 
-    A copy has the time of its original, so it is looked for only in that period, however late
-    it comes.
+    The state holds just the ids that were seen, so no stored visit is ever read again.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, domain_map: DataFrame, period_days: int = 1
-    ) -> None:
-        super().__init__(spark, folder, period_days)
+    def __init__(self, spark: SparkSession, folder: str, domain_map: DataFrame) -> None:
+        super().__init__(spark, folder)
         self.domain_map = domain_map
-        self.quarantine = self._log("quarantine", INPUT_SCHEMAS["visits"])
-        self.output = self._log(
+        self.quarantine = self._table("quarantine", INPUT_SCHEMAS["visits"])
+        self.output = self._table(
             "visits",
             "event_id bigint, user_id bigint, ts timestamp_ntz, url string, domain string, "
             "category string, visit_date date",
-            "ts",
         )
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(batch_id, bad_timestamp_rows(batch))
-        stored = self.output.read(self.periods.touched(drop_bad_timestamps(batch), "ts"))
-        visits = clean_visits(batch, self.domain_map).select(*stored.columns)
-        unseen = visits.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti")
-        self.output.append(batch_id, unseen)
+    def result(self) -> DataFrame:
+        """One row per visit with a usable time."""
+        return self.output.read()
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        visits = clean_visits(stream, self.domain_map).select(self.output.columns)
+        rejected = bad_timestamp_rows(stream).select(F.struct("*").alias("rejected"))
+        return first_seen(visits, ["event_id"]).unionByName(rejected, allowMissingColumns=True)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        changes, is_visit = materialize(changes), F.col("rejected").isNull()
+        self.quarantine.append(batch_id, changes.where(~is_visit).select("rejected.*"))
+        self.output.append(batch_id, changes.where(is_visit).sortWithinPartitions("ts"))
 
 
 class CategoryActivity(IncrementalJob):
     """Visits and exact distinct users for each clock hour and category.
 
-    Who has been seen is a table with one row per hour, category and user, so even the busiest
-    category never has its users gathered in one place.
+    The state has one key per hour, category and user, so even the busiest category never has its
+    users gathered in one place. A batch stores how many visits, and new users, it adds.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, domain_map: DataFrame, period_days: int = 1
-    ) -> None:
-        super().__init__(spark, folder, period_days)
+    def __init__(self, spark: SparkSession, folder: str, domain_map: DataFrame) -> None:
+        super().__init__(spark, folder)
         self.domain_map = domain_map
-        cell = "hour_ts timestamp_ntz, category string"
-        self.seen = self._log("seen_users", f"{cell}, user_id bigint", "hour_ts")
-        self.output = self._keyed(
+        self.output = self._table(
             "activity",
-            f"{cell}, visit_count bigint, user_count bigint",
-            ["hour_ts", "category"],
-            "hour_ts",
+            "hour_ts timestamp_ntz, category string, visit_count bigint, user_count bigint",
         )
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        user_hours = (
-            clean_visits(batch, self.domain_map)
-            .groupBy(floor_time(F.col("ts"), 3600).alias("hour_ts"), "category", "user_id")
-            .agg(F.count("category").alias("visit_count"))
-            .where(F.col("visit_count") > 0)
+    def result(self) -> DataFrame:
+        """One row per hour and category that has a visit."""
+        return _added_up(self.output.read())
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        visits = (
+            clean_visits(stream, self.domain_map)
+            .where(F.col("category").isNotNull())
+            .select(floor_time(F.col("ts"), 3600).alias("hour_ts"), "category", "user_id")
         )
-        periods = self.periods.touched(drop_bad_timestamps(batch), "ts")
-        seen = self.seen.read(periods, before=batch_id)
-        counted = user_hours.join(seen.withColumn("user_count", F.lit(0)), seen.columns, "left")
-        counted = materialize(counted.fillna({"user_count": 1}))
-        self.seen.append(batch_id, counted.where(F.col("user_count") == 1).select(*seen.columns))
-        totals = [F.sum(name).alias(name) for name in ("visit_count", "user_count")]
-        self.output.merge(batch_id, counted, *totals)
+        new_users = first_seen(visits, [*_CELL, "user_id"]).select(*_CELL, F.lit(0), F.lit(1))
+        counted = visits.select(*_CELL, F.lit(1).alias("visit_count"), F.lit(0).alias("user_count"))
+        return counted.union(new_users)
+
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self.output.append(batch_id, _added_up(changes))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_CELL).agg(*(F.sum(n).alias(n) for n in ("visit_count", "user_count")))

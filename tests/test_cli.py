@@ -76,7 +76,8 @@ def test_imported_history_can_be_read_as_visits(spark, awkward_dir, tmp_path):
         ("stream-visits", ["visits", "domain-map"], "visits", 11),
         ("stream-activity", ["visits", "domain-map"], "activity", 5),
         ("stream-sessions", ["visits", "domain-map"], "sessions", 3),
-        ("stream-alignment", ["visits", "ram-log"], "matches", 11),
+        ("stream-alignment", ["visits", "ram-log"], "visits", 11),
+        ("stream-alignment", ["visits", "ram-log"], "matches", 8),
         ("stream-forecasts", ["visits", "domain-map", "models"], "forecasts", 1),
     ],
 )
