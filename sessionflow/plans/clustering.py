@@ -32,6 +32,13 @@ def cluster_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the behaviour types are separated."""
+    return silhouette_intervals(spark, data_dir).select(
+        "cluster_id", "session_count", "center", "silhouette", "overall_silhouette"
+    )
+
+
+def silhouette_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behaviour types' silhouettes, each with the bounds that the exact one is proven to keep."""
     sessions = materialize(session_features(spark, data_dir))
     with standardized_points(sessions) as points:
         model = clusters.ClusterModel.fit(points)

@@ -60,6 +60,7 @@ class ClusterSettings:
         starts: Independent k-means runs, of which the tightest is kept.
         tolerance: A run ends when the squared moves of its centres sum to no more than this.
         max_clusters: The largest cluster count that the sweep tries.
+        silhouette_tolerance: The most by which a reported silhouette may miss the exact one.
     """
 
     clusters: int = 2
@@ -68,10 +69,12 @@ class ClusterSettings:
     max_iterations: int = 300
     tolerance: float = 1e-4
     max_clusters: int = 8
+    silhouette_tolerance: float = 0.02
     features: tuple[str, ...] = CLUSTER_FEATURES
 
     def __post_init__(self) -> None:
         _require_positive(self, "clusters", "starts", "max_iterations", "max_clusters")
+        _require_positive(self, "silhouette_tolerance")
 
 
 @dataclass(frozen=True)
@@ -126,8 +129,10 @@ class FileSettings:
     Attributes:
         visits, ram_log, domain_map: A file, or a folder of files. The name ends in its format.
         time_column: What the raw files call the ``ts`` column.
-        multiline_csv: Whether quoted fields may hold line feeds. Large files then take an extra
-            pass to find where their records begin, which files that have none can be spared.
+        multiline_csv: Whether quoted fields may hold line breaks. Looking for them takes an extra
+            scan, which files that are known to have none can be spared.
+        max_dropped_share: A run fails if a greater share of an input's records has a bad time, as
+            when an export has changed its time format.
         result_format: ``parquet``, ``csv`` or ``json``.
     """
 
@@ -136,11 +141,14 @@ class FileSettings:
     domain_map: str = "domain_map.csv"
     time_column: str = "ts"
     multiline_csv: bool = True
+    max_dropped_share: float = 1.0
     result_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.result_format not in ("parquet", "csv", "json"):
             raise ValueError(f"unknown result_format {self.result_format!r}")
+        if not 0 <= self.max_dropped_share <= 1:
+            raise ValueError(f"max_dropped_share must lie in [0, 1], got {self.max_dropped_share}")
 
 
 @dataclass(frozen=True)

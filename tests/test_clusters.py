@@ -82,13 +82,15 @@ def test_sweep_agrees_with_all_pairs(spark, data_dir):
 
 def test_each_clusters_silhouette_agrees_with_all_pairs(spark, sample_dir):
     scores = matrix("standardize_features", sample_dir)
-    rows = clustering.cluster_silhouette(spark, sample_dir).orderBy("cluster_id").collect()
+    rows = clustering.silhouette_intervals(spark, sample_dir).orderBy("cluster_id").collect()
     labels = distances(scores, np.array([row.center for row in rows])).argmin(axis=1)
     exact = silhouette_scores(distances(scores, scores), labels)
     for row in rows:
         assert row.session_count == (labels == row.cluster_id).sum()
         assert row.silhouette == pytest.approx(exact[labels == row.cluster_id].mean(), abs=0.005)
         assert row.overall_silhouette == pytest.approx(exact.mean(), abs=0.005)
+        assert row.silhouette_low <= exact[labels == row.cluster_id].mean() <= row.silhouette_high
+        assert row.overall_low <= exact.mean() <= row.overall_high
 
 
 def test_four_points_on_a_line(spark):
