@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow import scratch
-from sessionflow.jobs.preprocess import open_inputs, process, protect_inputs, save_clustered
+from sessionflow.jobs.preprocess import Inputs, open_inputs, process, protect_inputs, save_clustered
 from sessionflow.models import clusters, evaluation, training
 from sessionflow.models.clusters import Sweep
 from sessionflow.models.points import SESSION_IDENTITY, standardized_points
@@ -35,19 +35,22 @@ def train(
 
     ``output_dir`` also gets the tables ``vocabulary``, ``training_windows``, ``confusion_matrix``,
     ``session_projection``, ``forecasts``, ``recommendations`` and ``metrics``. ``model_dir`` gets
-    the two models and the small tables that describe them.
+    the two models and the small tables that describe them. The metrics also say how many records
+    each input had and how many were dropped, so every finding can be traced to what it rests on.
 
     Raises:
         ValueError: If the visits give fewer than two training windows. Earlier models are then
             left as they were.
     """
     protect_inputs(spark, input_dir, settings.files, output_dir, model_dir)
-    inputs = open_inputs(spark, input_dir, settings.files)
-    with (
-        scratch.scope(spark),
-        write_results(spark, output_dir, settings.files.result_format) as results,
-    ):
-        tables = process(inputs, results, settings.timeline)
+    with scratch.scope(spark):
+        return _train(open_inputs(spark, input_dir, settings.files), output_dir, model_dir, settings)
+
+
+def _train(inputs: Inputs, output_dir: str, model_dir: str, settings: Settings) -> Results:
+    spark = inputs.visits.sparkSession
+    with write_results(spark, output_dir, settings.files.result_format) as results:
+        tables = process(inputs, results, settings)
         visits, features = tables["visits"], tables.pop("session_features")
         vocabulary = results.save("vocabulary", sequences.category_vocabulary(visits))
         categories = sequences.category_names(vocabulary)
@@ -133,12 +136,23 @@ def _save_metrics(
     trained: Training, sweep: Sweep, results: ResultWriter, settings: ClusterSettings
 ) -> None:
     last_epoch = trained.epochs[-1]
+    accounts = {row.step: row for row in results["row_accounts"].collect()}
+    counts = {
+        "visit_records": accounts["visits"].records_read,
+        "visits_dropped": accounts["visits"].rows_dropped,
+        "sample_records": accounts["ram_log"].records_read,
+        "samples_dropped": accounts["ram_log"].rows_dropped,
+        "samples": accounts["ram_log"].rows_kept,
+    }
     metrics = run_metrics(results["merged_visits"], OVERALL).withColumns(
         {
             "clusters": F.lit(settings.clusters),
             "test_windows": F.lit(last_epoch.test_windows).cast("bigint"),
             "test_accuracy": F.lit(last_epoch.test_accuracy),
             "silhouette": F.lit(sweep.silhouette).cast("double"),
+            "silhouette_low": F.lit(sweep.scores.low).cast("double"),
+            "silhouette_high": F.lit(sweep.scores.high).cast("double"),
+            **{name: F.lit(count).cast("bigint") for name, count in counts.items()},
         }
     )
     results.save("metrics", metrics, "json")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -23,9 +23,16 @@ def drop_bad_timestamps(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ts", ts.try_cast("timestamp_ntz")).where(ts.isNotNull())
 
 
+def usable_time(rows: DataFrame) -> Column:
+    """The time that ``drop_bad_timestamps`` gives a row, or null if it drops the row."""
+    if isinstance(rows.schema["ts"].dataType, StringType):
+        return parse_wall_clock(F.col("ts"))
+    return F.col("ts").try_cast("timestamp_ntz")
+
+
 def bad_timestamp_rows(rows: DataFrame) -> DataFrame:
     """The raw rows that ``drop_bad_timestamps`` drops, unchanged."""
-    return rows.where(parse_wall_clock(F.col("ts")).isNull())
+    return rows.where(usable_time(rows).isNull())
 
 
 def with_domain(visits: DataFrame) -> DataFrame:

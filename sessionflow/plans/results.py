@@ -9,26 +9,28 @@ from pyspark.sql import functions as F
 
 from sessionflow import scratch
 from sessionflow.jobs.preprocess import Inputs, process, reload_tables
-from sessionflow.operators.cleaning import clean_ram_log
 from sessionflow.operators.memory import SAMPLE_MARKS
 from sessionflow.operators.sessions import SWITCH_MARKS
-from sessionflow.sources.results import write_results
+from sessionflow.sources.results import Results, write_results
 from sessionflow.sources.schemas import DOMAIN_MAP, RAM_LOG, VISITS
 
 log = logging.getLogger(__name__)
 
 
-def _save_and_reload(
-    spark: SparkSession, data_dir: str, output: str | None
-) -> dict[str, DataFrame]:
+def _save(spark: SparkSession, data_dir: str, output: str | None, file_format: str) -> Results:
     visits = spark.read.schema(VISITS).parquet(f"{data_dir}/visits.parquet")
     ram_log = spark.read.schema(RAM_LOG).parquet(f"{data_dir}/ram_log.parquet")
     domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
-    inputs = Inputs(visits.drop("received_at"), clean_ram_log(ram_log), domain_map)
+    inputs = Inputs(visits.drop("received_at"), ram_log, domain_map)
     folder = output or scratch.new_folder(spark, "results")
-    with scratch.scope(spark), write_results(spark, folder, "csv") as results:
+    with scratch.scope(spark), write_results(spark, folder, file_format) as results:
         results.save_all(process(inputs, results))
-    return reload_tables(spark, folder)
+    return results
+
+
+def row_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the processed tables, and tell how many rows each step read, kept and dropped."""
+    return _save(spark, data_dir, output, "parquet")["row_accounts"]
 
 
 def save_and_reload_results(
@@ -38,7 +40,7 @@ def save_and_reload_results(
 
     The top domains are worked out again from the reloaded visits, and logged.
     """
-    tables = _save_and_reload(spark, data_dir, output)
+    tables = reload_tables(spark, _save(spark, data_dir, output, "csv").folder)
     top = tables["domain_counts"].where(F.col("rank_no") <= 15).orderBy("rank_no")
     log.info("top domains: %s", [row.domain for row in top.collect()])
     return tables["merged_visits"].drop(*SWITCH_MARKS, *SAMPLE_MARKS)
@@ -48,4 +50,4 @@ def reload_domain_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Save the processed tables as CSV, and rank every domain by its visits in the saved ones."""
-    return _save_and_reload(spark, data_dir, output)["domain_counts"]
+    return reload_tables(spark, _save(spark, data_dir, output, "csv").folder)["domain_counts"]

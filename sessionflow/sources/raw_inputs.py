@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.accounting import AuditedInput
 from sessionflow.frames import quoted
 from sessionflow.operators.cleaning import clean_ram_log, drop_bad_timestamps
 from sessionflow.scratch import materialize
@@ -35,50 +36,81 @@ def read_table(
     return table
 
 
-def read_visits(
+def visit_records(
+    spark: SparkSession, path: str, settings: FileSettings = FileSettings()
+) -> DataFrame:
+    """Every record of the visit files, unchecked. Only the time and ``url`` are required."""
+    return _records(spark, path, ["url"], settings)
+
+
+def sample_records(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
-    """Visits with a usable time. Only the time and ``url`` are required; the rest is kept."""
-    rows = read_table(spark, path, [settings.time_column, "url"], settings.multiline_csv)
-    visits = _with_time_and_ids(rows, "event_id", "row_id", settings)
+    """Every record of the memory log, unchecked. The time and the four figures are required."""
+    return _records(spark, path, RAM_FIGURES, settings)
+
+
+def usable_visits(records: DataFrame) -> DataFrame:
+    """The visit records with a usable time, each with ids and a title. Other columns are kept."""
+    visits = _with_ids(records, "event_id", "row_id")
     if "title" not in visits.columns:
         visits = visits.withColumn("title", F.lit(None).cast("string"))
     return drop_bad_timestamps(_lead_with(visits, "event_id", "user_id", "ts", "url", "title"))
 
 
+def usable_samples(records: DataFrame) -> DataFrame:
+    """The memory records with a usable time. A figure that is no finite number becomes null."""
+    samples = _with_ids(records, "sample_id", "reading_id")
+    return clean_ram_log(_lead_with(samples, "sample_id", "user_id", "ts", *RAM_FIGURES))
+
+
+def read_visits(
+    spark: SparkSession, path: str, settings: FileSettings = FileSettings()
+) -> DataFrame:
+    """The ``usable_visits`` of the files at ``path``."""
+    return usable_visits(visit_records(spark, path, settings))
+
+
 def read_ram_log(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
-    """Memory samples with a usable time. A figure that is no finite number becomes null."""
-    rows = read_table(spark, path, [settings.time_column, *RAM_FIGURES], settings.multiline_csv)
-    samples = _with_time_and_ids(rows, "sample_id", "reading_id", settings)
-    return clean_ram_log(_lead_with(samples, "sample_id", "user_id", "ts", *RAM_FIGURES))
+    """The ``usable_samples`` of the files at ``path``."""
+    return usable_samples(sample_records(spark, path, settings))
 
 
 def load_visits(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
-    """``read_visits``, parsed once into a columnar table whose row count is logged."""
-    return _load(read_visits(spark, path, settings), path)
+    """``read_visits``, parsed once into a columnar table. Logs what became of each record."""
+    return _load("visits", visit_records(spark, path, settings), usable_visits, settings)
 
 
 def load_ram_log(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:
-    """``read_ram_log``, parsed once into a columnar table whose row count is logged."""
-    return _load(read_ram_log(spark, path, settings), path)
+    """``read_ram_log``, parsed once into a columnar table. Logs what became of each record."""
+    return _load("ram_log", sample_records(spark, path, settings), usable_samples, settings)
 
 
-def _load(rows: DataFrame, path: str) -> DataFrame:
-    loaded = materialize(rows)
-    log.info("loaded %d rows from %s", loaded.count(), path)
-    return loaded
+def _records(
+    spark: SparkSession, path: str, required: Sequence[str], settings: FileSettings
+) -> DataFrame:
+    records = read_table(spark, path, [settings.time_column, *required], settings.multiline_csv)
+    return records.withColumnRenamed(settings.time_column, "ts")
 
 
-def _with_time_and_ids(
-    rows: DataFrame, row_id: str, collector_id: str, settings: FileSettings
+def _load(
+    step: str, records: DataFrame, clean: Callable[[DataFrame], DataFrame], settings: FileSettings
 ) -> DataFrame:
-    """Give every row of a raw input a ``ts``, a ``user_id`` and an id.
+    audited = AuditedInput(step, records, clean)
+    loaded = materialize(audited.rows)
+    account = audited.account(settings.max_dropped_share)
+    log.info("loaded %d rows: %s", account.rows_kept, account)
+    return loaded
+
+
+def _with_ids(rows: DataFrame, row_id: str, collector_id: str) -> DataFrame:
+    """Give every row of a raw input a ``user_id`` and an id.
 
     The id only breaks ties within a second, and may go by the name that its collector gave it.
     Where files have none, a hash of the row serves, so that the order does not depend on how the
@@ -86,7 +118,6 @@ def _with_time_and_ids(
     """
     if row_id not in rows.columns and collector_id in rows.columns:
         rows = rows.withColumn(row_id, F.col(collector_id).try_cast("bigint"))
-    rows = rows.withColumnRenamed(settings.time_column, "ts")
     content = F.xxhash64(*(quoted(name) for name in sorted(rows.columns)))
     return rows.withColumns(
         {
