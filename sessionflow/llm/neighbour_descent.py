@@ -1,18 +1,18 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li).
 
-Equal vectors are one node. Every node keeps a list of the nearest others found so far, seeded from
-random projections. In each sweep a node introduces its neighbours, in both directions, to each
-other, and the lists keep the best of what they are offered. Pairs at or above the threshold are
-*links*, and are never given up.
+Equal vectors are one node. Every node keeps a list of the nearest others found so far, seeded once
+from a few random projections. In each later sweep a node introduces its neighbours, in both
+directions, to each other, and the lists keep the best of what they are offered. Pairs at or above
+the threshold are *links*, and are never given up.
 
 A list that holds only links is *saturated*: there may be more than it can hold. It is then enlarged
 to its *pool*, all nodes that the links of saturated lists connect, and its places are free again
 for neighbours outside the pool. Links inside a pool are counted exactly and never listed.
 
-The descent ends when a sweep finds almost no new links and an audit, in which a sample of the nodes
-is compared with all of them, confirms the recall. Both are judged separately outside the pools, so
-that a large group of near copies cannot hide the pairs that are missed elsewhere. If the audit
-still fails after the last sweep, all pairs are compared instead.
+The descent ends when the lists have mostly stopped changing, a sweep finds almost no new links, and
+an audit, in which a sample of the nodes is compared with all of them, confirms the recall. Links
+are judged separately outside the pools, so that a large group of near copies cannot hide the pairs
+that are missed elsewhere. If the audit fails, the lists are stuck and get new seeds.
 """
 
 from __future__ import annotations
@@ -28,20 +28,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionflow.frames import Tally
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches
 from sessionflow.llm.matching import connected_components
 from sessionflow.scratch import materialize, workspace
 
 _EDGES = "node long, other long, cosine double"
-# Besides links, a node is offered this many of the nearest nodes of each group that it is in.
-_OFFERS = 2
-_SETTLED_SHARE = 0.01
-# The chance that a pair right at the threshold shares no cell before the descent may end.
-_MISS_CHANCE = 0.001
+# The graph has settled when a sweep replaces no more than these shares of its links and entries.
+_SETTLED_LINKS, _SETTLED_ENTRIES = 0.01, 0.3
+# The cosines of neighbours that are no links are rounded up to this, which makes them compress.
+_COSINE_STEP = 2**-10
 # The audit of the nodes outside pools grows until so many of them have links.
 _AUDITED_WITH_LINKS = 256
-# When all pairs are compared: the vectors in a block, and the blocks that meet all others at once.
+# In exact comparisons: the vectors in a block, and the blocks that meet all others at once.
 _BLOCK_SIZE = 8192
 _BLOCKS_PER_BAND = 8
 
@@ -50,19 +50,22 @@ _BLOCKS_PER_BAND = 8
 class Descent:
     """The cosine ``threshold`` for a link, and how hard to look for links.
 
-    A list has ``neighbours`` places. Each sweep adds at least ``projections`` random partitions to
-    the neighbours' own groups, more for a large table or a low threshold, and the first uses twice
-    as many. A group is compared ``group_size`` vectors at a time. The audit starts with
-    ``audit_size`` vectors inside pools and as many outside.
+    A list has ``neighbours`` places, and is seeded from ``projections`` random partitions, whatever
+    the size of the table. A group is compared ``group_size`` vectors at a time. The audit takes
+    ``audit_size`` vectors inside pools and as many outside; where links are rare it takes more, up
+    to ``audit_share`` of all. If it still fails after ``max_sweeps``, an ``exact_finish`` compares
+    all pairs, which is quadratic; without one the result tells the recall that was reached.
     """
 
     threshold: float = 0.9
-    neighbours: int = 8
+    neighbours: int = 24
     projections: int = 4
     group_size: int = 256
     audit_size: int = 2048
+    audit_share: float = 0.01
     target_recall: float = 0.97
     max_sweeps: int = 12
+    exact_finish: bool = True
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -137,23 +140,21 @@ def _meetings(size: int, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.
 
 def _introduce(descent: Descent, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The local join: offer each member of a group the others that would improve its list."""
+    most = descent.neighbours
     for batch, cuts in _meetings(descent.group_size, batches):
         nodes, pools, floors = (batch[name].to_numpy() for name in ("node", "pool", "floor"))
         is_fresh, vectors, offers = arrays.to_numpy(batch["fresh"]), batch["vector"], []
         for start, stop in pairwise(cuts):
             if not is_fresh[start:stop].any():
                 continue
-            # Mutual neighbours are in each other's groups twice.
-            once = arrays.run_starts(nodes[start:stop])
-            rows, directions = start + np.flatnonzero(once), _directions(vectors[start:stop])[once]
+            members, directions = nodes[start:stop], _directions(vectors[start:stop])
             cosines = directions @ directions.T
-            cosines[pools[rows, None] == pools[rows]] = -np.inf
-            nearest = np.argsort(-cosines, axis=1)[:, : descent.neighbours]
-            cosines = np.take_along_axis(cosines, nearest, axis=1)
-            offered = cosines >= descent.threshold
-            offered[:, :_OFFERS] |= cosines[:, :_OFFERS] > floors[rows, None]
-            takers, others = nodes[rows][offered.nonzero()[0]], nodes[rows][nearest[offered]]
-            offers.append((takers, others, cosines[offered]))
+            cosines[pools[start:stop, None] == pools[start:stop]] = -np.inf
+            offered = (cosines > floors[start:stop, None]) | (cosines >= descent.threshold)
+            if len(members) > most:
+                np.put_along_axis(offered, np.argpartition(cosines, -most)[:, :-most], False, axis=1)
+            takers, others = offered.nonzero()
+            offers.append((members[takers], members[others], cosines[offered]))
         if offers:
             columns = list(map(np.concatenate, zip(*offers)))
             yield pa.record_batch(columns, ["node", "other", "cosine"])
@@ -213,20 +214,28 @@ def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(cosines)
 
 
+def _neighbourhoods(graph: DataFrame) -> DataFrame:
+    """Each node's own ``group``: its neighbours, and the nodes that have it as a neighbour."""
+    edges = graph.select("node", "other", "fresh")
+    both_ways = edges.union(graph.select("other", "node", "fresh")).toDF("group", "node", "fresh")
+    members = both_ways.groupBy("group", "node").agg(F.bool_or("fresh").alias("fresh"))
+    return members.withColumn("leaf", F.lit(0))
+
+
 def _sweep(
-    nodes: DataFrame, graph: DataFrame, pools: DataFrame, descent: Descent, number: int, bits: int
+    nodes: DataFrame, graph: DataFrame, pools: DataFrame, descent: Descent, number: int, seeding: int
 ) -> DataFrame:
-    """The graph after all lists have been improved once, with each list's number of ``links``."""
-    node, other, places = F.col("node"), F.col("other"), descent.neighbours
-    projections = _projections_per_sweep(descent, bits) * (1 if number else 2)
-    seeds = [(descent.seed, number, projection) for projection in range(projections)]
-    cells = _cells(nodes, seeds, bits, descent.group_size)
-    # A node's own group holds its neighbours and the nodes that have it as a neighbour.
-    memberships = (
-        cells.withColumn("fresh", F.lit(True))
-        .union(graph.select(node, other, F.lit(0), "fresh"))
-        .union(graph.select(other, node, F.lit(0), "fresh"))
-    )
+    """The graph after all lists have been improved once, with each list's number of ``links``.
+
+    Nodes meet in the cells of ``seeding`` projections, or without any in their neighbourhoods.
+    """
+    places = descent.neighbours
+    if seeding:
+        bits = (max(nodes.count() - 1, 0) // descent.group_size).bit_length()
+        seeds = [(descent.seed, number, projection) for projection in range(seeding)]
+        memberships = _cells(nodes, seeds, bits, descent.group_size).withColumn("fresh", F.lit(True))
+    else:
+        memberships = _neighbourhoods(graph)
     floor = F.when(F.count("*") >= places, F.min("cosine"))
     states = (
         nodes.join(pools, "node", "left")
@@ -243,9 +252,12 @@ def _sweep(
         .mapInArrow(partial(_introduce, descent), _EDGES)
     )
     own, is_link = Window.partitionBy("node"), F.col("cosine") >= descent.threshold
+    rounded = F.ceil(F.col("cosine") / _COSINE_STEP) * _COSINE_STEP
+    stored = F.when(rounded < descent.threshold, rounded).otherwise(F.col("cosine"))
     return (
-        offers.withColumn("fresh", F.lit(True))
+        offers.withColumns({"cosine": stored, "fresh": F.lit(True)})
         .union(graph.select("node", "other", "cosine", F.lit(False)))
+        .repartition("node")
         .groupBy("node", "other")
         .agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
         .withColumn("place", F.row_number().over(own.orderBy(F.desc("cosine"), "other")))
@@ -320,20 +332,21 @@ def _degrees(nodes: DataFrame, links: DataFrame, pools: DataFrame, descent: Desc
     )
 
 
-def _compare_all(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
-    """Pairs of nodes that connect all that is linked, and the degrees, by comparing all pairs.
+def _compare_with_all(probes: DataFrame, count: float, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """What ``_link_in_tiles`` finds between about ``count`` probes and all nodes.
 
-    The work is quadratic, but a task holds two blocks at a time and a shuffle one band of tiles.
+    A task holds two blocks at a time, and a shuffle one band of tiles.
     """
-    blocks = math.ceil(nodes.count() / _BLOCK_SIZE)
-    block, bands = F.pmod("node", F.lit(blocks)), []
+    probe_blocks, blocks = (max(math.ceil(n / _BLOCK_SIZE), 1) for n in (count, nodes.count()))
+    probe_block, block, bands = F.pmod("node", F.lit(probe_blocks)), F.pmod("node", F.lit(blocks)), []
     tile = F.xxhash64(F.size("vector"), "tile_row", "tile_column").alias("group")
     link = partial(_link_in_tiles, descent.threshold)
-    for first in range(0, blocks, _BLOCKS_PER_BAND):
-        last = min(first + _BLOCKS_PER_BAND, blocks) - 1
+    for first in range(0, probe_blocks, _BLOCKS_PER_BAND):
+        last = min(first + _BLOCKS_PER_BAND, probe_blocks) - 1
         rows = (
-            nodes.where(block.between(first, last))
-            .withColumns({"is_row": F.lit(True), "tile_row": block})
+            probes.where(probe_block.between(first, last))
+            .select(nodes.columns)
+            .withColumns({"is_row": F.lit(True), "tile_row": probe_block})
             .withColumn("tile_column", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         )
         columns = nodes.withColumns({"is_row": F.lit(False), "tile_column": block})
@@ -346,56 +359,42 @@ def _compare_all(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFra
             .mapInArrow(link, "node long, other long, links long, copies long")
         )
         bands.append(materialize(band))
-    found = reduce(DataFrame.union, bands)
-    totals = F.sum("links").alias("links"), F.sum("copies").alias("copies")
-    return found.select("node", "other"), found.groupBy("node").agg(*totals)
-
-
-def _true_links(nodes: DataFrame, sample: DataFrame, descent: Descent) -> DataFrame:
-    """The ``true_links`` of those nodes of a small sample that have any, by comparing with all."""
-    sample = sample.select("node", "vector")
-    blocks = list(_by_length(sample.toArrow().combine_chunks().to_batches()))
-    probes = nodes.sparkSession.sparkContext.broadcast(blocks)
-
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block_nodes, directions in _by_length(batches):
-            for probe_nodes, probe_directions in probes.value:
-                if directions.shape[1] == probe_directions.shape[1]:
-                    linked = probe_directions @ directions.T >= descent.threshold
-                    links = (linked & (probe_nodes[:, None] != block_nodes)).sum(axis=1)
-                    yield pa.record_batch({"node": probe_nodes, "links": links}).filter(links > 0)
-
-    counted = nodes.mapInArrow(count, "node long, links long")
-    return materialize(counted.groupBy("node").agg(F.sum("links").alias("true_links")))
+    return reduce(DataFrame.union, bands)
 
 
 def _audit(nodes: DataFrame, pools: DataFrame, descent: Descent) -> DataFrame:
     """The ``true_links`` and ``pool`` of a seeded sample of the nodes that have links.
 
     Every pool is about equally likely to be drawn from, whatever its size. Outside the pools, the
-    sample grows slice by slice until it holds enough nodes with links, or all nodes.
+    sample grows slice by slice until it holds enough nodes with links, or its greatest share.
     """
+
+    def true_links(probes: DataFrame, count: float) -> DataFrame:
+        found = _compare_with_all(probes, count, nodes, descent).where(F.col("links") > 0)
+        totals = found.groupBy("node").agg(F.sum("links").alias("true_links"))
+        return totals.join(pools, "node", "left")
+
     draw = F.pmod(F.xxhash64("node", F.lit(descent.seed)), 2**52) / 2**52
     sizes = pools.groupBy("pool").agg(F.count("*").alias("size"))
-    pooled = nodes.join(pools, "node").join(sizes.hint("rebalance"), "pool")
-    sample = pooled.orderBy(draw * F.col("size")).limit(descent.audit_size)
-    truth = _true_links(nodes, sample, descent)
-
-    outside = nodes.join(pools, "node", "left_anti")
-    share = descent.audit_size / max(outside.count(), 1)
-    start, stop, linked = 0.0, share, 0
-    while start < 1 and linked < _AUDITED_WITH_LINKS:
-        counted = _true_links(nodes, outside.where((draw >= start) & (draw < stop)), descent)
-        truth, linked = truth.union(counted), linked + counted.count()
-        # A slice is broadcast, so later ones are larger but do not keep growing.
-        start, stop = stop, stop + 8 * share
-    return truth.join(pools, "node", "left")
-
-
-def _recall(truth: DataFrame, degrees: DataFrame) -> float:
+    pooled = pools.join(sizes.hint("rebalance"), "pool").orderBy(draw * F.col("size"))
+    inside = nodes.join(pooled.limit(descent.audit_size), "node", "left_semi")
+    outside, count = nodes.join(pools, "node", "left_anti"), max(nodes.count() - pools.count(), 1)
+
+    stop = descent.audit_size / count
+    truth = true_links(inside.union(outside.where(draw < stop)), 2 * descent.audit_size)
+    while stop < descent.audit_share:
+        if truth.where(F.col("pool").isNull()).count() >= _AUDITED_WITH_LINKS:
+            break
+        start, stop = stop, min(4 * stop, descent.audit_share)
+        probes = outside.where((draw >= start) & (draw < stop))
+        truth = truth.union(true_links(probes, (stop - start) * count))
+    return truth
+
+
+def _recall(truth: DataFrame, degrees: DataFrame) -> float | None:
     """The share of their links that audited nodes have, inside pools or outside, whichever is less.
 
-    An audit without any link has covered all nodes, so there was nothing to miss.
+    An audit that met no link tells nothing.
     """
     shares = (
         truth.join(degrees, "node", "left")
@@ -404,35 +403,25 @@ def _recall(truth: DataFrame, degrees: DataFrame) -> float:
         .groupBy(F.col("pool").isNull())
         .agg(F.avg("share").alias("share"))
     )
-    return min((row.share for row in shares.collect()), default=1.0)
+    return min((row.share for row in shares.collect()), default=None)
 
 
-def _projections_per_sweep(descent: Descent, bits: int) -> int:
-    """Enough partitions by ``bits`` hyperplanes for the first two sweeps to reach nearly all links.
-
-    A random hyperplane parts two vectors with a chance of their angle over pi (Charikar).
-    """
-    parted = 1 - (1 - math.acos(descent.threshold) / math.pi) ** bits
-    needed = math.log(_MISS_CHANCE, parted) if parted else 1
-    # The first sweep counts double.
-    return max(descent.projections, math.ceil(needed / 3))
-
-
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """Sweep until the graph has settled and passes the audit, or else compare all pairs.
+def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float | None]:
+    """Sweep until the graph has settled and passes the audit.
 
     Returns pairs of nodes that connect all that is linked, the nodes' degrees, and the recall.
     """
-    spark, is_link = nodes.sparkSession, F.col("cosine") >= descent.threshold
-    bits = (max(nodes.count() - 1, 0) // descent.group_size).bit_length()
+    spark, is_link, fresh = nodes.sparkSession, F.col("cosine") >= descent.threshold, F.col("fresh")
+    saturated = is_link & (F.col("links") >= descent.neighbours)
     truth, found = None, 0
+    seeding = projections = descent.projections
     graph = spark.createDataFrame([], f"{_EDGES}, fresh boolean").limit(0)
     pools = spark.createDataFrame([], "node long, pool long").limit(0)
     for number in range(descent.max_sweeps):
-        graph = materialize(_sweep(nodes, graph, pools, descent, number, bits))
-        saturated = is_link & (F.col("links") >= descent.neighbours)
-        new, full = graph.agg(F.count_if(is_link & F.col("fresh")), F.count_if(saturated)).first()
-        if full:
+        swept = _sweep(nodes, graph, pools, descent, number, seeding)
+        tally = Tally(swept, fresh=fresh, new_links=is_link & fresh, saturated=saturated)
+        graph, was_seeded, seeding = materialize(tally.rows), seeding > 0, 0
+        if tally["saturated"]:
             bonds = graph.where(saturated).select("node", "other").union(pools)
             pools, truth = connected_components(bonds).toDF("node", "pool"), None
             graph = materialize(
@@ -441,21 +430,30 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
                 .where(F.coalesce("pool", "node") != F.coalesce("other_pool", "other"))
                 .select("node", "other", "cosine", "fresh")
             )
-        found += new
-        settled = number > 0 and new <= _SETTLED_SHARE * found
+        found += tally["new_links"]
+        settled = (
+            not was_seeded
+            and tally["fresh"] <= _SETTLED_ENTRIES * tally["rows"]
+            and tally["new_links"] <= _SETTLED_LINKS * found
+        )
         if settled:
             outside = graph.where(is_link).join(pools, "node", "left_anti")
             new_outside, found_outside = outside.agg(F.count_if("fresh"), F.count("*")).first()
-            settled = new_outside <= _SETTLED_SHARE * found_outside
+            settled = new_outside <= _SETTLED_LINKS * found_outside
         if settled or number == descent.max_sweeps - 1:
             links = graph.where(is_link).select("node", "other")
             degrees = materialize(_degrees(nodes, links, pools, descent))
             if truth is None:
                 truth = _audit(nodes, pools, descent)
             recall = _recall(truth, degrees)
-            if recall >= descent.target_recall:
+            if recall is None or recall >= descent.target_recall:
                 return links.union(pools), degrees, recall
-    return *_compare_all(nodes, descent), 1.0
+            seeding = projections = 2 * projections
+    if not descent.exact_finish:
+        return links.union(pools), degrees, recall
+    exact = _compare_with_all(nodes, nodes.count(), nodes, descent)
+    totals = F.sum("links").alias("links"), F.sum("copies").alias("copies")
+    return exact.select("node", "other"), exact.groupBy("node").agg(*totals), 1.0
 
 
 def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
@@ -463,14 +461,14 @@ def near_duplicate_vectors(embeddings: DataFrame, descent: Descent = Descent())
 
     Returns for each row ``vec_id``, ``n_links`` (other rows linked with it), ``component_id`` (the
     smallest id that links lead to), ``kept`` (whether that is its own) and the ``audited_recall``.
-    Cosines are computed in double precision, so no link is false. Some may be missed, but the
-    audited recall is never below the target.
+    Cosines are computed in double precision, so no link is false. Some may be missed; the audited
+    recall tells how many, and is null if links are so rare that the audit met none.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths do not link. Equal vectors always link, so a repeated row
-    links with its copy and gets the same result. A null id links like any other, and its component
-    is null if no linked row has an id. Other columns are left out, and an empty table gives an
-    empty result.
+    links with its copy and gets the same result. Rows that share only an id are separate vectors. A
+    null id links like any other, and its component is null if no linked row has an id. Other
+    columns are left out, and an empty table gives an empty result.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
