@@ -152,10 +152,15 @@ def slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
 
 
 def bounded(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold at most ``max_bytes`` in ``column``, or one row."""
+    """The same rows in batches that hold at most ``max_bytes`` in ``column``, or one row.
+
+    Workers outlive their tasks, so what the allocators have kept is given back after each batch.
+    """
     for batch in batches:
         for rows in slices(batch[column], max_bytes):
             yield batch[rows]
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def streamed_groups(batches: Batches, column: str) -> Iterator[tuple[int, Batches]]:

@@ -38,13 +38,15 @@ from tokenizers import Tokenizer, pre_tokenizers
 from sessionflow.llm import arrays
 from sessionflow.llm.arrays import Batches, offsets_of, run_offsets, sort_pairs
 from sessionflow.llm.corpus import DOCUMENT, as_corpus
-from sessionflow.scratch import new_folder
+from sessionflow.scratch import materialize, new_folder
 from sessionflow.sources import files
 
 TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
 _BATCH_BYTES = 16 * 1024**2
+# Encoding takes about ten times a batch's size in memory.
+_PACKING_BATCH_BYTES = 4 * 1024**2
 # The steps of a tokenizer file that puts text in lower case, drops white space, and encodes each
 # run of letters or of signs on its own.
 _WORD_NORMALIZERS = [
@@ -445,7 +447,7 @@ class BestFit:
 def _pieces(tokenizer: Broadcast, capacity: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Each row's pieces. ``copy`` numbers repeated rows, so that they go to different pools."""
     seen: Counter[int] = Counter()
-    for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
+    for batch in arrays.bounded(batches, "text", _PACKING_BATCH_BYTES):
         copies = []
         for key in batch["key"].to_pylist():
             seen[key] += 1
@@ -482,15 +484,18 @@ def pack_documents(
     tokenizer: DocumentTokenizer,
     capacity: int = 4096,
     pool_bytes: int = 32 * 1024**2,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Pack all documents into few sequences of at most ``capacity`` tokens.
 
     Only longer documents are cut, into pieces of ``capacity`` and a rest. Returns a row per piece:
     ``doc_id``, ``piece``, ``start`` in its document, ``length``, packed ``ids``, ``sequence_id``
-    and ``offset`` in that sequence.
+    and ``offset`` in that sequence. Without ``with_ids``, their checksum ``ids_crc32`` stands for
+    the ids, which then are neither stored nor shuffled.
 
     Pieces are dealt by hash into pools of about ``pool_bytes`` of text. Each pool so has the same
-    mix of lengths, and is packed on its own, longest piece first, as its rows stream by.
+    mix of lengths, and is packed on its own, longest piece first, as its rows stream by. Only
+    lengths go that way; the ids wait in a scratch table and are joined to their places.
 
     A null or empty text is its end id alone. Null ids, ties and repeated rows are packed like any
     other row, other columns are left out, and an empty table gives an empty result.
@@ -501,19 +506,35 @@ def pack_documents(
     corpus_bytes = corpus.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     pools = math.ceil(corpus_bytes / pool_bytes)
     shared = docs.sparkSession.sparkContext.broadcast(arrays.ByValue(tokenizer))
-    piece = "doc_id long, piece int, start long, length long, ids binary"
-    return (
-        corpus.mapInArrow(partial(_pieces, shared, capacity), f"{piece}, key long, copy long")
-        .withColumn("pool", F.pmod(F.xxhash64("key", "copy", "piece"), F.lit(pools)).cast("int"))
-        .repartitionById(pools, "pool")
-        .sortWithinPartitions("pool", F.desc("length"), "key", "piece")
-        .drop("key", "copy")
-        .mapInArrow(partial(_place, capacity, pools), f"{piece}, sequence_id long, offset long")
-    )
+    schema = "doc_id long, piece int, start long, length long, ids binary, key long, copy long"
+    pieces = corpus.mapInArrow(partial(_pieces, shared, capacity), schema)
+    described, place = pieces.columns[:4], ["sequence_id", "offset"]
+
+    def placed(rows: DataFrame, *columns: str) -> DataFrame:
+        pool = F.pmod(F.xxhash64("key", "copy", "piece"), F.lit(pools)).cast("int")
+        result = f"{rows.select(*columns).schema.toNullable().toDDL()}, sequence_id long, offset long"
+        return (
+            rows.withColumn("pool", pool)
+            .repartitionById(pools, "pool")
+            .sortWithinPartitions("pool", F.desc("length"), "key", "piece")
+            .select(*columns, "pool")
+            .mapInArrow(partial(_place, capacity, pools), result)
+        )
+
+    if not with_ids:
+        return placed(pieces.withColumn("ids_crc32", F.crc32("ids")), *described, "ids_crc32")
+    stored = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()))
+    shared.destroy()
+    places = placed(stored, "piece_id", "length").drop("length")
+    return stored.join(places.hint("shuffle_hash"), "piece_id").select(*described, "ids", *place)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """A row per sequence: its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Null and repeated document ids are listed like any others, other columns are ignored, and an
+    empty table gives an empty result.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     return (
@@ -533,6 +554,5 @@ def best_fit_packing(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4,096 tokens."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = pack_documents(docs, DocumentTokenizer.load(spark, tokenizer_dir), capacity=4096)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    tokenizer = DocumentTokenizer.load(spark, tokenizer_dir)
+    return pack_documents(docs, tokenizer, capacity=4096, with_ids=False)

@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 
@@ -7,7 +8,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sessionflow.llm.training_tokens import BestFit, assemble_sequences, pack_documents
+from sessionflow.llm.training_tokens import (
+    BestFit,
+    assemble_sequences,
+    best_fit_packing,
+    pack_documents,
+)
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
 ROWS = [*ODD_ROWS, (1, "a " * 127), (2, "a " * 128)]
@@ -62,5 +68,16 @@ def test_packing_does_not_depend_on_the_partitioning(spark, tokenizer):
     assert bag(one.collect()) == bag(many.collect())
 
 
+def test_the_layout_alone_has_each_pieces_checksum(spark, tokenizer, library_ids, tmp_path):
+    docs = table(spark, list(dict.fromkeys(ROWS)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    layout = best_fit_packing(spark, str(tmp_path)).collect()
+    pieces = pack_documents(docs, tokenizer).collect()
+    assert bag(layout) == bag((*row[:4], zlib.crc32(row.ids), *row[5:]) for row in pieces)
+    tokens = sum(len(library_ids(text)) for _, text in dict.fromkeys(ROWS))
+    assert max(row.length for row in layout) == 4096
+    assert len({row.sequence_id for row in layout}) == math.ceil(tokens / 4096)
+
+
 def test_empty_table(spark, tokenizer):
-    assert pack_documents(table(spark, []), tokenizer).collect() == []
+    assert assemble_sequences(pack_documents(table(spark, []), tokenizer)).collect() == []
