@@ -6,7 +6,8 @@ and read again by the next, so a lost executor costs part of one stage at most.
 All stages but the last return the columns that they were given, whatever their names, with
 ``n_chars`` kept up to date. They drop the documents of which no word is left, which includes null
 and empty texts, and process long texts whole. A null id comes last, documents that share an id are
-ordered by a hash, repeated rows are one document, and an empty table gives an empty result.
+ordered by a hash, repeated rows are one document, and an empty table gives an empty result. The
+last stage returns one row per packed piece of whatever it is given, and none of its other columns.
 """
 
 from __future__ import annotations
@@ -47,9 +48,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines with a recurring template, except from the first document that has it.
 
-    Copies of whole documents are still present here, and one of them has to stay whole.
+    Copies of whole documents are still present here. They keep what they owe to their original, so
+    that the next stage recognises them and drops them whole.
     """
-    return _restored(drop_template_lines(_shielded(docs), keep_first=True))
+    return _restored(drop_template_lines(_shielded(docs), keep_first=True, spare_copies=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +65,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place every piece in a sequence of at most 4,096 tokens."""
+    """Tokenize, and place every piece in a sequence of at most 4,096 tokens.
+
+    A null or empty text is its end id alone, and a long one is cut into pieces. Null ids and
+    repeated rows are packed like any others, and an empty table gives an empty result.
+    """
     pieces = pack_documents(docs, DocumentTokenizer.load(spark), capacity=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
