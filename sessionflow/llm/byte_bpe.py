@@ -214,7 +214,11 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, with_decoded: bool = False)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Add ``decoded``, the bytes of packed ``ids``. Null is empty; an unknown id is an error."""
+    """Add ``decoded``, the bytes of packed ``ids``. Null is empty; an unknown id is an error.
+
+    Each row is decoded whole and on its own, so ties and repeated rows make no difference. Other
+    columns are passed on, except one named ``decoded``, and an empty table gives an empty result.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast(arrays.ByValue(bpe))
 
     def decode(packed: pa.Array) -> pa.Array:

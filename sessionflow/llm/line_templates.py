@@ -82,7 +82,7 @@ def _possibly_in(leaves: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _crowded(corpus: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The lines whose leaf could hold a recurring template, and each wording's masked ``tokens``."""
+    """The lines whose leaf could hold a recurring template, and each wording's ``tokens``."""
     routed = _routed_lines(corpus, tree)
     leaves = materialize(routed.groupBy("leaf").count().where(F.col("count") >= tree.min_documents))
     lines = materialize(

@@ -152,7 +152,8 @@ def _introduce(descent: Descent, batches: Batches) -> Iterator[pa.RecordBatch]:
             cosines[pools[start:stop, None] == pools[start:stop]] = -np.inf
             offered = (cosines > floors[start:stop, None]) | (cosines >= descent.threshold)
             if len(members) > most:
-                np.put_along_axis(offered, np.argpartition(cosines, -most)[:, :-most], False, axis=1)
+                farther = np.argpartition(cosines, -most)[:, :-most]
+                np.put_along_axis(offered, farther, False, axis=1)
             takers, others = offered.nonzero()
             offers.append((members[takers], members[others], cosines[offered]))
         if offers:
@@ -223,7 +224,12 @@ def _neighbourhoods(graph: DataFrame) -> DataFrame:
 
 
 def _sweep(
-    nodes: DataFrame, graph: DataFrame, pools: DataFrame, descent: Descent, number: int, seeding: int
+    nodes: DataFrame,
+    graph: DataFrame,
+    pools: DataFrame,
+    descent: Descent,
+    number: int,
+    seeding: int,
 ) -> DataFrame:
     """The graph after all lists have been improved once, with each list's number of ``links``.
 
@@ -233,7 +239,8 @@ def _sweep(
     if seeding:
         bits = (max(nodes.count() - 1, 0) // descent.group_size).bit_length()
         seeds = [(descent.seed, number, projection) for projection in range(seeding)]
-        memberships = _cells(nodes, seeds, bits, descent.group_size).withColumn("fresh", F.lit(True))
+        cells = _cells(nodes, seeds, bits, descent.group_size)
+        memberships = cells.withColumn("fresh", F.lit(True))
     else:
         memberships = _neighbourhoods(graph)
     floor = F.when(F.count("*") >= places, F.min("cosine"))
@@ -332,15 +339,17 @@ def _degrees(nodes: DataFrame, links: DataFrame, pools: DataFrame, descent: Desc
     )
 
 
-def _compare_with_all(probes: DataFrame, count: float, nodes: DataFrame, descent: Descent) -> DataFrame:
+def _compare_with_all(
+    probes: DataFrame, count: float, nodes: DataFrame, descent: Descent
+) -> DataFrame:
     """What ``_link_in_tiles`` finds between about ``count`` probes and all nodes.
 
     A task holds two blocks at a time, and a shuffle one band of tiles.
     """
     probe_blocks, blocks = (max(math.ceil(n / _BLOCK_SIZE), 1) for n in (count, nodes.count()))
-    probe_block, block, bands = F.pmod("node", F.lit(probe_blocks)), F.pmod("node", F.lit(blocks)), []
+    probe_block, block = F.pmod("node", F.lit(probe_blocks)), F.pmod("node", F.lit(blocks))
     tile = F.xxhash64(F.size("vector"), "tile_row", "tile_column").alias("group")
-    link = partial(_link_in_tiles, descent.threshold)
+    link, bands = partial(_link_in_tiles, descent.threshold), []
     for first in range(0, probe_blocks, _BLOCKS_PER_BAND):
         last = min(first + _BLOCKS_PER_BAND, probe_blocks) - 1
         rows = (

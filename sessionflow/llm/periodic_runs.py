@@ -251,7 +251,9 @@ def _collapse(texts: pa.Array, min_words: int, min_repeats: float) -> pa.StructA
     return pa.StructArray.from_arrays(columns, type=_REPORT)
 
 
-def collapse_periodic_runs(docs: DataFrame, min_words: int = 6, min_repeats: float = 4) -> DataFrame:
+def collapse_periodic_runs(
+    docs: DataFrame, min_words: int = 6, min_repeats: float = 4
+) -> DataFrame:
     """Find the runs of at least ``min_words`` words and ``min_repeats`` periods, and shorten them.
 
     Words are the stretches between ASCII white space, and are compared exactly. A word is dropped,

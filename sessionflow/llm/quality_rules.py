@@ -37,7 +37,7 @@ _MENU_ENTRIES = (
 _LEGAL_NAMES = (
     "all rights reserved|(cookie|privacy) policy|terms (of (service|use)|and conditions)",
     "alle rechte vorbehalten|datenschutz(erklärung)?|nutzungsbedingungen|impressum",
-    "tous droits réservés|politique de confidentialité|conditions d['’]utilisation|mentions légales",
+    "tous droits réservés|politique de confidentialité|conditions d.utilisation|mentions légales",
     "todos los derechos reservados|política de (cookies|privacidad)|términos de uso|aviso legal",
 )
 # Beginnings that make a notice of the rest of their sentence.

@@ -512,7 +512,8 @@ def pack_documents(
 
     def placed(rows: DataFrame, *columns: str) -> DataFrame:
         pool = F.pmod(F.xxhash64("key", "copy", "piece"), F.lit(pools)).cast("int")
-        result = f"{rows.select(*columns).schema.toNullable().toDDL()}, sequence_id long, offset long"
+        passed_on = rows.select(*columns).schema.toNullable().toDDL()
+        result = f"{passed_on}, sequence_id long, offset long"
         return (
             rows.withColumn("pool", pool)
             .repartitionById(pools, "pool")

@@ -187,7 +187,7 @@ class Whitening:
 
     @classmethod
     def fit(cls, vectors: FitList, components: int | None = None) -> Whitening:
-        """Find the leading ``components``, or all. Directions without variance are never among them.
+        """Find the leading ``components``, or all, but never a direction without variance.
 
         So n vectors give at most n - 1 components, and an empty table gives none. Components of
         equal variance come in some order, which is the same for all rows.
@@ -209,7 +209,7 @@ class Whitening:
         return (matrix - self.mean) @ self.components.T / np.sqrt(self.variances)
 
     def identity_error(self, vectors: FitList) -> float:
-        """How far the covariance of the whitened vectors is from the identity, in its worst entry."""
+        """How far the whitened vectors' covariance is from the identity, in its worst entry."""
         covariance = vectors.covariance(self.transform)
         return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
 
@@ -258,7 +258,7 @@ def _exact_deviation(vector: Column, vectors: FitList) -> Column:
     """The squared distance from the mean times the squared count; null beyond 64 bits."""
     count = F.lit(vectors.count).cast("long")
     sums = F.from_json(F.lit(str(vectors.sums)), "array<long>")
-    gaps = F.zip_with(vector, sums, lambda x, total: F.try_subtract(F.try_multiply(count, x), total))
+    gaps = F.zip_with(vector, sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s))
     zero = F.lit(0).cast("long")
     return F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 
@@ -266,10 +266,10 @@ def _exact_deviation(vector: Column, vectors: FitList) -> Column:
 def whitening_report(table: DataFrame, components: int = 4, steps: int = 256) -> DataFrame:
     """Whiten the ``quantized`` embeddings, with one row per usable row and ``component`` from 1.
 
-    Beside ``vec_id`` and ``whitened`` come figures by which to judge the result: the number ``n`` of
-    distinct vectors, the row's ``deviation`` (n squared times its squared distance from the mean,
-    exact, or null beyond 64 bits), the component's ``explained`` share of the variance, and the
-    ``identity_error`` of the whitened vectors' covariance.
+    Beside ``vec_id`` and ``whitened`` come figures by which to judge the result: the number ``n``
+    of distinct vectors, the row's ``deviation`` (n squared times its squared distance from the
+    mean, exact, or null beyond 64 bits), the component's ``explained`` share of the variance, and
+    the ``identity_error`` of the whitened vectors' covariance.
 
     Rows to which ``whiten_embeddings`` gives null are left out, as are directions without
     variance. Repeated rows, and rows with null or equal ids, each keep their own result rows.

@@ -101,4 +101,5 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused():
 
 
 def test_empty_table(spark):
-    assert encode_documents(table(spark, []), ByteBpe(BYTES)).collect() == []
+    encoded = encode_documents(table(spark, []), ByteBpe(BYTES))
+    assert encoded.collect() == decode_documents(encoded, ByteBpe(BYTES)).collect() == []

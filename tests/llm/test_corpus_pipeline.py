@@ -37,6 +37,17 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, library_ids):
     assert [row.ids_crc32 for row in pieces if row.doc_id == 20] == [checksum]
 
 
+def test_a_whole_run_leaves_one_of_many_near_copies_and_no_stubs(spark, library_ids, tmp_path):
+    shared = "\n".join(prose(n, 60) for n in range(70, 74))
+    rows = [(n, f"{shared}\n{prose(n, 12)}") for n in range(8)]
+    rows += [(n, prose(n, 80)) for n in range(8, 12)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in pieces} == {
+        doc_id: library_ids(text) for doc_id, text in [rows[0], *rows[8:]]
+    }
+
+
 def test_empty_table(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

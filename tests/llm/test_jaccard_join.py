@@ -99,7 +99,7 @@ def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypa
     assert compared[0] < 10 * len(rows)
 
 
-def test_pages_of_one_template_are_grouped_without_comparing_most_pairs(spark, tmp_path, monkeypatch):
+def test_pages_of_one_template_are_grouped_by_few_comparisons(spark, tmp_path, monkeypatch):
     values, rows = np.random.default_rng(5).integers(3, size=(2000, 10)), []
     for doc_id, fields in enumerate(values):
         words = [f"w{n}" for n in range(200)]

@@ -105,7 +105,8 @@ def test_spared_copies_lose_only_what_their_original_loses(spark):
     copies = {n: f"{text}\n{prose(n, 12)}" for n in range(100, 108)}
     rows = [*PAGES, *((n, f"{notice}\n{own}") for n, own in copies.items()), (200, f"{notice}\nHi")]
     found = drop_template_lines(table(spark, rows + rows[-3:]), spare_copies=True)
-    assert dict(found.where("doc_id >= 100").select("doc_id", "text").collect()) == copies | {200: "Hi"}
+    left = dict(found.where("doc_id >= 100").select("doc_id", "text").collect())
+    assert left == copies | {200: "Hi"}
 
 
 def test_empty_table(spark):

@@ -54,7 +54,8 @@ def cleaned(text):
     left, next_completes, end = [], False, quality_rules._SENTENCE_END
     for line in reversed(text.split("\n")):
         words = WORD.findall(line)
-        ends = regex.search(rf"{end}\s*$", line) or len(words) >= 10 and regex.search(rf"{end}\s", line)
+        is_paragraph = len(words) >= 10 and regex.search(rf"{end}\s", line)
+        ends = is_paragraph or regex.search(rf"{end}\s*$", line)
         is_prose = (ends or 35 <= len(line) <= 100 and next_completes) and not is_junk(line)
         next_completes = words and is_prose and len(line) <= 100
         if is_prose or not words:

@@ -86,7 +86,8 @@ def brute_force(rows, labelled, rules, tree):
             return False
         share = sum(total) / len(total)
         gap = sum(own) / len(own) - (sum(total) - sum(own)) / others
-        return abs(gap) > tree.z_score * math.sqrt(share * (1 - share) * (1 / len(own) + 1 / others))
+        error = math.sqrt(share * (1 - share) * (1 / len(own) + 1 / others))
+        return abs(gap) > tree.z_score * error
 
     leaves = {}
 
@@ -115,7 +116,8 @@ def brute_force(rows, labelled, rules, tree):
 
     for page_id, url in rows:
         (host, path), (template, purity) = locate(url), leaves[url]
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        for_host = [rule for rule in rules if host == rule.host or host.endswith(f".{rule.host}")]
+        fitting = [rule for rule in for_host if path.startswith(rule.path)]
         rule = max(fitting, key=lambda r: len(r.host + r.path), default=None)
         verdict = rule.verdict if rule else "block" if purity >= tree.reject_purity else "allow"
         yield page_id, host, path, rule and rule.host + rule.path, verdict, template, purity

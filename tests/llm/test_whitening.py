@@ -40,7 +40,7 @@ def assert_report_matches_brute_force(report, rows):
     usable = [
         (vec_id, tuple(math.floor(256 * float(np.float32(entry))) for entry in vector))
         for vec_id, vector in rows
-        if vector is not None and all(entry is not None and math.isfinite(entry) for entry in vector)
+        if vector is not None and None not in vector and all(map(math.isfinite, vector))
     ]
     distinct = sorted({vector for _, vector in usable})
     n, sums = len(distinct), [sum(column) for column in zip(*distinct)]
@@ -106,7 +106,8 @@ def test_odd_rows_match_brute_force(spark):
 def test_the_sample_embeddings_match_brute_force(spark, sample_dir):
     stored = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
     report = whitened_components(spark, sample_dir)
-    assert [kind for _, kind in report.dtypes] == ["bigint", "int", *["bigint"] * 2, *["double"] * 3]
+    kinds = " ".join(kind for _, kind in report.dtypes)
+    assert kinds == "bigint int bigint bigint double double double"
     assert_report_matches_brute_force(report, list(zip(stored["vec_id"], stored["embedding"])))
 
 
