@@ -55,7 +55,7 @@ class Tally:
         self.rows = rows.observe(self._observation, F.count("*").alias("rows"), *counts)
 
     def __getitem__(self, name: str) -> int:
-        return self._observation.get[name] or 0
+        return self._observation.get.get(name) or 0
 
 
 def quoted(name: str) -> str:

@@ -44,7 +44,8 @@ def train(
     """
     protect_inputs(spark, input_dir, settings.files, output_dir, model_dir)
     with scratch.scope(spark):
-        return _train(open_inputs(spark, input_dir, settings.files), output_dir, model_dir, settings)
+        inputs = open_inputs(spark, input_dir, settings.files)
+        return _train(inputs, output_dir, model_dir, settings)
 
 
 def _train(inputs: Inputs, output_dir: str, model_dir: str, settings: Settings) -> Results:

@@ -38,7 +38,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The behaviour types' silhouettes, each with the bounds that the exact one is proven to keep."""
+    """The behaviour types' silhouettes, each with proven bounds for the exact one."""
     sessions = materialize(session_features(spark, data_dir))
     with standardized_points(sessions) as points:
         model = clusters.ClusterModel.fit(points)

@@ -39,7 +39,9 @@ def _in_force(samples: np.ndarray, moments: np.ndarray) -> np.ndarray:
     return samples[samples["moment"].searchsorted(moments, "right") - 1]
 
 
-def _match(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _match(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
     """Add to a timeline's samples and visited moments, and tell the moments with a new match."""
     stored = state.get if state.exists else (_NO_SAMPLE.tobytes(), b"")
     samples, visited = earlier = np.frombuffer(stored[0], _SAMPLE), np.frombuffer(stored[1], "<i8")
@@ -57,8 +59,9 @@ def _match(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> I
     is_news = (now["second"] != before["second"]) | (now["sample_id"] != before["sample_id"])
     is_news |= (now["second"] >= 0) & ~np.isin(visited, earlier[1])
     if is_news.any():
+        now["moment"] = visited
         match = {name: now[name][is_news] for name in _SAMPLE.names}
-        yield pd.DataFrame({"user_id": key[0], "timeline": key[1], **match, "moment": visited[is_news]})
+        yield pd.DataFrame({"user_id": key[0], "timeline": key[1], **match})
 
 
 class LiveAlignment(IncrementalJob):
@@ -68,8 +71,8 @@ class LiveAlignment(IncrementalJob):
     the seconds in which they visited, so it is bounded however busy they are. A match may be of any
     age, so one more key per user does the same for whole windows, with each one's last sample.
 
-    ``visits`` stores every visit once. ``matches`` stores the sample in force at each visited second,
-    and the one ``carried`` into each visited window; a late sample adds corrections there.
+    ``visits`` stores every visit once. ``matches`` stores the sample in force at each visited
+    second, and the one ``carried`` into each visited window; a late sample adds corrections there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 6 * 3600) -> None:
@@ -86,13 +89,14 @@ class LiveAlignment(IncrementalJob):
     def result(self) -> DataFrame:
         """One row per visit. All four columns of its sample are null if it has none."""
         finished = self.output.finished_batches()
-        matches = self.output.latest(["user_id", "ts", "carried"])
         sample = F.struct("sample_id", "sample_ts", *_FIGURES)
+        matches = self.output.latest(["user_id", "ts", "carried"])
         own, carried = (
-            # The hint lets adaptive execution split a join in which one second has many visits.
-            matches.where(F.col("carried") == kind).select("user_id", "ts", sample).hint("rebalance")
+            matches.where(F.col("carried") == kind).select("user_id", "ts", sample)
             for kind in (False, True)
         )
+        # The hints let adaptive execution split a join in which one second has many visits.
+        own, carried = own.hint("rebalance"), carried.hint("rebalance")
         return (
             self.visits.history()
             .where(F.col("batch") < finished)

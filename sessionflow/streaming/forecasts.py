@@ -26,7 +26,7 @@ _NO_CATEGORY = -1
 
 
 def _essentials(length: int, gap_seconds: int, traces: np.ndarray) -> np.ndarray:
-    """Each user's last ``length`` known visits, and then their sessions from the first of those on."""
+    """Each user's last ``length`` known visits, then their sessions from the first of those."""
     known = traces[traces[:, _CATEGORY] != _NO_CATEGORY]
     known = known[np.lexsort(known[:, [_EVENT, _START, _USER]].T)]
     sessions, _ = join_spans(traces[:, : _END + 1], gap_seconds)
@@ -79,16 +79,20 @@ class LiveForecasts(IncrementalJob):
             state.update((traces.tobytes(),))
             last = traces[-1]
             recent = (traces[:, _CATEGORY] != _NO_CATEGORY) & (traces[:, _START] >= last[_START])
-            yield pd.DataFrame({"user_id": key, "last": last[_END], "ids": [traces[recent, _CATEGORY]]})
+            ids = traces[recent, _CATEGORY]
+            yield pd.DataFrame({"user_id": key, "last": last[_END], "ids": [ids]})
 
         second = to_seconds(F.col("ts"))
         known_id = F.coalesce(category_id(F.col("category"), self._names), F.lit(_NO_CATEGORY))
-        columns = F.col("user_id"), second, second, F.col("event_id"), known_id
+        columns = {
+            "user_id": F.col("user_id"),
+            "start": second,
+            "end": second,
+            "event_id": F.col("event_id"),
+            "category": known_id,
+        }
         traces = clean_visits(stream, self.domain_map).select(
-            *(
-                column.cast("bigint").alias(name)
-                for column, name in zip(columns, ["user_id", "start", "end", "event_id", "category"])
-            )
+            *(column.cast("bigint").alias(name) for name, column in columns.items())
         )
         return (
             reduced_locally(traces, essentials)
@@ -104,7 +108,6 @@ class LiveForecasts(IncrementalJob):
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         names = F.transform("ids", lambda n: category_list(self._names)[n.cast("int")])
-        histories = changes.select(
-            "user_id", from_seconds(F.col("last")).alias("last_ts"), names.alias("recent_categories")
-        )
+        last_ts = from_seconds(F.col("last")).alias("last_ts")
+        histories = changes.select("user_id", last_ts, names.alias("recent_categories"))
         self.output.append(batch_id, self.predictor.forecast(histories))

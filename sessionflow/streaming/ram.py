@@ -66,5 +66,9 @@ class RamMinutes(IncrementalJob):
             for name in ("used_mb", "usage_percent")
             for label, function in [("mean", F.avg), ("peak", F.max)]
         ]
-        readings = normalize_ram_readings(stream).withColumn("minute_ts", floor_time(F.col("ts"), 60))
-        return readings.groupBy(_MINUTE).agg(F.count("*").alias("reading_count"), *statistics)
+        return (
+            normalize_ram_readings(stream)
+            .withColumn("minute_ts", floor_time(F.col("ts"), 60))
+            .groupBy(_MINUTE)
+            .agg(F.count("*").alias("reading_count"), *statistics)
+        )

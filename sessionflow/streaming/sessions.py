@@ -45,7 +45,7 @@ _PART = (*_SESSION, "part", "is_inner")
 
 
 def _spans_to_repair(visits: DataFrame, gap_seconds: int) -> DataFrame:
-    """The time spans of the visits that have ``arrived``, and of the known sessions that they reach.
+    """The time spans of the visits that have ``arrived``, and of the known sessions they reach.
 
     Each has the ``session_no``, ``first_ts`` and ``last_ts`` of the session that it ends up in. A
     user's state is the first and last second of each of their sessions.
@@ -65,17 +65,20 @@ def _spans_to_repair(visits: DataFrame, gap_seconds: int) -> DataFrame:
         spans = np.vstack([new, known])
         current, numbers = join_spans(spans, gap_seconds)
         state.update((current.tobytes(),))
-        rows = np.column_stack([spans, current[numbers, 1:], numbers, np.arange(len(spans)) < len(new)])
-        changed = rows[np.isin(numbers, numbers[: len(new)])]
+        is_new = np.arange(len(spans)) < len(new)
+        rows = np.column_stack([spans, current[numbers, 1:], numbers, is_new])
+        changed = rows[np.isin(numbers, numbers[is_new])]
         yield pd.DataFrame(changed, columns=["user_id", *times, "session_no", "arrived"])
 
-    second = to_seconds(F.col("ts"))
-    moments = visits.select(F.col("user_id").cast("bigint"), second.alias("start"), second.alias("end"))
+    user, second = F.col("user_id").cast("bigint"), to_seconds(F.col("ts"))
+    moments = visits.select(user, second.alias("start"), second.alias("end"))
     schema = ", ".join(f"{name} bigint" for name in ["user_id", *times, "session_no", "arrived"])
     return (
         reduced_locally(moments, joined)
         .groupBy("user_id")
-        .applyInPandasWithState(update, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            update, schema, "sessions binary", "update", GroupStateTimeout.NoTimeout
+        )
         .withColumns({name: from_seconds(F.col(name)) for name in times})
         .withColumn("arrived", F.col("arrived") == 1)
     )
@@ -87,8 +90,8 @@ class LiveSessions(IncrementalJob):
     The state tells which sessions a batch changes, and only those are summarized again, from the
     stored visits of their periods. A shared account may never pause, so the periods that lie wholly
     inside a session are also kept rolled up by domain: their visits are read again only if one is
-    added. ``period_days`` is fixed when the folder is first used. Raise it when a batch spans weeks,
-    as in a backfill, or when a day has little data.
+    added. ``period_days`` is fixed when the folder is first used. Raise it when a batch spans
+    weeks, as in a backfill, or when a day has little data.
 
     Without a ``domain_map`` the columns about categories are left out.
     """
@@ -197,7 +200,7 @@ class LiveSessions(IncrementalJob):
         )
 
     def _periods_needed(self, parts: DataFrame) -> list[Row]:
-        """Each ``period`` that the parts lie in, by kind of part. The calendar bounds their number."""
+        """Each ``period`` that the parts lie in, by kind of part; the calendar bounds them."""
         days = F.sequence(F.to_date("read_from"), F.to_date("read_to"))
         return (
             parts.withColumn("day", F.explode(days))

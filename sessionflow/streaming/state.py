@@ -24,7 +24,7 @@ def greatest_locally(rows: DataFrame, key: Sequence[str], order: Sequence[str] =
         for batch in batches:
             if order:
                 batch = batch.sort_by([(name, "ascending") for name in order])
-            placed = pa.table({name: batch[name] for name in key} | {"_place": np.arange(len(batch))})
+            placed = pa.table(batch.select(key)).append_column("_place", [np.arange(len(batch))])
             last = placed.group_by(key, use_threads=False).aggregate([("_place", "max")])
             yield batch.take(last["_place_max"].to_numpy())
 

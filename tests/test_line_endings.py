@@ -55,7 +55,8 @@ def plan_of(table):
 def test_visits_keep_every_character(spark, tmp_path, count):
     titles = texts(count)
     records = [f"{n},{NOON},http://a.example/{n},{title}" for n, title in enumerate(titles)]
-    visits = raw_inputs.read_visits(spark, write_each_ending(tmp_path, "event_id,ts,url,title", records))
+    folder = write_each_ending(tmp_path, "event_id,ts,url,title", records)
+    visits = raw_inputs.read_visits(spark, folder)
     assert not re.search("Python|Pandas|Arrow", plan_of(visits))
     assert sorted(rows_of(visits), key=lambda row: (row[0], row[-1])) == [
         (n, 0, NOON, f"http://a.example/{n}", TEXTS[title], name)
@@ -109,7 +110,8 @@ def test_hostile_files_are_read_as_the_standard_library_reads_them(spark, tmp_pa
     draw, expected = random.Random(split_bytes), []
 
     def field():
-        inside = "".join(draw.choices(['""', ",", "\n", "\r", "\r\n", "é", "1,2,3"], k=draw.randrange(6)))
+        pieces = ['""', ",", "\n", "\r", "\r\n", "é", "1,2,3"]
+        inside = "".join(draw.choices(pieces, k=draw.randrange(6)))
         return draw.choice([f'"{inside}"', f'"{inside}"x"', 'a"b', 'a""', " ", "x", "x", ""])
 
     for number, ending in enumerate(ENDINGS.values()):
