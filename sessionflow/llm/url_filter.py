@@ -106,14 +106,14 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def _parsed(table: DataFrame, tree: PathTree) -> DataFrame:
-    """Each ``row`` with its ``host`` and ``path``, the path's ``segments``, a ``shape`` and a salt."""
+    """Each ``row`` with its ``host``, ``path``, path ``segments``, ``shape`` and ``salt``."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     identity = [name for name in table.columns if name.lower() == "page_id"]
     salts = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     located = table.select(
         _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        F.pmod(F.xxhash64(url, *identity), F.lit(4 * salts)).alias("salt"),
+        F.pmod(F.xxhash64(url, *identity), F.lit(salts)).alias("salt"),
         F.struct("*").alias("row"),
     )
     parts = F.array_remove(F.split(F.btrim("path", F.lit("/")), "/+", tree.max_depth), "")

@@ -82,6 +82,7 @@ def test_wrapped_prose_stays_whole(width):
 @pytest.mark.parametrize(
     "line, is_notice",
     [
+        # Sentences and notices that are made up for the test.
         ("The court found that the privacy policy of the bank was misleading.", False),
         ("Most bakers use cookies from the day before for the crust.", False),
         ("Privacy Policy and Terms of Use.", True),
