@@ -25,6 +25,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if input_bytes(table) <= MAX_BROADCAST_BYTES else table
 
 
+def first_of_each_partition(rows: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` rows of every partition, each of which is read no further.
+
+    Spark plans a ``limit`` as this step and then a global one, but has no method for it alone.
+    """
+    spark, local_limit = rows.sparkSession, rows.limit(count)._jdf.logicalPlan().child()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A table of a few rows, such as the figures of a fitted model."""
     struct = StructType.fromDDL(schema)

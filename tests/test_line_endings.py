@@ -4,6 +4,7 @@ All file contents are made up, and much of them to mislead a reader.
 """
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -90,6 +91,12 @@ def test_a_log_without_quoted_line_breaks_is_split_and_never_shuffled(spark, tmp
     assert all(len({row for row in tasks if row.ending == name}) > 2 for name in ENDINGS)
 
 
+def test_a_header_is_found_without_reading_on(spark, tmp_path):
+    packed = gzip.compress(b"a,b\r" + b"".join(b"%d,x\r" % n for n in range(500_000)))
+    (tmp_path / "cut off.csv.gz").write_bytes(packed[: len(packed) // 2])
+    assert list(csv_records.files_by_layout(spark, str(tmp_path))) == [("a,b", "\r")]
+
+
 def test_only_the_lines_of_broken_records_are_set_aside(spark, tmp_path, monkeypatch):
     stored, materialize = [], csv_records.materialize
 
