@@ -37,7 +37,8 @@ def pivoted_cholesky(scatter: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """A factor with ``factor @ factor.T == scatter``, one column per rank, and the pivots.
 
     The factor is lower triangular once its rows are put in the order of the pivots. A dimension is
-    used up when only rounding errors are left of its own variance, however small that was.
+    used up when only rounding errors are left of its own variance, however small that was. It also
+    inherits those of each pivot that explains it: it may be the difference of two far larger ones.
     """
     size = len(scatter)
     factor, pivots = np.zeros((size, size)), []
@@ -48,6 +49,7 @@ def pivoted_cholesky(scatter: np.ndarray) -> tuple[np.ndarray, list[int]]:
         column = (scatter[:, pivot] - factor[:, :rank] @ factor[pivot, :rank]) / left[pivot] ** 0.5
         column[pivots] = 0
         factor[:, rank] = column
+        noise += np.square(column) * (noise[pivot] / left[pivot])
         left -= np.square(column)
         left[pivot] = 0
         pivots.append(pivot)

@@ -73,6 +73,20 @@ def test_the_factor_is_triangular_and_reveals_the_rank(rank):
     assert (np.diff(factor[pivots].diagonal()) <= 0).all()
 
 
+@pytest.mark.parametrize("spread", [50, 5000, 500_000])
+def test_a_small_difference_of_large_dimensions_is_no_direction_of_its_own(spread):
+    for seed in range(50):
+        draw = np.random.default_rng(seed)
+        large, small = draw.integers(-spread, spread, 300), draw.integers(-3, 4, 300)
+        assert len(principal_axes(np.cov([large, large + small, small]))[0]) == 2
+
+
+@pytest.mark.parametrize("count", [2, 5, 200, 384, 385, 2000])
+def test_the_rank_of_many_dimensions_is_neither_raised_nor_lowered(count):
+    vectors = np.random.default_rng(count).integers(-40, 40, (384, count))
+    assert len(pivoted_cholesky(np.cov(vectors))[1]) == min(count - 1, 384)
+
+
 @pytest.mark.parametrize("dimensions", [1, 2, 7, 64])
 def test_axes_match_a_library_eigensolver(dimensions):
     vectors = correlated(200, dimensions)
