@@ -11,7 +11,8 @@ Abouelhoda, Kurtz and Ohlebusch). Only the suffixes outside an interval's larges
 so a text of n words costs O(n log n), whatever its periods. No tree is built: intervals are bounds
 in the suffix array, and all of them are tested side by side.
 
-Runs lie inside one text, so the job is a single scan without a shuffle.
+Runs lie inside one text, so the job is a single scan without a shuffle. A very long text is indexed
+piece by piece, cut only where no run can cross.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from sessionflow.llm.corpus import as_corpus, with_input_columns
 
 # Texts share a suffix array up to this size, which keeps its arrays in the processor's cache.
 _BATCH_BYTES = 512 * 1024
+# A longer text gets a new suffix array about once in this many words.
+_PIECE_WORDS = 1 << 17
 # The most suffixes that are tested, or symbols that are compared, in one step.
 _STEP_ITEMS = 1 << 20
 
@@ -200,6 +203,34 @@ def find_runs(symbols: np.ndarray) -> Runs:
     return Runs(*runs[:, np.lexsort([runs[2], runs[0]])])
 
 
+def _piece_bounds(symbols: np.ndarray, min_repeats: float) -> list[int]:
+    """Both ends, and places in between that no run of ``min_repeats`` periods crosses.
+
+    A run of k periods holds each of its pairs of neighbours at least k - 1 times, so it neither
+    holds a rarer pair nor could be extended over one.
+    """
+    cuts = []
+    if starts := range(_PIECE_WORDS, len(symbols) - 1, _PIECE_WORDS):
+        pairs = symbols[:-1] * (symbols.max() + 1) + symbols[1:]
+        ordered = np.sort(pairs)
+        for start in starts:
+            ahead = pairs[start : start + _PIECE_WORDS]
+            counts = ordered.searchsorted(ahead, "right") - ordered.searchsorted(ahead)
+            if counts.min() < int(min_repeats) - 1:
+                cuts.append(start + int(counts.argmin()) + 1)
+    return [0, *cuts, len(symbols)]
+
+
+def find_loops(symbols: np.ndarray, min_words: int, min_repeats: float) -> Runs:
+    """The runs of at least ``min_words`` symbols and ``min_repeats`` periods, by start."""
+    found = []
+    for first, stop in pairwise(_piece_bounds(symbols, min_repeats)):
+        start, length, period = find_runs(np.concatenate([[0], symbols[first:stop] + 2, [1]]))
+        is_loop = length >= np.maximum(min_words, min_repeats * period)
+        found.append(np.stack([start + first - 1, length, period])[:, is_loop])
+    return Runs(*np.concatenate(found, axis=1))
+
+
 def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in some span; spans may overlap."""
     changes = np.zeros(size + 1, np.int32)
@@ -231,9 +262,7 @@ class _Words:
 
 def _collapse(texts: pa.Array, min_words: int, min_repeats: float) -> pa.StructArray:
     words = _Words(texts)
-    runs = find_runs(words.symbols())
-    is_loop = runs.length >= np.maximum(min_words, min_repeats * runs.period)
-    start, length, period = (column[is_loop] for column in runs)
+    start, length, period = find_loops(words.symbols(), min_words, min_repeats)
     text = (words.offsets + np.arange(len(words.offsets))).searchsorted(start) - 1
     start = start - text - 1
 

@@ -9,6 +9,7 @@ from sessionflow.llm import periodic_runs
 from sessionflow.llm.periodic_runs import (
     EnhancedSuffixArray,
     collapse_periodic_runs,
+    find_loops,
     find_runs,
     most_repeated_run,
 )
@@ -86,6 +87,31 @@ def test_a_word_full_of_runs_is_searched_in_small_steps(monkeypatch):
     assert list(zip(*find_runs(np.array(symbols)))) == brute_force_runs(symbols)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(LOOPY, st.integers(1, 3), st.integers(1, 9), st.sampled_from([2, 2.5, 3, 3.9, 4, 5]))
+def test_no_loop_is_lost_or_shortened_between_pieces(blocks, turns, piece_words, min_repeats):
+    symbols = framed(blocks, turns)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic_runs, "_PIECE_WORDS", piece_words)
+        found = find_loops(np.array(symbols), 3, min_repeats)
+    assert list(zip(*found)) == brute_force_runs(symbols, 3, min_repeats)
+
+
+def test_a_long_text_needs_no_larger_index_than_its_longest_loop(monkeypatch):
+    sizes = []
+
+    def noting_size(symbols):
+        sizes.append(len(symbols))
+        return find_runs(symbols)
+
+    monkeypatch.setattr(periodic_runs, "find_runs", noting_size)
+    monkeypatch.setattr(periodic_runs, "_PIECE_WORDS", 1000)
+    symbols = np.random.default_rng(0).integers(0, 500, 100_000)
+    symbols[40_500:45_500] = np.tile(np.arange(500, 1500), 5)
+    assert list(zip(*find_loops(symbols, 6, 4))) == [(40_500, 5000, 1000)]
+    assert max(sizes) < 7000 and sum(sizes) > len(symbols)
+
+
 def test_one_word_repeated_very_often_is_one_run():
     symbols = np.concatenate([[0], np.ones(200_000, np.int64), [2]])
     assert list(zip(*find_runs(symbols))) == [(1, 200_000, 1)]
