@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import count
@@ -15,6 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sessionflow.sources import files
 from sessionflow.sources.csv_records import files_by_layout, read_fields
 
 # Left at its default, the last option would give the NUL character a meaning inside quotes.
@@ -53,6 +55,9 @@ def read_csv_by_name(
     differently, and a column that only some files have is null for the rest. A name that a header
     repeats gets a suffix, as in ``url.1``. Each file may end its records in LF, CRLF or CR.
 
+    Subfolders are read too, except those whose names start with ``_`` or ``.``. One that is named
+    like ``user_id=7`` gives its files' rows that column, unless their header has it.
+
     Raises:
         FileNotFoundError: If there is no such path, or no file in it has a header.
         ValueError: If a file lacks one of the ``required`` columns, or ends inside a quoted field.
@@ -60,12 +65,17 @@ def read_csv_by_name(
     layouts = files_by_layout(spark, path)
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header in {path}")
-    names = {layout: _column_names(layout.header) for layout in layouts}
+    groups = defaultdict(list)
     for layout, paths in layouts.items():
-        require_columns(names[layout], required, paths[0])
+        names = tuple(_column_names(layout.header))
+        own = {name.lower() for name in names}
+        for file, keys in zip(paths, files.folder_keys(spark, path, paths)):
+            added = {key.lower(): key for key in keys if key.lower() not in own}
+            require_columns([*names, *added.values()], required, file)
+            groups[layout, names, tuple(added.values())].append(file)
     tables = [
-        read_fields(spark, paths if len(layouts) > 1 else [path], layout, names[layout], multiline)
-        for layout, paths in layouts.items()
+        read_fields(spark, paths if len(groups) > 1 else [path], layout, names, multiline, keys)
+        for (layout, names, keys), paths in groups.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 

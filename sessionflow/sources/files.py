@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 
@@ -50,6 +51,13 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return _absolute(spark, path).startswith(_absolute(spark, folder))
 
 
+def folder_keys(spark: SparkSession, root: str, paths: Iterable[str]) -> list[tuple[str, ...]]:
+    """For each file's full path, the keys of its folders ``key=value`` that lie below ``root``."""
+    depth = len(re.findall("[^/]+", _absolute(spark, root)))
+    folders = ("/".join(re.findall("[^/]+", path)[depth:-1]) for path in paths)
+    return [tuple(re.findall(r"(?a)(?:\A|/)(\w+)=", names)) for names in folders]
+
+
 def count_entries(spark: SparkSession, folder: str) -> int:
     """How many files and folders a folder holds; none if it does not exist."""
     file_system, location = locate(spark, folder)
