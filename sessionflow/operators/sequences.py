@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.frames import broadcast_if_small, small_table
-from sessionflow.operators.ranking import number_in_buckets, ranked
+from sessionflow.operators.ranking import ranked
 from sessionflow.operators.sessions import number_spans, session_spans
 from sessionflow.operators.timeline import SLOT, earlier, running, with_context, with_slots
+from sessionflow.scratch import materialize
 from sessionflow.settings import OVERALL, Timeline
 
 _ROWS_PER_SPLIT_BUCKET = 1_000_000
@@ -198,19 +199,41 @@ def stratified_split(
     """Add ``split``: 'test' for exactly ``test_share`` of the windows, rounded up, else 'train'.
 
     Each label gets its share of the test side. Its windows are drawn in the order of a seeded
-    hash of their ``identity`` columns, so row order and partitioning do not matter. ``windows``
-    is read more than once.
+    hash of their ``identity`` columns, which must tell them apart, so row order and partitioning do
+    not matter. Only the last draw of each label is looked for, and every window is compared with
+    it. So ``windows`` is read more than once, but never shuffled or copied.
     """
     counts = dict(windows.groupBy("label").count().collect())
-    quotas = _test_quotas(counts, test_share)
-    quota = F.lit([quotas.get(label, 0) for label in range(max(counts, default=0) + 1)])
     buckets = max(64, sum(counts.values()) // _ROWS_PER_SPLIT_BUCKET)
-    drawn = windows.withColumn("_draw", F.xxhash64(F.lit(seed), *identity)).withColumn(
-        "_bucket", F.pmod("_draw", buckets)
+    draw = F.xxhash64(F.lit(seed), *identity)
+    drawn = windows.withColumn("_bucket", F.pmod(draw, buckets)).withColumn(
+        "_place", F.struct("_bucket", draw.alias("_draw"), *identity)
+    )
+    last_draws = materialize(_last_draws(drawn, _test_quotas(counts, test_share)))
+    side = F.when(F.col("_place") <= F.col("_last_place"), "test").otherwise("train")
+    return drawn.join(broadcast_if_small(last_draws), "label", "left").select(
+        *windows.columns, side.alias("split")
+    )
+
+
+def _last_draws(drawn: DataFrame, quotas: Mapping[int, int]) -> DataFrame:
+    """The ``_last_place`` within each label's quota. Only the bucket that holds it is sorted."""
+    cell, size, wanted = ["label", "_bucket"], F.col("count"), F.col("wanted")
+    quota = F.lit([quotas.get(label, 0) for label in range(max(quotas, default=0) + 1)])
+    before = F.sum(size).over(Window.partitionBy("label").orderBy("_bucket")) - size
+    # One row per label, like the quotas.
+    borders = (
+        drawn.groupBy(cell)
+        .count()
+        .withColumn("wanted", quota[F.col("label")] - before)
+        .where(wanted.between(1, size))
+    )
+    inside = drawn.select(*cell, "_place").join(F.broadcast(borders), cell)
+    return (
+        ranked(inside, ["label"], ["_place"])
+        .where(F.col("rank_no") == wanted)
+        .select("label", F.col("_place").alias("_last_place"))
     )
-    numbered = number_in_buckets(drawn, ["label"], "_bucket", ["_draw", *identity], "_draw_no")
-    side = F.when(F.col("_draw_no") <= quota[F.col("label")], "test").otherwise("train")
-    return numbered.select(*windows.columns, side.alias("split"))
 
 
 def _test_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, int]:

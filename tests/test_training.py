@@ -89,6 +89,18 @@ def test_split_follows_the_seed_and_nothing_else(spark):
     assert all(160 < count < 240 for count in np.bincount([id // 1000 for id in chosen]))
 
 
+@pytest.mark.parametrize("share", [0.001, 0.2, 0.999])
+def test_split_takes_the_first_draws_of_each_label_without_a_shuffle(spark, capsys, share):
+    windows = spark.range(3000).selectExpr("nullif(id, 5) AS id", "int(log2(id + 1)) AS label")
+    split = stratified_split(windows, ["id"], share)
+    split.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    rows = split.withColumn("draw", F.xxhash64(F.lit(42), "id")).collect()
+    assert sum(row.split == "test" for row in rows) == round(3000 * share)
+    rows.sort(key=lambda row: (row.label, row.draw % 64, row.draw))
+    assert rows == sorted(rows, key=lambda row: (row.label, row.split == "train"))
+
+
 def test_a_cycle_is_learned_and_everything_is_saved(spark, tmp_path):
     cycle = [(n, ("search", "social", "video")[n % 3]) for n in range(100)]
     visits = [row for user in range(1, 21) for row in visit_rows(user, START, cycle[user:])]
