@@ -30,12 +30,26 @@ def read_table(
     file_format = files.format_of(path)
     if file_format == "csv":
         return read_csv_by_name(spark, path, required, multiline)
-    files.require(spark, path)
-    table = spark.read.format(file_format).load(path)
+    table = _read_tree(spark, path, file_format)
     require_columns(table.columns, required, path)
     return table
 
 
+def _read_tree(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """All files below ``path``, with the columns that folders like ``user_id=7`` give them.
+
+    Spark either understands such folders or enters all others, and passes over the rest in silence.
+    A tree that neither way reads whole is a ``ValueError``.
+    """
+    files.require(spark, path)
+    listed = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    keys = dict(zip(listed, files.folder_keys(spark, path, listed)))
+    is_partitioned = any(keys.values())
+    if is_partitioned and (strays := [file for file in listed if not keys[file]]):
+        raise ValueError(f"{strays[0]} lies outside the partition folders of {path}")
+    return spark.read.load(path, file_format, recursiveFileLookup=not is_partitioned)
+
+
 def visit_records(
     spark: SparkSession, path: str, settings: FileSettings = FileSettings()
 ) -> DataFrame:

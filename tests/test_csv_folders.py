@@ -1,4 +1,4 @@
-"""The loaders read whole trees of CSV files, and what their folder names say about the rows."""
+"""The loaders read whole trees of files, and what their folder names say about the rows."""
 
 import pytest
 
@@ -52,3 +52,15 @@ def test_headers_win_and_folders_above_the_path_say_nothing(spark, tmp_path):
     assert_same_rows(found.select("n", "tag"), [("1", "own"), ("2", "b"), ("3", None)])
     with pytest.raises(ValueError, match="above/a.csv lacks required columns: tag"):
         read_csv_by_name(spark, folder, ["tag"])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_other_formats_skip_no_file_either(spark, tmp_path, file_format):
+    plain, by_user = (f"{tmp_path}/{name}.{file_format}" for name in ("plain", "by_user"))
+    for n, folder in enumerate([plain, f"{plain}/2025/01", f"{by_user}/user_id=7"]):
+        spark.range(n, n + 1, numPartitions=1).write.save(folder, file_format)
+    assert_same_rows(raw_inputs.read_table(spark, plain), [(0,), (1,)])
+    assert_same_rows(raw_inputs.read_table(spark, by_user, ["user_id"]), [(2, 7)])
+    spark.range(1, numPartitions=1).write.save(by_user, file_format, "append")
+    with pytest.raises(ValueError, match="outside the partition folders"):
+        raw_inputs.read_table(spark, by_user)
