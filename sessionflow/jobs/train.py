@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def train(
 def _train(inputs: Inputs, output_dir: str, model_dir: str, settings: Settings) -> Results:
     spark = inputs.visits.sparkSession
     with write_results(spark, output_dir, settings.files.result_format) as results:
-        tables = process(inputs, results, settings)
+        tables, timeline = process(inputs, results, settings)
+        settings = replace(settings, timeline=timeline)
         visits, features = tables["visits"], tables.pop("session_features")
         vocabulary = results.save("vocabulary", sequences.category_vocabulary(visits))
         categories = sequences.category_names(vocabulary)

@@ -16,7 +16,9 @@ Such slots are found from a sample and cut further into ranges of equal size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,15 +64,34 @@ def with_slots(rows: DataFrame, timeline: Timeline, tie_break: Sequence[str]) ->
     No slot spans more than the session gap, so all visits of a slot share a session.
     """
     rows = rows.withColumn(SLOT, slot_number("ts", timeline.gap_seconds))
-    slot = [*timeline.keys, SLOT]
-    fraction = min(1.0, _PROBE_ROWS / timeline.max_slot_rows)
-    sizes = rows.select(*slot).sample(fraction, seed=0).groupBy(*slot).count()
-    crowded = sizes.where(F.col("count") > timeline.max_slot_rows * fraction)
-    if crowded.isEmpty():
+    crowded = _crowded_slots(rows, timeline)
+    if crowded is None:
         return rows
     return _cut_crowded(rows, materialize(crowded), timeline.keys, tie_break)
 
 
+def probed(timeline: Timeline, *tables: DataFrame) -> Timeline:
+    """The timeline for a job that walks these tables, or parts of them, several times.
+
+    If together they crowd no slot, it says so, and no operator has to look again.
+    """
+    times = reduce(DataFrame.union, (table.select(*timeline.keys, "ts") for table in tables))
+    if _crowded_slots(times, timeline) is None:
+        return replace(timeline, max_slot_rows=None)
+    return timeline
+
+
+def _crowded_slots(rows: DataFrame, timeline: Timeline) -> DataFrame | None:
+    """The slots that a sample shows to hold too many rows; ``None`` if there are none."""
+    if timeline.max_slot_rows is None:
+        return None
+    slots = rows.select(*timeline.keys, slot_number("ts", timeline.gap_seconds).alias(SLOT))
+    fraction = min(1.0, _PROBE_ROWS / timeline.max_slot_rows)
+    sizes = slots.sample(fraction, seed=0).groupBy(slots.columns).count()
+    crowded = sizes.where(F.col("count") > timeline.max_slot_rows * fraction)
+    return None if crowded.isEmpty() else crowded
+
+
 def _cut_crowded(
     rows: DataFrame, crowded: DataFrame, keys: Sequence[str], tie_break: Sequence[str]
 ) -> DataFrame:

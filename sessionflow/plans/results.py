@@ -24,7 +24,7 @@ def _save(spark: SparkSession, data_dir: str, output: str | None, file_format: s
     inputs = Inputs(visits.drop("received_at"), ram_log, domain_map)
     folder = output or scratch.new_folder(spark, "results")
     with scratch.scope(spark), write_results(spark, folder, file_format) as results:
-        results.save_all(process(inputs, results))
+        results.save_all(process(inputs, results).tables)
     return results
 
 

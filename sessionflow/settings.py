@@ -42,14 +42,17 @@ class Timeline:
         keys: Never-null columns that tell timelines apart. Empty puts all rows on one timeline.
         gap_seconds: A pause longer than this starts a new session.
         max_slot_rows: A time slot with about this many rows, or more, is spread over many tasks.
+            ``None`` says that there is no such slot, which saves the scan that looks for them.
     """
 
     keys: tuple[str, ...] = PER_USER
     gap_seconds: int = 900
-    max_slot_rows: int = 4_000_000
+    max_slot_rows: int | None = 4_000_000
 
     def __post_init__(self) -> None:
-        _require_positive(self, "gap_seconds", "max_slot_rows")
+        _require_positive(self, "gap_seconds")
+        if self.max_slot_rows is not None:
+            _require_positive(self, "max_slot_rows")
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from sessionflow.operators.cleaning import categorize, drop_bad_timestamps
 from sessionflow.operators.local_time import with_time_zone
 from sessionflow.operators.memory import align_ram
 from sessionflow.operators.sessions import sessionize
+from sessionflow.operators.timeline import probed
 from sessionflow.plans import inputs, memory, prediction, sessions, traffic
 from sessionflow.plans.sql import statement
 from sessionflow.settings import OVERALL, PER_USER, PredictorSettings, Timeline
@@ -71,6 +72,18 @@ def visits_to_distinct_categories(spark, count):
     )
 
 
+def counting_reads(table):
+    """The table, and an accumulator of all rows that are ever read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(counting, table.schema), rows_read
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -81,20 +94,27 @@ def visits_to_distinct_categories(spark, count):
 )
 def test_all_jobs_of_a_timeline_operator_read_the_visits_twice(spark, operator):
     """Once to look for crowded slots, and once for the work itself."""
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
     visits = visits_to_distinct_categories(spark, 100)
     samples = visits.select("user_id", "ts", F.col("event_id").alias("sample_id"))
-    counted = visits.mapInArrow(counting, visits.schema)
+    counted, rows_read = counting_reads(visits)
     assert operator(counted, samples.withColumn("used_mb", F.lit(1.0))).collect()
     assert rows_read.value == 200
 
 
+def test_one_probe_serves_all_operators_of_a_job(spark):
+    visits, rows_read = counting_reads(visits_to_distinct_categories(spark, 100))
+    timeline = probed(Timeline(), visits)
+    assert len(sessionize(visits, timeline).collect()) == 100
+    assert sequences.training_windows(visits, ['topic "é" 1', 'topic "é" 2'], 1, timeline).collect()
+    assert rows_read.value == 300
+
+
+def test_a_slot_that_two_tables_crowd_together_keeps_the_operators_looking(spark):
+    visits, timeline = visits_to_distinct_categories(spark, 100), Timeline(max_slot_rows=150)
+    assert probed(timeline, visits).max_slot_rows is None
+    assert probed(timeline, visits, visits) == timeline
+
+
 def test_a_vocabulary_may_hold_thousands_of_categories(spark):
     visits = visits_to_distinct_categories(spark, 6000)
     categories = sequences.category_names(sequences.category_vocabulary(visits))
