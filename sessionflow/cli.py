@@ -136,21 +136,21 @@ def _stream_ram_minutes(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-visits", "visits", "domain-map", "output")
 def _stream_visits(spark: SparkSession, args: Namespace) -> None:
     """Clean arriving visits and store each one once."""
-    job = VisitIngest(spark, args.output, load_domain_map(spark, args.domain_map))
+    job = VisitIngest(spark, args.output, _domain_map(spark, args))
     job.follow(_visits(spark, args), _schedule(args))
 
 
 @_command("stream-activity", "visits", "domain-map", "output")
 def _stream_activity(spark: SparkSession, args: Namespace) -> None:
     """Keep counts of visits and users per category and hour."""
-    job = CategoryActivity(spark, args.output, load_domain_map(spark, args.domain_map))
+    job = CategoryActivity(spark, args.output, _domain_map(spark, args))
     job.follow(_visits(spark, args), _schedule(args))
 
 
 @_command("stream-sessions", "visits", "domain-map", "output")
 def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep the session summaries current."""
-    domain_map = load_domain_map(spark, args.domain_map)
+    domain_map = _domain_map(spark, args)
     job = LiveSessions(spark, args.output, domain_map, args.settings.timeline.gap_seconds)
     job.follow(_visits(spark, args), _schedule(args))
 
@@ -166,13 +166,17 @@ def _stream_alignment(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-forecasts", "visits", "domain-map", "models", "output")
 def _stream_forecasts(spark: SparkSession, args: Namespace) -> None:
     """Keep each user's predicted next category current."""
-    domain_map = load_domain_map(spark, args.domain_map)
+    domain_map = _domain_map(spark, args)
     predictor = Predictor.load(spark, args.models, args.settings.predictor)
     gap_seconds = args.settings.timeline.gap_seconds
     job = LiveForecasts(spark, args.output, domain_map, predictor, gap_seconds)
     job.follow(_visits(spark, args), _schedule(args))
 
 
+def _domain_map(spark: SparkSession, args: Namespace) -> DataFrame:
+    return load_domain_map(spark, args.domain_map, args.settings.files)
+
+
 def _visits(spark: SparkSession, args: Namespace) -> DataFrame:
     return arriving(spark, "visits", args.visits, args.max_files)
 

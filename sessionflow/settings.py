@@ -134,6 +134,8 @@ class FileSettings:
         time_column: What the raw files call the ``ts`` column.
         multiline_csv: Whether quoted fields may hold line breaks. Looking for them takes an extra
             scan, which files that are known to have none can be spared.
+        fallback_encoding: A single-byte encoding, such as ``cp1252``, for the lines of CSV files
+            that are not UTF-8. Without one, a run fails on such a line.
         max_dropped_share: A run fails if a greater share of an input's records has a bad time, as
             when an export has changed its time format.
         result_format: ``parquet``, ``csv`` or ``json``.
@@ -144,6 +146,7 @@ class FileSettings:
     domain_map: str = "domain_map.csv"
     time_column: str = "ts"
     multiline_csv: bool = True
+    fallback_encoding: str | None = None
     max_dropped_share: float = 1.0
     result_format: str = "parquet"
 

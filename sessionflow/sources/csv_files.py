@@ -47,7 +47,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, required: Sequence[str] = (), multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = (),
+    multiline: bool = True,
+    fallback_encoding: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as text columns named by each file's own header.
 
@@ -58,11 +62,14 @@ def read_csv_by_name(
     Subfolders are read too, except those whose names start with ``_`` or ``.``. One that is named
     like ``user_id=7`` gives its files' rows that column, unless their header has it.
 
+    Lines that are not UTF-8 are read in the single-byte ``fallback_encoding``, so a folder may mix
+    the two. Without one, the job that meets such a line fails and names its file.
+
     Raises:
         FileNotFoundError: If there is no such path, or no file in it has a header.
         ValueError: If a file lacks one of the ``required`` columns, or ends inside a quoted field.
     """
-    layouts = files_by_layout(spark, path)
+    layouts = files_by_layout(spark, path, fallback_encoding)
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header in {path}")
     groups = defaultdict(list)
@@ -73,8 +80,9 @@ def read_csv_by_name(
             added = {key.lower(): key for key in keys if key.lower() not in own}
             require_columns([*names, *added.values()], required, file)
             groups[layout, names, tuple(added.values())].append(file)
+    read = partial(read_fields, spark, multiline=multiline, fallback_encoding=fallback_encoding)
     tables = [
-        read_fields(spark, paths if len(groups) > 1 else [path], layout, names, multiline, keys)
+        read(paths if len(groups) > 1 else [path], layout, names, folder_keys=keys)
         for (layout, names, keys), paths in groups.items()
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -24,12 +24,17 @@ DEFAULT_USER_ID = 0
 
 
 def read_table(
-    spark: SparkSession, path: str, required: Sequence[str] = (), multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = (),
+    settings: FileSettings = FileSettings(),
 ) -> DataFrame:
     """Read CSV, Parquet or JSON files, as the name of ``path`` says, and check their columns."""
     file_format = files.format_of(path)
     if file_format == "csv":
-        return read_csv_by_name(spark, path, required, multiline)
+        return read_csv_by_name(
+            spark, path, required, settings.multiline_csv, settings.fallback_encoding
+        )
     table = _read_tree(spark, path, file_format)
     require_columns(table.columns, required, path)
     return table
@@ -109,7 +114,7 @@ def load_ram_log(
 def _records(
     spark: SparkSession, path: str, required: Sequence[str], settings: FileSettings
 ) -> DataFrame:
-    records = read_table(spark, path, [settings.time_column, *required], settings.multiline_csv)
+    records = read_table(spark, path, [settings.time_column, *required], settings)
     return records.withColumnRenamed(settings.time_column, "ts")
 
 
