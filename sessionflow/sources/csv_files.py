@@ -41,9 +41,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back what ``write_csv`` wrote. A file with another header is an error."""
+    """Read back what ``write_csv`` wrote. Another header, or a malformed value, is an error."""
     reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    return reader.csv(path, multiLine=True, enforceSchema=False)
+    return reader.csv(files.literal(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_csv_by_name(

@@ -64,6 +64,12 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
+def data_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the files that Spark would read from a folder. None of them is opened."""
+    listing = spark.read.format("binaryFile").load(literal(folder))
+    return listing.groupBy().sum("length").first()[0] or 0
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether some file or folder matches a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -20,16 +20,19 @@ _JSON_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'
 
 
 class Results:
-    """The tables of one run, each with a declared format and schema.
+    """The tables of one run, each with a declared format, schema and size.
 
     The declarations stand in a manifest that is emptied when a run begins and filled when it
-    ends. A run that is stopped halfway therefore leaves nothing that passes for a result.
+    ends. A run that is stopped halfway therefore leaves nothing that passes for a result. Nor does
+    an unfinished copy, or a table whose files have partly expired: Spark alone would read what is
+    left as if it were all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tables: dict[str, dict]) -> None:
         self.spark = spark
         self.folder = folder
         self._tables = tables
+        self._sizes: dict[str, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Results:
@@ -42,16 +45,28 @@ class Results:
         return sorted(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
-        """Read a table with its declared schema; ``FileNotFoundError`` if it is missing."""
+        """Read a table with its declared schema. A value that does not fit it fails the job.
+
+        Raises:
+            FileNotFoundError: If the table is missing.
+            OSError: If its files do not have the size with which they were saved.
+        """
         if name not in self._tables:
             raise FileNotFoundError(f"no finished run has saved {name!r} in {self.folder}")
-        file_format = self._tables[name]["format"]
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        path = f"{self.folder}/{name}.{file_format}"
+        declared = self._tables[name]
+        path = f"{self.folder}/{name}.{declared['format']}"
         files.require(self.spark, path)
-        if file_format == "csv":
+        if name not in self._sizes:
+            self._sizes[name] = files.data_bytes(self.spark, path)
+        size = self._sizes[name]
+        if size != declared.get("bytes", size):
+            change = f"from {declared['bytes']} to {size} bytes"
+            raise OSError(f"{path} has changed since it was saved, {change}")
+        schema = StructType.fromJson(declared["schema"])
+        if declared["format"] == "csv":
             return read_csv(self.spark, path, schema)
-        return self.spark.read.schema(schema).format(file_format).load(path)
+        reader = self.spark.read.schema(schema).format(declared["format"])
+        return reader.load(files.literal(path), mode="FAILFAST")
 
 
 class ResultWriter(Results):
@@ -76,7 +91,9 @@ class ResultWriter(Results):
         else:
             options = _JSON_OPTIONS if file_format == "json" else {}
             rows.write.mode("overwrite").options(**options).format(file_format).save(path)
-        self._tables[name] = {"format": file_format, "schema": rows.schema.jsonValue()}
+        size = self._sizes[name] = files.data_bytes(self.spark, path)
+        schema = rows.schema.jsonValue()
+        self._tables[name] = {"format": file_format, "schema": schema, "bytes": size}
         return self[name]
 
     def save_for_reuse(self, name: str, rows: DataFrame) -> DataFrame:
