@@ -40,6 +40,8 @@ _BATCH_BYTES = 2 * 1024**2
 _END_OF_TEXT = -1
 # A feature's bucket follows from its remainder by this prime, on which all of its bytes bear.
 _BUCKET_PRIME = 1_000_000_007
+# The levels next to the root, which have at most 256 contexts among which to deal their rows.
+_NARROW_LEVELS = 2
 # Per bit of the gram's byte: the node's log weighted probability, on one of the node's grams; the
 # weighted estimate of that bit; and the weight that is left for deeper contexts.
 _LEVEL = "gram long, count long, evidence array<double>, own array<double>, rest array<double>"
@@ -92,6 +94,12 @@ def _shortened(depth: int) -> Column:
     return F.col("gram").bitwiseAND(256 ** (depth + 1) - 1)
 
 
+def _summed_by_gram(rows: DataFrame) -> DataFrame:
+    """One row per gram, combined before the shuffle, which leaves a context 256 rows at most."""
+    evidence = F.array([F.sum(F.col("evidence")[bit]) for bit in range(8)])
+    return rows.groupBy("gram").agg(F.sum("count").alias("count"), evidence.alias("evidence"))
+
+
 def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     """For each ``gram`` of ``counts``, the ``log10_p`` of its byte after its context.
 
@@ -101,10 +109,11 @@ def byte_probabilities(counts: DataFrame, depth: int) -> DataFrame:
     with workspace(counts.sparkSession) as keep:
         levels, below = {}, counts
         for level in range(depth, -1, -1):
+            rows = below.drop("own", "rest").withColumn("gram", _shortened(level))
+            if level < min(depth, _NARROW_LEVELS):
+                rows = _summed_by_gram(rows)
             below = materialize(
-                below.drop("own", "rest")
-                .withColumn("gram", _shortened(level))
-                .withColumn("context", F.shiftright("gram", 8))
+                rows.withColumn("context", F.shiftright("gram", 8))
                 .repartition("context")
                 .sortWithinPartitions("gram")
                 .mapInArrow(partial(_weigh, level == depth), _LEVEL)
