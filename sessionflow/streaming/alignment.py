@@ -14,18 +14,20 @@ from sessionflow.functions.clock import floor_time, from_seconds, to_seconds
 from sessionflow.operators.cleaning import clean_ram_log, drop_bad_timestamps
 from sessionflow.scratch import materialize
 from sessionflow.streaming.incremental import IncrementalJob
-from sessionflow.streaming.state import first_seen, greatest_locally
+from sessionflow.streaming.runner import Schedule
+from sessionflow.streaming.state import first_seen, greatest_locally, state_on_disk
 
 _VISIT = ("event_id", "user_id", "ts")
 _FIGURES = ("used_mb", "usage_percent")
 _FIGURES_SCHEMA = "used_mb double, usage_percent double"
 # The name of the timeline on which a user's windows follow each other.
 _ALL_WINDOWS = -1
-# A sample in the state: the moment from which it is in force, then what is known of it.
-_SAMPLE = np.dtype(
-    [(name, "<i8") for name in ("moment", "second", "sample_id")] + [(f, "<f8") for f in _FIGURES]
+# An entry of the state: a visited moment, or a sample and the moment from which it is in force.
+_ENTRY = np.dtype(
+    [(name, "<i8") for name in ("user_id", "moment", "second", "sample_id")]
+    + [(name, "<f8") for name in _FIGURES]
+    + [("is_sample", "?"), ("is_new", "?")]
 )
-_NO_SAMPLE = np.array([(-1, -1, 0, 0, 0)], _SAMPLE)
 
 
 def visits_and_samples(raw_visits: DataFrame, raw_ram_log: DataFrame) -> DataFrame:
@@ -35,33 +37,45 @@ def visits_and_samples(raw_visits: DataFrame, raw_ram_log: DataFrame) -> DataFra
     return visits.unionByName(samples, allowMissingColumns=True)
 
 
-def _in_force(samples: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    return samples[samples["moment"].searchsorted(moments, "right") - 1]
+def _merged(parts: list[np.ndarray]) -> np.ndarray:
+    """In order of time, each user's best sample and one visit of every moment, the sample first.
+
+    An entry that was known before outlasts its new copies.
+    """
+    entries = np.concatenate(parts)
+    place = [~entries["is_sample"], entries["moment"], entries["user_id"]]
+    order = np.lexsort([~entries["is_new"], entries["sample_id"], entries["second"], *place])
+    is_last = np.any([np.diff(column[order]) for column in place], axis=0)
+    return entries.take(order[np.append(is_last, True)])
 
 
 def _match(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Add to a timeline's samples and visited moments, and tell the moments with a new match."""
-    stored = state.get if state.exists else (_NO_SAMPLE.tobytes(), b"")
-    samples, visited = earlier = np.frombuffer(stored[0], _SAMPLE), np.frombuffer(stored[1], "<i8")
+    """Add to some users' samples and visited moments, and tell the moments with a new match."""
+    parts, waiting = [np.frombuffer(state.get[0] if state.exists else b"", _ENTRY)], 0
     for arrived in arrivals:
-        rows, is_sample = np.empty(len(arrived), _SAMPLE), arrived["is_sample"].to_numpy()
-        for name in _SAMPLE.names:
+        # Merging whenever the entries have doubled bounds both the memory and the sorting.
+        if waiting > len(parts[0]):
+            parts, waiting = [_merged(parts)], 0
+        rows = np.ones(len(arrived), _ENTRY)
+        for name in _ENTRY.names[:-1]:
             rows[name] = arrived[name].to_numpy()
-        samples = np.concatenate([samples, rows[is_sample]])
-        samples = samples[np.lexsort([samples["sample_id"], samples["second"]])]
-        samples = samples[np.append(np.diff(samples["moment"]) > 0, True)]
-        visited = np.union1d(visited, rows["moment"][~is_sample])
-    state.update((samples.tobytes(), visited.tobytes()))
-
-    now, before = _in_force(samples, visited), _in_force(earlier[0], visited)
-    is_news = (now["second"] != before["second"]) | (now["sample_id"] != before["sample_id"])
-    is_news |= (now["second"] >= 0) & ~np.isin(visited, earlier[1])
-    if is_news.any():
-        now["moment"] = visited
-        match = {name: now[name][is_news] for name in _SAMPLE.names}
-        yield pd.DataFrame({"user_id": key[0], "timeline": key[1], **match})
+        rows["second"] *= rows["is_sample"]
+        parts.append(rows)
+        waiting += len(rows)
+    entries = _merged(parts)
+
+    is_sample, is_new, users = entries["is_sample"], entries["is_new"], entries["user_id"]
+    in_force = np.maximum.accumulate(np.arange(len(entries)) * is_sample)
+    is_matched = ~is_sample & is_sample[in_force] & (users[in_force] == users)
+    is_news = is_matched & (is_new | is_new[in_force])
+    news = entries.take(in_force[is_news])
+    news["moment"] = entries["moment"][is_news]
+    entries["is_new"] = False
+    state.update((entries.tobytes(),))
+    if len(news):
+        yield pd.DataFrame({"timeline": key[0], **{name: news[name] for name in _ENTRY.names[:-2]}})
 
 
 class LiveAlignment(IncrementalJob):
@@ -69,16 +83,27 @@ class LiveAlignment(IncrementalJob):
 
     Time is cut into windows. The state of a user's window has their best sample of each second and
     the seconds in which they visited, so it is bounded however busy they are. A match may be of any
-    age, so one more key per user does the same for whole windows, with each one's last sample.
+    age, so one more timeline per user does the same for whole windows, with each one's last sample.
+
+    A state key costs far more than a row, so users share keys by hash: each window has
+    ``user_groups`` keys, and the timelines of whole windows have that number squared. A key is
+    rewritten whenever one of its users has news, so choose more groups for more users at a time.
 
     ``visits`` stores every visit once. ``matches`` stores the sample in force at each visited
     second, and the one ``carried`` into each visited window; a late sample adds corrections there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 6 * 3600) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        window_seconds: int = 6 * 3600,
+        user_groups: int = 32,
+    ) -> None:
         super().__init__(spark, folder)
-        self._fix_settings(window_seconds=window_seconds)
+        self._fix_settings(window_seconds=window_seconds, user_groups=user_groups)
         self.window_seconds = window_seconds
+        self.user_groups = user_groups
         self.visits = self._table("visits", "event_id bigint, user_id bigint, ts timestamp_ntz")
         self.output = self._table(
             "matches",
@@ -114,7 +139,7 @@ class LiveAlignment(IncrementalJob):
         second, is_sample = to_seconds(F.col("ts")), F.col("sample_id").isNotNull()
         window = second - second % self.window_seconds
         carried_into = window + is_sample.cast("int") * self.window_seconds
-        entries = stream.select(
+        entries = stream.where(F.col("user_id").isNotNull()).select(
             "user_id",
             F.inline(F.array(place(window, second), place(F.lit(_ALL_WINDOWS), carried_into))),
             is_sample.alias("is_sample"),
@@ -122,15 +147,18 @@ class LiveAlignment(IncrementalJob):
             F.zeroifnull("sample_id").alias("sample_id"),
             *_FIGURES,
         )
-        timeline = ["user_id", "timeline"]
+        spot = ["user_id", "timeline", "moment", "is_sample"]
+        is_whole = F.col("timeline") == _ALL_WINDOWS
+        groups = F.when(is_whole, self.user_groups**2).otherwise(self.user_groups)
         matches = (
-            greatest_locally(entries, [*timeline, "moment", "is_sample"], ["second", "sample_id"])
-            .groupBy(timeline)
+            greatest_locally(entries, spot, ["second", "sample_id"])
+            .withColumn("user_group", F.pmod(F.xxhash64("user_id"), groups))
+            .groupBy("timeline", "user_group")
             .applyInPandasWithState(
                 _match,
                 "user_id bigint, timeline bigint, moment bigint, second bigint, sample_id bigint, "
                 + _FIGURES_SCHEMA,
-                "samples binary, visited binary",
+                "entries binary",
                 "update",
                 GroupStateTimeout.NoTimeout,
             )
@@ -138,6 +166,11 @@ class LiveAlignment(IncrementalJob):
         visits = first_seen(stream.where(~is_sample).select(*_VISIT), ["event_id"])
         return matches.unionByName(visits, allowMissingColumns=True)
 
+    def _run(self, stream: DataFrame, progress_dir: str, schedule: Schedule) -> None:
+        # The state has every visit and sample, which is more than the executors' heaps can hold.
+        with state_on_disk(stream.sparkSession):
+            super()._run(stream, progress_dir, schedule)
+
     def _store(self, changes: DataFrame, batch_id: int) -> None:
         changes, is_match = materialize(changes), F.col("timeline").isNotNull()
         self.visits.append(batch_id, changes.where(~is_match))

@@ -8,13 +8,37 @@ cannot crowd one task, their input is thinned out where it is read, one Arrow ba
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # No two times lie this many seconds apart, even with a session gap added.
 _BEYOND_ALL_TIMES = 2**40
+_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # An executor has a store for each of its partitions, and these keep many of them affordable.
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in the block keep their state in RocksDB, unless the session chose."""
+    chosen = spark.conf.get(f"{_STORE}.providerClass", None)
+    added = [] if chosen else [key for key in _ON_DISK if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, _ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
 
 
 def greatest_locally(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
