@@ -23,7 +23,10 @@ def _save(spark: SparkSession, data_dir: str, output: str | None, file_format: s
     domain_map = spark.read.schema(DOMAIN_MAP).parquet(f"{data_dir}/domain_map.parquet")
     inputs = Inputs(visits.drop("received_at"), ram_log, domain_map)
     folder = output or scratch.new_folder(spark, "results")
-    with scratch.scope(spark), write_results(spark, folder, file_format) as results:
+    with (
+        scratch.scope(spark),
+        write_results(spark, folder, file_format, compress_csv=True) as results,
+    ):
         results.save_all(process(inputs, results).tables)
     return results
 
