@@ -29,3 +29,11 @@ def test_saved_tables_are_small_and_saving_twice_adds_nothing(spark, data_dir, t
         assert results.save_and_reload_results(spark, data_dir, str(tmp_path)).count() == 900
     assert_small_csv(tmp_path / "merged_visits.csv", 900)
     assert Results.open(spark, str(tmp_path))["ram_log"].isEmpty()
+
+
+def test_domains_are_ranked_from_the_compressed_visits(spark, data_dir, tmp_path):
+    ranking = results.reload_domain_counts(spark, data_dir, str(tmp_path)).orderBy("rank_no")
+    assert [(row.rank_no, row.event_count) for row in ranking.collect()] == [
+        (rank, 300) for rank in (1, 2, 3)
+    ]
+    assert_small_csv(tmp_path / "visits.csv", 900)
