@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +29,7 @@ _ENTRY = np.dtype(
     + [(name, "<f8") for name in _FIGURES]
     + [("is_sample", "?"), ("is_new", "?")]
 )
+_STATE_CODEC = "zstd"
 
 
 def visits_and_samples(raw_visits: DataFrame, raw_ram_log: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def _match(
     key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Add to some users' samples and visited moments, and tell the moments with a new match."""
-    parts, waiting = [np.frombuffer(state.get[0] if state.exists else b"", _ENTRY)], 0
+    stored = pa.decompress(*state.get, _STATE_CODEC) if state.exists else b""
+    parts, waiting = [np.frombuffer(stored, _ENTRY)], 0
     for arrived in arrivals:
         # Merging whenever the entries have doubled bounds both the memory and the sorting.
         if waiting > len(parts[0]):
@@ -73,7 +76,7 @@ def _match(
     news = entries.take(in_force[is_news])
     news["moment"] = entries["moment"][is_news]
     entries["is_new"] = False
-    state.update((entries.tobytes(),))
+    state.update((pa.compress(entries.tobytes(), _STATE_CODEC, asbytes=True), entries.nbytes))
     if len(news):
         yield pd.DataFrame({"timeline": key[0], **{name: news[name] for name in _ENTRY.names[:-2]}})
 
@@ -158,7 +161,7 @@ class LiveAlignment(IncrementalJob):
                 _match,
                 "user_id bigint, timeline bigint, moment bigint, second bigint, sample_id bigint, "
                 + _FIGURES_SCHEMA,
-                "entries binary",
+                "entries binary, size bigint",
                 "update",
                 GroupStateTimeout.NoTimeout,
             )
