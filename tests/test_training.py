@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from dataclasses import replace
 from datetime import datetime
 
@@ -41,6 +42,19 @@ def test_gradients_equal_finite_differences(layers, steps, dropout):
             assert gradient[place] == pytest.approx((above - below) / 2e-6, abs=1e-8)
 
 
+def test_a_batch_keeps_one_copy_of_its_gates():
+    rng = np.random.default_rng(0)
+    weights = lstm.initial_weights(15, 128, 256, 2, seed=1)
+    windows, labels = rng.integers(15, size=(64, 5)), rng.integers(15, size=64)
+    tracemalloc.start()
+    try:
+        lstm.loss_and_gradients(weights, windows, labels, 0.5, rng)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * sum(array.nbytes for array in weights)
+
+
 def test_adam_follows_its_textbook_form():
     rng = np.random.default_rng(0)
     weights = rng.normal(size=(3, 2))
@@ -153,6 +167,18 @@ def test_weights_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
         np.testing.assert_array_equal(mine, theirs)
 
 
+def test_a_long_epoch_is_spread_over_whole_waves_of_tasks(spark):
+    windows = spark.range(8000).selectExpr(
+        "id",
+        "array_repeat(int(id % 3), 5) AS window_ids",
+        "int((id + 1) % 3) AS label",
+        "if(id % 5 = 0, 'test', 'train') AS split",
+    )
+    trained = training.train(windows, "abc", replace(SMALL, batch_size=2, epochs=1, shards=None))
+    assert trained.predictor.settings.shards == 24
+    assert (trained.epochs[0].train_windows, trained.epochs[0].test_accuracy) == (6400, 1)
+
+
 def test_epochs_continue_one_optimizer(spark):
     rows = [([0, 1], 2, "train")] * 4 + [([0, 1], 2, "test")]
     windows = spark.createDataFrame(rows, "window_ids array<int>, label int, split string")
