@@ -67,6 +67,20 @@ def test_adam_follows_its_textbook_form():
     np.testing.assert_allclose(weights, expected)
 
 
+def test_adam_moves_every_weight_of_a_large_matrix_a_small_piece_at_a_time():
+    gradient = np.random.default_rng(0).choice(np.float32([-1, 1]), (1000, 300))
+    weights = np.zeros_like(gradient)
+    optimizer = lstm.Adam([weights], 0.01)
+    tracemalloc.start()
+    try:
+        optimizer.step([gradient])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(weights, -0.01 * gradient, rtol=1e-5)
+    assert peak < weights.nbytes / 3
+
+
 @pytest.mark.parametrize("size", [3, 300_001])
 def test_small_and_large_vectors_are_summed_over_all_partitions(spark, size):
     def partial(batches):
