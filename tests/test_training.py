@@ -1,4 +1,5 @@
 import math
+import threading
 import tracemalloc
 from dataclasses import replace
 from datetime import datetime
@@ -206,6 +207,35 @@ def test_epochs_continue_one_optimizer(spark):
         np.testing.assert_allclose(mine, expected, atol=1e-5)
 
 
+def test_an_epoch_is_tested_on_its_own_weights_while_the_next_one_trains(spark, monkeypatch):
+    windows = spark.range(90).selectExpr(
+        "id",
+        "array_repeat(int(id % 3), 5) AS window_ids",
+        "int((id + 1) % 3) AS label",
+        "if(id % 5 = 0, 'test', 'train') AS split",
+    )
+    settings = replace(SMALL, epochs=1, shards=1)
+    (alone,) = training.train(windows, "abc", settings).epochs
+    run_epoch, count_right, spoiled = training._run_epoch, training._count_right, threading.Event()
+
+    def spoiling_the_second(rows, count, optimizer, epoch, settings):
+        loss = run_epoch(rows, count, optimizer, epoch, settings)
+        if epoch == 2:
+            optimizer.weights[-1][0] += 1000
+            spoiled.set()
+        return loss
+
+    def counting_late(*arguments):
+        assert spoiled.wait(120)
+        return count_right(*arguments)
+
+    monkeypatch.setattr(training, "_run_epoch", spoiling_the_second)
+    monkeypatch.setattr(training, "_count_right", counting_late)
+    first, second = training.train(windows, "abc", replace(settings, epochs=2)).epochs
+    assert first == alone
+    assert first.test_accuracy != second.test_accuracy == 1 / 3
+
+
 def test_the_full_network_beats_repeating_the_last_category(spark, sample_dir):
     history = prediction.train_next_category(spark, sample_dir).orderBy("epoch").collect()
     assert [row.epoch for row in history] == list(range(1, 11))
